@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
@@ -65,7 +66,7 @@ def examples(spark):
         is_known = (group.index % 5 > 0) & (name != "new")
         groups.append(group.assign(name=name, truth=truth, target=truth.where(is_known)))
     data = pd.concat(groups, ignore_index=True).reset_index(names="id")
-    return spark.createDataFrame(data).select("*", Forest(trees=12).column())
+    return spark.createDataFrame(pa.table(data)).select("*", Forest(trees=12).column())
 
 
 def predict(examples, **limits):
@@ -87,6 +88,7 @@ def test_row_order_and_slicing_over_tasks_change_nothing(examples):
     shuffled = examples.orderBy("c").repartition(3)
     whole = dict(rows_of(predict(examples), "id", "prediction"))
     sliced = dict(rows_of(predict(shuffled, slice_rows=200), "id", "prediction"))
+    assert len(whole) == 355
     assert sliced == pytest.approx(whole, abs=2e-9)
 
 

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftworks.sources.filesystem import Location, listed_files
+from weftworks.sources.filesystem import Location
 
 OK = "ok"
 
@@ -36,7 +37,8 @@ def read_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
 
 def _empty_files(scan: DataFrame, extension: str) -> DataFrame:
     """Spark lists files of length 0 but reads no row for them. They must be reported too."""
+    urls = scan.sparkSession.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), "utf8")}))
     path = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    listed = listed_files(scan).select(F.regexp_replace(path, "^(\\w+):///", "$1:/").alias("path"))
+    listed = urls.select(F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path"))
     unread = listed.join(scan.select("path"), "path", "left_anti")
     return unread.where(F.col("path").endswith(extension)).withColumn("content", F.lit(b""))

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -51,11 +51,3 @@ class Location:
     def _require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``url`` of every file that Spark listed for a scan, without copying them to Python."""
-    spark = scan.sparkSession
-    urls = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(urls, as_text).toDF(), spark).toDF("url")
