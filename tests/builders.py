@@ -81,7 +81,9 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True) -> byte
     items = "".join(f"<si>{text}</si>" for text in strings)
     members |= {
         "_rels/.rels": _relationships({"book": ("officeDocument", "xl/workbook.xml")}),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _relationships(links),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{items}</sst>",
     }

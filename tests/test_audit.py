@@ -43,7 +43,8 @@ def test_cleaning_accounts_for_every_row(spark, tmp_path):
 
 
 def test_rules_that_nothing_breaks_are_counted_too(spark, tmp_path):
-    jobs.run_rule_check(price_lists(spark), frame(spark, SCHEMAS["audit_rules"], RULES), str(tmp_path))
+    rules = frame(spark, SCHEMAS["audit_rules"], RULES)
+    jobs.run_rule_check(price_lists(spark), rules, str(tmp_path))
     counts = pd.read_parquet(tmp_path / "violation_counts")
     assert dict(zip(counts.rule_id, counts.violations)) == {1: 1, 2: 1, 3: 0}
 
@@ -55,7 +56,7 @@ def test_changed_items_are_counted_per_pair_of_versions(spark, tmp_path):
     ]
 
 
-def test_a_database_table_is_audited_like_the_table_it_was_copied_from(spark, awkward_dir, tmp_path):
+def test_a_database_table_is_audited_like_its_original(spark, awkward_dir, tmp_path):
     # The database lives in the memory of this process; no server is started.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:prices"

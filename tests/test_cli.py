@@ -20,7 +20,8 @@ def test_an_unknown_query_is_refused():
 
 @pytest.mark.usefixtures("spark")
 def test_a_query_is_written_as_csv(small_dir, tmp_path):
-    main(["query", "order_sales_trend", "--data", small_dir, f"--output={tmp_path}", "--format=csv"])
+    folders = ["--data", small_dir, "--output", str(tmp_path)]
+    main(["query", "order_sales_trend", *folders, "--format=csv"])
     written = pd.concat(map(pd.read_csv, (tmp_path / "result").glob("*.csv")))
     assert len(written) == len(sql_rows(small_dir, "order_sales_trend"))
 

@@ -19,7 +19,8 @@ from weftworks.operators.cover import smallest_cover, smallest_covers
 )
 def test_search_equals_trying_every_subset(weights, scale, target, max_items):
     weights = [weight * scale for weight in weights]
-    assert smallest_cover(weights, target, max_items) == brute_force.cover(weights, target, max_items)
+    expected = brute_force.cover(weights, target, max_items)
+    assert smallest_cover(weights, target, max_items) == expected
 
 
 def test_search_copes_with_thousands_of_fine_grained_weights():

@@ -43,7 +43,8 @@ FILES = {
 
 @pytest.fixture(scope="module")
 def contents(medium_dir):
-    return {row["file_path"]: row["content"] for row in read_rows(medium_dir, "order_files")} | FILES
+    exports = {row["file_path"]: row["content"] for row in read_rows(medium_dir, "order_files")}
+    return exports | FILES
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,8 @@ def test_records_equal_those_of_the_csv_module(contents, intake):
         if {HEADERS[name] for name in REQUIRED} <= set(header):
             for number, record in records.items():
                 fields = dict(reversed(list(zip(header, record))))
-                expected.append((path, number, *(fields.get(HEADERS[n]) or None for n in TEXT_COLUMNS)))
+                texts = (fields.get(HEADERS[name]) or None for name in TEXT_COLUMNS)
+                expected.append((path, number, *texts))
     assert_same_rows(intake.rows.select("file_path", "record_no", *TEXT_COLUMNS), expected)
 
 

@@ -19,7 +19,7 @@ FEW_TREES = models.ForecastSettings(trees=10)
 
 @pytest.fixture(scope="module")
 def panel(spark, medium_dir):
-    return models.training_panel(spark.read.parquet(f"{medium_dir}/carpet_sales.parquet"))
+    return feature_panel(spark.read.parquet(f"{medium_dir}/carpet_sales.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,8 @@ def test_features_worked_out_by_hand(spark):
 
 def test_ranks_and_shares_worked_out_by_hand(spark):
     rows = [("AB1", 5.0, 0.0, 10.0), ("AB2", 5.004, 3.0, 20.0), ("AB3", 8.0, 0.0, 10.0)]
-    designs = frame(spark, "design string, forecast double, actual double, design_total double", rows)
+    schema = "design string, forecast double, actual double, design_total double"
+    designs = frame(spark, schema, rows)
     ranked = evaluation.rank_forecasts(
         designs.withColumns(dict.fromkeys(["size", "family", "numbers"], F.lit("")))
     )
@@ -76,7 +77,8 @@ def test_ranks_and_shares_worked_out_by_hand(spark):
     assert_same_rows(evaluation.rank_metrics(ranked), [(3, 2 / 3, 100 / 3, 2 / 3)])
 
     rows = [("A", 4.0, None), ("B", 2.0, 1.0), ("C", 2.0, -1.0), ("D", -3.0, None)]
-    shares = evaluation.family_shares(frame(spark, "family string, forecast double, actual double", rows))
+    families = frame(spark, "family string, forecast double, actual double", rows)
+    shares = evaluation.family_shares(families)
     assert rows_of(shares, "family", "forecast_pct", "forecast_rank", "actual_rank") == [
         ("A", 50.0, 1, None),
         ("B", 25.0, 2, None),
@@ -131,7 +133,7 @@ def test_rolling_backtest_cannot_see_the_month_it_predicts(spark, small_dir):
     sales = spark.read.parquet(f"{small_dir}/carpet_sales.parquet")
     boost = F.when(F.trim("period_raw") >= "2024-11", 50).otherwise(0)
     before, after = (
-        backtests.rolling_backtest(models.training_panel(lines), FEW_TREES)
+        backtests.rolling_backtest(feature_panel(lines), FEW_TREES)
         .toPandas()
         .set_index(["month", "sku"])
         .sort_index()
@@ -149,7 +151,8 @@ def test_parameter_search_prefers_trees_that_can_learn_and_ignores_held_out_mont
     # A seasonal signal is planted in the training months, and nonsense in the held-out ones.
     target = F.when(F.col("month") < CUTOFF, F.col("season_high") * 10.0).otherwise(1e9)
     planted = replace(panel, rows=panel.rows.withColumn("net_qty", target))
-    scores = backtests.parameter_search(planted, grid=[stump, learner]).orderBy("position").collect()
+    search = backtests.parameter_search(planted, grid=[stump, learner])
+    scores = search.orderBy("position").collect()
     assert [(s.min_leaf_rows, s.is_best, s.fold_count) for s in scores] == [
         (4, True, 3),
         (10_000, False, 3),

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import rows_of
 from weftworks.operators.forest import Forest, predict_by_group
-from weftworks.operators.trees import bagged_total, scramble, tree_total
+from weftworks.operators.trees import bagged_total, binned, scramble, tree_total
 
 FEATURES = ["a", "b", "c"]
 KEYS = scramble(np.array([42], np.uint64), np.arange(20))
@@ -42,7 +42,7 @@ def test_a_tree_predicts_like_a_plain_recursive_one(depth, min_leaf):
     y, weights = x[:, 0] * x[:, 1] + random.normal(size=60), random.poisson(1, (1, 60))
     drawn = weights[0] > 0
 
-    predictions = tree_total(x, y, weights, queries, KEYS[:1], 3, depth, min_leaf)
+    predictions = tree_total(binned(x), y, weights, queries, KEYS[:1], 3, depth, min_leaf)
     for query, prediction in zip(queries, predictions):
         allowed = plain_tree(x[drawn], y[drawn], weights[0, drawn], query, depth, min_leaf)
         assert prediction.round(9) in allowed
@@ -70,7 +70,7 @@ def examples(spark):
 
 
 def predict(examples, **limits):
-    return predict_by_group(examples, ["name"], FEATURES, ["id"], **limits)
+    return predict_by_group(examples, ["name"], FEATURES, **limits)
 
 
 @pytest.mark.parametrize("limits", [{}, {"task_rows": 250}], ids=["in_tasks", "split_by_spark"])

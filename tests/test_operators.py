@@ -52,7 +52,8 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
     assert len(result) == 36
     for a, b, count, correlation in result:
         assert count == counts.at[a, b]
-        assert correlation == (None if pd.isna(pearson.at[a, b]) else pytest.approx(pearson.at[a, b]))
+        expected = pearson.at[a, b]
+        assert correlation == (None if pd.isna(expected) else pytest.approx(expected))
 
 
 def test_subtotals_of_nothing_still_have_a_grand_total(spark):

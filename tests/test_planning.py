@@ -40,9 +40,14 @@ def plan_of(spark, looms, rules=PlanRules()):
         for machine, (_, backlog) in looms.items()
         for name, hours, cloth in backlog
     ]
-    queue = [{"file_path": FILE, "machine": m, "queue_end_raw": end} for m, (end, _) in looms.items()]
+    queue = [
+        {"file_path": FILE, "machine": machine, "queue_end_raw": end}
+        for machine, (end, _) in looms.items()
+    ]
     return ProductionPlan(
-        table(spark, "loom_programs", programs), typed_queue(table(spark, "loom_queue", queue)), rules
+        table(spark, "loom_programs", programs),
+        typed_queue(table(spark, "loom_queue", queue)),
+        rules,
     )
 
 
@@ -53,7 +58,8 @@ def plan_workbook(programs, queue=()):
 
 def test_plans_worked_out_by_hand(spark):
     plan = plan_of(spark, LOOMS)
-    summary = plan.summary().select("machine", "free_hours", "allocated_hours", "programs", "covered")
+    columns = ["machine", "free_hours", "allocated_hours", "programs", "covered"]
+    summary = plan.summary().select(*columns)
     assert rows_of(summary) == [
         ("T01", 10.0, 10.5, "B|E|A|D", True),
         ("T02", 7.0, 0.0, "", False),
@@ -131,7 +137,8 @@ def test_workbooks_are_planned_like_the_tables_they_were_made_from(spark, awkwar
     restored = ({**r.asDict(), "programs": r.programs.replace("~", "")} for r in report.collect())
     assert_same_rows((row.values() for row in restored), expected)
     assert spark.read.parquet(f"{tmp_path}/out/work_lists").count() == sum(r[5] for r in expected)
-    assert ("broken.xlsx", "unreadable") in rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"))
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert ("broken.xlsx", "unreadable") in rows_of(quarantine)
 
 
 @pytest.fixture

@@ -38,7 +38,8 @@ def test_every_close_pair_is_found_once(spark, limits):
 
 @pytest.mark.parametrize("limits", [{"edits": 2}, {"percent": 30}])
 def test_splitting_crowded_buckets_loses_no_pair(spark, limits):
-    texts = [f"wool yarn {tail}" for tail in misspellings(["abab"], 150, 4)] + list("abcdefghijklmn")
+    texts = [f"wool yarn {tail}" for tail in misspellings(["abab"], 150, 4)]
+    texts += list("abcdefghijklmn")
     found = found_pairs(spark, texts, Tolerance(**limits), bucket_anchors=12)
     assert_same_rows(found, brute_force.near_pairs(texts, **limits))
 

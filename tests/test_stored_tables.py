@@ -52,7 +52,8 @@ def test_a_load_counts_once_despite_a_stop_and_a_repeat(spark, tmp_path, monkeyp
 def test_a_late_line_adds_to_its_month_without_displacing_newer_attributes(spark, tmp_path):
     def load(row_id, month, **values):
         line = {"sku": "s", "size": "2X3", "period_raw": "2024-03-05", "row_id": row_id}
-        return table(spark, "carpet_sales", [{**line, "loaded_at": datetime(2024, month, 6), **values}])
+        line["loaded_at"] = datetime(2024, month, 6)
+        return table(spark, "carpet_sales", [line | values])
 
     store = MonthlyFactsStore(spark, str(tmp_path))
     store.apply("march", load(9, 3, pieces=2.0, design="new"))
@@ -75,7 +76,8 @@ def test_a_reissue_without_kpis_wins_even_if_it_arrives_first(spark, tmp_path):
     program = {"machine": "T01", "program": "P", "hours": 1.0, "cloth_cm": 10.0}
     size = {"length_cm": 1000.0, "loom_width_cm": 400.0}
     first_issues = [path("a", "0900"), path("b", "0900")]
-    programs = table(spark, "loom_programs", [{"file_path": p, **program, **size} for p in first_issues])
+    rows = [{"file_path": issue, **program, **size} for issue in first_issues]
+    programs = table(spark, "loom_programs", rows)
 
     history = KpiHistory(spark, str(tmp_path))
     history.apply(programs, queue({path("a", "1500"): None}))

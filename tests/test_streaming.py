@@ -34,7 +34,9 @@ def deliveries(data_dir, name, inbox):
         (queries.stream_order_line_dedup, "order_lines", "distinct_order_lines"),
     ],
 )
-def test_resuming_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job, source, statement):
+def test_resuming_neither_loses_nor_doubles_rows(
+    spark, awkward_dir, tmp_path, job, source, statement
+):
     for inbox in deliveries(awkward_dir, source, tmp_path / "in"):
         result = job(spark, inbox, f"{tmp_path}/out")
     assert_matches_sql(result, awkward_dir, statement)

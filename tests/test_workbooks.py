@@ -47,7 +47,8 @@ def books(spark, tmp_path_factory):
         "undated/LoomAllocation_draft.xlsx": good,
         "good/readme.txt": b"",
     }
-    return PlanWorkbooks(read_files(spark, write_folder(tmp_path_factory.mktemp("in"), files), ".xlsx"))
+    folder = write_folder(tmp_path_factory.mktemp("in"), files)
+    return PlanWorkbooks(read_files(spark, folder, ".xlsx"))
 
 
 def test_every_file_gets_the_first_status_that_applies(books):
@@ -108,7 +109,8 @@ def test_sales_exports_are_read_by_position_from_the_first_tab(spark, tmp_path):
     }
     lines = run_sales_ingest(spark, write_folder(tmp_path / "in", files), f"{tmp_path}/out")
 
-    sale = ("2024-01-01 12:00:00", " sku ", "ORA", "7", "2X3", "1,5", 2.0, "6.25", "1 000", None, "-")
+    sale = ("2024-01-01 12:00:00", " sku ", "ORA", "7", "2X3")
+    sale += ("1,5", 2.0, "6.25", "1 000", None, "-")
     assert rows_of(lines) == [
         ("a/good.xlsx", 5, *sale),
         ("a/good.xlsx", 7, "Итого", *[None] * 5, 2.0, *[None] * 4),

@@ -73,6 +73,11 @@ def month_index(moment: Column) -> Column:
     return F.year(moment) * 12 + F.month(moment) - 1
 
 
+def month_at(index: Column) -> Column:
+    """The month that has the given :func:`month_index`."""
+    return F.make_date((index / 12).cast("int"), index % 12 + 1, F.lit(1))
+
+
 def month_range(first: Column, last: Column) -> Column:
     """The array of all months from ``first`` to ``last``."""
     midnights = [month.cast("timestamp_ntz") for month in (first, last)]

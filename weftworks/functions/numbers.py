@@ -14,21 +14,27 @@ NOISE = 10.0**-NOISE_DIGITS
 _WHOLE_NUMBER = whole_text(r"([+-]?\d++)")
 _PLAIN_NUMBER = whole_text(r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)")
 
+# Without such a character, a cast accepts exactly the plain numbers, and far faster than a pattern.
+_UNUSUAL_CHARACTER = "[^-.0123456789]"
+
 
 def finite(number: Column) -> Column:
     """The number, or null where it is NaN or infinite."""
-    # Infinity times zero is NaN. Unlike a CASE, this form makes Spark evaluate `number` once.
+    # Infinity times zero is NaN. Unlike in a CASE, `number` is a common subexpression here, which
+    # Spark evaluates once, in a method of its own that is small enough for the JVM to compile.
     return F.nanvl(number + number * 0.0, F.lit(None))
 
 
 def plain_number(text: Column) -> Column:
     """Text such as ``-1.5e3`` as a finite double. ``1,5`` and ``nan`` give null."""
-    return finite(F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("double"))
+    return _to_double(text, if_unusual=text)
 
 
 def local_number(text: Column) -> Column:
     """Text such as ``1 234,50`` as a double: spaces group digits and a comma is the point."""
-    return plain_number(F.replace(F.regexp_replace(text, SPACE, ""), F.lit(","), F.lit(".")))
+    for usual, plain in {" ": "", "\N{NO-BREAK SPACE}": "", ",": "."}.items():
+        text = F.replace(text, F.lit(usual), F.lit(plain))
+    return _to_double(text, if_unusual=F.regexp_replace(text, SPACE, ""))
 
 
 def is_whole_number(text: Column) -> Column:
@@ -99,3 +105,9 @@ def divide_half_even(dividend: Column, divisor: Column) -> Column:
     floor = F.rint(F.try_divide((size - remainder).cast("double"), step.cast("double")))
     goes_up = (remainder * 2 > step) | ((remainder * 2 == step) & (floor % 2 == 1))
     return (floor + goes_up.cast("int")) * F.signum(dividend) * F.signum(divisor) + 0.0
+
+
+def _to_double(text: Column, if_unusual: Column) -> Column:
+    checked = F.regexp_extract(if_unusual, _PLAIN_NUMBER, 1)
+    digits = F.when(text.rlike(_UNUSUAL_CHARACTER), checked).otherwise(text)
+    return finite(digits.try_cast("double"))

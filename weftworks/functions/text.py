@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
+# The same characters listed. Python also takes four ASCII separators for spaces; Unicode doesn't.
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 # Endings and colour words that sales exports add to a collection's name.
@@ -16,7 +18,7 @@ COLOUR_WORDS = ("GREY", "BEIGE", "GREEN", "BLUE", "BEJ")
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def is_blank(text: Column) -> Column:
@@ -50,8 +52,9 @@ def clean_label(
     One trailing suffix goes first, then one trailing full stop, then the listed whole words.
     Case matters and inner spaces stay.
     """
-    trimmed = F.regexp_replace(label, rf"\.?{_any_of(suffixes)}?\z", "")
-    whole_word = f"(?<!{_WORD_CHARACTER}){_any_of(words)}(?!{_WORD_CHARACTER})"
+    endings = [".", *suffixes, *(f".{suffix}" for suffix in suffixes)]
+    trimmed = F.regexp_replace(label, rf"{_any_of(endings)}\z", "")
+    whole_word = _any_of(words, after=f"(?<!{_WORD_CHARACTER})") + f"(?!{_WORD_CHARACTER})"
     return strip(F.regexp_replace(trimmed, whole_word, ""))
 
 
@@ -65,5 +68,8 @@ def code_numbers(code: Column) -> Column:
     return F.array_join(F.regexp_extract_all(code, F.lit(r"\p{Nd}+"), 0), "_")
 
 
-def _any_of(literals: Sequence[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, literals)) + ")"
+def _any_of(literals: Sequence[str], after: str = "") -> str:
+    """A pattern for the literals. It gives up at once where none of their initials stands."""
+    initials = re.escape("".join(sorted({literal[0] for literal in literals})))
+    choices = "|".join(map(re.escape, literals))
+    return f"(?=[{initials}]){after}(?:{choices})" if literals else "(?!)"

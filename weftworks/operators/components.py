@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.operators.similarity import both_ways
 from weftworks.runtime import measured
 
 

@@ -88,10 +88,13 @@ def smallest_cover(weights: Sequence[int], target: int, max_items: int) -> tuple
     lightest = [0, *accumulate(weight for weight, _ in ranked[:max_items])]
     heaviest = [0, *accumulate(weight for weight, _ in ranked[::-1][:max_items])]
     best, best_total = (), math.inf
-    searched_from = {}
+    searched_from = [{} for _ in heaviest]
 
     def extend(chosen: tuple[int, ...], total: int, start: int, missing: int) -> None:
         nonlocal best, best_total
+        # An earlier subset with this total has already tried the items from `stop` on.
+        stop = searched_from[missing].get(total, len(weights))
+        searched_from[missing][total] = start
         if missing == 1:
             for rank in range(bisect_left(ranked, (target - total, start)), len(ranked)):
                 weight, at = ranked[rank]
@@ -101,12 +104,11 @@ def smallest_cover(weights: Sequence[int], target: int, max_items: int) -> tuple
                     best, best_total = (*chosen, at), total + weight
             return
 
-        # An earlier subset with this total has already tried the items from `stop` on.
-        stop = searched_from.get((missing, total), len(weights))
-        searched_from[missing, total] = min(start, stop)
+        least, searched = target - heaviest[missing - 1], searched_from[missing - 1]
         for at in range(start, stop):
             grown = total + weights[at]
-            if target - heaviest[missing - 1] <= grown < best_total - lightest[missing - 1]:
+            is_promising = least <= grown < best_total - lightest[missing - 1]
+            if is_promising and searched.get(grown, math.inf) > at + 1:
                 extend((*chosen, at), grown, at + 1, missing - 1)
                 if best_total == target:
                     return

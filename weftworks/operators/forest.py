@@ -5,11 +5,11 @@ a group decides how its work is divided:
 
 * a small group is one unit of work;
 * a larger one is copied to several tasks that each grow some of its trees, with the same result;
-* one too large for a task has the top of each tree split by Spark aggregations
-  (:mod:`weftworks.operators.tree_tops`), until every branch fits into a task.
+* one too large for a task has the top of its trees grown by Spark aggregations
+  (:mod:`weftworks.operators.tree_tops`), and each branch below is treated like a group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import NOISE_DIGITS
-from weftworks.operators.tree_tops import split_tree_tops
-from weftworks.operators.trees import bagged_total, scramble, tree_total
+from weftworks.operators.tree_tops import split_into_branches
+from weftworks.operators.trees import bagged_total, scramble
 from weftworks.runtime import materialize, measured, task_count
 
-SLICE_ROWS = 10_000
-TASK_ROWS = 500_000
+SLICE_ROWS = 20_000
+TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -51,15 +51,14 @@ def predict_by_group(
     examples: DataFrame,
     keys: Sequence[str],
     features: Sequence[str],
-    row_key: Sequence[str],
     slice_rows: int = SLICE_ROWS,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Train on each group's rows that have a ``target``, and predict its rows that have none.
 
     A group is the rows with equal ``keys`` and equal settings in the column ``forest``.
-    ``row_key`` identifies a training row, and features must not be null. On a 0/1 target the
-    prediction is the trees' mean vote. It does not depend on row order or partitioning.
+    Features must not be null. On a 0/1 target the prediction is the trees' mean vote. It does not
+    depend on row order or partitioning.
 
     Returns the predicted rows, less features and target, with ``prediction`` and the group's
     ``train_rows``, ``train_min``, ``train_max`` and ``train_mean``. Without training rows the
@@ -69,9 +68,8 @@ def predict_by_group(
     rows = examples.select(
         F.struct(*keys, "forest").alias("group"),
         F.when(F.isnull("target"), F.struct(*carried)).alias("row"),
-        F.xxhash64(*row_key).alias("row_hash"),
         # Lower precision hides the order in which sums were added, which could otherwise flip ties.
-        F.array(*features).cast("array<float>").alias("x"),
+        F.array(*(F.col(name).cast("float") for name in features)).alias("x"),
         F.col("target").cast("double").alias("y"),
     )
     summary = {
@@ -82,19 +80,19 @@ def predict_by_group(
     }
     groups = materialize(
         rows.groupBy("group").agg(
-            F.count("*").alias("group_rows"), *(value.alias(n) for n, value in summary.items())
+            F.count("*").alias("unit_rows"), *(value.alias(n) for n, value in summary.items())
         )
     )
 
-    largest = groups.agg(F.max("group_rows")).first()[0] or 0
+    largest = groups.agg(F.max("unit_rows")).first()[0] or 0
     if largest <= min(slice_rows, task_rows):
-        totals = _grow_slices(rows.withColumn("slices", F.lit(1)))
+        predictions = _grow(rows, depth=F.lit(0), slices=F.lit(1))
     else:
-        totals = _grow_uneven_groups(rows, groups, largest, slice_rows, task_rows)
+        predictions = _grow_uneven_groups(rows, groups, largest, slice_rows, task_rows)
 
-    mean = F.round(F.col("total") / F.col("group.forest.trees"), NOISE_DIGITS)
+    mean = F.round("prediction", NOISE_DIGITS)
     within_range = F.least(F.greatest(mean, "train_min"), "train_max")
-    return totals.join(groups, "group").select(
+    return predictions.join(groups, "group").select(
         "group.*",
         "row.*",
         *summary,
@@ -105,63 +103,56 @@ def predict_by_group(
 def _grow_uneven_groups(
     rows: DataFrame, groups: DataFrame, largest: int, slice_rows: int, task_rows: int
 ) -> DataFrame:
-    size = F.col("group_rows")
+    size = F.col("unit_rows")
     sizes = measured(groups.where(size > min(slice_rows, task_rows)).select("group", size))
-    sized = rows.join(sizes, "group", "left").fillna(1, "group_rows")
+    sized = rows.join(sizes, "group", "left").fillna(1, "unit_rows")
 
     slices = F.least(F.ceil(size / slice_rows), "group.forest.trees").cast("int")
-    totals = _grow_slices(sized.where(size <= task_rows).withColumn("slices", slices))
+    shares = _grow(sized.where(size <= task_rows), F.lit(0), slices)
     if largest > task_rows:
         huge = sized.where(size > task_rows).select(*rows.columns)
-        branches, settled = split_tree_tops(huge, task_rows)
-        totals = totals.union(_grow(branches, ["node"], _branch_total)).union(settled)
-    return totals.groupBy("group", "row").agg(F.sum("total").alias("total"))
-
-
-def _grow_slices(rows: DataFrame) -> DataFrame:
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    copies = rows.select("group", "row", "x", "y", "slices", each_slice)
-    return _grow(copies, ["slice"], _slice_total)
-
-
-def _grow(rows: DataFrame, unit: list[str], total_of: Callable[..., np.ndarray]) -> DataFrame:
-    """Run ``total_of`` on each unit of a group, for the sum of its trees' predictions."""
-
-    def grow(table: pa.Table) -> pa.Table:
-        x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        y = table["y"].to_numpy().round(NOISE_DIGITS)
-        asked = table["y"].is_null().to_numpy()
-        known = np.flatnonzero(~asked)
-        total = np.zeros(len(table) - len(known))
-        if len(known) and len(total):
-            known = known[np.lexsort([y[known], *x[known].T])]
-            first = table.slice(0, 1).drop_columns(["row", "x"]).to_pylist()[0]
-            total = total_of(x[known], y[known], x[asked], first, table, known)
-        return table.select(["group", "row"]).filter(asked).append_column("total", [total])
-
-    schema = rows.select("group", "row", F.lit(None).cast("double").alias("total")).schema
-    units = rows.repartition(task_count(rows.sparkSession), "group", *unit).groupBy("group", *unit)
-    return units.applyInArrow(grow, schema)
-
-
-def _slice_total(x, y, queries, first, table, known) -> np.ndarray:
-    forest = first["group"]["forest"]
-    trees = np.arange(first["slice"], forest["trees"], first["slices"])
-    keys = scramble(np.array([forest["seed"]]).astype(np.uint64), trees)
-    return bagged_total(x, y, queries, keys, **_limits(forest, x, depth=0))
-
-
-def _branch_total(x, y, queries, first, table, known) -> np.ndarray:
-    weights = table["weight"].to_numpy()[None, known]
-    key = np.array([first["node"]]).astype(np.uint64)
-    limits = _limits(first["group"]["forest"], x, first["depth"])
-    return tree_total(x, y, weights, queries, key, **limits)
-
-
-def _limits(forest: dict, x: np.ndarray, depth: int) -> dict[str, int]:
-    rows, features = x.shape
-    return {
-        "split_features": forest["split_features"] or features,
-        "max_depth": forest["max_depth"] - depth if forest["max_depth"] else rows,
-        "min_leaf_rows": forest["min_leaf_rows"],
-    }
+        branches, leaves = split_into_branches(huge, task_rows)
+        shares = shares.union(_grow(branches, F.col("depth"), slices, "branch")).union(leaves)
+    return shares.groupBy("group", "row").agg(F.sum("prediction").alias("prediction"))
+
+
+def _grow(rows: DataFrame, depth: Column, slices: Column, *parts: str) -> DataFrame:
+    """Deal each group's trees out to ``slices`` tasks, which return their share of a prediction."""
+    copies = rows.select(
+        "group",
+        *parts,
+        "row",
+        "x",
+        "y",
+        depth.alias("depth"),
+        slices.alias("slices"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+    )
+    unit = ["group", *parts, "slice"]
+    schema = rows.select("group", "row", F.lit(None).cast("double").alias("prediction")).schema
+    units = copies.repartition(task_count(rows.sparkSession), *unit).groupBy(*unit)
+    return units.applyInArrow(_grow_slice, schema)
+
+
+def _grow_slice(table: pa.Table) -> pa.Table:
+    x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    y = table["y"].to_numpy().round(NOISE_DIGITS)
+    asked = table["y"].is_null().to_numpy()
+    known = np.flatnonzero(~asked)
+    share = np.zeros(len(table) - len(known))
+    if len(known) and len(share):
+        forest = table["group"][0]["forest"].as_py()
+        depth, first, step = (table[name][0].as_py() for name in ("depth", "slice", "slices"))
+        seed = np.array([forest["seed"]]).astype(np.uint64)
+        known = known[np.lexsort([y[known], *x[known].T])]
+        total = bagged_total(
+            x[known],
+            y[known],
+            x[asked],
+            tree_keys=scramble(seed, np.arange(first, forest["trees"], step)),
+            split_features=forest["split_features"] or x.shape[1],
+            max_depth=forest["max_depth"] - depth if forest["max_depth"] else len(known),
+            min_leaf_rows=forest["min_leaf_rows"],
+        )
+        share = total / forest["trees"]
+    return table.select(["group", "row"]).filter(asked).append_column("prediction", [share])

@@ -13,7 +13,7 @@ WINDOW_ROWS = 500_000
 def rank_within(
     rows: DataFrame,
     keys: Sequence[str],
-    orders: Mapping[str, Sequence[Column]],
+    orders: Mapping[str, Sequence[Column | str]],
     window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add a rank column for each named order. Ties share a rank and leave a gap: 1, 2, 2, 4.
@@ -33,7 +33,7 @@ def rank_within(
     return rows.drop("_group")
 
 
-def _rank_in_slices(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+def _rank_in_slices(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before two steps rely on them.
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), "_group", *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -30,19 +30,21 @@ def standardize_by_group(
     A constant column is only centred, and a group without training rows gets nulls.
     ``rows`` is read twice and should be materialized.
     """
-    figures = (
-        F.array(F.avg(name), F.stddev_pop(name), F.min(name)).alias(f"z_{name}") for name in columns
-    )
-    fitted = measured(rows.where(is_train).groupBy(*keys).agg(*figures))
-
-    def z_score(name: str) -> Column:
-        mean, deviation, lowest = (F.get(f"z_{name}", at) for at in range(3))
+    figures = []
+    for name in columns:
+        deviation = F.stddev_pop(name)
         # The computed mean of a large constant can be off by more than the noise level.
-        centred = F.col(name) - F.when(deviation == 0, lowest).otherwise(mean)
-        return snap_to_zero(F.when(deviation < NOISE, centred).otherwise(centred / deviation))
+        centre = F.when(deviation == 0, F.min(name)).otherwise(F.avg(name))
+        factor = F.when(deviation < NOISE, 1.0).otherwise(1 / deviation)
+        figures += [centre.alias(f"_less_{name}"), factor.alias(f"_times_{name}")]
+    fitted = measured(rows.where(is_train).groupBy(*keys).agg(*figures))
 
+    scores = {
+        f"z_{name}": snap_to_zero((F.col(name) - F.col(f"_less_{name}")) * F.col(f"_times_{name}"))
+        for name in columns
+    }
     joined = rows.join(fitted, list(keys), "left")
-    return joined.withColumns({f"z_{name}": z_score(name) for name in columns})
+    return joined.withColumns(scores).select(*rows.columns, *scores)
 
 
 def regression_metrics(actual: Column, predicted: Column) -> list[Column]:

@@ -1,115 +1,96 @@
-"""Splits the upper nodes of trees whose training rows do not fit into one task.
+"""Splits groups whose training rows do not fit into one task into branches that do.
 
-All such nodes of all groups and trees are split together, one level per pass, from histograms
-that Spark aggregates (Panda et al., "PLANET", VLDB 2009).
+On so many rows, trees grown on different bootstrap samples choose practically the same first
+cuts, so a group's trees share their top (Gieseke and Igel, "Training Big Random Forests with
+Little Resources", KDD 2018). All tops grow together, one level per pass, from histograms that
+Spark aggregates.
 """
 
-import math
-from itertools import accumulate, count
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftworks.functions.numbers import NOISE, NOISE_DIGITS, log_bin
+from weftworks.functions.numbers import NOISE, log_bin
 from weftworks.runtime import materialize, measured, task_count
 
-# Upper nodes can cut between feature values that differ by about one part in this many.
-_BINS_PER_E_FOLD = 2048
-_LEVELS_PER_CHECKPOINT = 8
+# The top can cut between feature values that differ by about one part in this many.
+_BINS_PER_E_FOLD = 512
 
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+# Cuts leave at least this share on either side if any can, which keeps the passes few.
+_EVEN_SHARE = 0.25
 
 
-def split_tree_tops(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Send each row down every tree of its forest until no node has more than ``task_rows``.
+def split_into_branches(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Send rows down their group's tree top until no branch has more than ``task_rows``.
 
-    Takes the rows as ``predict_by_group`` prepares them. Returns them with their ``node``,
-    ``depth`` and bootstrap ``weight``, and apart from those the predictions (``total``) of the
-    large nodes that turned out to be leaves.
+    Takes the rows as ``predict_by_group`` prepares them. Returns those in branches that have
+    something to predict, with ``branch``, ``depth`` and ``unit_rows``. Apart from those it returns
+    the ``prediction`` for rows in large branches that turned out to be leaves.
     """
-    samples = _bootstrap(materialize(rows.repartition(task_count(rows.sparkSession))))
-    settled = samples.select("group", "row", F.col("y").alias("total")).limit(0)
-    for level in count(1):
-        large = measured(_node_summaries(samples).where(F.col("node_rows") > task_rows))
+    is_large, is_cut = F.col("unit_rows") > task_rows, F.isnotnull("feature")
+    pending = rows.withColumns({"branch": F.xxhash64("group"), "depth": F.lit(0)})
+    branches, leaves = [], [rows.select("group", "row", F.col("y").alias("prediction")).limit(0)]
+    while True:
+        pending = materialize(pending.repartition(task_count(rows.sparkSession)))
+        nodes = measured(_summaries(pending).where("has_queries"))
+        small = nodes.where(~is_large).select("branch", "unit_rows")
+        branches.append(pending.join(small, "branch"))
+        large = nodes.where(is_large)
         if large.isEmpty():
-            return samples, settled
-
-        open_nodes = large.where("is_open").select("node", "mean", "node_weight", "min_leaf_rows")
-        cuts = _best_cuts(samples.dropna(subset="y").join(open_nodes.select("node"), "node"), open_nodes)
-        decided = measured(large.select("node", "mean").join(cuts, "node", "left"))
-        routed = samples.join(decided, "node", "left")
-
-        is_cut = F.isnotnull("feature")
-        is_leaf = F.isnotnull("mean") & ~is_cut
-        settled = settled.union(routed.where(is_leaf & F.isnull("y")).select("group", "row", "mean"))
-        child = F.xxhash64("node", F.get("x", "feature") > F.col("threshold"))
-        moved = {
-            "node": F.when(is_cut, child).otherwise(F.col("node")),
-            "depth": F.col("depth") + is_cut.cast("int"),
-        }
-        samples = routed.where(~is_leaf).withColumns(moved).select(*samples.columns)
-        if level % _LEVELS_PER_CHECKPOINT == 0:
-            samples, settled = materialize(samples), materialize(settled)
-
-
-def _bootstrap(rows: DataFrame) -> DataFrame:
-    """A copy of each row per tree, weighted by how often that tree's sample draws it."""
-    trees = F.explode(F.sequence(F.lit(1), "group.forest.trees")).alias("tree")
-    return (
-        rows.select("*", F.xxhash64("group").alias("group_hash"), trees)
-        .withColumn("node", F.xxhash64("group_hash", "tree"))
-        .withColumn("weight", _poisson(F.xxhash64("node", "row_hash")))
-        .where(F.isnull("y") | (F.col("weight") > 0))
-        .select("group", "row", "x", "y", "weight", "node", F.lit(0).alias("depth"))
-    )
-
-
-def _poisson(bits: Column) -> Column:
-    """In a large bootstrap sample, the draws of one row follow a Poisson law with mean 1."""
-    uniform = bits / 2.0**64 + 0.5
-    draws = (F.when(uniform < share, times) for times, share in enumerate(_POISSON_CDF))
-    return F.coalesce(*draws, F.lit(len(_POISSON_CDF)))
+            return reduce(DataFrame.unionByName, branches), reduce(DataFrame.union, leaves)
+
+        cuts = _best_cuts(pending.where(F.isnotnull("y")), large.where("may_split"))
+        routed = pending.join(measured(large.join(cuts, "branch", "left")), "branch")
+        leaves.append(routed.where(~is_cut & F.isnull("y")).select("group", "row", "mean"))
+        pending = routed.where(is_cut).select(
+            *rows.columns,
+            F.xxhash64("branch", F.get("x", "feature") > F.col("threshold")).alias("branch"),
+            (F.col("depth") + 1).alias("depth"),
+        )
 
 
-def _node_summaries(samples: DataFrame) -> DataFrame:
-    """``is_open`` tells whether a node may be split and leads to a row to predict."""
-    y, weight = F.col("y"), F.when(F.isnotnull("y"), F.col("weight"))
+def _summaries(rows: DataFrame) -> DataFrame:
     may_deepen = F.coalesce(F.max("depth") < F.max("group.forest.max_depth"), F.lit(True))
-    return samples.groupBy("node").agg(
-        F.count("*").alias("node_rows"),
-        F.sum(weight).alias("node_weight"),
-        F.coalesce(F.sum(weight * y) / F.sum(weight), F.lit(0.0)).alias("mean"),
+    return rows.groupBy("branch").agg(
+        F.count("*").alias("unit_rows"),
+        F.count("y").alias("train_rows"),
+        F.avg("y").alias("mean"),
         F.max("group.forest.min_leaf_rows").alias("min_leaf_rows"),
-        (may_deepen & (F.max(y) - F.min(y) > NOISE) & F.bool_or(y.isNull())).alias("is_open"),
+        F.bool_or(F.isnull("y")).alias("has_queries"),
+        (may_deepen & (F.max("y") - F.min("y") > NOISE)).alias("may_split"),
     )
 
 
 def _best_cuts(training: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``feature`` and ``threshold`` that lower each node's squared error most."""
-    weight, value = F.col("weight"), F.col("value").cast("double")
+    """Each node's even cut (``feature``, ``threshold``) that lowers its squared error most."""
+    count, value = F.col("count"), F.col("value").cast("double")
     histogram = (
-        training.select("node", weight, "y", F.posexplode("x").alias("feature", "value"))
-        .groupBy("node", "feature", log_bin(value, _BINS_PER_E_FOLD).alias("bin"))
+        training.join(nodes, "branch", "left_semi")
+        .select("branch", "y", F.posexplode("x").alias("feature", "value"))
+        .groupBy("branch", "feature", log_bin(value, _BINS_PER_E_FOLD).alias("bin"))
         .agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * F.col("y")).alias("amount"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
+            F.count("*").alias("count"),
+            F.sum("y").alias("amount"),
+            F.max(F.nanvl(value, F.lit(None))).alias("threshold"),
         )
-        .join(nodes, "node")
+        .join(nodes, "branch")
     )
 
-    bins = Window.partitionBy("node", "feature").orderBy("bin")
-    left = F.sum(weight).over(bins).cast("double")
-    right = F.col("node_weight") - left
-    excess = F.sum(F.col("amount") - weight * F.col("mean")).over(bins)
+    bins = Window.partitionBy("branch", "feature").orderBy("bin")
+    left = F.sum(count).over(bins).cast("double")
+    right = F.col("train_rows") - left
+    smaller = F.least(left, right)
+    excess = F.sum(F.col("amount") - count * F.col("mean")).over(bins)
     cuts = histogram.select(
-        "node",
+        "branch",
         "feature",
-        ((F.col("high") + F.lead("low").over(bins)) / 2).alias("threshold"),
-        F.round(F.try_divide(F.abs(excess), F.sqrt(left * right)), NOISE_DIGITS).alias("gain"),
-        (F.least(left, right) >= F.col("min_leaf_rows")).alias("is_allowed"),
+        "threshold",
+        # Lower precision hides the order in which sums were added, which could otherwise flip ties.
+        F.try_divide(F.abs(excess), F.sqrt(left * right)).cast("float").alias("gain"),
+        F.least(smaller / F.col("train_rows"), F.lit(_EVEN_SHARE)).alias("evenness"),
+        (smaller >= F.col("min_leaf_rows")).alias("is_allowed"),
     )
-    merit = F.struct("gain", F.xxhash64("node", "feature"), "feature", "threshold")
-    best = cuts.where("is_allowed").groupBy("node").agg(F.max(merit).alias("best"))
-    return best.select("node", "best.feature", "best.threshold")
+    merit = F.struct("evenness", "gain", F.xxhash64("branch", "feature"), "feature", "threshold")
+    best = cuts.where("is_allowed").dropna().groupBy("branch").agg(F.max(merit).alias("best"))
+    return best.select("branch", "best.feature", "best.threshold")

@@ -3,42 +3,79 @@
 The trees are those of Breiman, "Random Forests" (2001). They are used once, so none is stored,
 and only the branches that the rows to predict descend into are grown. A node's random choices
 depend on nothing but its own key, so the predictions equal those of the complete trees.
+
+All trees advance together, one level at a time. A *sample* is a row in a tree, a *slot* is a
+feature in a node, and a *bin* is one distinct value in a slot.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Trees are grown together in arrays of about this many cells, which stay in the CPU's cache.
-_ARRAY_CELLS = 150_000
+_ARRAY_CELLS = 300_000
 
-# A node's targets are scaled to whole numbers up to this, so that sums and ties are exact.
+# A node's targets are scaled to whole numbers of this total size, so that sums and ties are exact.
 _TARGET_STEPS = 2.0**30
 
 
-def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+class Bins(NamedTuple):
+    """Each bin's ``slot`` and ``value``, ascending, and each sample's bin for every feature."""
+
+    slot: np.ndarray
+    value: np.ndarray
+    of_sample: np.ndarray
+
+
+class _Samples(NamedTuple):
+    """A level's samples. Each has a ``place`` in the bins above, and takes one ``copy`` of them."""
+
+    node: np.ndarray
+    weight: np.ndarray
+    target: np.ndarray
+    place: np.ndarray
+    copy: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> "_Samples":
+        kept = np.flatnonzero(is_kept)
+        return _Samples(*(values[kept] for values in self))
+
+
+def scramble(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
     """New pseudo-random 64-bit keys (the SplitMix64 generator)."""
-    keys = keys + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    keys = keys + (salt.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
     keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
     keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
     return keys ^ (keys >> 31)
 
 
+def binned(x: np.ndarray) -> Bins:
+    """The bins of a node that holds all rows."""
+    order, ordered = np.argsort(x.T), np.sort(x.T)
+    is_new = np.ones(order.shape, bool)
+    is_new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    of_row = np.empty(x.shape, np.intp)
+    np.put_along_axis(of_row.T, order, is_new.cumsum().reshape(order.shape) - 1, axis=1)
+    return Bins(np.nonzero(is_new)[0], ordered[is_new].astype(float), of_row)
+
+
 def bagged_total(
     x: np.ndarray, y: np.ndarray, queries: np.ndarray, tree_keys: np.ndarray, **limits: int
 ) -> np.ndarray:
     """The summed predictions of one tree per key, each grown on its own bootstrap sample."""
-    rows, total = len(y), np.zeros(len(queries))
+    rows, root, total = len(y), binned(x), np.zeros(len(queries))
     together = max(1, _ARRAY_CELLS // (x.size + len(queries)))
     for first in range(0, len(tree_keys), together):
         keys = tree_keys[first : first + together]
         draws = (scramble(~keys[:, None], np.arange(rows)) % rows).astype(np.intp)
         draws += np.arange(len(keys))[:, None] * rows
         weights = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
-        total += tree_total(x, y, weights, queries, keys, **limits)
+        total += tree_total(root, y, weights, queries, keys, **limits)
     return total
 
 
 def tree_total(
-    x: np.ndarray,
+    root: Bins,
     y: np.ndarray,
     weights: np.ndarray,
     queries: np.ndarray,
@@ -47,94 +84,114 @@ def tree_total(
     max_depth: int,
     min_leaf_rows: int,
 ) -> np.ndarray:
-    """The summed predictions of trees that count row ``r`` of ``x`` ``weights[tree, r]`` times.
+    """The summed predictions of trees that count row ``r`` ``weights[tree, r]`` times."""
+    features, total = queries.shape[1], np.zeros(len(queries))
+    query_node, query = np.divmod(np.arange(len(keys) * len(queries)), len(queries))
+    tree, row = np.nonzero(weights)
+    samples = _Samples(tree, weights[tree, row].astype(float), y[row], place=row, copy=tree)
+    # The node that each copy of a node becomes. There is a copy per tree, and later per side.
+    bins, child = root, np.arange(len(keys))[:, None]
 
-    All trees advance one level at a time. A *sample* is a row in a tree. Each line of ``samples``
-    lists them node by node, and within a node in the order of one feature.
-    """
-    trees, rows = weights.shape
-    weight, target = weights.ravel().astype(float), np.tile(y, trees)
-    values = np.tile(x.T, trees)
-    samples = np.argsort(x.T, axis=1)[:, None, :] + np.arange(trees)[:, None] * rows
-    samples = samples[weight[samples] > 0].reshape(len(values), -1)
-    sizes = np.count_nonzero(weights, axis=1)
-
-    total = np.zeros(len(queries))
-    query_node, query = np.divmod(np.arange(trees * len(queries)), len(queries))
     for depth in range(max_depth + 1):
-        starts = np.cumsum(sizes) - sizes
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        ordered = np.take_along_axis(values, samples, axis=1)
-        gain, mean = _split_gains(samples, starts, node, weight, target, min_leaf_rows)
-        gain[:, :-1][ordered[:, :-1] == ordered[:, 1:]] = -1
-        feature, cut, is_leaf = _choose_splits(gain, starts, node, keys, split_features)
-
-        arrived = is_leaf[query_node] | (depth == max_depth)
+        mean, excess = _deviations(samples)
+        is_mixed = (np.bincount(samples.node, abs(excess)) > 0)[samples.node]
+        if depth == max_depth or not is_mixed.any():
+            return total + np.bincount(query, mean[query_node], len(total))
+
+        samples = samples.where(is_mixed)
+        bins = _inherit_bins(bins, samples, child)
+        gain = _cut_gains(bins, samples, excess[is_mixed], min_leaf_rows)
+        feature, cut = _choose_cuts(gain, bins.slot, keys, features, split_features)
+
+        arrived = cut[query_node] < 0
         total += np.bincount(query[arrived], mean[query_node[arrived]], len(total))
         query_node, query = query_node[~arrived], query[~arrived]
         if not len(query):
             break
 
-        on, at = feature[query_node], cut[query_node]
-        goes_right = queries[query, on] > (ordered[on, at].astype(float) + ordered[on, at + 1]) / 2
-        children, query_node = np.unique(goes_right * len(sizes) + query_node, return_inverse=True)
-        samples, sizes = _keep_children(samples, node, feature, cut, children)
-        side, parent = np.divmod(children, len(starts))
-        keys = scramble(keys[parent], side)
+        threshold = (bins.value[cut] + bins.value[cut + 1]) / 2
+        goes_right = queries[query, feature[query_node]] > threshold[query_node]
+        visited, query_node = np.unique(goes_right * len(keys) + query_node, return_inverse=True)
+        child = np.full((2, len(keys)), -1)
+        child.flat[visited] = np.arange(len(visited))
+        keys = scramble(keys[visited % len(keys)], visited // len(keys))
+        samples = _descend(samples, bins, feature, cut, child)
     return total
 
 
-def _split_gains(samples, starts, node, weight, target, min_leaf_rows):
-    """The fall in squared error from cutting after each sample (-1 if barred), and node means.
+def _deviations(samples: _Samples) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's mean, and each sample's weighted excess over it, scaled to a whole number."""
+    node, weight = samples.node, samples.weight
+    count = np.bincount(node, weight)
+    origin = np.empty(len(count))
+    origin[node] = samples.target
+    offset = samples.target - origin[node]
+    extent = np.bincount(node, weight * abs(offset))
+    steps = np.rint(offset * (_TARGET_STEPS / np.where(extent > 0, extent, 1))[node])
+    excess = weight * (steps * count[node] - np.bincount(node, weight * steps)[node])
+    return origin + np.bincount(node, weight * offset) / count, excess
+
+
+def _inherit_bins(above: Bins, samples: _Samples, child: np.ndarray) -> Bins:
+    """The copied bins that still hold a sample. They stay in order, so nothing is sorted again."""
+    features = above.of_sample.shape[1]
+    of_sample = above.of_sample.take(samples.place, axis=0)
+    of_sample += (samples.copy * len(above.slot))[:, None]
+    is_used = np.zeros(len(child) * len(above.slot), bool)
+    is_used[of_sample.ravel()] = True
+    used = np.flatnonzero(is_used)
+    number = np.empty(len(is_used), np.intp)
+    number[used] = np.arange(len(used))
+
+    slots = (child[:, :, None] * features + np.arange(features)).reshape(len(child), -1)
+    slot, value = slots.take(above.slot, axis=1), np.tile(above.value, len(child))
+    return Bins(slot.take(used), value.take(used), number.take(of_sample))
+
+
+def _cut_gains(bins: Bins, samples: _Samples, excess: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """The fall in squared error from cutting after each bin, or -1 where that is not allowed.
 
     On 0/1 targets this ranks cuts as Gini impurity does, so it serves classifiers too.
     """
-    members = samples[0]
-    w, y = weight[members], target[members]
-    low = np.minimum.reduceat(y, starts)
-    extent = np.maximum.reduceat(y, starts) - low
-    steps = w * np.rint((y - low[node]) / np.where(extent > 0, extent, 1)[node] * _TARGET_STEPS)
-    scaled = np.empty_like(weight)
-    scaled[members] = steps
+    features = bins.of_sample.shape[1]
 
-    count, amount = np.add.reduceat(w, starts), np.add.reduceat(steps, starts)
-    left = np.cumsum(weight[samples], axis=1) - (np.cumsum(count) - count)[node]
-    left_amount = np.cumsum(scaled[samples], axis=1) - (np.cumsum(amount) - amount)[node]
-    balance = left * (count[node] - left)
-    gain = (left_amount * count[node] - left * amount[node]) ** 2 / np.maximum(balance, 1)
+    def running_sum(values: np.ndarray) -> np.ndarray:
+        return np.bincount(bins.of_sample.ravel(), values.repeat(features)).cumsum()
 
-    can_split = (extent > 0) & (count >= 2 * min_leaf_rows)
-    gain[balance < np.where(can_split, min_leaf_rows * (count - min_leaf_rows), np.inf)[node]] = -1
-    return gain, np.add.reduceat(w * y, starts) / count
+    slot_weight = np.bincount(samples.node, samples.weight).repeat(features)
+    right = slot_weight.cumsum()[bins.slot] - running_sum(samples.weight)
+    left = slot_weight[bins.slot] - right
+    # The excesses in a slot cancel out exactly, so their running sum restarts by itself.
+    gain = running_sum(excess) ** 2 / np.maximum(left * right, 1)
+    return np.where(np.minimum(left, right) >= min_leaf_rows, gain, -1)
 
 
-def _choose_splits(gain, starts, node, keys, split_features):
-    """Each node's feature, its last sample on the left, and whether it is a leaf instead.
+def _choose_cuts(
+    gain: np.ndarray, slot: np.ndarray, keys: np.ndarray, features: int, split_features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and the last bin on its left, which is -1 for a leaf.
 
     A node looks at features in a random order of its own: at the first ``split_features``, and
     further until one can be cut. Of equally good ones the first wins.
     """
-    best = np.maximum.reduceat(gain, starts, axis=1)
-    turns = np.arange(len(gain))[:, None]
-    shuffled = np.argsort(scramble(keys, turns + 2), axis=0)
-    best = np.take_along_axis(best, shuffled, axis=0)
-    best[turns > np.maximum(split_features - 1, np.argmax(best >= 0, axis=0))] = -1
-    feature, top = shuffled[best.argmax(axis=0), np.arange(len(starts))], best.max(axis=0)
-
-    place = np.arange(len(node))
-    is_top = gain[feature[node], place] == top[node]
-    return feature, np.minimum.reduceat(np.where(is_top, place, len(place)), starts), top < 0
-
-
-def _keep_children(samples, node, feature, cut, children):
-    """The samples and sizes of the wanted children, numbered with all left ones first."""
-    place, nodes = np.arange(len(node)), len(cut)
-    child = (place > cut[node]) * nodes + node
-    side_of_child = np.full(2 * nodes, -1, np.int8)
-    side_of_child[children] = children // nodes
-    side = np.empty(samples[0].max() + 1, np.int8)
-    side[samples[feature[node], place]] = side_of_child[child]
-
-    sides = side[samples]
-    halves = [samples[sides == which].reshape(len(samples), -1) for which in (0, 1)]
-    return np.concatenate(halves, axis=1), np.bincount(child, minlength=2 * nodes)[children]
+    nodes, turns = np.arange(len(keys)), np.arange(features)
+    best = np.full(len(keys) * features, -1.0)
+    np.maximum.at(best, slot, gain)
+    shuffled = np.argsort(scramble(keys[:, None], turns + 2)) + nodes[:, None] * features
+    seen = best[shuffled]
+    seen[turns > np.maximum(split_features - 1, np.argmax(seen >= 0, axis=1))[:, None]] = -1
+    chosen = shuffled[nodes, seen.argmax(axis=1)]
+
+    tops = np.flatnonzero(gain == best[slot])
+    first_top = tops.take(np.searchsorted(slot[tops], chosen), mode="clip")
+    return chosen % features, np.where(best[chosen] >= 0, first_top, -1)
+
+
+def _descend(
+    samples: _Samples, bins: Bins, feature: np.ndarray, cut: np.ndarray, child: np.ndarray
+) -> _Samples:
+    """Move samples to their node's children, leaving out those that no query goes to."""
+    node, place = samples.node, np.arange(len(samples.node))
+    side = (bins.of_sample[place, feature[node]] > cut[node]).astype(np.intp)
+    moved = samples._replace(node=child[side, node], place=place, copy=side)
+    return moved.where(moved.node >= 0)

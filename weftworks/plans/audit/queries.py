@@ -15,7 +15,8 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_and_clean_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The price lists without rule-breaking rows, misspellings and duplicates, as written."""
     rules = read_table(spark, data_dir, "audit_rules")
-    return jobs.run_audit_and_clean(_lists(spark, data_dir), rules, output_dir or scratch_dir(spark))
+    lists = _lists(spark, data_dir)
+    return jobs.run_audit_and_clean(lists, rules, output_dir or scratch_dir(spark))
 
 
 def price_list_master_upsert(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

@@ -36,7 +36,7 @@ def holdout_errors(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataF
     target = F.when(F.col("month") < settings.cutoff, actual).alias("target")
     examples = panel.rows.select("*", target, settings.regressor.column())
     return (
-        predict_by_group(examples, SERIES, FEATURES, ROW_KEY)
+        predict_by_group(examples, SERIES, FEATURES)
         .where(F.col("train_rows") > 0)
         .groupBy(*SERIES, "train_rows")
         .agg(
@@ -104,4 +104,4 @@ def _predict_folds(
         .withColumn("target", F.when(month < fold, F.col(TARGET)))
         .withColumn("forest", F.explode(F.array(*(forest.column() for forest in forests))))
     )
-    return predict_by_group(examples, [*SERIES, "fold"], FORESIGHT_FEATURES, ROW_KEY)
+    return predict_by_group(examples, [*SERIES, "fold"], FORESIGHT_FEATURES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weftworks.plans.forecast import models
 from weftworks.plans.forecast.evaluation import family_shares, rank_forecasts, rank_metrics
 from weftworks.plans.forecast.models import DEFAULTS, ForecastSettings
+from weftworks.plans.sales.features import feature_panel
 from weftworks.plans.sales.ingest import in_source_order, ingest_sales
 from weftworks.plans.sales.lines import rejected_lines
 from weftworks.plans.sales.panel import Panel
@@ -42,7 +43,7 @@ def _prepare(
         "quarantined_files": intake.quarantine,
         "quarantined_lines": rejected_lines(intake.rows, settings.excluded_month),
     }
-    return models.training_panel(in_source_order(intake.rows), settings), quarantines
+    return feature_panel(in_source_order(intake.rows), settings.excluded_month), quarantines
 
 
 def _publish(ranked: DataFrame, others: dict[str, DataFrame], output_dir: str) -> DataFrame:

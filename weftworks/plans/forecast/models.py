@@ -8,7 +8,7 @@ come from the last month, which is the held-out one, and reveal whether it had a
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,9 @@ from weftworks.plans.forecast.series import (
     scoring_rows,
     unit_kind,
 )
-from weftworks.plans.sales.features import FEATURES, TARGET, feature_panel
+from weftworks.plans.sales.features import FEATURES, TARGET
 from weftworks.plans.sales.lines import EXCLUDED_MONTH
 from weftworks.plans.sales.panel import SKU_LAGS, Panel
-from weftworks.runtime import materialize
 
 ROW_KEY = ["sku", "month"]
 SUMMARY = ["family", "numbers", "actual", "design_total"]
@@ -57,12 +56,6 @@ class ForecastSettings:
 DEFAULTS = ForecastSettings()
 
 
-def training_panel(sales: DataFrame, settings: ForecastSettings = DEFAULTS) -> Panel:
-    """The feature panel of raw sales lines, stored because the models read it several times."""
-    panel = feature_panel(sales, settings.excluded_month)
-    return replace(panel, rows=materialize(panel.rows))
-
-
 def baseline_forecasts(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """The mean of the scoring row's three SKU lags. A panel without features will do."""
     scoring = scoring_rows(panel, settings.cutoff)
@@ -156,4 +149,4 @@ def _predict(panel: Panel, settings: ForecastSettings, asked: Mapping[str, Colum
         .where("is_used")
         .drop("is_used", TARGET)
     )
-    return predict_by_group(examples, [*SERIES, "question"], FEATURES, ROW_KEY).drop(*ROW_KEY)
+    return predict_by_group(examples, [*SERIES, "question"], FEATURES).drop(*ROW_KEY)

@@ -17,7 +17,7 @@ def _quantities(spark: SparkSession, data_dir: str) -> Panel:
 
 
 def _features(spark: SparkSession, data_dir: str) -> Panel:
-    return models.training_panel(read_table(spark, data_dir, "carpet_sales"))
+    return feature_panel(read_table(spark, data_dir, "carpet_sales"))
 
 
 def forest_forecast_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -39,7 +39,7 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features from which each series' next month is predicted."""
-    scoring = series.scoring_rows(feature_panel(read_table(spark, data_dir, "carpet_sales")))
+    scoring = series.scoring_rows(_features(spark, data_dir))
     return scoring.select(*SERIES, "source_sku", "source_month", "collection", *FEATURES)
 
 
@@ -50,8 +50,7 @@ def series_standardized_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every feature with every other and with the target."""
-    panel = feature_panel(read_table(spark, data_dir, "carpet_sales"))
-    return correlation_matrix(panel.rows, [TARGET, *FEATURES])
+    return correlation_matrix(_features(spark, data_dir).rows, [TARGET, *FEATURES])
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from weftworks.functions.dates import SECONDS_PER_HOUR, day_first_time, seconds_between
 from weftworks.functions.numbers import finite
 from weftworks.operators.cover import smallest_covers
-from weftworks.operators.keys import first_per_key
 from weftworks.plans.looms.snapshots import snapshot_date
-from weftworks.runtime import measured
+from weftworks.runtime import materialize, measured
 
 LOOM = ["file_path", "machine"]
 TIER = [*LOOM, "tier_cm"]
@@ -112,42 +111,19 @@ def fill_tiers(usable: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def choose_programs(
-    usable: DataFrame, tiers: DataFrame, rules: PlanRules = RULES, days: int = 1
-) -> DataFrame:
-    """The programs woven within ``days`` days, with their ``day_no`` and ``reason``.
-
-    Each further day adds 24 hours, and overshoot or unfilled time carries over. The days need no
-    loop, because all narrower tiers are used up before a tier is reached: its gap on each day is
-    known beforehand. It is the boundary on the days when that gap is within its own hours, and
-    whatever its covers have left is taken whole on the day after.
-    """
-    gaps = F.array(*(F.col("gap_ticks") + day * _TICKS_PER_DAY for day in range(days)))
-    boundary_gaps = F.filter(gaps, lambda gap: gap <= F.col("tier_ticks"))
-    reached = tiers.where(F.array_max(gaps) > 0).select(
-        *TIER,
-        F.transform(boundary_gaps, lambda gap: F.greatest(gap, F.lit(0)).cast("bigint")).alias(
-            "gaps"
-        ),
-    )
-    candidates = usable.join(reached, TIER)
-
-    whole_day = F.size("gaps") + 1
-    whole = candidates.where(whole_day <= days).select(
-        *usable.columns, whole_day.alias("day_no"), F.lit("whole").alias("reason")
-    )
-    covers = smallest_covers(
-        candidates, TIER, "row_id", "ticks", "gaps", rules.cover_size, days
-    ).select(*usable.columns, F.col("target_no").alias("day_no"), F.lit("cover").alias("reason"))
-    chosen = whole.unionByName(covers)
-    return chosen if days == 1 else first_per_key(chosen, ["row_id", "file_path"], "day_no")
+def choose_programs(usable: DataFrame, tiers: DataFrame, rules: PlanRules = RULES) -> DataFrame:
+    """The programs to weave, with their ``reason``: ``whole`` or ``cover``. They are stored."""
+    reached = materialize(_with_gaps(usable, tiers.where(F.col("status") != "unused"), days=1))
+    whole = reached.where(F.size("gaps") == 0).withColumn("reason", F.lit("whole"))
+    covers = materialize(_covers(reached, rules, days=1)).withColumn("reason", F.lit("cover"))
+    return whole.unionByName(covers.drop("target_no")).select(*usable.columns, "reason")
 
 
 def boundary_covers(usable: DataFrame, tiers: DataFrame, rules: PlanRules = RULES) -> DataFrame:
     """One row per boundary tier, describing its cover or the lack of one."""
     boundaries = measured(tiers.where(F.col("status") == "boundary"))
     covers = (
-        choose_programs(usable, boundaries, rules)
+        _covers(_with_gaps(usable, boundaries, days=1), rules, days=1)
         .groupBy(*TIER)
         .agg(
             to_hours(F.sum("ticks")).alias("cover_hours"),
@@ -179,11 +155,28 @@ def hours_left(ticks: Column) -> Column:
 def backlog_schedule(
     usable: DataFrame, capacity: DataFrame, rules: PlanRules = RULES, days: int = 7
 ) -> DataFrame:
-    """Every usable program of the free looms with its ``day_no``; null if it must wait longer."""
-    chosen = choose_programs(usable, fill_tiers(usable, capacity), rules, days)
+    """Every usable program of the free looms with its ``day_no``; null if it must wait longer.
+
+    Each further day adds 24 hours, and overshoot or unfilled time carries over. The days need no
+    loop, because all narrower tiers are used up before a tier is reached: its gap on each day is
+    known beforehand. Whatever its covers have left is taken whole on the first day that it fits.
+    """
+    backlog = materialize(_with_gaps(usable, fill_tiers(usable, capacity), days))
     identity = ["file_path", "row_id"]
-    return (
-        usable.join(capacity, LOOM, "left_semi")
-        .join(chosen.select(*identity, "day_no"), identity, "left")
-        .select("row_id", *LOOM, "program", "hours", F.col("day_no").cast("bigint"))
+    covers = _covers(backlog, rules, days).select(*identity, "target_no")
+    whole_day = F.size("gaps") + 1
+    day_no = F.coalesce("target_no", F.when(whole_day <= days, whole_day))
+    return backlog.join(covers, identity, "left").select(
+        "row_id", *LOOM, "program", "hours", day_no.cast("bigint").alias("day_no")
     )
+
+
+def _with_gaps(usable: DataFrame, tiers: DataFrame, days: int) -> DataFrame:
+    """The programs of the tiers, with the tier's ``gaps`` on the days before it fits whole."""
+    daily = (F.greatest(F.col("gap_ticks") + day * _TICKS_PER_DAY, F.lit(0)) for day in range(days))
+    gaps = F.filter(F.array(*daily), lambda gap: gap <= F.col("tier_ticks")).cast("array<bigint>")
+    return usable.join(tiers.select(*TIER, gaps.alias("gaps")), TIER)
+
+
+def _covers(programs: DataFrame, rules: PlanRules, days: int) -> DataFrame:
+    return smallest_covers(programs, TIER, "row_id", "ticks", "gaps", rules.cover_size, days)

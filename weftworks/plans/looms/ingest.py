@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftworks.operators.filters import where_parsed
 from weftworks.plans.looms.snapshots import site, snapshot_date
-from weftworks.runtime import materialize
 from weftworks.sources.files import OK
-from weftworks.sources.workbooks import (
-    Field,
-    Sheet,
-    as_day_first_time,
-    as_number,
-    file_statuses,
-    scan_workbooks,
-    sheet_rows,
-)
+from weftworks.sources.workbooks import Field, Sheet, WorkbookScan, as_day_first_time, as_number
 
 # The two sheets of a planning workbook, and the headers that the planners give their columns.
 PROGRAMS = Sheet(
@@ -46,7 +38,7 @@ class PlanWorkbooks:
     """A set of planning workbooks, unpacked once. A broken file affects no other."""
 
     def __init__(self, files: DataFrame):
-        self._scan = materialize(scan_workbooks(files, [PROGRAMS, QUEUE]))
+        self._scan = WorkbookScan(files, [PROGRAMS, QUEUE])
 
     def check(self) -> DataFrame:
         """Every file's ``status``, and the number of rows in each sheet of the usable ones.
@@ -57,7 +49,7 @@ class PlanWorkbooks:
         is_undated = (status == OK) & F.isnull("snapshot_date")
         counts = F.when(status == OK, F.col("row_counts"))
         return (
-            file_statuses(self._scan)
+            self._scan.statuses()
             .withColumn("snapshot_date", snapshot_date())
             .withColumn("status", F.when(is_undated, "no_date").otherwise(status))
             .select(
@@ -81,7 +73,7 @@ class PlanWorkbooks:
 
     def rows(self, sheet: Sheet) -> DataFrame:
         """One sheet's typed rows from all usable files."""
-        dated = sheet_rows(self._scan, sheet).withColumn("snapshot_date", snapshot_date())
-        return dated.where(F.isnotnull("snapshot_date")).select(
+        dated = self._scan.rows(sheet).withColumn("snapshot_date", snapshot_date())
+        return where_parsed(dated, F.isnotnull("snapshot_date")).select(
             "file_path", "sheet_row", "snapshot_date", *sheet.columns
         )

@@ -2,15 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.dates import SECONDS_PER_HOUR
+from weftworks.operators.ranking import rank_within
 from weftworks.plans.looms import allocation
 from weftworks.plans.looms.allocation import LOOM, RULES, TICKS_PER_HOUR, PlanRules
 from weftworks.plans.looms.areas import area_kpis
 from weftworks.plans.looms.ingest import PROGRAMS, QUEUE, PlanWorkbooks
-from weftworks.runtime import materialize
 
 _WORK_ORDER = ["name_hours", "tier_cm", "row_id"]
 
@@ -29,7 +29,7 @@ class ProductionPlan:
             books.rows(sheet).withColumnRenamed("sheet_row", "row_id")
             for sheet in (PROGRAMS, QUEUE)
         )
-        return cls(materialize(programs), queue, rules)
+        return cls(programs, queue, rules)
 
     @cached_property
     def tiers(self) -> DataFrame:
@@ -38,13 +38,11 @@ class ProductionPlan:
     @cached_property
     def chosen(self) -> DataFrame:
         """The chosen program rows, computed once for all tables of the plan."""
-        chosen = allocation.choose_programs(self.usable, self.tiers, self.rules)
-        return materialize(chosen.drop("day_no"))
+        return allocation.choose_programs(self.usable, self.tiers, self.rules)
 
     def work_lists(self) -> DataFrame:
         """The chosen programs with their ``position`` on their loom, shortest first."""
-        position = F.row_number().over(Window.partitionBy(LOOM).orderBy(*_WORK_ORDER))
-        listed = self._with_name_hours().withColumn("position", position.cast("bigint"))
+        listed = rank_within(self._with_name_hours(), LOOM, {"position": _WORK_ORDER})
         return listed.select("row_id", *LOOM, "program", "hours", "tier_cm", "reason", "position")
 
     def loads(self) -> DataFrame:
@@ -74,9 +72,9 @@ class ProductionPlan:
         """A repeated name is listed by the hours of its first row, which keeps it together."""
         name = [*LOOM, "program"]
         names = self.usable.groupBy(*name).agg(F.min_by("hours", "row_id").alias("name_hours"))
-        return self.chosen.join(names, name)
+        return self.chosen.join(names, name, "left")
 
-    def _per_loom(self, chosen: DataFrame, *more) -> DataFrame:
+    def _per_loom(self, chosen: DataFrame, *more: Column) -> DataFrame:
         loads = chosen.groupBy(*LOOM).agg(
             F.count("*").alias("program_count"), F.sum("ticks").alias("ticks"), *more
         )

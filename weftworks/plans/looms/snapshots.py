@@ -17,8 +17,10 @@ def site(path: Column | str = "file_path") -> Column:
 
 def snapshot_date(path: Column | str = "file_path") -> Column:
     """The ``yyyyMMdd`` after the last file prefix; null if there is none or it is impossible."""
-    pattern = rf"(?s)\A(?>.*{FILE_PREFIX})((?!0000)\d{{4}})(\d\d)(\d\d).*|\A.*"
-    return F.regexp_replace(path, pattern, "$1-$2-$3").try_cast("date")
+    # The slash keeps a path without the prefix from being read as a date itself.
+    digits = F.substring_index(F.concat(F.lit("/"), path), FILE_PREFIX, -1).substr(1, 8)
+    pattern = r"(?s)\A((?!0000)\d{4})(\d\d)(\d\d)|\A.*"
+    return F.regexp_replace(digits, pattern, "$1-$2-$3").try_cast("date")
 
 
 def planning_files(rows: DataFrame) -> DataFrame:

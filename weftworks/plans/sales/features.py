@@ -10,14 +10,8 @@ from weftworks.functions.dates import SEASONS, month_index
 from weftworks.functions.numbers import total
 from weftworks.operators.statistics import one_hot
 from weftworks.plans.sales.lines import EXCLUDED_MONTH, clean_lines, typed_lines
-from weftworks.plans.sales.panel import (
-    ATTRIBUTES,
-    LAGS,
-    PRICE_MEASURES,
-    SKU_LAGS,
-    Panel,
-    dense_panel,
-)
+from weftworks.plans.sales.panel import ATTRIBUTES, LAGS, PRICE_MEASURES, SKU_LAGS, Panel, SkuRuns
+from weftworks.runtime import concurrently, materialize, measured
 
 TARGET = "net_qty"
 DESIGN_LAGS = tuple(f"design_lag{lag}" for lag in LAGS)
@@ -39,32 +33,47 @@ FORESIGHT_FEATURES = tuple(name for name in FEATURES if name not in HINDSIGHT_FE
 
 def quantity_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> Panel:
     """The dense panel of raw sales lines without prices, which takes one scan."""
-    return dense_panel(typed_lines(sales, excluded_month))
+    return SkuRuns(typed_lines(sales, excluded_month)).panel()
 
 
-def priced_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> Panel:
-    """The dense panel of raw sales lines with ``price`` and ``cost_ratio``, which takes two."""
-    return dense_panel(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES)
+def priced_runs(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> SkuRuns:
+    """The runs of raw sales lines with ``price`` and ``cost_ratio``, which takes two scans."""
+    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES)
 
 
 def feature_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> Panel:
-    """The training table of raw sales lines."""
-    panel = priced_panel(sales, excluded_month)
+    """The training table of raw sales lines.
+
+    Each design's and collection's history is joined to the runs as one map, before they expand,
+    so the monthly rows are never shuffled or stored, and are cheap to read repeatedly.
+    """
+    skus = priced_runs(sales, excluded_month)
+    plain = skus.panel()
+    designs, collections = concurrently(
+        sales.sparkSession,
+        lambda: _history(plain, "design", F.col("sold_total")),
+        lambda: _history(plain, "collection", trailing_mean("collection")),
+    )
+
+    def looked_up(key: str, index: Column) -> Column:
+        return F.coalesce(F.try_element_at(f"{key}_history", index), F.lit(0.0))
+
+    index = F.col("month_index")
+    recent_total = sum(looked_up("design", skus.last_index - lag) for lag in LAGS)
+    runs = skus.runs.join(designs, "design", "left").join(collections, "collection", "left")
+    panel = skus.panel(
+        materialize(runs),
+        *(looked_up("design", index - lag).alias(f"design_lag{lag}") for lag in LAGS),
+        (recent_total / len(LAGS)).alias("design_sales_mean"),
+        looked_up("collection", index).alias("collection_sales_mean"),
+    )
     calendar = {
         "year": F.year("month").cast("bigint"),
         "month_no": F.month("month").cast("bigint"),
         **one_hot(F.col("season"), SEASONS, prefix="season_"),
     }
-    collections = monthly_totals(panel, "collection").select(
-        "collection", "month", trailing_mean("collection").alias("collection_sales_mean")
-    )
-    rows = (
-        panel.rows.join(_design_features(panel), ["design", "month"])
-        .join(collections, ["collection", "month"], "left")
-        .fillna(0.0, "collection_sales_mean")
-        .withColumns(calendar)
-    )
-    return replace(panel, rows=rows.select("sku", "month", *ATTRIBUTES, TARGET, *FEATURES))
+    rows = panel.rows.withColumns(calendar).select("sku", "month", *ATTRIBUTES, TARGET, *FEATURES)
+    return replace(panel, rows=rows)
 
 
 def monthly_totals(panel: Panel, key: str) -> DataFrame:
@@ -73,7 +82,6 @@ def monthly_totals(panel: Panel, key: str) -> DataFrame:
         panel.rows.where(F.isnotnull(key))
         .groupBy(key, "month")
         .agg(total("sold_qty").alias("sold_total"), F.count("sold_qty").alias("selling_skus"))
-        .withColumn("month_index", month_index(F.col("month")))
     )
 
 
@@ -83,23 +91,13 @@ def trailing_mean(key: str, months: int = 3) -> Column:
     return F.coalesce(F.avg("sold_total").over(earlier), F.lit(0.0))
 
 
-def total_months_ago(key: str, months: int) -> Column:
-    """Over :func:`monthly_totals`: the key's total of an earlier calendar month, or null.
-
-    A key has gaps where its SKUs belong to another, so this counts months rather than rows.
-    """
-    calendar = Window.partitionBy(key).orderBy("month_index")
-    return F.sum("sold_total").over(calendar.rangeBetween(-months, -months))
-
-
-def _design_features(panel: Panel) -> DataFrame:
-    month = F.col("month")
-    is_recent = (month >= F.add_months(panel.last_month, -len(LAGS))) & (month < panel.last_month)
-    recent = F.sum(F.when(is_recent, F.col("sold_total"))).over(Window.partitionBy("design"))
-    features = monthly_totals(panel, "design").select(
-        "design",
-        month,
-        *(total_months_ago("design", lag).alias(name) for lag, name in zip(LAGS, DESIGN_LAGS)),
-        (recent / len(LAGS)).alias("design_sales_mean"),
+def _history(panel: Panel, key: str, figure: Column) -> DataFrame:
+    """Each key's map from month index to a figure of its monthly totals. Zeros are left out."""
+    entries = F.collect_list(F.struct(month_index(F.col("month")), "figure"))
+    return measured(
+        monthly_totals(panel, key)
+        .withColumn("figure", figure)
+        .where(F.col("figure") != 0)
+        .groupBy(key)
+        .agg(F.map_from_entries(entries).alias(f"{key}_history"))
     )
-    return features.fillna(0.0)

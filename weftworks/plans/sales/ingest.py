@@ -3,17 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.runtime import materialize
 from weftworks.sources.files import OK, Intake
-from weftworks.sources.workbooks import (
-    Field,
-    Sheet,
-    as_number,
-    as_time_text,
-    file_statuses,
-    scan_workbooks,
-    sheet_rows,
-)
+from weftworks.sources.workbooks import Field, Sheet, WorkbookScan, as_number, as_time_text
 
 # The export's first sheet: three title rows, then these headers in these columns.
 EXPORT_SHEET = Sheet(
@@ -37,10 +28,10 @@ EXPORT_SHEET = Sheet(
 
 def ingest_sales(files: DataFrame) -> Intake:
     """The lines of all export workbooks, keyed by ``file_path`` and ``sheet_row``."""
-    scan = materialize(scan_workbooks(files, [EXPORT_SHEET]))
+    scan = WorkbookScan(files, [EXPORT_SHEET])
     status = F.col("status")
-    unusable = file_statuses(scan).where(status != OK).select("file_path", status.alias("reason"))
-    return Intake(rows=sheet_rows(scan, EXPORT_SHEET), quarantine=unusable)
+    unusable = scan.statuses().where(status != OK).select("file_path", status.alias("reason"))
+    return Intake(rows=scan.rows(EXPORT_SHEET), quarantine=unusable)
 
 
 def in_source_order(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftworks.plans.sales.ingest import ingest_sales
-from weftworks.plans.sales.lines import EXCLUDED_MONTH, rejected_lines, validate
+from weftworks.plans.sales.lines import EXCLUDED_MONTH, accepted_lines, rejected_lines
 from weftworks.sources.files import OK, read_files
 from weftworks.sources.sinks import write_tables
 
@@ -23,9 +23,9 @@ def run_sales_validation(
 ) -> DataFrame:
     """Write each raw line to ``accepted`` or ``quarantine``, and return every line's verdict."""
     tables = {
-        "accepted": validate(sales, excluded_month).where(F.col("status") == OK),
+        "accepted": accepted_lines(sales, excluded_month),
         "quarantine": rejected_lines(sales, excluded_month),
     }
     written = write_tables(tables, output_dir)
-    verdicts = written["accepted"].select("row_id", "month", "status")
+    verdicts = written["accepted"].select("row_id", "month", F.lit(OK).alias("status"))
     return verdicts.union(written["quarantine"].select("row_id", "month", "reason"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weftworks.functions.dates import iso_time, month_start
 from weftworks.functions.numbers import clip, finite, local_number, minmax_scale, plain_number
 from weftworks.functions.text import clean_label
+from weftworks.operators.filters import where_parsed
 from weftworks.sources.files import OK
 
 # The last month of the exports is incomplete and would look like a slump.
@@ -36,7 +37,14 @@ def size_length(size: Column) -> Column:
 
 
 def validate(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> DataFrame:
-    """Add ``month`` and ``status``: ``bad_date``, ``excluded_month``, ``bad_size`` or ``ok``."""
+    """Add ``month``, ``length_cm`` and ``status``.
+
+    The status is the first that applies of ``bad_date``, ``excluded_month``, ``bad_size``, ``ok``.
+    """
+    parsed = {
+        "month": month_start(iso_time(F.col("period_raw"))),
+        "length_cm": size_length(F.col("size")),
+    }
     month = F.col("month")
     status = (
         F.when(month.isNull(), "bad_date")
@@ -44,28 +52,32 @@ def validate(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> DataFra
         .when(F.isnull("length_cm"), "bad_size")
         .otherwise(OK)
     )
-    return _with_month_and_length(sales).withColumn("status", status).drop("length_cm")
+    return sales.withColumns(parsed).withColumn("status", status)
+
+
+def accepted_lines(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> DataFrame:
+    """The raw lines that are ``ok``, with ``month`` and ``length_cm``."""
+    return where_parsed(validate(sales, excluded_month), F.col("status") == OK).drop("status")
 
 
 def rejected_lines(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> DataFrame:
     """The raw lines that are not ``ok``, with their status as ``reason``."""
-    rejected = validate(sales, excluded_month).where(F.col("status") != OK)
-    return rejected.withColumnRenamed("status", "reason")
+    rejected = where_parsed(validate(sales, excluded_month), F.col("status") != OK)
+    return rejected.drop("length_cm").withColumnRenamed("status", "reason")
 
 
 def typed_lines(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> DataFrame:
-    """The ``ok`` lines with their numbers read and their collection's base name.
+    """The ``ok`` lines with their numbers read. ``collection`` is the base name of ``label``.
 
     Roll goods are sold by the metre, so their ``quantity`` is a fraction of a roll. Lines without
     metres count their pieces. Returns stay negative, and unreadable numbers become null.
     """
-    length = F.col("length_cm")
-    rolls = F.try_divide("metres", length * 0.01)
+    rolls = F.try_divide("metres", F.col("length_cm") * 0.01)
     return (
-        _with_month_and_length(sales)
-        .where((F.col("month") != excluded_month) & length.isNotNull())
+        accepted_lines(sales, excluded_month)
         .withColumns(
             {
+                "label": F.col("collection"),
                 "collection": clean_label(F.col("collection")),
                 **{name: local_number(F.col(f"{name}_raw")) for name in ("metres", "amount")},
                 **{name: plain_number(F.col(f"{name}_raw")) for name in _IMPUTED},
@@ -95,11 +107,6 @@ def clean_lines(typed: DataFrame, price_bounds: tuple[float, float] = PRICE_BOUN
     )
 
 
-def _with_month_and_length(sales: DataFrame) -> DataFrame:
-    month = month_start(iso_time(F.col("period_raw")))
-    return sales.withColumns({"month": month, "length_cm": size_length(F.col("size"))})
-
-
 def _unit_price(amount: Column, area: Column, bounds: tuple[float, float]) -> Column:
     # Any amount for no area at all is an infinite price, which the bounds then catch.
     for_nothing = F.when(amount != 0, amount * float("inf"))

@@ -1,4 +1,9 @@
-"""Monthly facts per SKU, and the dense panel in which every SKU has every month."""
+"""Monthly facts per SKU, and the dense panel in which every SKU has every month.
+
+The panel is many times larger than what it says, so it is stored and shuffled as *runs*. A run
+is a stretch of months in which a SKU keeps its attributes, together with a map of the SKU's sales.
+Most SKUs have a single run. Runs expand into monthly rows wherever they are read.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftworks.functions.dates import month_range, season_of
+from weftworks.functions.dates import month_at, month_index, season_of
 from weftworks.functions.numbers import snap_to_zero
+from weftworks.functions.text import clean_label
 from weftworks.operators.keys import last_non_null
 from weftworks.runtime import materialize
 
@@ -39,63 +45,83 @@ def monthly_facts(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("line_count"),
         snap_to_zero(F.sum("quantity")).alias("net_qty"),
         *(F.sum(name).alias(name) for name in measures),
-        *(last_non_null(name, "row_id").alias(name) for name in ATTRIBUTES),
+        # Only the label that counts is cleaned, not every line's.
+        clean_label(last_non_null("label", "row_id")).alias("collection"),
+        last_non_null("design", "row_id").alias("design"),
+        last_non_null("size", "row_id").alias("size"),
     )
 
 
-def dense_panel(lines: DataFrame, measures: Sequence[str] = ()) -> Panel:
-    """Give every SKU that ever has a design a row for each month that the lines span.
-
-    ``net_qty`` is 0 in months without sales. ``sold_qty`` is null, and ``measures`` are 0, unless
-    the month's net quantity is positive. Attributes carry forward over gaps, and backward before
-    their first value. ``sku_lag1`` to ``sku_lag3`` are the quantities sold in the months before.
+class SkuRuns:
+    """The stored ``runs`` of every SKU that ever has a design, over the months the lines span.
 
-    Only the months with sales are shuffled and stored. Each of them expands into itself and the
-    gap after it wherever the panel is read, so no grid of SKUs and months is ever joined.
+    Attributes carry forward over months without one, and backward before their first value.
     """
-    spans = materialize(_spans(monthly_facts(lines, measures)))
-    bounds = spans.agg(F.min("sale_month"), F.max("sale_month")).first()
-    first_month, last_month = (F.lit(month).cast("date") for month in bounds)
-
-    month, sale_month, zero = F.col("month"), F.col("sale_month"), F.lit(0.0)
-    start = F.when(F.col("is_first"), first_month).otherwise(sale_month)
-    months = month_range(start, F.coalesce("span_end", last_month))
-    net_qty = F.when(month == sale_month, F.col("net_qty"))
-    has_sold = net_qty > 0
-    sold_earlier = (F.try_element_at("recent_sales", F.add_months(month, -lag)) for lag in LAGS)
-    rows = (
-        spans.dropna(subset=["sku", "design"])
-        .withColumn("month", F.explode(months))
-        .select(
-            "sku",
-            month,
-            *ATTRIBUTES,
-            season_of(month).alias("season"),
-            F.coalesce(net_qty, zero).alias("net_qty"),
-            F.when(has_sold, net_qty).alias("sold_qty"),
-            *(F.coalesce(F.when(has_sold, F.col(name)), zero).alias(name) for name in measures),
-            *(F.coalesce(sold, zero).alias(name) for sold, name in zip(sold_earlier, SKU_LAGS)),
+
+    def __init__(self, lines: DataFrame, measures: Sequence[str] = ()):
+        self._measures = measures
+        runs = materialize(_runs(monthly_facts(lines, measures), measures))
+        bounds = runs.agg(F.min("start"), F.max(F.array_max(F.map_keys("sales")))).first()
+        self.first_index, self.last_index = (F.lit(index).cast("int") for index in bounds)
+        self.runs = runs.dropna(subset=["sku", "design"])
+
+    def panel(self, runs: DataFrame | None = None, *more: Column) -> Panel:
+        """The monthly rows of the runs, or of ``runs`` that were joined with further columns.
+
+        ``net_qty`` is 0 in months without sales. ``sold_qty`` is null, and the measures are 0,
+        unless the net quantity is positive. ``sku_lag1`` to ``sku_lag3`` are the quantities sold
+        in the months before. ``more`` may use a run's columns and the row's ``month_index``.
+        """
+        start = F.when(F.col("is_first"), self.first_index).otherwise(F.col("start"))
+        indexes = F.sequence(start, F.coalesce("end", self.last_index))
+        index, month, zero = F.col("month_index"), F.col("month"), F.lit(0.0)
+
+        def if_sold(name: str, months_ago: int = 0) -> Column:
+            return F.try_element_at("sales", index - months_ago)["if_sold"][name]
+
+        rows = (
+            (self.runs if runs is None else runs)
+            .withColumn("month_index", F.explode(indexes))
+            .withColumn("month", month_at(index))
+            .select(
+                "sku",
+                month,
+                *ATTRIBUTES,
+                season_of(month).alias("season"),
+                F.coalesce(F.try_element_at("sales", index)["net_qty"], zero).alias("net_qty"),
+                if_sold("net_qty").alias("sold_qty"),
+                *(F.coalesce(if_sold(name), zero).alias(name) for name in self._measures),
+                *(F.coalesce(if_sold("net_qty", n), zero).alias(f"sku_lag{n}") for n in LAGS),
+                *more,
+            )
         )
-    )
-    return Panel(rows, first_month, last_month)
+        return Panel(rows, month_at(self.first_index), month_at(self.last_index))
 
 
-def _spans(facts: DataFrame) -> DataFrame:
-    """What each month with sales must know of its neighbours to stand for the gap after it."""
-    history = Window.partitionBy("sku").orderBy("month")
+def _runs(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A row for each month in which a SKU's attributes change. Its last run has no ``end``."""
+    history = Window.partitionBy("sku").orderBy("start")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    recently = history.rowsBetween(-max(LAGS), Window.currentRow)
 
-    sale = F.when(F.col("net_qty") > 0, F.struct("month", "net_qty"))
-    filled = {
-        name: F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(ever))
+    if_sold = F.when(F.col("net_qty") > 0, F.struct("net_qty", *measures)).alias("if_sold")
+    sales = F.collect_list(F.struct("start", F.struct("net_qty", if_sold))).over(ever)
+    filled = (
+        F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(ever)).alias(name)
         for name in ATTRIBUTES
-    }
-    neighbours = {
-        "is_first": F.row_number().over(history) == 1,
-        "span_end": F.add_months(F.lead("month").over(history), -1),
-        "recent_sales": F.map_from_entries(F.collect_list(sale).over(recently)),
-    }
-    spans = facts.drop("line_count").withColumns({**filled, **neighbours})
-    return spans.withColumnRenamed("month", "sale_month")
+    )
+    attributes, previous = F.struct(*ATTRIBUTES), F.col("previous")
+    return (
+        facts.withColumn("start", month_index(F.col("month")))
+        .select("sku", "start", "net_qty", *measures, *filled)
+        .withColumns({"previous": F.lag(attributes).over(history), "sales": sales})
+        .where(~attributes.eqNullSafe(previous))
+        .select(
+            "sku",
+            *ATTRIBUTES,
+            "start",
+            (F.lead("start").over(history) - 1).alias("end"),
+            previous.isNull().alias("is_first"),
+            F.map_from_entries("sales").alias("sales"),
+        )
+    )

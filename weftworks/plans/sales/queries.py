@@ -47,7 +47,7 @@ def sales_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines rolled up to SKU and month."""
-    with_sku = sales_clean_lines(spark, data_dir).where(F.isnotnull("sku"))
+    with_sku = lines.clean_lines(_typed(spark, data_dir)).where(F.isnotnull("sku"))
     return panel.monthly_facts(with_sku, panel.PRICE_MEASURES)
 
 
@@ -62,7 +62,7 @@ def sales_monthly_facts_merge(
 
 def sales_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU in every month, with no demand in gaps and attributes carried across them."""
-    return features.priced_panel(_sales(spark, data_dir)).rows.drop(*panel.SKU_LAGS)
+    return features.priced_runs(_sales(spark, data_dir)).panel().rows.drop(*panel.SKU_LAGS)
 
 
 def demand_features(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

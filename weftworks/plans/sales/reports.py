@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftworks.functions.dates import month_index
 from weftworks.functions.numbers import percent, total
-from weftworks.plans.sales.features import monthly_totals, total_months_ago, trailing_mean
+from weftworks.plans.sales.features import monthly_totals, trailing_mean
 from weftworks.plans.sales.panel import Panel
 
 
@@ -57,9 +58,11 @@ def season_totals(panel: Panel) -> DataFrame:
 
 def collection_trend(panel: Panel) -> DataFrame:
     """Each collection's monthly sales beside its trailing mean and the year before."""
+    # A collection has gaps where its SKUs belong to another, so this counts months, not rows.
+    calendar = Window.partitionBy("collection").orderBy(month_index(F.col("month")))
     comparisons = {
         "trailing_mean": trailing_mean("collection"),
-        "prior_year_total": total_months_ago("collection", 12),
+        "prior_year_total": F.sum("sold_total").over(calendar.rangeBetween(-12, -12)),
     }
     return (
         monthly_totals(panel, "collection")

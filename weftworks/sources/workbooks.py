@@ -6,6 +6,7 @@ parallelism. Tasks only unpack the wanted cells; numbers and dates are read by S
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,25 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weftworks.functions.dates import day_first_time, serial_time
 from weftworks.functions.numbers import plain_number
-from weftworks.runtime import spread
+from weftworks.runtime import materialize, spread
 from weftworks.sources.files import OK
 from weftworks.sources.xlsx import DAMAGE, Cell, Workbook, column_number
 
 _BATCH_ROWS = 10_000
 _EMPTY_CELL = (None, False)
 
-# A scan has one row per file, with its status, and one per data row, with its cells.
-_SCAN = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("status", pa.string()),
-        ("row_counts", pa.list_(pa.int64())),
-        ("sheet", pa.string()),
-        ("sheet_row", pa.int64()),
-        ("texts", pa.list_(pa.string())),
-        ("is_number", pa.list_(pa.bool_())),
-    ]
-)
+_CELLS = pa.struct([("texts", pa.list_(pa.string())), ("is_number", pa.list_(pa.bool_()))])
 
 
 def as_number(text: Column, is_number: Column) -> Column:
@@ -77,48 +67,64 @@ class Sheet:
         return [field.name for field in self.fields]
 
 
-def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """Unpack the given sheets of every file, for :func:`file_statuses` and :func:`sheet_rows`."""
-    layouts = [
-        replace(sheet, fields=tuple(replace(field, reader=None) for field in sheet.fields))
-        for sheet in sheets
-    ]
-    return spread(files.select("file_path", "content")).mapInArrow(
-        lambda batches: _unpack_files(batches, layouts), from_arrow_schema(_SCAN)
-    )
-
-
-def file_statuses(scan: DataFrame) -> DataFrame:
-    """Each file's ``status`` and, if that is ``ok``, the ``row_counts`` of its sheets.
-
-    The other statuses are ``unreadable``, ``missing_sheet`` and ``missing_column``.
-    """
-    return scan.where(F.col("status").isNotNull()).select("file_path", "status", "row_counts")
-
-
-def sheet_rows(scan: DataFrame, sheet: Sheet) -> DataFrame:
-    """The typed rows below a sheet's header that are not blank, from all ``ok`` files."""
-    texts, is_number = F.col("texts"), F.col("is_number")
-    values = [
+class WorkbookScan:
+    """The given sheets of every file, unpacked and typed once. A broken file affects no other."""
+
+    def __init__(self, files: DataFrame, sheets: Sequence[Sheet]):
+        self._names = {sheet: f"sheet_{at}" for at, sheet in enumerate(sheets)}
+        # There is one row per file, with its status, and one per data row, with its sheet's cells.
+        schema = pa.schema(
+            {
+                "file_path": pa.string(),
+                "status": pa.string(),
+                "row_counts": pa.list_(pa.int64()),
+                "sheet_row": pa.int64(),
+                **dict.fromkeys(self._names.values(), _CELLS),
+            }
+        )
+        layouts = [
+            replace(sheet, fields=tuple(replace(field, reader=None) for field in sheet.fields))
+            for sheet in sheets
+        ]
+        unpacked = spread(files.select("file_path", "content")).mapInArrow(
+            lambda batches: _unpack_files(batches, layouts, schema), from_arrow_schema(schema)
+        )
+        typed = {name: _typed(F.col(name), sheet) for sheet, name in self._names.items()}
+        self._scan = materialize(unpacked.withColumns(typed))
+
+    def statuses(self) -> DataFrame:
+        """Each file's ``status`` and, if that is ``ok``, the ``row_counts`` of its sheets.
+
+        The other statuses are ``unreadable``, ``missing_sheet`` and ``missing_column``.
+        """
+        return self._scan.where(F.isnotnull("status")).select("file_path", "status", "row_counts")
+
+    def rows(self, sheet: Sheet) -> DataFrame:
+        """The typed rows below a sheet's header that are not blank, from all ``ok`` files."""
+        name = self._names[sheet]
+        return self._scan.where(f"{name}.is_row").select("file_path", "sheet_row", f"{name}.row.*")
+
+
+def _typed(cells: Column, sheet: Sheet) -> Column:
+    texts, is_number = cells["texts"], cells["is_number"]
+    values = (
         (field.reader(texts[at], is_number[at]) if field.reader else texts[at]).alias(field.name)
         for at, field in enumerate(sheet.fields)
-    ]
-    return scan.where(F.col("sheet") == repr(sheet.tab)).select("file_path", "sheet_row", *values)
+    )
+    return F.struct(cells.isNotNull().alias("is_row"), F.struct(*values).alias("row"))
 
 
 def _unpack_files(
-    batches: Iterable[pa.RecordBatch], sheets: Sequence[Sheet]
+    batches: Iterable[pa.RecordBatch], sheets: Sequence[Sheet], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for path, content in zip(batch["file_path"], batch["content"]):
-            for row in _unpack_file(path.as_py(), content.as_py(), sheets):
-                pending.append(row)
-                if len(pending) == _BATCH_ROWS:
-                    yield pa.record_batch(list(zip(*pending)), schema=_SCAN)
-                    pending = []
-    if pending:
-        yield pa.record_batch(list(zip(*pending)), schema=_SCAN)
+    rows = (
+        row
+        for batch in batches
+        for path, content in zip(batch["file_path"], batch["content"])
+        for row in _unpack_file(path.as_py(), content.as_py(), sheets)
+    )
+    while some := list(islice(rows, _BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
 
 
 def _unpack_file(path: str, content: bytes, sheets: Sequence[Sheet]) -> Iterator[tuple]:
@@ -134,11 +140,14 @@ def _unpack_file(path: str, content: bytes, sheets: Sequence[Sheet]) -> Iterator
         else:
             status = "missing_column" if None in found else OK
 
-    counts = [len(rows) for rows in found] if status == OK else None
-    yield path, status, counts, None, None, None, None
-    if status == OK:
-        for sheet, rows in zip(sheets, found):
-            yield from ((path, None, None, repr(sheet.tab), *row) for row in rows)
+    no_cells = [None] * len(sheets)
+    if status != OK:
+        yield path, status, None, None, *no_cells
+        return
+    yield path, OK, [len(rows) for rows in found], None, *no_cells
+    for at, rows in enumerate(found):
+        before, after = no_cells[:at], no_cells[at + 1 :]
+        yield from ((path, None, None, row_no, *before, cells, *after) for row_no, cells in rows)
 
 
 def _data_rows(rows: Iterable[tuple[int, dict[int, Cell]]], sheet: Sheet) -> list[tuple] | None:
@@ -148,7 +157,8 @@ def _data_rows(rows: Iterable[tuple[int, dict[int, Cell]]], sheet: Sheet) -> lis
         if row_no == sheet.header_row:
             columns = _locate(sheet.fields, cells)
         elif columns and not cells.keys().isdisjoint(columns):
-            data.append((row_no, *zip(*[cells.get(column, _EMPTY_CELL) for column in columns])))
+            texts, is_number = zip(*[cells.get(column, _EMPTY_CELL) for column in columns])
+            data.append((row_no, (texts, is_number)))
     return data if columns else None
 
 

@@ -3,9 +3,11 @@
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from xml.etree import ElementTree
 
 # A cell's text as stored, and whether the cell holds a number.
@@ -15,6 +17,7 @@ Cell = tuple[str, bool]
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -24,6 +27,8 @@ DAMAGE = (
     ValueError,
 )
 
+_CHUNK_BYTES = 16_384
+_LAST_ROW = 2**31
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -51,17 +56,19 @@ class Workbook:
             self.sheets[attributes["name"]] = links[attributes["id"]][1]
 
         strings = dict(links.values()).get("sharedStrings")
-        self._strings = [_text(item) for item in self._elements(strings, "si")] if strings else []
+        self._strings = [_text(item) for item in self._children(strings, "*")] if strings else []
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row's number, and its non-empty cells by column number."""
-        row_no = 0
-        for row in self._elements(self.sheets[sheet], "row"):
+        row_no, number_of = 0, cache(column_number)
+        for row in self._children(self.sheets[sheet], "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no <= _LAST_ROW:
+                raise ValueError(f"No sheet has a row {row_no}")
             cells, column = {}, 0
             for cell in row:
                 address = cell.get("r")
-                column = column_number(address.rstrip("0123456789")) if address else column + 1
+                column = number_of(address.rstrip("0123456789")) if address else column + 1
                 kind = cell.get("t", "n")
                 if text := self._value(cell, kind):
                     cells[column] = (text, kind == "n")
@@ -75,14 +82,19 @@ class Workbook:
                 return _text(part)
         return None
 
-    def _elements(self, member: str, name: str) -> Iterator[ElementTree.Element]:
-        """The member's elements of one name. Only one of them is held in memory at a time."""
-        suffix = "}" + name
+    def _children(self, member: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """The children of one of the member's elements. Few of them are in memory at a time."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    # The last child may still be incomplete.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
     def _links(self, member: str) -> dict[str, tuple[str, str]]:
         """The kind and name of the members that a member refers to, by link id."""

@@ -1,7 +1,9 @@
 """Streams of order lines."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from weftworks.plans.orders.enrich import customer_totals, dated_lines, line_tot
 from weftworks.streaming.runner import Running, append_rows, upsert_rows
 
 
-def start_customer_totals(lines: DataFrame, output_dir: str, interval: str | None = None) -> Running:
+def start_customer_totals(
+    lines: DataFrame, output_dir: str, interval: str | None = None
+) -> Running:
     """Keep ``customer_totals``: each customer's lines, sales and last order.
 
     Any line can move the tier edges for everyone, so tiers are worked out when the table is read.
@@ -34,5 +38,19 @@ def start_daily_sales(lines: DataFrame, output_dir: str, interval: str | None =
 
 
 def start_line_dedup(lines: DataFrame, output_dir: str, interval: str | None = None) -> Running:
-    """Append each line to ``distinct_lines`` when it is first seen, and never again."""
-    return append_rows(lines.drop("row_id").dropDuplicates(), output_dir, "distinct_lines", interval)
+    """Append each line to ``distinct_lines`` when it is first seen, and never again.
+
+    The state holds a SHA-256 digest per distinct line rather than the line.
+    """
+    contents = lines.drop("row_id")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*contents.columns)), 256))
+    # On a stream, dropDuplicates would send every copy of a much repeated line to one task.
+    thinned = contents.mapInArrow(_distinct_per_batch, contents.schema)
+    first_seen = thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    return append_rows(first_seen, output_dir, "distinct_lines", interval)
+
+
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -1,6 +1,6 @@
 """Starting and finishing streaming queries."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,9 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weftworks.sources.stored_table import StoredTable
 
-# State that never expires outgrows the heap, so it is kept in RocksDB.
-_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    # State that never expires outgrows the heap, so it is kept in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the keys would cost one more lookup for each that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,18 +73,18 @@ def start(
 ) -> StreamingQuery:
     """Run a batch every ``interval``; without one, work off what has arrived and then end."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_setting(spark, _STATE_STORE_KEY, _STATE_STORE):
+    with _default_settings(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress/{name}")
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not stay changed."""
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, value)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if is_unset:
+        for key in unset:
             spark.conf.unset(key)
