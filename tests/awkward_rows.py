@@ -1,6 +1,7 @@
 """Rows that are hard to get right. All values, corrupted ones too, are made up for the tests."""
 
 import random
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
 from math import inf, nan
@@ -130,7 +131,15 @@ POOLS = {
 
 
 def extend_tables(source: str, target: Path) -> None:
-    """Copy the row tables of a data folder, adding rows drawn from the pools and some repeats."""
+    """Copy the tables of a data folder, adding rows drawn from the pools and some repeats."""
+    shutil.copy(f"{source}/plan_workbooks.parquet", target)
+    for name in ("sales_workbooks", "order_files"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        first = table.slice(0, 1).to_pylist()[0]
+        contents = [first["content"], first["content"][:0]] * 2
+        added = [first | {"file_path": f"{at}", "content": c} for at, c in enumerate(contents)]
+        _write_extended(table, added, target / f"{name}.parquet")
+
     for name, (count, pools) in POOLS.items():
         draw = random.Random(name)
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -139,5 +148,8 @@ def extend_tables(source: str, target: Path) -> None:
         key = table.column_names[0]
         ids = draw.sample(range(1_000_000, 2_000_000), len(rows))
         added = [{key: row_id, **row} for row_id, row in zip(ids, rows)]
-        extended = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
-        pq.write_table(extended, target / f"{name}.parquet")
+        _write_extended(table, added, target / f"{name}.parquet")
+
+
+def _write_extended(table: pa.Table, added: list[dict], path: Path) -> None:
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)]), path)

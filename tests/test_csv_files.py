@@ -2,9 +2,12 @@
 
 import csv
 import io
+import random
 import re
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, read_rows, write_folder
@@ -13,7 +16,7 @@ from weftworks.plans.orders.enrich import enrich_orders
 from weftworks.plans.orders.ingest import HEADERS, REQUIRED, ingest_orders
 from weftworks.plans.orders.jobs import run_order_enrichment
 from weftworks.sources.csv_files import infer_column_types
-from weftworks.sources.files import read_files
+from weftworks.sources.files import read_text_files
 from weftworks.sources.sinks import read_csv, write_csv
 
 HEADER = "Sales,Postal Code,Customer ID,Ship Date,Order Date,Product Name,Sales"
@@ -54,7 +57,7 @@ def folder(contents, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def intake(spark, folder):
-    return ingest_orders(read_files(spark, folder, ".csv"))
+    return ingest_orders(read_text_files(spark, folder, ".csv"))
 
 
 def parse(content):
@@ -103,7 +106,31 @@ def test_types_are_inferred_from_every_record(spark, contents, folder):
             fits = (k for k, p in patterns.items() if all(re.fullmatch(p, f) for f in filled))
             kind = next(fits, "text") if filled else "empty"
             expected.append((path, at + 1, name, len(records), len(filled), kind))
-    assert_same_rows(infer_column_types(read_files(spark, folder, ".csv")), expected)
+    assert_same_rows(infer_column_types(read_text_files(spark, folder, ".csv")), expected)
+
+
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_files_read_in_blocks_equal_files_read_whole(spark, settings, tmp_path, is_packed):
+    draw, pieces = random.Random(8), ['"', '""', ",", ",,", "\n", "\n", "\r\n", "\r", "a"]
+    garbled = {f"{n}.csv": f"{HEADER}\n" + "".join(draw.choices(pieces, k=300)) for n in range(30)}
+    late_headers = {f"late +%20ж/{name}": "\n" * 5 + FILES[name] for name in list(FILES)[1:4]}
+    texts = FILES | garbled | late_headers | {"blank.csv": "\n" * 9}
+    if is_packed:
+        location = f"{tmp_path}/files.parquet"
+        pq.write_table(pa.table({"file_path": [*texts], "content": [*texts.values()]}), location)
+    else:
+        location = write_folder(tmp_path, texts)
+        settings({"spark.sql.files.maxPartitionBytes": 999, "spark.sql.files.openCostInBytes": 0})
+
+    whole = ingest_orders(read_text_files(spark, location, ".csv"))
+    split = ingest_orders(read_text_files(spark, location, ".csv", 3, block_lines=2))
+    assert_same_rows(split.rows, whole.rows)
+    assert_same_rows(split.quarantine, whole.quarantine)
+
+
+def test_a_single_file_can_stand_for_a_folder(spark, folder):
+    rows = ingest_orders(read_text_files(spark, f"{folder}/ragged.csv", ".csv")).rows
+    assert rows_of(rows, "file_path", "record_no") == [("ragged.csv", 2), ("ragged.csv", 6)]
 
 
 def test_enriched_lines_survive_the_round_trip_through_csv(spark, folder, intake, tmp_path):

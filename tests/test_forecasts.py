@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from tests.builders import frame, table, unpack_table
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from weftworks.operators.forest import Forest
 from weftworks.plans.forecast import backtests, evaluation, jobs, models, pooled, series
+from weftworks.plans.forecast.autocorrelation import partial_autocorrelations
+from weftworks.plans.forecast.outlook import next_month_demand
 from weftworks.plans.forecast.series import CUTOFF, SERIES
-from weftworks.plans.sales.features import feature_panel
+from weftworks.plans.sales.features import FEATURES, feature_panel, quantity_panel
 
 FEW_TREES = models.ForecastSettings(trees=10)
 
@@ -146,6 +149,52 @@ def test_rolling_backtest_cannot_see_the_month_it_predicts(spark, small_dir):
     assert not before.forecast[december].equals(after.forecast[december])
 
 
+def test_the_coming_month_is_forecast_as_a_backtest_of_it_later_shows(spark):
+    def sold(sku, month):
+        return [5.0, 0.0, 2.0, -1.0][(month + len(sku)) % 4] * len(sku)
+
+    lines = [
+        {"sku": sku, "design": sku[:1], "size": "2X3", "period_raw": f"2024-{month:02d}-09"}
+        | {"pieces": sold(sku, month), "collection": None if sku == "b" else "C"}
+        for month in range(1, 13)
+        for sku in ("a", "aa", "b", "")
+    ]
+    outlook = next_month_demand(table(spark, "carpet_sales", lines[:-4]), FEW_TREES)
+    later = feature_panel(table(spark, "carpet_sales", lines))
+    backtest = backtests.rolling_backtest(later, FEW_TREES, months=1).collect()
+    assert_same_rows(outlook, [(*row[:5], round(max(row.forecast, 0.0), 2)) for row in backtest])
+
+    errors = dict(rows_of(backtests.rolling_errors(later, FEW_TREES, months=1), "model", "mae"))
+    forecasts = {
+        "forest": [max(row.forecast, 0) for row in backtest],
+        "baseline": [sum(max(sold(row.sku, m), 0) for m in (9, 10, 11)) / 3 for row in backtest],
+    }
+    actual = np.array([row.actual for row in backtest])
+    assert errors == pytest.approx({m: abs(actual - f).mean() for m, f in forecasts.items()})
+
+
+def test_the_feature_that_decides_the_target_is_the_most_important(panel):
+    planted = replace(panel, rows=panel.rows.withColumn("net_qty", F.signum("sku_lag2") * 10))
+    scores = backtests.feature_importance(planted, FEW_TREES).orderBy("importance_rank").collect()
+    assert sorted(score.feature for score in scores) == sorted(FEATURES)
+    assert scores[0].feature == "sku_lag2"
+    assert scores[0].mae_increase > 3 * scores[1].mae_increase
+
+
+def test_partial_autocorrelations_solve_the_yule_walker_equations(spark, awkward_dir):
+    expected = []
+    correlations = pd.DataFrame(sql_rows(awkward_dir, "series_autocorrelation"))
+    for key, rows in correlations.sort_values("lag_months").groupby(SERIES):
+        by_lag = np.array([1.0, *rows.autocorrelation])
+        for lag in rows.lag_months:
+            distances = abs(np.arange(lag)[:, None] - np.arange(lag))
+            weight = np.linalg.solve(by_lag[distances], by_lag[1 : lag + 1])[-1]
+            expected.append((*key, lag, None if np.isnan(weight) else float(weight)))
+
+    quantities = quantity_panel(spark.read.parquet(f"{awkward_dir}/carpet_sales.parquet"))
+    assert_same_rows(partial_autocorrelations(quantities), expected)
+
+
 def test_parameter_search_prefers_trees_that_can_learn_and_ignores_held_out_months(panel):
     learner, stump = Forest(trees=5, min_leaf_rows=4), Forest(trees=5, min_leaf_rows=10_000)
     # A seasonal signal is planted in the training months, and nonsense in the held-out ones.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weftworks.functions.text import SPACE, whole_text
+from weftworks.functions.text import SPACE, strip, whole_text
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -108,6 +108,6 @@ def divide_half_even(dividend: Column, divisor: Column) -> Column:
 
 
 def _to_double(text: Column, if_unusual: Column) -> Column:
-    checked = F.regexp_extract(if_unusual, _PLAIN_NUMBER, 1)
+    checked = F.when(if_unusual.rlike(_PLAIN_NUMBER), strip(if_unusual))
     digits = F.when(text.rlike(_UNUSUAL_CHARACTER), checked).otherwise(text)
     return finite(digits.try_cast("double"))

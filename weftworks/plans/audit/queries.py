@@ -1,11 +1,14 @@
-"""Audit results, computed from the tables ``price_lists`` and ``audit_rules`` of a data folder."""
+"""Audit results, mostly from the tables ``price_lists`` and ``audit_rules`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weftworks.operators.flaws import copied_files
 from weftworks.plans.audit import checks, cleaning, jobs, spelling, versions
 from weftworks.plans.audit.master import PriceMaster
 from weftworks.runtime import scratch_dir
-from weftworks.sources.tables import read_table
+from weftworks.sources.files import read_files
+from weftworks.sources.tables import read_table, table_path
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,19 @@ def audit_version_diff(spark: SparkSession, data_dir: str, output_dir: str = "")
 def audit_rekeyed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vanished items matched with similarly named new ones, which reveals changed keys."""
     return versions.rekeyed_items(_lists(spark, data_dir))
+
+
+def audit_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that move by more than a quarter between versions, which suggests a typing error."""
+    return versions.price_jumps(_lists(spark, data_dir))
+
+
+def audit_copied_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and order exports that were delivered twice, and whose lines therefore count twice."""
+    sales, orders = (
+        copied_files(read_files(spark, table_path(data_dir, folder), extension)).select(
+            F.lit(folder).alias("folder"), "*"
+        )
+        for folder, extension in (("sales_workbooks", ".xlsx"), ("order_files", ".csv"))
+    )
+    return sales.union(orders)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftworks.functions.numbers import percent, plain_number
 from weftworks.functions.text import fold
 from weftworks.operators import diff
 from weftworks.operators.keys import first_per_key
@@ -31,6 +32,23 @@ def version_differences(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def price_jumps(lists: DataFrame, limit_pct: float = 25.0) -> DataFrame:
+    """The items whose price moves by more than ``limit_pct`` from one version to the next."""
+    old, new = F.col("old.price"), F.col("new.price")
+    priced = lists.withColumn("price", plain_number(F.col("price_raw")))
+    return (
+        _aligned(priced, version_pairs(lists), ["price"])
+        .where(100 * F.abs(new - old) > limit_pct * F.abs(old))
+        .select(
+            *_VERSIONS,
+            "item_id",
+            old.alias("old_price"),
+            new.alias("new_price"),
+            percent(new - old, F.abs(old)).alias("change_pct"),
+        )
+    )
+
+
 def rekeyed_items(lists: DataFrame, tolerance: Tolerance = TYPOS) -> DataFrame:
     """Each removed item with the added item of the nearest name, which is likely its new key.
 

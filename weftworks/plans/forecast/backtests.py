@@ -1,17 +1,18 @@
-"""Errors in quantities on months that a model did not learn from."""
+"""Predicting months that a model did not learn from, and the errors in quantities there."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftworks.functions.numbers import NOISE_DIGITS
+from weftworks.functions.numbers import NOISE_DIGITS, clip
 from weftworks.operators.forest import Forest, predict_by_group
 from weftworks.operators.statistics import regression_metrics
 from weftworks.plans.forecast.models import DEFAULTS, ROW_KEY, ForecastSettings, moving_average
 from weftworks.plans.forecast.series import SERIES
-from weftworks.plans.sales.features import FEATURES, FORESIGHT_FEATURES, TARGET
+from weftworks.plans.sales.features import FEATURES, FORESIGHT_FEATURES, HINDSIGHT_FEATURES, TARGET
 from weftworks.plans.sales.panel import LAGS, Panel
 
 # More trees never hurt accuracy, so the search compares small forests by how their trees grow.
@@ -47,6 +48,41 @@ def holdout_errors(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataF
     )
 
 
+def feature_importance(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+    """How much the forests' held-out error grows when one ``feature`` is made uninformative.
+
+    Each held-out row is predicted as it is, and once per feature with that feature's value taken
+    from a random training month of the same SKU.
+    """
+    is_train, feature = F.col("month") < settings.cutoff, F.col("feature")
+    training = panel.rows.where(is_train).withColumn("target", F.col(TARGET))
+    draw = F.xxhash64(F.lit(settings.seed), *ROW_KEY)
+    donors = training.groupBy("sku").agg(F.min_by(F.struct(*FEATURES), draw).alias("donor"))
+    swapped = {n: F.when(feature == n, F.col("donor")[n]).otherwise(F.col(n)) for n in FEATURES}
+    probes = (
+        panel.rows.where(~is_train)
+        .join(donors, "sku")
+        .withColumn("feature", F.explode(F.lit([None, *FEATURES])))
+        .withColumns(swapped)
+        .drop("donor")
+    )
+    examples = training.unionByName(probes, allowMissingColumns=True)
+    miss = F.abs(F.col(TARGET) - F.col("prediction"))
+    errors = (
+        predict_by_group(examples.select("*", settings.regressor.column()), SERIES, FEATURES)
+        .where(F.col("train_rows") > 0)
+        .groupBy(feature)
+        .agg(F.count("*").alias("row_count"), F.avg(miss).alias("mae"))
+    )
+    intact_mae = F.max(F.when(feature.isNull(), F.col("mae"))).over(Window.partitionBy())
+    rank = F.rank().over(Window.orderBy(F.desc("mae_increase")))
+    return (
+        errors.withColumn("mae_increase", F.round(F.col("mae") - intact_mae, NOISE_DIGITS))
+        .where(feature.isNotNull())
+        .withColumn("importance_rank", rank.cast("bigint"))
+    )
+
+
 def rolling_backtest(
     panel: Panel, settings: ForecastSettings = DEFAULTS, months: int = 3
 ) -> DataFrame:
@@ -63,6 +99,21 @@ def rolling_backtest(
     )
 
 
+def rolling_errors(
+    panel: Panel, settings: ForecastSettings = DEFAULTS, months: int = 3
+) -> DataFrame:
+    """The errors of :func:`rolling_backtest` by month, beside the moving average's on its rows."""
+    rows = panel.rows.withColumn("baseline", moving_average())
+    return (
+        _predict_folds(replace(panel, rows=rows), panel.last_month, months, [settings.regressor])
+        .where(F.col("train_rows") > 0)
+        .withColumn("forest", clip(F.col("prediction"), low=0.0))
+        .unpivot(["month", TARGET], ["baseline", "forest"], "model", "forecast")
+        .groupBy("month", "model")
+        .agg(F.count("*").alias("row_count"), *regression_metrics(F.col(TARGET), F.col("forecast")))
+    )
+
+
 def parameter_search(
     panel: Panel,
     settings: ForecastSettings = DEFAULTS,
@@ -98,7 +149,7 @@ def _predict_folds(
     month, fold = F.col("month"), F.col("fold")
     fold_months = F.array(*(F.add_months(last_fold, -back) for back in range(folds)))
     examples = (
-        panel.rows.select(*ROW_KEY, *SERIES, TARGET, *FORESIGHT_FEATURES)
+        panel.rows.drop("collection", *HINDSIGHT_FEATURES)
         .withColumn("fold", F.explode(fold_months))
         .where(month <= fold)
         .withColumn("target", F.when(month < fold, F.col(TARGET)))

@@ -14,6 +14,11 @@ from weftworks.runtime import materialize
 _COMPARED_DIGITS = 6
 
 
+def reported_forecast() -> Column:
+    """The column ``forecast`` as reports show it: not below 0, and with two decimals."""
+    return round_half_even(clip(F.col("forecast"), low=0.0), 2)
+
+
 def rank_forecasts(
     forecasts: DataFrame, within: Sequence[str] = (), carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def rank_forecasts(
 
     by_forecast = [most_first("forecast"), most_first("design_total"), F.col("design")]
     by_actual = [*map(most_first, ("actual", "design_total", "forecast")), F.col("design")]
-    forecast = _reported_forecast().alias("forecast")
+    forecast = reported_forecast().alias("forecast")
     rows = forecasts.select(
         *within, *SERIES, "family", "numbers", *carried, forecast, "actual", "design_total"
     )
@@ -51,7 +56,7 @@ def rank_metrics(ranked: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def family_shares(forecasts: DataFrame) -> DataFrame:
     """Each design family's share of the forecast and of actual sales, and its rank by each."""
-    sides = {"forecast": _reported_forecast(), "actual": F.col("actual")}
+    sides = {"forecast": reported_forecast(), "actual": F.col("actual")}
     families = materialize(
         forecasts.groupBy("family").agg(
             F.count("*").alias("series_count"),
@@ -68,7 +73,3 @@ def family_shares(forecasts: DataFrame) -> DataFrame:
     return ranked.withColumns(
         {f"{s}_rank": F.when(F.isnotnull(f"{s}_pct"), F.col(f"{s}_rank")) for s in sides}
     )
-
-
-def _reported_forecast() -> Column:
-    return round_half_even(clip(F.col("forecast"), low=0.0), 2)

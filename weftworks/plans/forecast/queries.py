@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weftworks.operators.statistics import correlation_matrix
 from weftworks.plans.forecast import backtests, evaluation, jobs, models, pooled, series
+from weftworks.plans.forecast.autocorrelation import autocorrelations, partial_autocorrelations
+from weftworks.plans.forecast.outlook import next_month_demand
 from weftworks.plans.forecast.series import SERIES
 from weftworks.plans.sales.features import FEATURES, TARGET, feature_panel, quantity_panel
 from weftworks.plans.sales.panel import Panel
 from weftworks.runtime import scratch_dir
 from weftworks.sources.sinks import write_table
-from weftworks.sources.tables import read_table, table_path
+from weftworks.sources.tables import read_sales, table_path
 
 
 def _quantities(spark: SparkSession, data_dir: str) -> Panel:
-    return quantity_panel(read_table(spark, data_dir, "carpet_sales"))
+    return quantity_panel(read_sales(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> Panel:
-    return feature_panel(read_table(spark, data_dir, "carpet_sales"))
+    return feature_panel(read_sales(spark, data_dir))
 
 
 def forest_forecast_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -55,7 +57,12 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each series' demand follows its own past, at lags of up to a year."""
-    return series.autocorrelations(_quantities(spark, data_dir))
+    return autocorrelations(_quantities(spark, data_dir))
+
+
+def series_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lag tells of a series' demand beyond what the shorter lags tell."""
+    return partial_autocorrelations(_quantities(spark, data_dir))
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +126,21 @@ def forest_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.rolling_backtest(_features(spark, data_dir))
 
 
+def backtest_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forests beat the moving average in the last three months, without hindsight."""
+    return backtests.rolling_errors(_features(spark, data_dir))
+
+
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's quantity in the coming month, by forests that learn from every month so far."""
+    return next_month_demand(read_sales(spark, data_dir))
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by how much the forests' held-out error depends on them."""
+    return backtests.feature_importance(_features(spark, data_dir))
+
+
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of forest settings, ranked by time-ordered cross-validation over all series."""
     return backtests.parameter_search(_features(spark, data_dir))

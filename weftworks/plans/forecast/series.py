@@ -5,8 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftworks.functions.dates import month_range
-from weftworks.functions.numbers import NOISE, snap_to_zero
 from weftworks.functions.text import code_letters, code_numbers
 from weftworks.operators.statistics import one_hot, standardize_by_group
 from weftworks.plans.sales.features import FEATURES, TARGET
@@ -97,40 +95,3 @@ def random_split(panel: Panel, test_share: float = 0.2, seed: int = 42) -> DataF
     """Mark a random share of rows as ``is_test``, by nothing but the seed, SKU and month."""
     uniform = F.xxhash64(F.lit(seed), "sku", "month") / 2.0**64 + 0.5
     return panel.rows.select("sku", "month", TARGET, (uniform < test_share).alias("is_test"))
-
-
-def autocorrelations(panel: Panel, max_lag: int = 12) -> DataFrame:
-    """Each series' correlation with itself 1 to ``max_lag`` months before; null if constant."""
-    zero, lag = F.lit(0.0), F.col("lag_months")
-    demand, centred, months = F.col("demand"), F.col("centred"), F.size("centred")
-
-    def array_sum(values: Column) -> Column:
-        return F.aggregate(values, zero, lambda so_far, value: so_far + value)
-
-    def dot(one: Column, other: Column) -> Column:
-        return array_sum(F.zip_with(one, other, lambda a, b: a * b))
-
-    every_month = F.transform(
-        month_range(panel.first_month, panel.last_month),
-        lambda month: F.coalesce(F.try_element_at("by_month", month), zero),
-    )
-    varies = F.array_max(demand) - F.array_min(demand) > NOISE
-    overlap = dot(F.slice(centred, 1, months - lag), F.slice(centred, lag + 1, months - lag))
-    return (
-        panel.rows.groupBy(*SERIES, "month")
-        .agg(F.sum(TARGET).alias(TARGET))
-        .groupBy(*SERIES)
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", TARGET))).alias("by_month"))
-        .withColumn("demand", every_month)
-        .withColumn("means", F.array_repeat(array_sum(demand) / F.size(demand), F.size(demand)))
-        .withColumn("centred", F.zip_with(demand, "means", lambda value, mean: value - mean))
-        .withColumn("spread", F.when(varies, dot(centred, centred)))
-        .withColumn("lag_months", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
-        .where(lag < months)
-        .withColumn("autocorrelation", overlap / F.col("spread"))
-        .select(
-            *SERIES,
-            lag.cast("bigint"),
-            snap_to_zero(F.col("autocorrelation")).alias("autocorrelation"),
-        )
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import finite, percent
 from weftworks.operators.diff import align, successive_pairs
+from weftworks.operators.flaws import rows_by_issue
 from weftworks.plans.looms.allocation import LOOM, RULES, PlanRules, hours_left, to_hours
 from weftworks.plans.looms.areas import has_measures, with_areas
 from weftworks.plans.looms.plan import ProductionPlan
@@ -112,11 +113,9 @@ def input_issues(programs: DataFrame, queue: DataFrame, rules: PlanRules = RULES
         "missing_measure": ~is_measured,
         "no_cloth_area": is_measured & F.isnull("cloth_area"),
     }
-    found = F.array(*(F.when(applies, issue) for issue, applies in issues.items()))
-    return (
+    rows = (
         with_areas(programs)
         .join(measured(queued), LOOM, "left")
         .join(measured(repeated), name, "left")
-        .select("row_id", F.explode(found).alias("issue"), *LOOM)
-        .where(F.isnotnull("issue"))
     )
+    return rows_by_issue(rows, issues).select("row_id", "issue", *LOOM)

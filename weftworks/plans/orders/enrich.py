@@ -14,11 +14,15 @@ TERTILES = (Fraction(1, 3), Fraction(2, 3))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have a postal code, with typed dates, shipping days and calendar names."""
+    """The lines that count for the dashboard, those with a postal code, :func:`with_dates`."""
+    return with_dates(lines.where(F.isnotnull("postal_code")))
+
+
+def with_dates(lines: DataFrame) -> DataFrame:
+    """Raw order lines with typed dates, shipping days and calendar names."""
     order_date, ship_date = F.col("order_date"), F.col("ship_date")
     return (
-        lines.where(F.isnotnull("postal_code"))
-        .withColumnsRenamed({"order_date_raw": "order_date", "ship_date_raw": "ship_date"})
+        lines.withColumnsRenamed({"order_date_raw": "order_date", "ship_date_raw": "ship_date"})
         .withColumns(
             {"order_date": day_first_time(order_date), "ship_date": day_first_time(ship_date)}
         )

@@ -1,12 +1,11 @@
 """Order export files to typed order lines."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import money, whole_number
 from weftworks.runtime import materialize
 from weftworks.sources.csv_files import scan_csv_files
-from weftworks.sources.files import OK, Intake
+from weftworks.sources.files import OK, Intake, TextFiles
 
 # The header under which the shops export each column.
 HEADERS = {
@@ -27,7 +26,7 @@ REQUIRED = ("order_date_raw", "ship_date_raw", "customer_id", "postal_code", "sa
 RECORD = ["file_path", "record_no"]
 
 
-def ingest_orders(files: DataFrame) -> Intake:
+def ingest_orders(files: TextFiles) -> Intake:
     """The well-formed records of all files. Unusable files are quarantined as record 0."""
     typed = {"order_id": whole_number(F.col("order_id")), "sales": money(F.col("sales"))}
     records = materialize(scan_csv_files(files, HEADERS, REQUIRED).withColumns(typed))

@@ -8,13 +8,13 @@ from weftworks.plans.orders import dashboard
 from weftworks.plans.orders.enrich import enrich_orders
 from weftworks.plans.orders.ingest import RECORD, ingest_orders
 from weftworks.runtime import concurrently
-from weftworks.sources.files import read_files
+from weftworks.sources.files import read_text_files
 from weftworks.sources.sinks import write_csv, write_table, write_tables
 
 
 def run_order_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load a folder of order CSV files. Writes ``lines`` and ``quarantine``; returns the lines."""
-    intake = ingest_orders(read_files(spark, input_dir, ".csv"))
+    intake = ingest_orders(read_text_files(spark, input_dir, ".csv"))
     tables = {"lines": intake.rows, "quarantine": intake.quarantine}
     return write_tables(tables, output_dir)["lines"]
 
@@ -25,7 +25,7 @@ def run_order_enrichment(spark: SparkSession, input_dir: str, output_dir: str) -
     Writes ``enriched_csv``, the ``quarantine`` and three reports on what was read: ``preview``,
     ``column_profile`` and ``nulls_after_drop``.
     """
-    intake = ingest_orders(read_files(spark, input_dir, ".csv"))
+    intake = ingest_orders(read_text_files(spark, input_dir, ".csv"))
     exported = intake.rows.drop(*RECORD)
     reports = {
         "quarantine": intake.quarantine,

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftworks.operators.flaws import spelling_variants
 from weftworks.operators.profile import null_counts, profile_columns
-from weftworks.plans.orders import dashboard, enrich, jobs
+from weftworks.plans.orders import dashboard, enrich, jobs, quality
 from weftworks.runtime import materialize, scratch_dir
 from weftworks.sources.csv_files import infer_column_types
+from weftworks.sources.files import read_text_files
 from weftworks.sources.tables import read_table, table_path
 
 
@@ -22,7 +24,7 @@ def order_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -
 
 def order_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column in each order file, which shows where exports drift."""
-    return infer_column_types(read_table(spark, data_dir, "order_files"))
+    return infer_column_types(read_text_files(spark, table_path(data_dir, "order_files"), ".csv"))
 
 
 def order_enrichment_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -46,6 +48,16 @@ def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the dashboard drops or cannot count fully, once for each issue."""
+    return quality.input_issues(read_table(spark, data_dir, "order_lines"))
+
+
+def order_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings that split a customer, place or category into several on the dashboard."""
+    return spelling_variants(read_table(spark, data_dir, "order_lines"), quality.LABELS)
+
+
 def order_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that has a postal code, with shipping days, calendar names and value tier."""
     return enrich.enrich_orders(read_table(spark, data_dir, "order_lines"))

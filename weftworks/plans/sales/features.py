@@ -36,18 +36,22 @@ def quantity_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> P
     return SkuRuns(typed_lines(sales, excluded_month)).panel()
 
 
-def priced_runs(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> SkuRuns:
+def priced_runs(
+    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, months_ahead: int = 0
+) -> SkuRuns:
     """The runs of raw sales lines with ``price`` and ``cost_ratio``, which takes two scans."""
-    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES)
+    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES, months_ahead)
 
 
-def feature_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> Panel:
-    """The training table of raw sales lines.
+def feature_panel(
+    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, months_ahead: int = 0
+) -> Panel:
+    """The training table of raw sales lines, continued for ``months_ahead`` months without sales.
 
     Each design's and collection's history is joined to the runs as one map, before they expand,
     so the monthly rows are never shuffled or stored, and are cheap to read repeatedly.
     """
-    skus = priced_runs(sales, excluded_month)
+    skus = priced_runs(sales, excluded_month, months_ahead)
     plain = skus.panel()
     designs, collections = concurrently(
         sales.sparkSession,

@@ -56,12 +56,14 @@ class SkuRuns:
     """The stored ``runs`` of every SKU that ever has a design, over the months the lines span.
 
     Attributes carry forward over months without one, and backward before their first value.
+    ``months_ahead`` adds future months, which have no sales yet.
     """
 
-    def __init__(self, lines: DataFrame, measures: Sequence[str] = ()):
+    def __init__(self, lines: DataFrame, measures: Sequence[str] = (), months_ahead: int = 0):
         self._measures = measures
         runs = materialize(_runs(monthly_facts(lines, measures), measures))
-        bounds = runs.agg(F.min("start"), F.max(F.array_max(F.map_keys("sales")))).first()
+        last_sale = F.max(F.array_max(F.map_keys("sales")))
+        bounds = runs.agg(F.min("start"), last_sale + months_ahead).first()
         self.first_index, self.last_index = (F.lit(index).cast("int") for index in bounds)
         self.runs = runs.dropna(subset=["sku", "design"])
 

@@ -5,23 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftworks.operators.flaws import spelling_variants
 from weftworks.operators.profile import approximate_profile
 from weftworks.plans.sales import features, jobs, lines, panel, quality, reports
 from weftworks.plans.sales.facts_store import MonthlyFactsStore
 from weftworks.runtime import scratch_dir
 from weftworks.sources.sinks import write_table
-from weftworks.sources.tables import read_table, table_path
+from weftworks.sources.tables import read_sales, read_table, table_path
 
 # The days at which the sales history is divided into loads when the stored facts are rebuilt.
 BACKFILL_CUTS = (date(2024, 7, 1), date(2024, 12, 1))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "carpet_sales")
-
-
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.typed_lines(_sales(spark, data_dir))
+    return lines.typed_lines(read_sales(spark, data_dir))
 
 
 def sales_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -32,7 +29,7 @@ def sales_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str =
 
 def sales_line_validation(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Whether the forecast may use each line, and if not, why."""
-    return jobs.run_sales_validation(_sales(spark, data_dir), output_dir or scratch_dir(spark))
+    return jobs.run_sales_validation(read_sales(spark, data_dir), output_dir or scratch_dir(spark))
 
 
 def sales_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,50 +53,50 @@ def sales_monthly_facts_merge(
 ) -> DataFrame:
     """The stored monthly facts after merging the history load by load, late lines included."""
     store = MonthlyFactsStore(spark, f"{output_dir or scratch_dir(spark)}/monthly_facts")
-    store.backfill(_sales(spark, data_dir), BACKFILL_CUTS)
+    store.backfill(read_sales(spark, data_dir), BACKFILL_CUTS)
     return store.read()
 
 
 def sales_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU in every month, with no demand in gaps and attributes carried across them."""
-    return features.priced_runs(_sales(spark, data_dir)).panel().rows.drop(*panel.SKU_LAGS)
+    return features.priced_runs(read_sales(spark, data_dir)).panel().rows.drop(*panel.SKU_LAGS)
 
 
 def demand_features(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The forecast's training table, as written: the target and 15 features per SKU and month."""
-    rows = features.feature_panel(_sales(spark, data_dir)).rows
+    rows = features.feature_panel(read_sales(spark, data_dir)).rows
     return write_table(rows, f"{output_dir or scratch_dir(spark)}/features")
 
 
 def recent_months_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each design's and collection's sales in the three months before the latest one."""
-    return reports.recent_demand(features.quantity_panel(_sales(spark, data_dir)))
+    return reports.recent_demand(features.quantity_panel(read_sales(spark, data_dir)))
 
 
 def sku_month_matrix(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Sold quantities as a written report with a line per SKU and year and a column per month."""
-    matrix = reports.month_matrix(features.quantity_panel(_sales(spark, data_dir)))
+    matrix = reports.month_matrix(features.quantity_panel(read_sales(spark, data_dir)))
     return write_table(matrix, f"{output_dir or scratch_dir(spark)}/month_matrix")
 
 
 def sku_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each SKU's sales divide between the low, mid and high seasons."""
-    return reports.season_totals(features.quantity_panel(_sales(spark, data_dir)))
+    return reports.season_totals(features.quantity_panel(read_sales(spark, data_dir)))
 
 
 def collection_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's monthly sales against its trailing mean and the year before."""
-    return reports.collection_trend(features.quantity_panel(_sales(spark, data_dir)))
+    return reports.collection_trend(features.quantity_panel(read_sales(spark, data_dir)))
 
 
 def collection_label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collection label with the base name that it is counted under."""
-    return quality.label_variants(_sales(spark, data_dir))
+    return quality.label_variants(read_table(spark, data_dir, "carpet_sales"))
 
 
 def sales_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines exported more than once, and the amount that they overstate."""
-    return quality.repeated_lines(_sales(spark, data_dir))
+    return quality.repeated_lines(read_table(spark, data_dir, "carpet_sales"))
 
 
 def sku_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +104,14 @@ def sku_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attribute_conflicts(_typed(spark, data_dir))
 
 
+def sales_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a SKU, design or size, which take lines away from its history."""
+    return spelling_variants(read_table(spark, data_dir, "carpet_sales"), ["sku", "design", "size"])
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every column of the raw sales table."""
-    return approximate_profile(_sales(spark, data_dir))
+    return approximate_profile(read_table(spark, data_dir, "carpet_sales"))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,10 +77,10 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a scan's rows out to all cores if it has too few splits. Large scans stay in place."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

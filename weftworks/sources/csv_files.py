@@ -1,7 +1,7 @@
 """Reads CSV files whose headers differ from file to file.
 
-Spark's CSV source matches columns by position and cannot number records, so these files are
-split with built-in regular expressions instead. Uniform files are read by ``sinks.read_csv``.
+Spark's CSV source matches columns by position and cannot number records, so it is only used for
+uniform files (``sinks.read_csv``).
 """
 
 from collections.abc import Collection, Mapping
@@ -10,19 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import is_whole_number, plain_number
-from weftworks.runtime import spread
-from weftworks.sources.files import OK
-
-# Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+from weftworks.sources.csv_records import fields, record_batches
+from weftworks.sources.files import OK, TextFiles
 
 # From the narrowest type to the widest; a column takes the widest that any field needs.
 _TYPES = ["empty", "integer", "decimal", "text"]
 
 
 def scan_csv_files(
-    files: DataFrame, headers: Mapping[str, str], required: Collection[str]
+    files: TextFiles, headers: Mapping[str, str], required: Collection[str]
 ) -> DataFrame:
     """One row per record, with a text column for each entry of ``headers`` (name to header).
 
@@ -31,54 +27,41 @@ def scan_csv_files(
     that cannot be used gives one row instead, numbered 0: ``empty_file``, or ``missing_column``
     if it lacks the header of a ``required`` name.
     """
-    header, record_no = F.col("header"), F.col("record_no")
+    header, is_usable = F.col("header"), F.isnull("problem")
     lacking = F.array_except(F.lit([headers[name] for name in required]), header)
-    layouts = _with_header(files).select(
-        "file_path",
-        "records",
-        F.size(header).alias("width"),
-        F.transform(
-            F.lit(list(headers.values())), lambda text: F.array_position(header, text) - 1
-        ).alias("places"),
-        F.when(header.isNull(), "empty_file")
-        .when(F.size(lacking) > 0, "missing_column")
-        .alias("problem"),
+    places = F.transform(F.lit(list(headers.values())), lambda text: F.array_position(header, text))
+    batches = record_batches(files).withColumns(
+        {
+            "width": F.size(header),
+            "places": places.cast("array<int>"),
+            "problem": F.when(header.isNull(), "empty_file").when(
+                F.size(lacking) > 0, "missing_column"
+            ),
+        }
     )
-    is_usable = F.col("problem").isNull()
     wanted = F.when(is_usable, F.col("records")).otherwise(F.array(F.get("records", 0)))
-    records = (
-        layouts.select("*", F.posexplode(wanted).alias("record_no", "record"))
-        .where((record_no > 0) | ~is_usable)
-        .withColumn("fields", _fields(F.col("record")))
-    )
+    records = _each_record(batches, wanted).where((F.col("record_no") > 0) == is_usable)
+
     is_malformed = F.size("fields") != F.col("width")
     problem = F.coalesce("problem", F.when(is_malformed, "wrong_field_count"))
-    places, empty = F.col("places").cast("array<int>"), F.lit("")
     return records.select(
         "file_path",
-        record_no.cast("bigint"),
+        "record_no",
         F.coalesce(problem, F.lit(OK)).alias("status"),
         F.when(problem.isNotNull(), F.col("record")).alias("record"),
         *(
-            F.nullif(F.get("fields", places[at]), empty).alias(name)
+            F.nullif(F.get("fields", F.col("places")[at] - 1), F.lit("")).alias(name)
             for at, name in enumerate(headers)
         ),
     )
 
 
-def infer_column_types(files: DataFrame) -> DataFrame:
+def infer_column_types(files: TextFiles) -> DataFrame:
     """Each file's columns with the narrowest type that fits all its well-formed records."""
     field, is_data = F.col("field"), F.col("record_no") > 0
-    cells = (
-        _with_header(files)
-        .select("file_path", "header", F.posexplode("records").alias("record_no", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .select(
-            "*",
-            F.posexplode(F.when(F.size("fields") == F.size("header"), F.col("fields"))).alias(
-                "place", "field"
-            ),
-        )
+    well_formed = F.when(F.size("fields") == F.size("header"), F.col("fields"))
+    cells = _each_record(record_batches(files), F.col("records")).select(
+        "*", F.posexplode(well_formed).alias("place", "field")
     )
     needed_type = (
         F.when(~is_data | (field == ""), _TYPES.index("empty"))
@@ -97,21 +80,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
-    return (
-        spread(files.select("file_path", "content"))
-        .select("file_path", records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
+def _each_record(batches: DataFrame, records: Column) -> DataFrame:
+    # For a plain explode, Spark would add a filter that splits each text a second time.
+    exploded = batches.select("*", F.posexplode_outer(records).alias("in_batch", "record"))
+    return exploded.withColumns(
+        {"record_no": F.col("first_no") + F.col("in_batch"), "fields": fields(F.col("record"))}
     )
-
-
-def _fields(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

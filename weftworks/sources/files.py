@@ -1,15 +1,22 @@
-"""Folders of input files, as one row per file: ``file_path`` and ``content``."""
+"""Folders of input files. A file is known by its ``file_path`` below the folder.
+
+Very many small files are cheaper to keep packed, so a location that ends in ``.parquet`` is read
+as a table with one row per file: ``file_path`` and ``content``.
+"""
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftworks.sources.filesystem import Location
 
 OK = "ok"
 
+WHOLE_FILE_BYTES = 4 * 2**20
+BLOCK_LINES = 5000
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -19,26 +26,86 @@ class Intake:
     quarantine: DataFrame
 
 
-def read_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
-    """All files with an extension below a folder, with paths relative to it.
+@dataclass(frozen=True)
+class TextFiles:
+    """The ``text`` of small files ``whole``, and of large ones in ``blocks`` of complete lines.
 
-    Very many small files are cheaper to keep packed, so a location ending in ``.parquet`` is
-    read as a table that already has one row per file.
+    A file's blocks are in the order of the column ``block``.
     """
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(location).select("file_path", "content")
 
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{extension}"}
-    scan = spark.read.load(location, "binaryFile", **options)
-    root = Location(spark, location).qualified()
-    files = scan.select("path", "content").unionByName(_empty_files(scan, extension))
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
+    whole: DataFrame
+    blocks: DataFrame
+
+
+def read_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
+    """The binary ``content`` of all files with an extension below a folder, and its ``length``."""
+    if _is_packed(location):
+        files = spark.read.parquet(location)
+        return files.select("file_path", "content", F.octet_length("content").alias("length"))
+
+    scan = _scan(spark, location, extension, "binaryFile").select("path", "content", "length")
+    files = scan.unionByName(_empty_files(scan, extension))
+    return files.select(_file_path(spark, location, F.col("path")), "content", "length")
+
+
+def read_text_files(
+    spark: SparkSession,
+    location: str,
+    extension: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    block_lines: int = BLOCK_LINES,
+) -> TextFiles:
+    """UTF-8 files of any size. Those in a folder are read by as many tasks as they need."""
+    files, is_small = read_files(spark, location, extension), F.col("length") <= whole_file_bytes
+    # Like Spark's text source, drop a byte order mark and take the last line as ended.
+    text = F.concat(F.ltrim(F.col("content").cast("string"), F.lit("\N{BOM}")), F.lit("\n"))
+    whole = files.where(is_small).select("file_path", text.alias("text"))
+    if _is_packed(location):
+        pieces = F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n?+){{1,{block_lines}}}+"), 0)
+        blocks = F.posexplode(pieces).alias("block", "text")
+        return TextFiles(whole, files.where(~is_small).select("file_path", blocks))
+
+    # Within a split, these numbers follow the order of the lines, also when a task is repeated.
+    line_no, split = F.col("line_no"), F.col("_metadata.file_block_start")
+    lines = F.sort_array(F.collect_list(F.struct(line_no, "value")))["value"]
+    blocks = (
+        _scan(spark, location, extension, "text", lineSep="\n")
+        .where(F.col("_metadata.file_size") > whole_file_bytes)
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy(
+            F.col("_metadata.file_path").alias("url"),
+            F.struct(split, F.floor(line_no / block_lines).alias("piece")).alias("block"),
+        )
+        .agg(F.concat(F.array_join(lines, "\n"), F.lit("\n")).alias("text"))
+        .select(_file_path(spark, location, _decoded("url")), "block", "text")
+    )
+    return TextFiles(whole, blocks)
+
+
+def _is_packed(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _scan(spark: SparkSession, folder: str, extension: str, source: str, **more: str) -> DataFrame:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{extension}", **more}
+    return spark.read.load(folder, source, **options)
+
+
+def _file_path(spark: SparkSession, folder: str, path: Column) -> Column:
+    root = Location(spark, folder).qualified()
+    # The "folder" may also be a single file.
+    below = F.when(path == root, F.substring_index(path, "/", -1))
+    return below.otherwise(F.substr(path, F.lit(len(root.rstrip("/")) + 2))).alias("file_path")
+
+
+def _decoded(url: str) -> Column:
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/")
 
 
 def _empty_files(scan: DataFrame, extension: str) -> DataFrame:
     """Spark lists files of length 0 but reads no row for them. They must be reported too."""
     urls = scan.sparkSession.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), "utf8")}))
-    path = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    listed = urls.select(F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path"))
-    unread = listed.join(scan.select("path"), "path", "left_anti")
-    return unread.where(F.col("path").endswith(extension)).withColumn("content", F.lit(b""))
+    unread = urls.select(_decoded("url").alias("path")).join(scan, "path", "left_anti")
+    wanted = unread.where(F.col("path").endswith(extension))
+    return wanted.withColumns({"content": F.lit(b""), "length": F.lit(0)})

@@ -6,6 +6,7 @@ and stands for source order.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weftworks.runtime import spread
 from weftworks.sources.filesystem import Location
 
 SCHEMAS = {
@@ -44,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales lines, on all cores even if they are few: parsing them costs more than that."""
+    return spread(read_table(spark, data_dir, "carpet_sales"), "row_id")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
