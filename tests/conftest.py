@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any step that is not free of time zones.
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so the optimising compiler would never earn back its cost.

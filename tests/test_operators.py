@@ -11,7 +11,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from weftworks.operators.keys import replace_older_groups, upsert
 from weftworks.operators.quantiles import weighted_quantiles
-from weftworks.operators.ranking import rank_within
+from weftworks.operators.ranking import previous_within, rank_within
 from weftworks.operators.statistics import correlation_matrix
 from weftworks.operators.subtotals import subtotals
 
@@ -26,6 +26,14 @@ def test_ranks_in_slices_equal_ranks_in_one_window(spark):
     )
 
 
+@pytest.mark.parametrize("window_rows", [5, 500])
+def test_predecessors_are_found_in_groups_of_any_size(spark, window_rows):
+    groups = {"hot": range(0, 300, 3), None: [4, 7], "single": [1]}
+    data = frame(spark, "key string, n int", [(key, n) for key in groups for n in groups[key]])
+    expected = [(key, *pair) for key, ns in groups.items() for pair in zip(ns, [None, *ns])]
+    assert_same_rows(previous_within(data, ["key"], "n", window_rows), expected)
+
+
 def test_weighted_quantiles_are_exact_among_close_and_distant_values(spark):
     draw = random.Random(2)
     cents = [10**14 + draw.randint(0, 5000) for _ in range(400)] + [-(10**17), -3, 0, 10**17]

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--roll-threshold-cm", type=float, default=DEFAULTS.roll_threshold_cm)
     forecast.add_argument("--trees", type=int, default=DEFAULTS.trees)
     forecast.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    forecast.add_argument("--split-features", type=int, help="tried per split (default: all)")
+    forecast.add_argument("--max-depth", type=int, help="of the trees (default: unlimited)")
+    forecast.add_argument("--min-leaf-rows", type=int, default=DEFAULTS.min_leaf_rows)
 
     command("ingest-orders", _ingest_orders, input="folder of order CSV files")
     command("enrich-orders", _enrich_orders, input="folder of order CSV files")
@@ -142,13 +146,8 @@ def _ingest_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast and rank next month's demand per size and design."""
-    settings = ForecastSettings(
-        excluded_month=options.excluded_month,
-        cutoff=options.cutoff,
-        roll_threshold_cm=options.roll_threshold_cm,
-        trees=options.trees,
-        seed=options.seed,
-    )
+    values = {field.name: getattr(options, field.name) for field in fields(ForecastSettings)}
+    settings = ForecastSettings(**values)
     return _FORECASTS[options.model](spark, options.input, options.output, settings)
 
 

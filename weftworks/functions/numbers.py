@@ -87,7 +87,8 @@ def log_bin(number: Column, bins_per_e_fold: int) -> Column:
 
 def snap_to_zero(number: Column) -> Column:
     """Exactly 0 where the number is only the residue of floating-point arithmetic."""
-    return F.when(F.abs(number) <= NOISE, 0.0).otherwise(number)
+    # No CASE, for the reason given in `finite`. Adding zero turns -0.0 into 0.0.
+    return number * (F.abs(number) > NOISE).cast("double") + 0.0
 
 
 def round_half_even(number: Column, digits: int) -> Column:

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.operators.keys import first_per_key
+from weftworks.operators.ranking import previous_within
+from weftworks.runtime import measured
 
 PAIR = ["old_snapshot", "new_snapshot"]
 
 
 def successive_pairs(rows: DataFrame, snapshot: str, within: Sequence[str] = ()) -> DataFrame:
     """Pair each snapshot (``new_snapshot``) with the next lower one (``old_snapshot``)."""
-    previous = F.lag(snapshot).over(Window.partitionBy(*within).orderBy(snapshot))
-    snapshots = rows.select(*within, snapshot).distinct()
-    return snapshots.select(previous, snapshot).toDF(*PAIR).dropna()
+    snapshots = measured(rows.select(*within, snapshot).distinct())
+    pairs = previous_within(snapshots, within, snapshot).select("previous", snapshot)
+    return pairs.toDF(*PAIR).dropna()
 
 
 def keyed_rows(rows: DataFrame, snapshot: str, keys: Sequence[str], order: str) -> DataFrame:

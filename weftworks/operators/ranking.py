@@ -1,4 +1,9 @@
-"""Ranks within groups of any size."""
+"""Ranks and predecessors within groups of any size.
+
+A window sorts each group in one task, so it is only used after checking that no group has more
+than ``window_rows`` rows. Otherwise groups are cut into ordered slices, which are ranked in
+parallel. The rows are read more than once and should be materialized.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,14 +21,9 @@ def rank_within(
     orders: Mapping[str, Sequence[Column | str]],
     window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
-    """Add a rank column for each named order. Ties share a rank and leave a gap: 1, 2, 2, 4.
-
-    A window sorts each group in one task, so it is only used after checking that no group has
-    more than ``window_rows`` rows. Otherwise groups are cut into ordered slices, which are ranked
-    in parallel. ``rows`` is read more than once and should be materialized.
-    """
+    """Add a rank column for each named order. Ties share a rank and leave a gap: 1, 2, 2, 4."""
     rows = rows.withColumn("_group", F.struct(F.lit(0), *keys))
-    has_large_group = not rows.groupBy(*keys).count().where(F.col("count") > window_rows).isEmpty()
+    has_large_group = _has_group_over(window_rows, rows, keys)
     for name, order in orders.items():
         if has_large_group:
             rows = _rank_in_slices(rows, name, order)
@@ -33,6 +33,26 @@ def rank_within(
     return rows.drop("_group")
 
 
+def previous_within(
+    rows: DataFrame, keys: Sequence[str], column: str, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
+    """Add ``previous``: the next lower value of a column that is unique within each group."""
+    if not _has_group_over(window_rows, rows, keys):
+        in_order = Window.partitionBy(*keys).orderBy(column)
+        return rows.withColumn("previous", F.lag(column).over(in_order))
+
+    ranked, rank = rank_within(rows, keys, {"_rank": [column]}, window_rows), F.col("_rank")
+    lower = ranked.select(
+        F.struct(*keys, (rank + 1).alias("_rank")).alias("_next"), F.col(column).alias("previous")
+    )
+    is_next = F.struct(*keys, rank) == F.col("_next")
+    return ranked.join(lower, is_next, "left").drop("_rank", "_next")
+
+
+def _has_group_over(limit: int, rows: DataFrame, keys: Sequence[str]) -> bool:
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def _rank_in_slices(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before two steps rely on them.
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), "_group", *order)

@@ -155,7 +155,8 @@ def _mark_splittable(crowd: DataFrame) -> DataFrame:
 
 
 def _meet(anchors: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
-    longer = anchors.select(*keys, F.col("row").alias("longer"), "allowed")
+    # Spark's size estimates ignore how texts multiply into members, so it must not broadcast them.
+    longer = anchors.select(*keys, F.col("row").alias("longer"), "allowed").hint("merge")
     return longer.join(members.select(*keys, F.col("row").alias("shorter")), keys).drop(*keys)
 
 

@@ -12,7 +12,7 @@ from weftworks.operators.keys import first_per_key
 from weftworks.operators.similarity import Tolerance, both_ways, near_pairs
 from weftworks.plans.audit.checks import TEXT_COLUMNS
 from weftworks.plans.audit.spelling import TYPOS
-from weftworks.runtime import materialize, measured
+from weftworks.runtime import materialize
 
 VERSION_PAIR = {"old_snapshot": "old_version", "new_snapshot": "new_version"}
 _VERSIONS = list(VERSION_PAIR.values())
@@ -20,7 +20,7 @@ _VERSIONS = list(VERSION_PAIR.values())
 
 def version_pairs(lists: DataFrame) -> DataFrame:
     """Each version that is present, paired with the one before it."""
-    return measured(diff.successive_pairs(lists, "version_no"))
+    return diff.successive_pairs(lists, "version_no")
 
 
 def version_differences(lists: DataFrame, pairs: DataFrame) -> DataFrame:

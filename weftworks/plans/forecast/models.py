@@ -8,7 +8,7 @@ come from the last month, which is the held-out one, and reveal whether it had a
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -36,21 +36,25 @@ CLASSIFIER_FEATURES = 3
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """What a forecast run can be told."""
+    """What a forecast run can be told. ``backtests.parameter_search`` helps with the last three."""
 
     excluded_month: date = EXCLUDED_MONTH
     cutoff: date = CUTOFF
     roll_threshold_cm: float = ROLL_THRESHOLD_CM
     trees: int = 100
     seed: int = 42
+    split_features: int | None = None
+    max_depth: int | None = None
+    min_leaf_rows: int = 1
 
     @property
     def regressor(self) -> Forest:
-        return Forest(self.trees, self.seed)
+        limits = (self.split_features, self.max_depth, self.min_leaf_rows)
+        return Forest(self.trees, self.seed, *limits)
 
     @property
     def classifier(self) -> Forest:
-        return Forest(self.trees, self.seed, split_features=CLASSIFIER_FEATURES)
+        return replace(self.regressor, split_features=CLASSIFIER_FEATURES)
 
 
 DEFAULTS = ForecastSettings()

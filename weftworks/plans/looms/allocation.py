@@ -41,7 +41,7 @@ class PlanRules:
     cover_size: int = 6
 
     def is_on_roster(self) -> Column:
-        return F.array_contains(F.lit(list(self.roster)), F.col("machine"))
+        return F.col("machine").isin(*self.roster)
 
     def deadline(self, snapshot: Column) -> Column:
         wait = F.make_dt_interval(F.lit(self.deadline_days), F.lit(self.deadline_hour))

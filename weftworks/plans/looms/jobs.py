@@ -63,7 +63,7 @@ def run_workbook_comparison(
     books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"))
     layout = SHEETS[sheet]
     rows = materialize(diff.keyed_rows(books.rows(layout), "file_path", keys, "sheet_row"))
-    pairs = materialize(diff.successive_pairs(books.usable_files(), "file_path", ["site"]))
+    pairs = diff.successive_pairs(books.usable_files(), "file_path", ["site"])
     compared = [name for name in layout.columns if name not in keys]
     changes = diff.differences(diff.align(rows, pairs, "file_path", keys, compared))
 

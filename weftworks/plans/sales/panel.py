@@ -36,10 +36,10 @@ class Panel:
         return F.add_months(self.last_month, 1)
 
 
-def monthly_facts(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def monthly_facts(lines: DataFrame, measures: Sequence[str] = (), *more: Column) -> DataFrame:
     """Per SKU and month: the net quantity, summed ``measures`` and the last known attributes.
 
-    Lines without a SKU form one group per month.
+    Lines without a SKU form one group per month. ``more`` are further aggregates.
     """
     return lines.groupBy("sku", "month").agg(
         F.count("*").alias("line_count"),
@@ -49,6 +49,7 @@ def monthly_facts(lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         clean_label(last_non_null("label", "row_id")).alias("collection"),
         last_non_null("design", "row_id").alias("design"),
         last_non_null("size", "row_id").alias("size"),
+        *more,
     )
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weftworks.runtime import SHUFFLE_PARTITIONS, task_count
 from weftworks.sources.stored_table import StoredTable
 
 _STATE_SETTINGS = {
@@ -73,7 +74,7 @@ def start(
 ) -> StreamingQuery:
     """Run a batch every ``interval``; without one, work off what has arrived and then end."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress/{name}")
 
 
