@@ -4,7 +4,7 @@ import pandas as pd
 
 from tests.builders import frame, table
 from tests.compare import assert_matches_sql, rows_of
-from weftworks.plans.audit import jobs
+from weftworks.plans.audit import any_table, jobs
 from weftworks.sources.tables import SCHEMAS, read_table
 
 RULES = [(1, "price_raw", "number"), (2, "unit", "one_of", None, ["kg"]), (3, "note", "max", 1.0)]
@@ -56,6 +56,17 @@ def test_changed_items_are_counted_per_pair_of_versions(spark, tmp_path):
     ]
 
 
+def test_a_table_is_audited_without_rules(spark, tmp_path):
+    rows = price_lists(spark).select("version_no", "item_name", "unit")
+    summary = any_table.run_table_audit(rows, str(tmp_path), names=["item_name"])
+    assert rows_of(summary, "column_name", "distinct_count", "variant_rows", "misspelt_rows") == [
+        ("item_name", 5, 1, 1),
+        ("unit", 2, 1, 0),
+        ("version_no", 2, 0, 0),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/duplicates")) == [(1, "wool yarn", "kg", 2)]
+
+
 def test_a_database_table_is_audited_like_its_original(spark, awkward_dir, tmp_path):
     # The database lives in the memory of this process; no server is started.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

@@ -1,8 +1,8 @@
 import pandas as pd
 import pytest
 
-from tests.builders import unpack_table
-from tests.compare import sql_rows
+from tests.builders import unpack_table, write_folder
+from tests.compare import rows_of, sql_rows
 from weftworks.cli import main, named_queries
 
 
@@ -32,3 +32,20 @@ def test_planning_follows_its_options_and_a_rerun_replaces_the_output(medium_dir
     for roster in (["T01", "T02"], ["T03"]):
         main(["plan", "--input", folder, "--output", f"{tmp_path}/out", "--roster", *roster])
         assert sorted(set(pd.read_parquet(tmp_path / "out/loom_summary").machine)) == roster
+
+
+def test_csv_files_are_compared_in_the_columns_that_they_share(spark, tmp_path):
+    files = {
+        "a.csv": "Item No.,Unit Price,Name\n1,2.5,Wool\n2,3.0,Jute\n,1.0,Keyless\n",
+        "b.csv": "Name,Item No.,Unit Price,Note\nWool,1,2.75,x\nSilk,3,9.0,x\nSilk,3,9.0,y\n",
+        "c.csv": "Item No.,Unit Price,Name\n1,2.75,\n3,9.0,Silk\n",
+    }
+    inputs = [f"{write_folder(tmp_path, files)}/{name}" for name in files]
+    options = ["--keys", "Item No.", "--format=csv", f"--output={tmp_path}/out"]
+    main(["compare-tables", "--inputs", *inputs, *options])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/differences")) == [
+        (1, 2, 1, "changed", "Unit Price", 2.5, 2.75, None, None),
+        (1, 2, 2, "removed", *[None] * 5),
+        (1, 2, 3, "added", *[None] * 5),
+        (2, 3, 1, "changed", "Name", None, None, "Wool", None),
+    ]

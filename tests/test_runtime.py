@@ -2,9 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from weftworks.runtime import CHECKPOINT_DIR, concurrently, materialize, measured, scratch_dir
+from weftworks.runtime import (
+    CHECKPOINT_DIR,
+    concurrently,
+    materialize,
+    measured,
+    scratch_dir,
+    spread,
+)
 
 
 @pytest.mark.parametrize("store", [materialize, measured])
@@ -29,6 +39,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         scratch_dir(spark)
 
 
+def test_one_row_group_that_spans_many_splits_is_dealt_out(spark, settings, tmp_path):
+    pq.write_table(pa.table({"id": range(50_000)}), tmp_path / "rows.parquet")
+    settings({"spark.sql.files.openCostInBytes": 0})
+    rows = spread(spark.read.parquet(str(tmp_path)))
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    assert busy == spark.sparkContext.defaultParallelism
+
+
 def test_a_failure_of_one_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import weftworks
+from weftworks.plans.audit import any_table
 from weftworks.plans.audit import jobs as audit_jobs
 from weftworks.plans.audit import queries as audit_queries
 from weftworks.plans.forecast import jobs as forecast_jobs
@@ -23,7 +24,7 @@ from weftworks.plans.orders import queries as order_queries
 from weftworks.plans.sales import jobs as sales_jobs
 from weftworks.plans.sales import queries as sales_queries
 from weftworks.runtime import build_session
-from weftworks.sources.sinks import write_csv, write_table
+from weftworks.sources.sinks import read_csv, write_csv, write_table
 from weftworks.streaming import queries as stream_queries
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -40,6 +41,7 @@ _FORECASTS = {
     "forest": forecast_jobs.run_forest_forecast,
     "hurdle": forecast_jobs.run_hurdle_forecast,
 }
+_READERS = {"parquet": lambda spark, path: spark.read.parquet(path), "csv": read_csv}
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
@@ -109,6 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     database = command("audit-database", _audit_database, url="JDBC URL", table="table to read")
     database.add_argument("--split-column", default="row_id", help="indexed whole-number column")
 
+    audit = command("audit-table", _audit_table, input="any table")
+    audit.add_argument("--names", nargs="+", default=(), help="columns to check for typing errors")
+    tables = command("compare-tables", _compare_tables)
+    tables.add_argument("--inputs", nargs="+", required=True, help="the tables, oldest first")
+    tables.add_argument("--keys", nargs="+", required=True, help="columns that identify a row")
+    for subparser in (audit, tables):
+        subparser.add_argument("--format", choices=_READERS, default="parquet")
+        subparser.add_argument("--ignore", nargs="+", default=(), help="columns to leave out")
+
     query = command("query", _query, data="folder that holds the input tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
@@ -178,6 +189,19 @@ def _audit_database(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return write_table(health, f"{options.output}/key_health")
 
 
+def _audit_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the duplicates and misspellings in any table."""
+    rows = _READERS[options.format](spark, options.input).drop(*options.ignore)
+    return any_table.run_table_audit(rows, options.output, options.names)
+
+
+def _compare_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report what changed between versions of any keyed table."""
+    read = _READERS[options.format]
+    tables = [read(spark, path).drop(*options.ignore) for path in options.inputs]
+    return any_table.run_table_comparison(tables, options.keys, options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute a named query and write it to the subfolder 'result'."""
     query = named_queries()[options.name]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.operators.keys import first_per_key
@@ -19,7 +19,9 @@ def successive_pairs(rows: DataFrame, snapshot: str, within: Sequence[str] = ())
     return pairs.toDF(*PAIR).dropna()
 
 
-def keyed_rows(rows: DataFrame, snapshot: str, keys: Sequence[str], order: str) -> DataFrame:
+def keyed_rows(
+    rows: DataFrame, snapshot: str, keys: Sequence[str], order: Column | str
+) -> DataFrame:
     """The rows that count in a comparison: the first of each snapshot and complete key."""
     return first_per_key(rows.dropna(subset=list(keys)), [snapshot, *keys], order)
 

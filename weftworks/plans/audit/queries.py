@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from weftworks.operators.flaws import copied_files
 from weftworks.plans.audit import checks, cleaning, jobs, spelling, versions
+from weftworks.plans.audit.any_table import run_table_audit
 from weftworks.plans.audit.master import PriceMaster
+from weftworks.plans.sales.ingest import EXPORT_SHEET, ingest_sales
 from weftworks.runtime import scratch_dir
 from weftworks.sources.files import read_files
 from weftworks.sources.tables import read_table, table_path
@@ -22,6 +24,13 @@ def audit_and_clean_job(spark: SparkSession, data_dir: str, output_dir: str = ""
     return jobs.run_audit_and_clean(lists, rules, output_dir or scratch_dir(spark))
 
 
+def workbook_audit_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """The columns of the sales workbooks, after writing their duplicates and misspellings."""
+    intake = ingest_sales(read_files(spark, table_path(data_dir, "sales_workbooks"), ".xlsx"))
+    lines = intake.rows.select(*EXPORT_SHEET.columns)
+    return run_table_audit(lines, output_dir or scratch_dir(spark), names=["collection"])
+
+
 def price_list_master_upsert(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The stored master of all items, after merging every version that it lacked."""
     master = PriceMaster(spark, output_dir or scratch_dir(spark))

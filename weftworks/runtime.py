@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftworks.sources.filesystem import Location
 
@@ -16,6 +17,8 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_AMPLE_SPLITS_PER_CORE = 8
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -32,7 +35,10 @@ SESSION_SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -83,9 +89,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits. Large scans stay in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
+    """Deal a scan's rows out to all cores if it would leave half idle. Large scans stay put."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 < splits < cores * _AMPLE_SPLITS_PER_CORE:
+        # A Parquet row group goes to one split, however many it spans.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, *unique_key) if splits <= cores / 2 else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
