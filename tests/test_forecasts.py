@@ -120,7 +120,7 @@ def test_hurdle_forecasts_whole_pieces(panel, known):
 
 def test_forests_beat_the_mean_on_held_out_rows(panel):
     errors = backtests.holdout_errors(panel).toPandas()
-    assert (errors.mae <= errors.rmse + 1e-12).all()
+    assert (errors.mae <= errors.rmse).all()
     assert errors.query("test_rows == 1").r2.isna().all()
     assert errors.mae.mean() < errors.naive_mae.mean()
 

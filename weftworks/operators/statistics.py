@@ -50,12 +50,13 @@ def standardize_by_group(
 def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
     """Aggregates ``mae``, ``mse``, ``rmse`` and ``r2``; the last is null for a constant actual."""
     error = actual - predicted
-    mse = F.avg(error * error)
+    mae, mse = F.avg(F.abs(error)), F.avg(error * error)
     varies = F.max(actual) - F.min(actual) > NOISE
     return [
-        F.avg(F.abs(error)).alias("mae"),
+        mae.alias("mae"),
         mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
+        # Where all errors are equally large, the root can be rounded to just below their mean.
+        F.greatest(F.sqrt(mse), mae).alias("rmse"),
         F.when(varies, 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
     ]
 
