@@ -3,8 +3,8 @@
 import pandas as pd
 
 from tests.builders import frame, table
-from tests.compare import assert_matches_sql, rows_of
-from weftworks.plans.audit import any_table, jobs
+from tests.compare import assert_same_rows, rows_of
+from weftworks.plans.audit import any_table, checks, jobs
 from weftworks.sources.tables import SCHEMAS, read_table
 
 RULES = [(1, "price_raw", "number"), (2, "unit", "one_of", None, ["kg"]), (3, "note", "max", 1.0)]
@@ -42,6 +42,14 @@ def test_cleaning_accounts_for_every_row(spark, tmp_path):
     assert output("removed_duplicates", "row_id", "keeper_row_id") == [(1, 0), (2, 0)]
 
 
+def test_only_corrections_that_change_a_kept_row_are_reported(spark, tmp_path):
+    names = [("wool", "kg")] * 3 + [("woll", "kg"), ("WOLL", "kg"), ("wolo", "no unit")]
+    lists = table(spark, "price_lists", [{"item_name": n, "unit": unit} for n, unit in names])
+    jobs.run_audit_and_clean(lists, frame(spark, SCHEMAS["audit_rules"], RULES), str(tmp_path))
+    applied = spark.read.parquet(f"{tmp_path}/corrections")
+    assert rows_of(applied, "spelling", "correction", "rows_changed") == [("woll", "wool", 2)]
+
+
 def test_rules_that_nothing_breaks_are_counted_too(spark, tmp_path):
     rules = frame(spark, SCHEMAS["audit_rules"], RULES)
     jobs.run_rule_check(price_lists(spark), rules, str(tmp_path))
@@ -67,11 +75,20 @@ def test_a_table_is_audited_without_rules(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/duplicates")) == [(1, "wool yarn", "kg", 2)]
 
 
+def test_key_health_worked_out_by_hand(spark):
+    listings = [(7, "a", "5", "🧶!"), (7, "a ", "1,5", None), (None, "a", "", "x"), (8, None, "2")]
+    columns = ["item_id", "item_name", "price_raw", "note"]
+    rows = [dict(zip(columns, listing), version_no=1) for listing in listings]
+    health = checks.key_health(table(spark, "price_lists", rows))
+    assert rows_of(health) == [(1, 4, 1, 2, 1, 2, 2, 3)]
+
+
 def test_a_database_table_is_audited_like_its_original(spark, awkward_dir, tmp_path):
     # The database lives in the memory of this process; no server is started.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:prices"
-    read_table(spark, awkward_dir, "price_lists").write.jdbc(f"{url};create=true", "prices")
+    lists = read_table(spark, awkward_dir, "price_lists")
+    lists.write.jdbc(f"{url};create=true", "prices")
     # Splitting on a column that has nulls and repeats must not lose or double any row.
     health = jobs.audit_sql_table(spark, url, "prices", split_column='"item_id"')
-    assert_matches_sql(health, awkward_dir, "key_health")
+    assert_same_rows(health, checks.key_health(lists))

@@ -159,7 +159,9 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast and rank next month's demand per size and design."""
     values = {field.name: getattr(options, field.name) for field in fields(ForecastSettings)}
     settings = ForecastSettings(**values)
-    return _FORECASTS[options.model](spark, options.input, options.output, settings)
+    ranked = _FORECASTS[options.model](spark, options.input, options.output, settings)
+    spark.read.parquet(f"{options.output}/rank_metrics").show()
+    return ranked
 
 
 def _ingest_orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

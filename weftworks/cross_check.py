@@ -22,14 +22,15 @@ def duckdb_sql(name: str) -> str:
         needs[step] = sorted(set(_RELATION.findall(_texts()[step])) & _texts().keys())
         pending.extend(needs[step])
     steps = (
-        f"{step} AS MATERIALIZED (\n{_expand(_texts()[step])}\n)"
+        f"{step} AS MATERIALIZED (\n{expand(_texts()[step])}\n)"
         for step in TopologicalSorter(needs).static_order()
     )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
-def _expand(sql: str) -> str:
-    return _EXPRESSION.sub(lambda use: _expand(_texts()[use[1]].replace("VALUE", use[2])), sql)
+def expand(sql: str) -> str:
+    """SQL with the shared expressions written out."""
+    return _EXPRESSION.sub(lambda use: expand(_texts()[use[1]].replace("VALUE", use[2])), sql)
 
 
 @cache

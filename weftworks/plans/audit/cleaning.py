@@ -17,17 +17,36 @@ def folded(lists: DataFrame) -> DataFrame:
 
 
 def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Folded rows with each spelling replaced by its correction, if it has one."""
+    """Folded rows with each spelling replaced by its correction, if it has one.
+
+    The replaced spellings are kept in ``replaced_item_name`` and ``replaced_brand``.
+    """
     for name in CORRECTED_COLUMNS:
         fixes = corrections.where(F.col("column_name") == name)
+        changes = {
+            name: F.coalesce("correction", name),
+            f"replaced_{name}": F.when(F.isnotnull("correction"), F.col(name)),
+        }
         rows = (
             rows.join(fixes.select(F.col("spelling").alias(name), "correction"), name, "left")
-            .withColumn(name, F.coalesce("correction", name))
+            .withColumns(changes)
             .drop("correction")
         )
     return rows
 
 
+def applied_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections that were made in :func:`corrected` rows, with their ``rows_changed``."""
+    keys = ["column_name", "spelling"]
+    changed = (
+        rows.select(*(F.col(f"replaced_{name}").alias(name) for name in CORRECTED_COLUMNS))
+        .unpivot([], list(CORRECTED_COLUMNS), *keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows_changed"))
+    )
+    return corrections.join(changed, keys)
+
+
 def with_keepers(rows: DataFrame) -> DataFrame:
     """Add each row's ``group_size``, the ``keeper_row_id`` of its group, and ``is_keeper``.
 

@@ -5,7 +5,7 @@ of a record. Each block therefore reports how it would end in either case. A win
 flags settles which is true, and blocks that share a record are joined.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weftworks.runtime import materialize, measured, spread, task_count
@@ -52,23 +52,11 @@ def _split(texts: DataFrame) -> DataFrame:
 
 
 def _joined_at_open_quotes(blocks: DataFrame) -> DataFrame:
+    """Join each block that ends inside quotes with the next, and number the results from 0."""
     tasks = task_count(blocks.sparkSession)
     blocks = materialize(blocks.repartition(tasks, *_BLOCK))
-    ends_open, ends_open_if_begun_open = (
-        ~F.concat(F.lit(start), "text").rlike(_ALL_QUOTES_CLOSED) for start in ("", '"')
-    )
-    flags = blocks.select(*_BLOCK, ends_open.alias("flips"), ends_open_if_begun_open.alias("stays"))
-
-    # A block that ends alike in both cases fixes the state. Each other one keeps or flips it.
-    in_order = Window.partitionBy("file_path").orderBy("block")
-    flip, flips = F.col("flips").cast("int"), F.col("flips_so_far")
-    void = F.max(F.when(F.col("flips") == F.col("stays"), flips - flip).otherwise(0)).over(in_order)
-    closed_before = F.count_if("is_closed").over(in_order) - F.col("is_closed").cast("int")
-    groups = (
-        flags.withColumn("flips_so_far", F.sum(flip).over(in_order))
-        .withColumn("is_closed", (flips - void) % 2 == 0)
-        .select(*_BLOCK, closed_before.alias("joined"))
-    )
+    earlier = _in_file_order().rowsBetween(Window.unboundedPreceding, -1)
+    groups = _block_ends(blocks).withColumn("joined", F.count_if(~F.col("ends_open")).over(earlier))
     texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     return (
         blocks.join(measured(groups), _BLOCK)
@@ -78,8 +66,28 @@ def _joined_at_open_quotes(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _block_ends(blocks: DataFrame) -> DataFrame:
+    """Whether each block ``ends_open``, that is, inside a quoted field."""
+
+    def ends_open_after(start: str) -> Column:
+        return (~F.concat(F.lit(start), "text").rlike(_ALL_QUOTES_CLOSED)).cast("int")
+
+    # A block whose end depends on its start either keeps or flips the state. Any other block
+    # decides the state alone, as if the flips before it had not happened.
+    flip, flips = F.col("if_begun_closed"), F.col("flips")
+    overruled = F.when(flip == F.col("if_begun_open"), flips - flip).otherwise(0)
+    ends_open = (flips - F.max(overruled).over(_in_file_order())) % 2 == 1
+    cases = {"if_begun_closed": ends_open_after(""), "if_begun_open": ends_open_after('"')}
+    return (
+        blocks.withColumns(cases)
+        .withColumn("flips", F.sum(flip).over(_in_file_order()))
+        .select(*_BLOCK, ends_open.alias("ends_open"))
+    )
+
+
 def _numbered(blocks: DataFrame) -> DataFrame:
-    blocks, in_order = materialize(blocks), Window.partitionBy("file_path").orderBy("block")
+    """Give blocks of records their ``first_no`` and their file's ``header``."""
+    blocks, in_order = materialize(blocks), _in_file_order()
     count = F.size("records")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = blocks.select(*_BLOCK, count.alias("count"), F.get("records", 0).alias("first"))
@@ -90,3 +98,7 @@ def _numbered(blocks: DataFrame) -> DataFrame:
     )
     is_needed = (count > 0) | (F.isnull("header") & (F.col("block") == 0))
     return blocks.join(measured(starts), _BLOCK).where(is_needed).drop("block")
+
+
+def _in_file_order() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("block")
