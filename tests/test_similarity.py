@@ -44,6 +44,13 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, limits):
     assert_same_rows(found, brute_force.near_pairs(texts, **limits))
 
 
+def test_very_long_texts_are_compared_to_their_end(spark):
+    text = "x" * 5000
+    near, far = text[:-750] + "y" * 750, text[:-751] + "z" * 751
+    found = found_pairs(spark, [text, near, far, "x"], Tolerance(percent=15))
+    assert_same_rows(found, [(text, near, 750)])
+
+
 def test_mostly_alike_names_are_all_found(spark, awkward_dir):
     rows = sql_rows(awkward_dir, "spellings")
     names = [row["spelling"] for row in rows if row["column_name"] == "item_name"]

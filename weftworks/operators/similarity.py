@@ -65,7 +65,13 @@ def near_pairs(
     The two rows are returned as the structs ``a`` and ``b``, the lower text first, with their
     distance as ``edits``. ``texts`` is read several times and should be materialized.
     """
-    members = _split(_length_buckets(texts, column, tolerance, within))
+    by_length = _length_buckets(texts, column, tolerance, within)
+    # The segments to try grow with the square of the allowed edits, so a few very long texts are
+    # cheaper to compare directly.
+    is_rare = F.col("of_length") <= F.least("allowed", F.lit(bucket_anchors))
+    rare = by_length.where(is_rare).drop("of_length")
+    members = _split(by_length.where(~is_rare)).unionByName(rare)
+
     candidates = []
     while True:
         anchors = members.where("is_anchor")
@@ -77,8 +83,8 @@ def near_pairs(
 
         crowd = _mark_splittable(materialize(members.join(crowded, "bucket").distinct()))
         candidates.append(_meet_in_tiles(crowd, bucket_anchors))
-        has_rest = F.col("span") > F.col("allowed")
-        members = _split(crowd.where(has_rest).withColumn("is_anchor", F.col("splits")))
+        divided = measured(crowd.where("splits").select("bucket").distinct())
+        members = _split(crowd.join(divided, "bucket").withColumn("is_anchor", F.col("splits")))
 
     return _verify(reduce(DataFrame.unionByName, candidates), column, within)
 
@@ -88,12 +94,12 @@ def _length_buckets(
 ) -> DataFrame:
     """Put each text into the bucket of every length that a partner, no shorter, can have."""
     length, span = F.length(column), F.col("span")
-    lengths = texts.select(length.alias("span")).distinct()
+    lengths = texts.groupBy(length.alias("span")).agg(F.count("*").alias("of_length"))
     return (
         texts.repartition(task_count(texts.sparkSession))
         .withColumn("span", F.explode(F.sequence(length, tolerance.longest_partner(length))))
         # n different lengths take n * n / 2 characters, so there are few of them.
-        .join(F.broadcast(lengths), "span", "left_semi")
+        .join(F.broadcast(lengths), "span")
         .select(
             F.xxhash64(*within, span).alias("bucket"),
             F.struct(column, *(name for name in texts.columns if name != column)).alias("row"),
@@ -101,6 +107,7 @@ def _length_buckets(
             span,
             tolerance.allowed(span).alias("allowed"),
             (span == length).alias("is_anchor"),
+            "of_length",
         )
     )
 
