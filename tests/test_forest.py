@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from weftworks.operators.forest import Forest, predict_by_group
@@ -92,6 +93,18 @@ def test_row_order_and_slicing_over_tasks_change_nothing(examples):
     assert sliced == pytest.approx(whole, abs=2e-9)
 
 
+def test_a_depth_limit_also_holds_for_a_top_that_spark_grows(examples):
+    # The top cuts between histogram bins, and values with two decimals each get their own.
+    coarse = examples.where("name = 'up'").withColumns({n: F.round(n, 2) for n in FEATURES})
+    stumps = coarse.withColumn("forest", Forest(max_depth=1).column())
+    rows = stumps.drop("forest").toPandas().dropna()
+    sides = (rows.target.groupby(rows[name] > cut) for name in FEATURES for cut in rows[name])
+    side_means = max(sides, key=lambda split: (split.sum() * split.mean()).sum()).mean()
+    for ordered in (stumps, stumps.orderBy("c").repartition(3)):
+        predictions = {value for (value,) in rows_of(predict(ordered, task_rows=50), "prediction")}
+        assert sorted(predictions) == pytest.approx(sorted(side_means))
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError):
         Forest(trees=0)

@@ -1,8 +1,10 @@
 """Column functions on values worked out by hand. The garbled inputs are made up for the test."""
 
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
-from math import inf, nan
+from math import inf, isfinite, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +87,28 @@ def test_functions_of_text(spark, function):
     assert dict(zip(cases, evaluate(spark, function, cases, "string"))) == cases
 
 
+@pytest.mark.parametrize("read", [numbers.plain_number, numbers.local_number])
+def test_random_text_is_a_number_exactly_if_it_is_spelled_like_one(spark, read):
+    spaces = " \t\N{NO-BREAK SPACE}\N{THIN SPACE}"
+
+    def expected(raw):
+        if read is numbers.local_number:
+            raw = re.sub(f"[{spaces}]", "", raw).replace(",", ".")
+        match = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?", raw.strip(spaces))
+        return float(match[0]) if match and isfinite(float(match[0])) else None
+
+    draw, characters = random.Random(9), f"00112399..--+,edfxp\0\x1c{spaces}"
+    texts = ["".join(draw.choices(characters, k=draw.randint(0, 6))) for _ in range(5000)]
+    assert evaluate(spark, read, texts, "string") == list(map(expected, texts))
+
+
+def test_stripping_and_blankness_agree_on_what_white_space_is(spark):
+    characters = frame(spark, "c string", [(chr(code),) for code in range(0x3100)])
+    stripped = characters.where(text.strip(F.col("c")) == "").collect()
+    assert stripped == characters.where(text.is_blank(F.col("c"))).collect()
+    assert len(stripped) == 25
+
+
 def test_non_finite_numbers_become_null(spark):
     assert evaluate(spark, numbers.finite, [1.5, nan, inf, -inf], "double") == [1.5, *[None] * 3]
 

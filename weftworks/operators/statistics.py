@@ -28,7 +28,7 @@ def standardize_by_group(
     """Add ``z_<column>``: z-scores by the mean and deviation of the group's training rows.
 
     A constant column is only centred, and a group without training rows gets nulls.
-    ``rows`` is read twice and should be materialized.
+    ``rows`` is read twice and should be cheap to recompute.
     """
     figures = []
     for name in columns:
