@@ -78,6 +78,15 @@ def bytes_of(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
+def indexed(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct strings of some lists, and the lists as indices. Empty strings are dropped."""
+    strings = lists.flatten()
+    is_kept = bytes_of(strings) > 0
+    encoded = strings.filter(is_kept).dictionary_encode()
+    offsets = offsets_of(is_kept)[offsets_of(lengths_of(lists))]
+    return encoded.dictionary, lists_of(offsets, encoded.indices)
+
+
 def substitute(indices: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
     """Replace every index by the values of the list that it points to."""
     taken = replacements.take(indices.flatten())

@@ -2,7 +2,8 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftworks.runtime import spread
 from weftworks.sources.tables import table_path
@@ -21,6 +22,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring classifiers."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names.
 

@@ -55,9 +55,9 @@ class SplitTokenizer:
         """The distinct pre-tokens of some texts, and each text as indices into them."""
         if not self._cuts_words:
             cut = pa.array(map(self._cut, texts.to_pylist()), pa.list_(pa.string()))
-            return _indexed(cut)
-        words, texts_as_words = _indexed(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        distinct, words_as_pre_tokens = _indexed(self._cut_words(words))
+            return arrays.indexed(cut)
+        words, texts_as_words = arrays.indexed(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        distinct, words_as_pre_tokens = arrays.indexed(self._cut_words(words))
         return distinct, arrays.substitute(texts_as_words, words_as_pre_tokens)
 
     def pieces(self, pre_tokens: Sequence[str]) -> pa.ListArray:
@@ -91,15 +91,6 @@ class SplitTokenizer:
         return found
 
 
-def _indexed(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct strings of some lists, and the lists as indices. Empty strings are dropped."""
-    strings = lists.flatten()
-    is_kept = arrays.bytes_of(strings) > 0
-    encoded = strings.filter(is_kept).dictionary_encode()
-    offsets = arrays.offsets_of(is_kept)[arrays.offsets_of(arrays.lengths_of(lists))]
-    return encoded.dictionary, arrays.lists_of(offsets, encoded.indices)
-
-
 def _special_strings(tokenizer: Tokenizer) -> re.Pattern:
     added = tokenizer.get_added_tokens_decoder().values()
     for token in added:

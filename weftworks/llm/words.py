@@ -1,4 +1,4 @@
-"""Words as 64-bit hashes."""
+"""Texts as bytes, code points, words and 64-bit word hashes."""
 
 import string
 from collections.abc import Iterable, Iterator
@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The Latin-1 signs and the General Punctuation block: quotes, dashes and special spaces.
-_OTHER_PUNCTUATION = "[ -¿ -⁯]"
+_OTHER_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 
 
 def utf8(texts: pa.Array) -> np.ndarray:
@@ -22,10 +22,19 @@ def utf8(texts: pa.Array) -> np.ndarray:
     return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def plain_texts(texts: pa.Array) -> Iterator[bytes]:
+    """Each text in lower case, with spaces for its punctuation."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
+    return (text.translate(_PUNCTUATION_TO_SPACE) for text in utf8(lowered))
+
+
 def plain_words(texts: pa.Array) -> Iterator[list[bytes]]:
     """The words of each text, in lower case and without punctuation."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    return (text.translate(_PUNCTUATION_TO_SPACE).split() for text in utf8(lowered))
+    return map(bytes.split, plain_texts(texts))
 
 
 def hash_words(texts: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
