@@ -4,21 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftworks.llm.cross_entropy import cross_entropy_difference
+from weftworks.llm.decontamination import contamination_report
+from weftworks.llm.html_text import extract_main_text
 from weftworks.llm.inputs import (
+    PIECE_VOCABULARY,
     WORD_VOCABULARY,
+    is_held_out,
     read_corpus_table,
     read_documents,
+    read_training_labels,
     vocabulary_path,
 )
+from weftworks.llm.piece_model import PieceModel
+from weftworks.llm.sentence_pieces import encode_documents
 from weftworks.llm.simhash import near_duplicate_groups
 from weftworks.llm.substrings import cut_repeated_passages
 from weftworks.llm.token_counts import count_tokens
 from weftworks.llm.token_files import read_token_files, write_token_files
+from weftworks.llm.top_k import quantized, top_k
+from weftworks.llm.toxicity import assess_toxicity
 from weftworks.llm.words import SPACE
-from weftworks.runtime import scratch_dir
+from weftworks.runtime import scratch_dir, spread
 
+TOXIC_FROM = 0.3
 CONTEXT_TOKENS = 2048
 END_ID = 1
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by one fixed threshold and by that of its language."""
+    documents, labels = read_documents(spark, data_dir), read_training_labels(spark, data_dir)
+    return assess_toxicity(documents, labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +66,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = PieceModel(vocabulary_path(PIECE_VOCABULARY))
+    return encode_documents(read_documents(spark, data_dir), model)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"), "page_id")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back."""
     path = f"{scratch_dir(spark)}/tokens"
@@ -51,9 +88,22 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document is like those labelled as good, rather than like the whole corpus."""
     labels = read_corpus_table(spark, data_dir, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     return cross_entropy_difference(documents.join(good, "doc_id", "left"), F.col("is_good"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, and which."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination_report(read_documents(spark, data_dir), benchmark)
