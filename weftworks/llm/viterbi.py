@@ -16,7 +16,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _NO_PIECE = -1
-_CACHE_BITS = 21
+_TABLE_BITS = 21
 
 
 class PieceTable:
@@ -34,11 +34,17 @@ class PieceTable:
             self.lengths[index] = len(piece)
         self._ids = np.array(sorted(ids.values(), key=self._hashes.__getitem__), np.int32)
         self._keys = self._hashes[self._ids]
+        self._has_key_like = np.zeros(1 << _TABLE_BITS, bool)
+        self._has_key_like[_top_bits(self._keys)] = True
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of the piece with each hash, or -1."""
+        """The id of the piece with each hash, or -1. Most hashes fail by their top bits alone."""
+        pieces = np.full(hashes.shape, _NO_PIECE, np.int32)
+        may_exist = self._has_key_like[_top_bits(hashes)]
+        hashes = hashes[may_exist]
         slots = np.minimum(np.searchsorted(self._keys, hashes), len(self._keys) - 1)
-        return np.where(self._keys[slots] == hashes, self._ids[slots], _NO_PIECE)
+        pieces[may_exist] = np.where(self._keys[slots] == hashes, self._ids[slots], _NO_PIECE)
+        return pieces
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id of the piece that two pieces spell together, or -1."""
@@ -70,9 +76,9 @@ class MergeHistories:
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether BPE, given the text of two pieces, ends with just these two."""
         if self._known_pairs is None:
-            self._known_pairs = np.full(1 << _CACHE_BITS, -1)
+            self._known_pairs = np.full(1 << _TABLE_BITS, -1)
         pairs = left.astype(np.int64) * self._table.size + right
-        slots = (pairs.view(np.uint64) * np.uint64(_BASE) >> (64 - _CACHE_BITS)).view(np.int64)
+        slots = _top_bits(pairs.view(np.uint64) * np.uint64(_BASE))
         entries = self._known_pairs[slots]
         new = np.flatnonzero(entries >> 1 != pairs)
         if len(new):
@@ -135,3 +141,7 @@ class Segmenter:
             winners = each_word, totals.argmax(axis=1)
             best[:, end], last[:, end] = totals[winners], pieces[winners]
         return last
+
+
+def _top_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _TABLE_BITS)).view(np.int64)
