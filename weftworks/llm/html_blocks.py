@@ -63,28 +63,35 @@ def flatten(html: str) -> list[Block]:
     return parser.blocks
 
 
+class _Element(NamedTuple):
+    """An open element, its marks, and the nearest block-level element at or above it."""
+
+    tag: str
+    marks: int
+    block: str
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
         self._runs: list[tuple[str, int]] = []
-        # Each open element with its marks and the nearest block-level element at or above it.
-        self._open: list[tuple[str, int, str]] = [("", 0, "")]
+        self._open = [_Element("", 0, "")]
         self._open_count = Counter()
 
     def handle_starttag(self, tag, attrs):
         if _ends_block(tag):
             self.end_block()
-            while (around := self._open[-1][2]) == "p" or tag in _ENDED_BY.get(around, ()):
+            while (around := self._open[-1].block) == "p" or tag in _ENDED_BY.get(around, ()):
                 self._close(around)
-        elif tag in _ENDED_BY.get(self._open[-1][0], ()):
+        elif tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self._close(tag)
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
             _, marks, around = self._open[-1]
-            marks |= _marks(tag, dict(attrs), marks)
-            self._open.append((tag, marks, around if tag in _INLINE else tag))
+            marks = _marks(tag, dict(attrs), marks)
+            self._open.append(_Element(tag, marks, around if tag in _INLINE else tag))
             self._open_count[tag] += 1
 
     def handle_endtag(self, tag):
@@ -94,13 +101,11 @@ class _BlockParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
-        marks = self._open[-1][1]
-        if marks & _HIDDEN:
-            return
-        self._runs.append((data, marks))
+        if not self._open[-1].marks & _HIDDEN:
+            self._runs.append((data, self._open[-1].marks))
 
     def end_block(self):
-        if self._open[-1][1] & _HIDDEN and self._open[-1][2] in _INVISIBLE or not self._runs:
+        if not self._runs or self._open[-1].block in _INVISIBLE:
             return
         runs, self._runs = self._runs, []
         visible = [(len(data.strip()), marks) for data, marks in runs if not data.isspace()]
@@ -110,14 +115,14 @@ class _BlockParser(HTMLParser):
         if "  " in text or not text.isprintable():
             text = _LOOSE_SPACE.sub(" ", text)
         if text := text.strip(" "):
-            linked = sum(size for size, marks in visible if marks & _LINK)
+            linked = sum(size for size, marks in visible if marks & _LINK) / len(text)
             marked = (_HEADING, _ARTICLE, _FURNITURE)
             wholly = (all(marks & mark for _, marks in visible or runs) for mark in marked)
-            self.blocks.append(Block(text, text.count(" ") + 1, min(linked / len(text), 1), *wholly))
+            self.blocks.append(Block(text, text.count(" ") + 1, min(linked, 1), *wholly))
 
     def _has_block_inside(self, tag: str) -> bool:
         """Whether an inline element's end tag is misplaced, and must not close what is open."""
-        return tag != "a" and self._open[-1][0] not in _INLINE
+        return tag != "a" and self._open[-1].tag not in _INLINE
 
     def _close(self, tag: str):
         closed = None
@@ -131,21 +136,24 @@ def _ends_block(tag: str) -> bool:
 
 
 def _marks(tag: str, attributes: dict[str, str | None], inherited: int) -> int:
+    """What holds for the content of an element, given what holds around it."""
     is_hidden, is_furniture = tag in _INVISIBLE, tag in _FURNITURE_TAGS
-    is_article, is_header = tag in ("article", "main"), tag == "header"
+    is_main, is_header = tag == "main", tag == "header"
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
         is_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
         is_header |= "header" in words
-        is_article |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
-        is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    # An article's own header holds its headline.
+        is_main |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+        style = attributes.get("style") or ""
+        is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+    # An article's own header holds its headline, and some sites wrap the whole page in a form.
     is_furniture |= is_header and not inherited & _ARTICLE
     return (
-        _HIDDEN * is_hidden
+        inherited & ~(_FURNITURE * is_main)
+        | _HIDDEN * is_hidden
         | _LINK * (tag == "a" and "href" in attributes)
         | _HEADING * (tag in _HEADINGS)
-        | _ARTICLE * is_article
+        | _ARTICLE * (is_main or tag == "article")
         | _FURNITURE * is_furniture
     )
