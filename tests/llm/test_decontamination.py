@@ -37,7 +37,8 @@ def test_the_filter_loses_no_match_and_the_alignment_is_exact(monkeypatch, hits_
     draw, rules = random.Random(4), LeakRules()
     passages = [*(prose(n, 40, 30)[:size] for n, size in enumerate((24, 40, 77, 100))), "ab" * 30]
     budgets = [rules.budget(passage) for passage in passages]
-    texts = ["", passages[3][:50], passages[3][50:], passages[3][10:], passages[3][:-10], "ab" * 400]
+    longest = passages[3]
+    texts = ["", longest[:50], longest[50:], longest[10:], longest[:-10], "ab" * 400]
     for n in range(250):
         quoted = corrupted(passages[n % 5], draw.randrange(budgets[n % 5] + 4), draw)
         texts.append(prose(n + 9, n % 3, 30) + quoted + prose(n + 8, n % 4, 30))
@@ -76,9 +77,10 @@ def test_whole_partial_and_reformatted_quotations_are_reported(spark, rules):
 
 
 def test_empty_tables(spark):
-    documents, benchmark = documents_of(spark, [(1, prose(1, 30))]), [(1, prose(1, 30))]
-    assert drop_contaminated(documents, spark.createDataFrame([], ITEMS)).count() == 1
-    assert contamination_report(documents.limit(0), spark.createDataFrame(benchmark, ITEMS)).isEmpty()
+    documents = documents_of(spark, [(1, prose(1, 30))])
+    benchmark = documents.toDF("item_id", "text")
+    assert drop_contaminated(documents, benchmark.limit(0)).count() == 1
+    assert contamination_report(documents.limit(0), benchmark).isEmpty()
 
 
 def test_the_query_finds_the_documents_that_hold_an_item(spark, medium_dir):

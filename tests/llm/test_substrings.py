@@ -49,7 +49,8 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_is_not(spark):
 
 def test_odd_rows_and_a_passage_in_most_documents_equal_brute_force(spark):
     hot = [(100 + n, f"{prose(100 + n, n % 9)} {prose(2, 40)} {prose(n, 5)}") for n in range(200)]
-    assert_equals_brute_force(spark, [*odd_rows(), *hot, (999, prose(5, 40)), (998, prose(1, 9000))])
+    echoes = [(999, prose(5, 40)), (998, prose(1, 9000))]
+    assert_equals_brute_force(spark, [*odd_rows(), *hot, *echoes])
 
 
 def test_the_filter_keeps_white_space_and_columns_and_drops_what_is_cut_away(spark):

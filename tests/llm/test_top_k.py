@@ -18,7 +18,7 @@ def brute_force(rows, asking, k):
             yield query_id, rank, vec_id, -score
 
 
-@pytest.mark.parametrize("plan", [SearchPlan(), SearchPlan(shard_rows=90, block_rows=25, leaf_rows=4)])
+@pytest.mark.parametrize("plan", [SearchPlan(), SearchPlan(90, 25, leaf_rows=4)])
 def test_many_ties_and_a_crowd_of_copies_equal_brute_force(spark, plan):
     vectors = np.random.default_rng(1).integers(-3, 4, (600, 4))
     vectors[::3] = [3, -3, 2, 0]
@@ -48,7 +48,8 @@ def test_boxes_prune_and_a_floor_prunes_more():
     tree, query = KdTree(vectors, np.arange(len(vectors)), 16), np.array([[5, -2, 7]])
     free = Search(query, np.array([-1]), np.array([[NO_SCORE], [NO_ID]]), 50).run(tree)
     assert free.scores[0].tolist() == sorted(vectors @ query[0], reverse=True)[:50]
-    floored = Search(query, np.array([-1]), np.array([free.scores[:, 2], free.ids[:, 2]]), 50).run(tree)
+    third_best = np.array([free.scores[:, 2], free.ids[:, 2]])
+    floored = Search(query, np.array([-1]), third_best, 50).run(tree)
     assert floored.ids[floored.is_found].tolist() == free.ids[0, :2].tolist()
     assert floored.products < free.products < len(vectors) / 20
 

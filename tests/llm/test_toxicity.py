@@ -57,9 +57,9 @@ def test_the_filter_drops_toxic_rows_and_keeps_odd_ones_whole(spark):
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     cases = [("en", 0.105, 0), ("en", 0.905, 1), ("de", 0.605, 0), ("de", 0.805, 1)]
     cases += [("fr", 0.015, 0), ("fr", 0.125, 1), ("es", 0.5, 0)]
-    rows = [((n, 0), n, *case) for n, case in enumerate(cases * 2)]
-    schema = "document struct<doc_id long, digest long>, doc_id long, lang string, score double, toxic int"
-    table = spark.createDataFrame(rows, schema)
+    rows = [(n, *case) for n, case in enumerate(cases * 2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, score double, toxic int")
+    table = table.withColumn("document", F.struct("doc_id"))
     thresholds = calibrate_thresholds(table, table, Toxicity(calibration_rows=2))
     assert rows_of(thresholds) == [("de", 0.61), ("en", 0.3), ("fr", 0.12)]
 

@@ -1,9 +1,9 @@
 """A small convolutional text classifier (Kim, EMNLP 2014) over hashed word embeddings.
 
-A word's vector is the sum of the embeddings of its hash and of its stems' hashes, so inflected forms
-share evidence. Filters of several widths slide over the vectors. Max pooling keeps each filter's
-few strongest responses, which tells one stray word from several, and a logistic unit weighs them
-against the length of the text.
+A word's vector is the sum of the embeddings of its hash and of its stems' hashes, so inflected
+forms share evidence. Filters of several widths slide over the vectors. Max pooling keeps each
+filter's few strongest responses, which tells one stray word from several, and a logistic unit
+weighs them against the length of the text.
 """
 
 from collections.abc import Iterator
@@ -73,7 +73,7 @@ class ConvNet:
 
         # Every filter is as wide as the widest, with zeros beyond its own width.
         widths = np.repeat(settings.widths, settings.filters_per_width)
-        self._reach = np.repeat(np.arange(self._span) < widths[:, None], settings.dimensions, axis=1)
+        self._reach = np.repeat(np.arange(self._span) < widths[:, None], settings.dimensions, 1)
         filters = random.normal(0, 0.1, self._reach.shape)
         filters[:, :: settings.dimensions] += 0.5
         self._filters = (filters * self._reach).astype(np.float32)

@@ -19,7 +19,9 @@ class Split:
     above: "Split | bool"
 
 
-def grow_tree(features: pd.DataFrame, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
+def grow_tree(
+    features: pd.DataFrame, labels: np.ndarray, depth: int, min_leaf: int
+) -> Split | bool:
     """Split by Gini impurity. Ties go to the earlier feature, and an even leaf says no."""
     verdict = bool(2 * labels.sum() > len(labels))
     if depth == 0 or labels.all() or not labels.any():

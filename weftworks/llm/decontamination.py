@@ -1,7 +1,7 @@
 """Finds documents that quote benchmark items, also in part or with small changes.
 
-Each item is read as overlapping passages. A document is contaminated if some stretch of it is within
-a passage's edit budget. Case and the kind and amount of white space make no difference.
+Each item is read as overlapping passages. A document is contaminated if some stretch of it is
+within a passage's edit budget. Case and the kind and amount of white space make no difference.
 
 The corpus is not shuffled: a q-gram index of the passages travels to its tasks. A benchmark that is
 too large for that is searched in several parts of bounded size.

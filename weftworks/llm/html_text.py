@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from weftworks.llm import arrays
 from weftworks.llm.decision_tree import Split, decide, grow_tree
@@ -85,7 +86,7 @@ def _features(block: Column, index: Column) -> dict[str, Column]:
 def _with_blocks(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by its ``blocks``, and say whether any of them is in a declared article."""
     pages = pages.withColumn("html", F.col("html").cast("string"))
-    schema = pages.drop("html").withColumn("blocks", F.lit(None).cast(from_arrow_type(_BLOCKS))).schema
+    schema = StructType(list(pages.drop("html").schema)).add("blocks", from_arrow_type(_BLOCKS))
     declared = F.exists("blocks", lambda block: block["in_article"] & ~block["in_furniture"])
     return pages.mapInArrow(_flatten_batches, schema).withColumn("has_article", declared)
 

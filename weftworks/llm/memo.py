@@ -10,7 +10,7 @@ _MEMO_BYTES = 16 << 20
 
 
 class EncodingMemo:
-    """Encodes each distinct word once. When full it keeps what it has: frequent words come early."""
+    """Encodes each distinct word once. When full it learns no more: frequent words come early."""
 
     def __init__(self, encode: Callable[[np.ndarray], pa.ListArray]):
         self._encode = encode

@@ -23,7 +23,7 @@ _BANDS_AT_ONCE = 4096
 
 
 class PassageIndex:
-    """The q-grams of passages, none of which is shorter than ``Q * (budget + 1)`` or has a line feed."""
+    """The q-grams of one-line passages, each of at least ``Q * (budget + 1)`` characters."""
 
     def __init__(self, passages: Sequence[str], budgets: Sequence[int]):
         self._lengths = np.array([len(passage) for passage in passages])
@@ -91,7 +91,7 @@ class PassageIndex:
     def _align(
         self, characters: np.ndarray, passage: np.ndarray, first_diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into text within its band, and where that ends."""
+        """The fewest edits that turn each passage into text within its band, and its end."""
         band = np.arange(3 * self._widest + 1, dtype=np.int32)[:, None]
         reach = np.arange(self._longest + len(band))[:, None]
         text = characters.take(first_diagonal + reach, mode="clip")

@@ -65,7 +65,8 @@ class RansCoder:
             slot = state & (_SLOTS - 1)
             found = self._id_of_slot[slot.view(np.int64)].astype(np.int64)
             ids[start : start + len(state)] = found
-            state[:] = self._frequency[found] * (state >> _PRECISION) + slot - self._first_slot[found]
+            remainder = slot - self._first_slot[found]
+            state[:] = self._frequency[found] * (state >> _PRECISION) + remainder
             drained = np.flatnonzero(state < _LOWEST_STATE)
             if len(drained) > len(words):
                 raise CorruptBlockError("The block's stream ends early.")

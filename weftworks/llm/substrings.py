@@ -93,19 +93,25 @@ def cut_repeated_passages(documents: DataFrame, anchoring: Anchoring = Anchoring
     )
 
 
-def drop_repeated_passages(documents: DataFrame, anchoring: Anchoring = Anchoring()) -> DataFrame:
+def drop_repeated_passages(
+    documents: DataFrame, anchoring: Anchoring = Anchoring(), length_column: str | None = None
+) -> DataFrame:
     """The documents with the texts of :func:`cut_repeated_passages`, in all their columns.
 
-    A document that is cut down to nothing goes.
+    A document that is cut down to nothing goes. If there is a ``length_column``, it gets the new
+    number of characters wherever something was cut.
     """
     name = unused_name(documents, "spans")
     spans = F.col(name)
-    return (
+    kept = (
         _with_spans(documents, name, anchoring)
         .where(spans.isNull() | (_covered(spans) < _word_count()))
         .withColumn("text", _kept_text(spans))
-        .drop(name)
     )
+    if length_column in documents.columns:
+        length = F.when(spans.isNull(), F.col(length_column)).otherwise(F.length("text"))
+        kept = kept.withColumn(length_column, length)
+    return kept.drop(name)
 
 
 def _digest() -> Column:
@@ -192,7 +198,7 @@ def _extensions(
 
 
 class _Texts:
-    """The distinct documents of a batch as one run of words, with arrays that describe each word."""
+    """The distinct documents of a batch as one run of words, with arrays over those words."""
 
     def __init__(self, batch: pa.RecordBatch):
         is_repeat = batch.select(["doc_id", "digest"]).to_pandas().duplicated()

@@ -28,7 +28,7 @@ _FREQUENCIES = """
 
 
 def piece_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct ``pre_token`` of the texts, its ``occurrences`` and its number of ``pieces``."""
+    """Each distinct ``pre_token`` of the texts, its ``occurrences`` and its ``pieces``."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     counted = "pre_token string, occurrences bigint"
     return (

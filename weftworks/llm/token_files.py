@@ -55,7 +55,8 @@ def write_token_files(
     id_type = np.min_scalar_type(id_count - 1).newbyteorder("<")
 
     tokenize = partial(_tokenize, definition, end_id, id_type)
-    rows = documents.select(doc_id(), whole_text()).mapInArrow(tokenize, "doc_id bigint, ids binary")
+    texts = documents.select(doc_id(), whole_text())
+    rows = texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
     # The last key lets even a much repeated row spread over several shards.
     tie_breaks = {"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
     rows = staged(rows.withColumns(tie_breaks))

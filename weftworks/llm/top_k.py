@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with one KD-tree per shard of the vectors.
 
-Vectors are dealt into shards and queries into blocks, both by hash and of bounded size, so copies of
-one vector make no hot group. Each block first searches a single shard. The k-th score found there
-travels with each query to all other shards, where it prunes boxes from the start and keeps weaker
-hits out of the shuffle.
+Vectors are dealt into shards and queries into blocks, both by hash and of bounded size, so copies
+of one vector make no hot group. Each block first searches a single shard. The k-th score found
+there travels with each query to all other shards, where it prunes boxes from the start and keeps
+weaker hits out of the shuffle.
 """
 
 from dataclasses import dataclass
@@ -51,12 +51,12 @@ def top_k(
     queries, blocks = _dealt(queries, "block", plan.block_rows)
     queries = queries.withColumnRenamed("vec_id", "query_id")
     cells = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    is_first = F.col("shard") == F.col("block") % shards
+    first_shard = F.col("block") % shards
+    is_first = F.col("shard") == first_shard
 
     no_floor = {"floor_score": F.lit(NO_SCORE), "floor_id": F.lit(NO_ID)}
-    first = _search(cells.where(is_first), asked.where(is_first).withColumns(no_floor), k, plan)
-    first = measured(_ranked(first))
+    unbounded = queries.withColumns({"shard": first_shard, **no_floor})
+    first = measured(_ranked(_search(cells.where(is_first), unbounded, k, plan)))
     floors = first.where(F.col("rank") == k).select(
         *_QUERY, F.col("score").alias("floor_score"), F.col("vec_id").alias("floor_id")
     )
@@ -114,7 +114,8 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     width = max(arrays.lengths_of(vectors).max(initial=1) for vectors in lists)
     matrices = [np.zeros((len(vectors), width), np.int64) for vectors in lists]
     for matrix, vectors in zip(matrices, lists):
-        matrix[np.arange(width) < arrays.lengths_of(vectors)[:, None]] = vectors.flatten().to_numpy()
+        is_component = np.arange(width) < arrays.lengths_of(vectors)[:, None]
+        matrix[is_component] = vectors.flatten().to_numpy()
     highest_score = np.dot(*(np.abs(matrix, dtype=float).max(axis=0) for matrix in matrices))
     if highest_score >= 2.0**62:
         raise OverflowError("The vectors are too long for 64-bit scores.")

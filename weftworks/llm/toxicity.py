@@ -103,7 +103,9 @@ def assess_toxicity(
     return _assess(documents, labels, settings).select("document.doc_id", "*").drop("document")
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, settings: Toxicity = Toxicity()) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, labels: DataFrame, settings: Toxicity = Toxicity()
+) -> DataFrame:
     """The documents that :func:`assess_toxicity` does not reject, in all their columns."""
     rejected = _assess(documents, labels, settings).where("rejected").select("document")
     return without(documents, measured(rejected.distinct()), _language())
