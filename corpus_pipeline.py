@@ -5,6 +5,8 @@ the last return the columns that they were given. What becomes of nulls, empty t
 rows is each operator's rule; after the second stage no row repeats and at most one text is empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weftworks.llm import inputs
@@ -15,6 +17,7 @@ from weftworks.llm.sentence_pieces import encode_documents
 from weftworks.llm.simhash import drop_near_duplicates
 from weftworks.llm.substrings import drop_repeated_passages
 from weftworks.llm.toxicity import drop_toxic
+from weftworks.runtime import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
