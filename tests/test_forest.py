@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
-from weftworks.operators.forest import Forest, predict_by_group
-from weftworks.operators.trees import bagged_total, binned, scramble, tree_total
+from tests.compare import assert_same_rows, rows_of
+from weftworks.operators.bootstrap import bootstrap_weights, tree_keys
+from weftworks.operators.forest import Forest, forests_column, predict_by_group
+from weftworks.operators.trees import bagged_total, binned, tree_total
 
 FEATURES = ["a", "b", "c"]
-KEYS = scramble(np.array([42], np.uint64), np.arange(20))
+KEYS = tree_keys(42, 20)
 
 
 def plain_tree(x, y, weight, query, depth, min_leaf):
@@ -93,16 +94,28 @@ def test_row_order_and_slicing_over_tasks_change_nothing(examples):
     assert sliced == pytest.approx(whole, abs=2e-9)
 
 
-def test_a_depth_limit_also_holds_for_a_top_that_spark_grows(examples):
-    # The top cuts between histogram bins, and values with two decimals each get their own.
-    coarse = examples.where("name = 'up'").withColumns({n: F.round(n, 2) for n in FEATURES})
-    stumps = coarse.withColumn("forest", Forest(max_depth=1).column())
-    rows = stumps.drop("forest").toPandas().dropna()
-    sides = (rows.target.groupby(rows[name] > cut) for name in FEATURES for cut in rows[name])
-    side_means = max(sides, key=lambda split: (split.sum() * split.mean()).sum()).mean()
-    for ordered in (stumps, stumps.orderBy("c").repartition(3)):
-        predictions = {value for (value,) in rows_of(predict(ordered, task_rows=50), "prediction")}
-        assert sorted(predictions) == pytest.approx(sorted(side_means))
+def test_trees_that_spark_grows_predict_what_those_in_one_task_predict(spark):
+    random = np.random.default_rng(7)
+    x = np.column_stack([random.normal(size=360), *random.integers(-2, 3, (2, 360))])
+    rows = pd.DataFrame(x, columns=FEATURES).assign(time=np.arange(360) % 12)
+    quantity = (3 * rows.b + rows.a * rows.c + random.normal(size=360)).round(1)
+    targets = {"quantity": quantity, "sale": (quantity > 0) * 1.0}
+    groups = [rows.assign(name=name, target=y.where(y.index >= 110)) for name, y in targets.items()]
+    data = pd.concat([*groups, *[group[-3:] for group in groups] * 10], ignore_index=True)
+    data.loc[data.target.isna(), "time"] = np.resize([0, 8, 12, 12, 12], 220)
+    forests = [Forest(6), Forest(6, 1, split_features=1), Forest(4, max_depth=2, min_leaf_rows=70)]
+    examples = spark.createDataFrame(pa.table(data.reset_index(names="id")))
+    examples = examples.select("*", forests_column(forests))
+
+    in_one_task = predict(examples, time=F.col("time")).collect()
+    assert len({row.prediction for row in in_one_task}) > 150
+    assert_same_rows(predict(examples, time=F.col("time"), task_rows=50), in_one_task)
+
+
+@pytest.mark.parametrize("copies", [1, 7, 1_000_000])
+def test_merged_rows_are_drawn_as_often_as_separate_ones_would_be(copies):
+    weights = bootstrap_weights(KEYS, tree_keys(1, 2000), np.full(2000, copies))
+    assert (weights.mean(), weights.var()) == pytest.approx((copies, copies), rel=0.03)
 
 
 def test_settings_are_checked():

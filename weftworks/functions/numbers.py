@@ -91,6 +91,16 @@ def snap_to_zero(number: Column) -> Column:
     return number * (F.abs(number) > NOISE).cast("double") + 0.0
 
 
+def snap_to_bounds(number: Column, low: Column, high: Column) -> Column:
+    """Exactly a bound where only floating-point noise takes the number beyond it."""
+    noise = NOISE * F.greatest(F.abs(low), F.abs(high), F.lit(1.0))
+    return (
+        F.when(number.between(low - noise, low), low)
+        .when(number.between(high, high + noise), high)
+        .otherwise(number)
+    )
+
+
 def round_half_even(number: Column, digits: int) -> Column:
     """Banker's rounding of a double. Noise is removed first, so that it cannot break a tie."""
     return F.bround(F.round(number, NOISE_DIGITS), digits)

@@ -1,30 +1,30 @@
-"""One random forest per group, for any number of groups of any size, in one Spark job.
+"""One random forest per group, for any number of groups of any size.
 
 MLlib trains one model per call, which does not suit a great many small series. Here the size of
-a group decides how its work is divided:
+a group decides how its work is divided, but never what it predicts:
 
-* a small group is one unit of work;
-* a larger one is copied to several tasks that each grow some of its trees, with the same result;
-* one too large for a task has the top of its trees grown by Spark aggregations
-  (:mod:`weftworks.operators.tree_tops`), and each branch below is treated like a group.
+* a small group travels to one task, once, which fits all its forests;
+* a larger one is reduced to its distinct rows and copied to tasks that each grow some trees;
+* beyond that, Spark grows each tree until its nodes fit (:mod:`weftworks.operators.large_trees`).
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.functions.numbers import NOISE_DIGITS
-from weftworks.operators.tree_tops import split_into_branches
-from weftworks.operators.trees import bagged_total, scramble
-from weftworks.runtime import materialize, measured, task_count
+from weftworks.functions.numbers import NOISE_DIGITS, finite, snap_to_bounds
+from weftworks.operators.forest_tasks import SUMMARY, grow_in_tasks, grow_slice, predict_group
+from weftworks.operators.large_trees import grow_large_models
+from weftworks.runtime import measured, task_count
 
 SLICE_ROWS = 20_000
 TASK_ROWS = 250_000
 
+# From this many rows on, a bootstrap sample is empty in fewer than one in 10 ** 17 trees.
+_MIN_TASK_ROWS = 40
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -42,117 +42,109 @@ class Forest:
             raise ValueError(f"Counts must be at least 1: {self}")
 
     def column(self) -> Column:
-        """The settings as the ``forest`` column of :func:`predict_by_group`."""
-        fields = (F.lit(value).cast("int").alias(name) for name, value in asdict(self).items())
-        return F.struct(*fields).alias("forest")
+        """The settings as the ``forests`` column of :func:`predict_by_group`."""
+        return forests_column([self])
+
+
+def forests_column(forests: Sequence[Forest]) -> Column:
+    """The ``forests`` column that has each group fit several forests."""
+    settings = (
+        F.struct(*(F.lit(value).cast("int").alias(name) for name, value in asdict(each).items()))
+        for each in forests
+    )
+    return F.array(*settings).alias("forests")
 
 
 def predict_by_group(
     examples: DataFrame,
     keys: Sequence[str],
     features: Sequence[str],
+    time: Column | None = None,
     slice_rows: int = SLICE_ROWS,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Train on each group's rows that have a ``target``, and predict its rows that have none.
 
-    A group is the rows with equal ``keys`` and equal settings in the column ``forest``.
-    Features must not be null. On a 0/1 target the prediction is the trees' mean vote. It does not
-    depend on row order or partitioning.
+    A group is the rows with equal ``keys``; they must agree in the column ``forests``. With a
+    ``time``, which is a whole number, each row is predicted from the strictly earlier ones only.
+    Features must not be null. On a 0/1 target the prediction is the trees' mean vote. It depends
+    on neither row order nor partitioning, nor on ``slice_rows`` and ``task_rows``.
 
-    Returns the predicted rows, less features and target, with ``prediction`` and the group's
+    Returns each predicted row once per ``forest``, less features and target, with ``prediction``,
     ``train_rows``, ``train_min``, ``train_max`` and ``train_mean``. Without training rows the
-    prediction is null. ``examples`` is read twice and should be cheap to recompute.
+    prediction is null. The keys of ``examples`` are read once more, to size the groups.
     """
-    carried = [n for n in examples.columns if n not in (*keys, *features, "target", "forest")]
+    if task_rows < _MIN_TASK_ROWS:
+        raise ValueError(f"A task must hold at least {_MIN_TASK_ROWS} rows.")
+    target, is_query = F.col("target").cast("double"), F.isnull("target")
+    carried = [name for name in examples.columns if name not in (*features, "target", "forests")]
+    # Lower precision hides the order in which sums were added, which could otherwise flip ties.
+    x = F.array(*(F.nanvl(F.col(name), F.lit(float("inf"))).cast("float") for name in features))
+    y = F.coalesce(finite(F.rint(target * 10.0**NOISE_DIGITS) / 10.0**NOISE_DIGITS), target)
     rows = examples.select(
-        F.struct(*keys, "forest").alias("group"),
-        F.when(F.isnull("target"), F.struct(*carried)).alias("row"),
-        # Lower precision hides the order in which sums were added, which could otherwise flip ties.
-        F.array(*(F.col(name).cast("float") for name in features)).alias("x"),
-        F.col("target").cast("double").alias("y"),
-    )
-    summary = {
-        "train_rows": F.count("y"),
-        "train_min": F.min("y"),
-        "train_max": F.max("y"),
-        "train_mean": F.avg("y"),
-    }
-    groups = materialize(
-        rows.groupBy("group").agg(
-            F.count("*").alias("unit_rows"), *(value.alias(n) for n, value in summary.items())
-        )
+        F.struct(*keys).alias("group"),
+        F.when(is_query, F.struct(*carried)).alias("row"),
+        F.when(is_query, F.col("forests")).alias("forests"),
+        (is_query if time is None else time).cast("bigint").alias("time"),
+        x.alias("x"),
+        y.alias("y"),
+        target.alias("target"),
     )
 
-    largest = groups.agg(F.max("unit_rows")).first()[0] or 0
-    if largest <= min(slice_rows, task_rows):
-        predictions = _grow(rows, depth=F.lit(0), slices=F.lit(1))
+    sizes = rows.groupBy("group").count()
+    large = sizes.where(F.col("count") > min(slice_rows, task_rows)).select("group")
+    if large.isEmpty():
+        totals = _in_one_task_each(rows)
     else:
-        predictions = _grow_uneven_groups(rows, groups, largest, slice_rows, task_rows)
-
-    mean = F.round("prediction", NOISE_DIGITS)
-    within_range = F.least(F.greatest(mean, "train_min"), "train_max")
-    return predictions.join(groups, "group").select(
-        "group.*",
-        "row.*",
-        *summary,
-        F.when(F.col("train_rows") > 0, within_range).alias("prediction"),
+        large = measured(large)
+        totals = _in_one_task_each(rows.join(large, "group", "left_anti")).unionByName(
+            _in_many_tasks(rows.join(large, "group", "left_semi"), slice_rows, task_rows)
+        )
+    mean = F.col("total") / F.col("forest.trees")
+    prediction = snap_to_bounds(mean, F.col("train_min"), F.col("train_max"))
+    return totals.select("row.*", "forest", *SUMMARY, prediction.alias("prediction"))
+
+
+def _in_one_task_each(rows: DataFrame) -> DataFrame:
+    figures = [F.lit(None).cast("double").alias(name) for name in (*SUMMARY, "total")]
+    shape = rows.select("row", F.get("forests", 0).alias("forest"), *figures)
+    schema = shape.withColumn("train_rows", F.lit(None).cast("bigint")).schema
+    groups = rows.repartition(task_count(rows.sparkSession), "group").groupBy("group")
+    return groups.applyInArrow(predict_group, schema)
+
+
+def _in_many_tasks(rows: DataFrame, slice_rows: int, task_rows: int) -> DataFrame:
+    """Each forest of a group, at each time that it is asked about, is a ``model`` of its own."""
+    identity, number = ["group", "until", "forest"], F.monotonically_increasing_id()
+    asked = rows.select("*", F.col("time").alias("until"), F.explode("forests").alias("forest"))
+    models = measured(asked.select(identity).distinct().withColumn("model", number))
+    queries = asked.join(models, identity).select("model", "forest", "row", "x")
+    queries = measured(queries.withColumn("query", number))
+
+    training = rows.where(F.isnotnull("y")).join(models, "group").where("time < until")
+    figures = [F.count("*"), F.min("target"), F.max("target"), F.avg("target")]
+    summaries = training.groupBy("model").agg(*figures).toDF("model", *SUMMARY)
+    distinct = training.groupBy("model", "forest", "x", "y").agg(F.count("*").alias("copies"))
+    work = measured(distinct.unionByName(queries.drop("row"), allowMissingColumns=True))
+
+    counts = F.count("y").alias("samples"), F.count("query").alias("queries")
+    sizes = measured(work.groupBy("model").agg(*counts).where(F.col("samples") > 0))
+    fits = F.col("samples") <= task_rows
+    slices = F.least(F.ceil(F.col("samples") / slice_rows), "forest.trees")
+    sliced = (
+        work.join(sizes.where(fits), "model")
+        .withColumn("slices", slices)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
-
-
-def _grow_uneven_groups(
-    rows: DataFrame, groups: DataFrame, largest: int, slice_rows: int, task_rows: int
-) -> DataFrame:
-    size = F.col("unit_rows")
-    sizes = measured(groups.where(size > min(slice_rows, task_rows)).select("group", size))
-    sized = rows.join(sizes, "group", "left").fillna(1, "unit_rows")
-
-    slices = F.least(F.ceil(size / slice_rows), "group.forest.trees").cast("int")
-    shares = _grow(sized.where(size <= task_rows), F.lit(0), slices)
-    if largest > task_rows:
-        huge = sized.where(size > task_rows).select(*rows.columns)
-        branches, leaves = split_into_branches(huge, task_rows)
-        shares = shares.union(_grow(branches, F.col("depth"), slices, "branch")).union(leaves)
-    return shares.groupBy("group", "row").agg(F.sum("prediction").alias("prediction"))
-
-
-def _grow(rows: DataFrame, depth: Column, slices: Column, *parts: str) -> DataFrame:
-    """Deal each group's trees out to ``slices`` tasks, which return their share of a prediction."""
-    copies = rows.select(
-        "group",
-        *parts,
-        "row",
-        "x",
-        "y",
-        depth.alias("depth"),
-        slices.alias("slices"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+    parts = F.ceil(F.col("queries") / task_rows)
+    shares = grow_in_tasks(sliced, ["model", "slice"], parts, grow_slice)
+    if not sizes.where(~fits).isEmpty():
+        too_large = work.join(sizes.where(~fits), "model", "left_semi")
+        shares = shares.union(grow_large_models(too_large, task_rows))
+
+    return (
+        queries.join(shares.groupBy("query").agg(F.sum("total").alias("total")), "query", "left")
+        .join(measured(summaries), "model", "left")
+        .fillna(0, "train_rows")
+        .select("row", "forest", *SUMMARY, "total")
     )
-    unit = ["group", *parts, "slice"]
-    schema = rows.select("group", "row", F.lit(None).cast("double").alias("prediction")).schema
-    units = copies.repartition(task_count(rows.sparkSession), *unit).groupBy(*unit)
-    return units.applyInArrow(_grow_slice, schema)
-
-
-def _grow_slice(table: pa.Table) -> pa.Table:
-    x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    y = table["y"].to_numpy().round(NOISE_DIGITS)
-    asked = table["y"].is_null().to_numpy()
-    known = np.flatnonzero(~asked)
-    share = np.zeros(len(table) - len(known))
-    if len(known) and len(share):
-        forest = table["group"][0]["forest"].as_py()
-        depth, first, step = (table[name][0].as_py() for name in ("depth", "slice", "slices"))
-        seed = np.array([forest["seed"]]).astype(np.uint64)
-        known = known[np.lexsort([y[known], *x[known].T])]
-        total = bagged_total(
-            x[known],
-            y[known],
-            x[asked],
-            tree_keys=scramble(seed, np.arange(first, forest["trees"], step)),
-            split_features=forest["split_features"] or x.shape[1],
-            max_depth=forest["max_depth"] - depth if forest["max_depth"] else len(known),
-            min_leaf_rows=forest["min_leaf_rows"],
-        )
-        share = total / forest["trees"]
-    return table.select(["group", "row"]).filter(asked).append_column("prediction", [share])

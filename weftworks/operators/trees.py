@@ -12,11 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from weftworks.operators.bootstrap import bootstrap_weights, row_keys, scramble
+
 # Trees are grown together in arrays of about this many cells, which stay in the CPU's cache.
 _ARRAY_CELLS = 300_000
 
-# A node's targets are scaled to whole numbers of this total size, so that sums and ties are exact.
-_TARGET_STEPS = 2.0**30
+# Cuts are compared on targets scaled to whole numbers from 0 to this, between a node's least and
+# greatest. Their sums are exact, so any order of adding, here or in Spark, picks the same cut.
+TARGET_STEPS = 2.0**24
 
 
 class Bins(NamedTuple):
@@ -41,14 +44,6 @@ class _Samples(NamedTuple):
         return _Samples(*(values[kept] for values in self))
 
 
-def scramble(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
-    """New pseudo-random 64-bit keys (the SplitMix64 generator)."""
-    keys = keys + (salt.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
-    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
-    return keys ^ (keys >> 31)
-
-
 def binned(x: np.ndarray) -> Bins:
     """The bins of a node that holds all rows."""
     order, ordered = np.argsort(x.T), np.sort(x.T)
@@ -60,16 +55,25 @@ def binned(x: np.ndarray) -> Bins:
 
 
 def bagged_total(
-    x: np.ndarray, y: np.ndarray, queries: np.ndarray, tree_keys: np.ndarray, **limits: int
+    x: np.ndarray,
+    y: np.ndarray,
+    queries: np.ndarray,
+    tree_keys: np.ndarray,
+    copies: np.ndarray | None = None,
+    **limits: int,
 ) -> np.ndarray:
-    """The summed predictions of one tree per key, each grown on its own bootstrap sample."""
-    rows, root, total = len(y), binned(x), np.zeros(len(queries))
+    """The summed predictions of one tree per key, each grown on its own bootstrap sample.
+
+    A tree that draws nothing from a tiny group takes every row once.
+    """
+    rows, firsts, merged = np.unique(row_keys(x, y), return_index=True, return_inverse=True)
+    x, y, copies = x[firsts], y[firsts], np.bincount(merged, copies).astype(np.int64)
+    root, total = binned(x), np.zeros(len(queries))
     together = max(1, _ARRAY_CELLS // (x.size + len(queries)))
     for first in range(0, len(tree_keys), together):
         keys = tree_keys[first : first + together]
-        draws = (scramble(~keys[:, None], np.arange(rows)) % rows).astype(np.intp)
-        draws += np.arange(len(keys))[:, None] * rows
-        weights = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
+        weights = bootstrap_weights(keys, rows, copies)
+        weights[~weights.any(axis=1)] = copies
         total += tree_total(root, y, weights, queries, keys, **limits)
     return total
 
@@ -93,14 +97,14 @@ def tree_total(
     bins, child = root, np.arange(len(keys))[:, None]
 
     for depth in range(max_depth + 1):
-        mean, excess = _deviations(samples)
-        is_mixed = (np.bincount(samples.node, abs(excess)) > 0)[samples.node]
+        mean, steps = _means_and_steps(samples, len(keys))
+        is_mixed = (np.bincount(samples.node, steps) > 0)[samples.node]
         if depth == max_depth or not is_mixed.any():
             return total + np.bincount(query, mean[query_node], len(total))
 
         samples = samples.where(is_mixed)
         bins = _inherit_bins(bins, samples, child)
-        gain = _cut_gains(bins, samples, excess[is_mixed], min_leaf_rows)
+        gain = _cut_gains(bins, samples, steps[is_mixed], min_leaf_rows)
         feature, cut = _choose_cuts(gain, bins.slot, keys, features, split_features)
 
         arrived = cut[query_node] < 0
@@ -119,17 +123,28 @@ def tree_total(
     return total
 
 
-def _deviations(samples: _Samples) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's mean, and each sample's weighted excess over it, scaled to a whole number."""
-    node, weight = samples.node, samples.weight
-    count = np.bincount(node, weight)
-    origin = np.empty(len(count))
-    origin[node] = samples.target
-    offset = samples.target - origin[node]
-    extent = np.bincount(node, weight * abs(offset))
-    steps = np.rint(offset * (_TARGET_STEPS / np.where(extent > 0, extent, 1))[node])
-    excess = weight * (steps * count[node] - np.bincount(node, weight * steps)[node])
-    return origin + np.bincount(node, weight * offset) / count, excess
+def choose_features(best_gains: np.ndarray, keys: np.ndarray, split_features: int) -> np.ndarray:
+    """Each node's feature, given the best gain of every feature, or -1 if it cannot be cut.
+
+    A node looks at features in a random order of its own: at the first ``split_features``, and
+    further until one can be cut. Of equally good ones the first wins.
+    """
+    nodes, turns = np.arange(len(keys)), np.arange(best_gains.shape[1])
+    shuffled = np.argsort(scramble(keys[:, None], turns + 2))
+    seen = best_gains[nodes[:, None], shuffled]
+    seen[turns > np.maximum(split_features - 1, np.argmax(seen >= 0, axis=1))[:, None]] = -1
+    return shuffled[nodes, seen.argmax(axis=1)]
+
+
+def _means_and_steps(samples: _Samples, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's mean, and each sample's weight times its target in whole steps."""
+    node, weight, target = samples.node, samples.weight, samples.target
+    low, high = np.full(nodes, np.inf), np.full(nodes, -np.inf)
+    np.minimum.at(low, node, target)
+    np.maximum.at(high, node, target)
+    place = (target - low[node]) / np.where(high > low, high - low, 1)[node]
+    mean = low + (high - low) * (np.bincount(node, weight * place) / np.bincount(node, weight))
+    return mean, weight * np.rint(place * TARGET_STEPS)
 
 
 def _inherit_bins(above: Bins, samples: _Samples, child: np.ndarray) -> Bins:
@@ -148,43 +163,36 @@ def _inherit_bins(above: Bins, samples: _Samples, child: np.ndarray) -> Bins:
     return Bins(slot.take(used), value.take(used), number.take(of_sample))
 
 
-def _cut_gains(bins: Bins, samples: _Samples, excess: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+def _cut_gains(bins: Bins, samples: _Samples, steps: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     """The fall in squared error from cutting after each bin, or -1 where that is not allowed.
 
     On 0/1 targets this ranks cuts as Gini impurity does, so it serves classifiers too.
     """
     features = bins.of_sample.shape[1]
 
-    def running_sum(values: np.ndarray) -> np.ndarray:
-        return np.bincount(bins.of_sample.ravel(), values.repeat(features)).cumsum()
+    def left_and_whole(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.bincount(samples.node, values).repeat(features)
+        so_far = np.bincount(bins.of_sample.ravel(), values.repeat(features)).cumsum()
+        return so_far - (whole.cumsum() - whole)[bins.slot], whole[bins.slot]
 
-    slot_weight = np.bincount(samples.node, samples.weight).repeat(features)
-    right = slot_weight.cumsum()[bins.slot] - running_sum(samples.weight)
-    left = slot_weight[bins.slot] - right
-    # The excesses in a slot cancel out exactly, so their running sum restarts by itself.
-    gain = running_sum(excess) ** 2 / np.maximum(left * right, 1)
+    (left, count), (left_steps, all_steps) = left_and_whole(samples.weight), left_and_whole(steps)
+    right = count - left
+    gain = (left_steps * count - all_steps * left) ** 2 / np.maximum(left * right, 1)
     return np.where(np.minimum(left, right) >= min_leaf_rows, gain, -1)
 
 
 def _choose_cuts(
     gain: np.ndarray, slot: np.ndarray, keys: np.ndarray, features: int, split_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature and the last bin on its left, which is -1 for a leaf.
-
-    A node looks at features in a random order of its own: at the first ``split_features``, and
-    further until one can be cut. Of equally good ones the first wins.
-    """
-    nodes, turns = np.arange(len(keys)), np.arange(features)
+    """Each node's feature and the last bin on its left, which is -1 for a leaf."""
     best = np.full(len(keys) * features, -1.0)
     np.maximum.at(best, slot, gain)
-    shuffled = np.argsort(scramble(keys[:, None], turns + 2)) + nodes[:, None] * features
-    seen = best[shuffled]
-    seen[turns > np.maximum(split_features - 1, np.argmax(seen >= 0, axis=1))[:, None]] = -1
-    chosen = shuffled[nodes, seen.argmax(axis=1)]
+    feature = choose_features(best.reshape(-1, features), keys, split_features)
+    chosen = np.arange(len(keys)) * features + feature
 
     tops = np.flatnonzero(gain == best[slot])
     first_top = tops.take(np.searchsorted(slot[tops], chosen), mode="clip")
-    return chosen % features, np.where(best[chosen] >= 0, first_top, -1)
+    return feature, np.where(best[chosen] >= 0, first_top, -1)
 
 
 def _descend(

@@ -8,18 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import NOISE_DIGITS, clip
-from weftworks.operators.forest import Forest, predict_by_group
+from weftworks.operators.forest import Forest, forests_column, predict_by_group
 from weftworks.operators.statistics import regression_metrics
 from weftworks.plans.forecast.models import DEFAULTS, ROW_KEY, ForecastSettings, moving_average
 from weftworks.plans.forecast.series import SERIES
 from weftworks.plans.sales.features import FEATURES, FORESIGHT_FEATURES, HINDSIGHT_FEATURES, TARGET
 from weftworks.plans.sales.panel import LAGS, Panel
 
-# More trees never hurt accuracy, so the search compares small forests by how their trees grow.
-SEARCH_GRID = tuple(
-    Forest(trees=20, split_features=split_features, min_leaf_rows=min_leaf_rows)
-    for split_features, min_leaf_rows in product((4, len(FORESIGHT_FEATURES)), (1, 4, 12))
-)
+# The features tried per split (None: all) and the least rows in a leaf that the search compares.
+SEARCH_GRID = tuple(product((4, None), (1, 4, 12)))
 
 
 def baseline_errors(panel: Panel) -> DataFrame:
@@ -117,21 +114,26 @@ def rolling_errors(
 def parameter_search(
     panel: Panel,
     settings: ForecastSettings = DEFAULTS,
-    grid: Sequence[Forest] = SEARCH_GRID,
+    grid: Sequence[Forest] | None = None,
     folds: int = 3,
 ) -> DataFrame:
     """Score each candidate by time-ordered cross-validation over all series, in one job.
 
     Each fold predicts one of the last months before the cutoff from all earlier ones, so held-out
-    months play no part in the choice. The least squared error gets ``position`` 1.
+    months play no part in the choice. The least squared error gets ``position`` 1. The default
+    candidates are the forecast's own forest, with its trees and seed, varied by ``SEARCH_GRID``.
     """
+    grid = grid or [
+        replace(settings.regressor, split_features=split_features, min_leaf_rows=min_leaf_rows)
+        for split_features, min_leaf_rows in SEARCH_GRID
+    ]
     last_training_month = F.add_months(F.lit(settings.cutoff), -1)
     scores = (
         _predict_folds(panel, last_training_month, folds, grid)
         .where(F.col("train_rows") > 0)
         .groupBy("forest")
         .agg(
-            F.count_distinct("fold").alias("fold_count"),
+            F.count_distinct("month").alias("fold_count"),
             F.count("*").alias("row_count"),
             *regression_metrics(F.col(TARGET), F.col("prediction")),
         )
@@ -146,13 +148,9 @@ def _predict_folds(
     panel: Panel, last_fold: Column, folds: int, forests: Sequence[Forest]
 ) -> DataFrame:
     """Each forest's predictions for the rows of the ``folds`` months up to ``last_fold``."""
-    month, fold = F.col("month"), F.col("fold")
-    fold_months = F.array(*(F.add_months(last_fold, -back) for back in range(folds)))
-    examples = (
-        panel.rows.drop("collection", *HINDSIGHT_FEATURES)
-        .withColumn("fold", F.explode(fold_months))
-        .where(month <= fold)
-        .withColumn("target", F.when(month < fold, F.col(TARGET)))
-        .withColumn("forest", F.explode(F.array(*(forest.column() for forest in forests))))
-    )
-    return predict_by_group(examples, [*SERIES, "fold"], FORESIGHT_FEATURES)
+    month, rows = F.col("month"), panel.rows.drop("collection", *HINDSIGHT_FEATURES)
+    training = rows.where(month < last_fold).withColumn("target", F.col(TARGET))
+    asked = rows.where(month.between(F.add_months(last_fold, 1 - folds), last_fold))
+    examples = training.unionByName(asked, allowMissingColumns=True)
+    examples = examples.select("*", forests_column(forests))
+    return predict_by_group(examples, SERIES, FORESIGHT_FEATURES, time=F.unix_date(month))

@@ -26,6 +26,7 @@ from weftworks.plans.forecast.series import (
 from weftworks.plans.sales.features import FEATURES, TARGET
 from weftworks.plans.sales.lines import EXCLUDED_MONTH
 from weftworks.plans.sales.panel import SKU_LAGS, Panel
+from weftworks.runtime import materialize
 
 ROW_KEY = ["sku", "month"]
 SUMMARY = ["family", "numbers", "actual", "design_total"]
@@ -145,7 +146,7 @@ def _predict(panel: Panel, settings: ForecastSettings, asked: Mapping[str, Colum
         roles.append(F.struct(*role, is_used.alias("is_used")))
 
     training = panel.rows.where(F.col("month") < settings.cutoff).drop("collection")
-    scoring = scoring_rows(panel, settings.cutoff).select(*SERIES, *SUMMARY, *FEATURES)
+    scoring = materialize(scoring_rows(panel, settings.cutoff).select(*SERIES, *SUMMARY, *FEATURES))
     examples = (
         training.unionByName(scoring, allowMissingColumns=True)
         .withColumn("unit_kind", unit_kind(F.col("size"), settings.roll_threshold_cm))
