@@ -132,6 +132,27 @@ def test_pooled_forest_beats_the_mean_on_held_out_rows(panel):
     assert miss.abs().mean() < naive_miss.abs().mean()
 
 
+def test_pooled_forest_does_not_depend_on_the_layout_of_its_input(panel):
+    one, other = (
+        pooled.pooled_forecasts(replace(panel, rows=rows), FEW_TREES, depths=[5])
+        for rows in (panel.rows.repartition(2), panel.rows.repartition(13, "month"))
+    )
+    assert_same_rows(one, other)
+
+
+def test_pooled_forest_takes_overflowing_quantities_and_ratios_as_unknown(spark):
+    item = {"sku": "s", "design": "D", "size": "2X3", "pieces": 2.0}
+    lines = [
+        *[item | {"period_raw": "2024-09-01", "pieces": 1e308}] * 2,
+        item | {"period_raw": "2024-10-01", "metres_raw": "1e308"},
+        item | {"period_raw": "2024-11-01", "cost_raw": "1e308", "amount_usd_raw": "1e-9"},
+        item | {"period_raw": "2024-12-01"},
+    ]
+    overflowing = feature_panel(table(spark, "carpet_sales", lines))
+    (row,) = pooled.pooled_forecasts(overflowing, FEW_TREES, depths=[2]).collect()
+    assert row.train_mean == pytest.approx(4 / 3) and 0 <= row.forecast <= 2
+
+
 def test_rolling_backtest_cannot_see_the_month_it_predicts(spark, small_dir):
     sales = spark.read.parquet(f"{small_dir}/carpet_sales.parquet")
     boost = F.when(F.trim("period_raw") >= "2024-11", 50).otherwise(0)
@@ -159,7 +180,7 @@ def test_the_coming_month_is_forecast_as_a_backtest_of_it_later_shows(spark):
         for month in range(1, 13)
         for sku in ("a", "aa", "b", "")
     ]
-    outlook = next_month_demand(table(spark, "carpet_sales", lines[:-4]), FEW_TREES)
+    outlook = next_month_demand(table(spark, "carpet_sales", lines[:-4]), FEW_TREES, CUTOFF)
     later = feature_panel(table(spark, "carpet_sales", lines))
     backtest = backtests.rolling_backtest(later, FEW_TREES, months=1).collect()
     assert_same_rows(outlook, [(*row[:5], round(max(row.forecast, 0.0), 2)) for row in backtest])
@@ -173,6 +194,20 @@ def test_the_coming_month_is_forecast_as_a_backtest_of_it_later_shows(spark):
     assert errors == pytest.approx({m: abs(actual - f).mean() for m, f in forecasts.items()})
 
 
+@pytest.mark.parametrize(
+    "last_day, as_of, month, train_rows",
+    [(28, None, 3, 14), (9, None, 2, 13), (9, date(2025, 3, 4), 3, 14)],
+)
+def test_steady_demand_is_forecast_from_every_finished_month(
+    spark, last_day, as_of, month, train_rows
+):
+    months = [*(f"2024-{number:02d}" for number in range(1, 13)), "2025-01", "2025-02"]
+    item = {"sku": "s", "design": "D", "size": "2X3", "pieces": 10.0}
+    lines = [item | {"period_raw": f"{each}-{last_day:02d}"} for each in months]
+    outlook = next_month_demand(table(spark, "carpet_sales", lines), FEW_TREES, as_of)
+    assert rows_of(outlook) == [("s", date(2025, month, 1), "2X3", "D", train_rows, 10.0)]
+
+
 def test_the_feature_that_decides_the_target_is_the_most_important(panel):
     planted = replace(panel, rows=panel.rows.withColumn("net_qty", F.signum("sku_lag2") * 10))
     scores = backtests.feature_importance(planted, FEW_TREES).orderBy("importance_rank").collect()
@@ -214,7 +249,10 @@ def test_model_comparison_scores_the_same_series(panel, medium_dir):
     scores = {model: rest for model, *rest in evaluation.rank_metrics(ranked, ["model"]).collect()}
     (baseline,) = sql_rows(medium_dir, "baseline_rank_metrics")
     assert scores["baseline"] == pytest.approx(list(baseline.values()))
-    assert scores["forest"][0] == scores["hurdle"][0] == baseline["series_count"]
+    for name, model in [("forest", models.forest_forecasts), ("hurdle", models.hurdle_forecasts)]:
+        alone = evaluation.rank_metrics(evaluation.rank_forecasts(model(panel, FEW_TREES)))
+        assert scores[name] == pytest.approx(list(alone.first()))
+        assert scores[name][0] == baseline["series_count"]
 
 
 def test_random_split_marks_a_fifth_whatever_else_is_in_the_table(panel):

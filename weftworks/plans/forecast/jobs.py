@@ -1,14 +1,17 @@
 """From a folder of sales export workbooks to ranked forecasts.
 
-Both jobs write ``evaluation`` and ``rank_metrics``, and set aside ``quarantined_files`` and
-``quarantined_lines`` with their reasons. A rerun replaces every output of the run before.
+The two ranking jobs write ``evaluation`` and ``rank_metrics``. All set aside ``quarantined_files``
+and ``quarantined_lines`` with their reasons. A rerun replaces every output of the run before.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weftworks.plans.forecast import models
 from weftworks.plans.forecast.evaluation import family_shares, rank_forecasts, rank_metrics
 from weftworks.plans.forecast.models import DEFAULTS, ForecastSettings
+from weftworks.plans.forecast.outlook import first_open_month, next_month_demand
 from weftworks.plans.sales.features import feature_panel
 from weftworks.plans.sales.ingest import in_source_order, ingest_sales
 from weftworks.plans.sales.lines import rejected_lines
@@ -35,6 +38,24 @@ def run_hurdle_forecast(
     return _publish(ranked, quarantines, output_dir)
 
 
+def run_outlook(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    settings: ForecastSettings = DEFAULTS,
+) -> DataFrame:
+    """Write and return the ``outlook``: each SKU's demand in the month that ``as_of`` lies in."""
+    intake = ingest_sales(read_files(spark, input_dir, ".xlsx"))
+    month = first_open_month(intake.rows, as_of)
+    tables = {
+        "outlook": next_month_demand(in_source_order(intake.rows), settings, month),
+        "quarantined_files": intake.quarantine,
+        "quarantined_lines": rejected_lines(intake.rows, month),
+    }
+    return write_tables(tables, output_dir)["outlook"]
+
+
 def _prepare(
     spark: SparkSession, input_dir: str, settings: ForecastSettings
 ) -> tuple[Panel, dict[str, DataFrame]]:

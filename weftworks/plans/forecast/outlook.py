@@ -1,7 +1,11 @@
 """The forecast to stock by: the coming month, from all that is known today and nothing else."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from weftworks.functions.dates import iso_time
 from weftworks.plans.forecast.backtests import rolling_backtest
 from weftworks.plans.forecast.evaluation import reported_forecast
 from weftworks.plans.forecast.models import DEFAULTS, ROW_KEY, ForecastSettings
@@ -9,13 +13,23 @@ from weftworks.plans.forecast.series import SERIES
 from weftworks.plans.sales.features import feature_panel
 
 
-def next_month_demand(sales: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
-    """Every SKU's ``forecast`` for the month after the raw sales lines end.
+def first_open_month(sales: DataFrame, as_of: date | None = None) -> date:
+    """The first month that is not over on ``as_of``, by default the day after the last sale."""
+    day_after = F.date_add(F.max(iso_time(F.col("period_raw")).cast("date")), 1)
+    return (as_of or sales.agg(F.least(day_after, F.lit(date.max))).first()[0]).replace(day=1)
+
+
+def next_month_demand(
+    sales: DataFrame, settings: ForecastSettings = DEFAULTS, as_of: date | None = None
+) -> DataFrame:
+    """Every SKU's ``forecast`` for the :func:`first_open_month` of raw sales lines.
 
-    No month is held out, and lags and season move on to the coming month. This is exactly the
-    model whose past errors ``backtests.rolling_errors`` reports.
+    All finished months are learnt from; the lines of the open one would look like a slump. Lags
+    and season move on to it. This is the model whose errors ``backtests.rolling_errors`` reports.
     """
-    panel = feature_panel(sales, settings.excluded_month, months_ahead=1)
+    month = first_open_month(sales, as_of)
+    finished = sales.where(iso_time(F.col("period_raw")).cast("date") < month)
+    panel = feature_panel(finished, excluded_month=month, until=month)
     return rolling_backtest(panel, settings, months=1).select(
         *ROW_KEY, *SERIES, "train_rows", reported_forecast().alias("forecast")
     )

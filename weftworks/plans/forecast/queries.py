@@ -136,6 +136,12 @@ def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_month_demand(read_sales(spark, data_dir))
 
 
+def stocking_outlook_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Each SKU's quantity in the first month that the export workbooks do not cover in full."""
+    files = table_path(data_dir, "sales_workbooks")
+    return jobs.run_outlook(spark, files, output_dir or scratch_dir(spark))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the forests' held-out error depends on them."""
     return backtests.feature_importance(_features(spark, data_dir))

@@ -37,21 +37,21 @@ def quantity_panel(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> P
 
 
 def priced_runs(
-    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, months_ahead: int = 0
+    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, until: date | None = None
 ) -> SkuRuns:
     """The runs of raw sales lines with ``price`` and ``cost_ratio``, which takes two scans."""
-    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES, months_ahead)
+    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES, until)
 
 
 def feature_panel(
-    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, months_ahead: int = 0
+    sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, until: date | None = None
 ) -> Panel:
-    """The training table of raw sales lines, continued for ``months_ahead`` months without sales.
+    """The training table of raw sales lines, continued without sales ``until`` a later month.
 
     Each design's and collection's history is joined to the runs as one map, before they expand,
     so the monthly rows are never shuffled or stored, and are cheap to read repeatedly.
     """
-    skus = priced_runs(sales, excluded_month, months_ahead)
+    skus = priced_runs(sales, excluded_month, until)
     plain = skus.panel()
     designs, collections = concurrently(
         sales.sparkSession,

@@ -72,7 +72,7 @@ def typed_lines(sales: DataFrame, excluded_month: date = EXCLUDED_MONTH) -> Data
     Roll goods are sold by the metre, so their ``quantity`` is a fraction of a roll. Lines without
     metres count their pieces. Returns stay negative, and unreadable numbers become null.
     """
-    rolls = F.try_divide("metres", F.col("length_cm") * 0.01)
+    rolls = finite(F.try_divide("metres", F.col("length_cm") * 0.01))
     return (
         accepted_lines(sales, excluded_month)
         .withColumns(
@@ -101,7 +101,7 @@ def clean_lines(typed: DataFrame, price_bounds: tuple[float, float] = PRICE_BOUN
         .withColumns(
             {
                 "price": minmax_scale(F.col("unit_price"), overall["lowest"], overall["highest"]),
-                "cost_ratio": F.try_divide("cost", "amount_usd"),
+                "cost_ratio": finite(F.try_divide("cost", "amount_usd")),
             }
         )
     )

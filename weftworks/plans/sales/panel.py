@@ -7,12 +7,13 @@ Most SKUs have a single run. Runs expand into monthly rows wherever they are rea
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftworks.functions.dates import month_at, month_index, season_of
-from weftworks.functions.numbers import snap_to_zero
+from weftworks.functions.numbers import finite, snap_to_zero
 from weftworks.functions.text import clean_label
 from weftworks.operators.keys import last_non_null
 from weftworks.runtime import materialize
@@ -43,8 +44,8 @@ def monthly_facts(lines: DataFrame, measures: Sequence[str] = (), *more: Column)
     """
     return lines.groupBy("sku", "month").agg(
         F.count("*").alias("line_count"),
-        snap_to_zero(F.sum("quantity")).alias("net_qty"),
-        *(F.sum(name).alias(name) for name in measures),
+        snap_to_zero(finite(F.sum("quantity"))).alias("net_qty"),
+        *(finite(F.sum(name)).alias(name) for name in measures),
         # Only the label that counts is cleaned, not every line's.
         clean_label(last_non_null("label", "row_id")).alias("collection"),
         last_non_null("design", "row_id").alias("design"),
@@ -57,14 +58,14 @@ class SkuRuns:
     """The stored ``runs`` of every SKU that ever has a design, over the months the lines span.
 
     Attributes carry forward over months without one, and backward before their first value.
-    ``months_ahead`` adds future months, which have no sales yet.
+    ``until`` continues the months to a later one, which has no sales yet.
     """
 
-    def __init__(self, lines: DataFrame, measures: Sequence[str] = (), months_ahead: int = 0):
+    def __init__(self, lines: DataFrame, measures: Sequence[str] = (), until: date | None = None):
         self._measures = measures
         runs = materialize(_runs(monthly_facts(lines, measures), measures))
         last_sale = F.max(F.array_max(F.map_keys("sales")))
-        bounds = runs.agg(F.min("start"), last_sale + months_ahead).first()
+        bounds = runs.agg(F.min("start"), month_index(F.lit(until)) if until else last_sale).first()
         self.first_index, self.last_index = (F.lit(index).cast("int") for index in bounds)
         self.runs = runs.dropna(subset=["sku", "design"])
 
