@@ -41,6 +41,19 @@ def test_monthly_feature_rows_are_neither_shuffled_nor_joined(spark, small_dir,
     assert not re.search("Exchange|Join|Window|Python", explain(panel.rows))
 
 
+def test_the_parameter_search_ships_each_series_once(spark, small_dir, explain):
+    plan = explain(forecast.forest_parameter_search(spark, small_dir), "simple")
+    below_the_forests = plan.partition("FlatMapGroupsInArrow")[2]
+    assert below_the_forests.count("Exchange") == 1
+    assert set(re.findall(r"Generate explode\((\w+)", below_the_forests)) == {"sequence"}
+
+
+def test_correlations_are_one_aggregation_without_python(spark, small_dir, explain):
+    plan = explain(forecast.feature_correlation_matrix(spark, small_dir), "simple")
+    assert plan.count("Exchange") == 1 and "partial_covar_pop" in plan
+    assert not re.search("Python|Arrow|Window", plan)
+
+
 def test_a_dashboard_table_reads_only_what_it_needs(spark, small_dir, explain):
     plan = explain(orders.order_sales_trend(spark, small_dir))
     assert scanned_columns(plan) == [{"order_date_raw", "postal_code", "sales"}]

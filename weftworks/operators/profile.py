@@ -1,10 +1,12 @@
-"""Column profiles of any table with atomic columns."""
+"""Column profiles of any table with atomic columns. NaN and infinity count as missing."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftworks.functions.numbers import finite
+
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -29,12 +31,13 @@ def per_column(
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Each column's ``null_count``."""
+    rows = _without_non_finite(rows)
     return per_column(rows, rows.columns, lambda name: {"null_count": F.count_if(F.isnull(name))})
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's type and its exact numbers of filled, missing and distinct values."""
-    types, row_count = dict(rows.dtypes), F.count("*")
+    rows, types, row_count = _without_non_finite(rows), dict(rows.dtypes), F.count("*")
     counts = per_column(
         rows,
         rows.columns,
@@ -67,7 +70,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     """Each column's exact row and null counts and estimated distinct values, in one scan."""
     row_count = F.count("*")
     return per_column(
-        rows,
+        _without_non_finite(rows),
         rows.columns,
         lambda name: {
             "row_count": row_count,
@@ -80,3 +83,8 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, order: Sequence[str], count: int = 2) -> DataFrame:
     """The first rows in the given order."""
     return rows.orderBy(*order).limit(count)
+
+
+def _without_non_finite(rows: DataFrame) -> DataFrame:
+    fractional = (name for name, kind in rows.dtypes if kind in ("double", "float"))
+    return rows.withColumns({name: finite(F.col(name)) for name in fractional})

@@ -1,18 +1,13 @@
 """Encoding, scaling, correlation and error measures over feature tables."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.functions.numbers import NOISE, clip, snap_to_zero
+from weftworks.functions.numbers import NOISE, finite, snap_to_bounds, snap_to_zero
 from weftworks.runtime import measured
 
-_MOMENTS = ["count", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
-_EXTREMES = ["min_a", "max_a", "min_b", "max_b"]
-
 
 def one_hot(
     value: Column, categories: Iterable[str], prefix: str, drop_first: bool = False
@@ -56,7 +51,7 @@ def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
         mae.alias("mae"),
         mse.alias("mse"),
         # Where all errors are equally large, the root can be rounded to just below their mean.
-        F.greatest(F.sqrt(mse), mae).alias("rmse"),
+        snap_to_bounds(F.sqrt(mse), mae, F.max(F.abs(error))).alias("rmse"),
         F.when(varies, 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
     ]
 
@@ -64,60 +59,32 @@ def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair of columns, over the rows that have both.
 
-    It is null where either column is constant on those rows. Each task reduces its rows to
-    centred moments with matrix products, and Spark merges the moments.
+    It is null where either column is constant on those rows. One aggregation computes half of the
+    matrix, so each task sends on one row of moments per pair.
     """
-    schema = "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS + _EXTREMES)
-    values = rows.select(*(F.col(name).cast("double") for name in columns))
-    pairs = rows.sparkSession.range(0, len(columns) ** 2, 1, 1).toDF("pair")
-    parts = values.mapInArrow(_batch_moments, schema).unionByName(pairs, allowMissingColumns=True)
-
-    count, pair = F.col("count"), Window.partitionBy("pair")
-
-    def drift(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.try_divide(F.sum(count * mean).over(pair), F.sum(count).over(pair))
-
-    def merged(moment: str, one: str, other: str) -> Column:
-        return F.sum(F.col(moment) + count * F.col(f"drift_{one}") * F.col(f"drift_{other}"))
-
-    def varies(side: str) -> Column:
-        return F.max(f"max_{side}") > F.min(f"min_{side}")
-
-    spread = F.sqrt(merged("squares_a", "a", "a") * merged("squares_b", "b", "b"))
-    pearson = F.when(varies("a") & varies("b"), F.try_divide(merged("products", "a", "b"), spread))
-    names, index = F.lit(list(columns)), F.col("pair").cast("int")
-    return (
-        parts.withColumns({"drift_a": drift("a"), "drift_b": drift("b")})
-        .groupBy("pair")
-        .agg(F.sum(count).cast("bigint").alias("pair_count"), pearson.alias("pearson"))
-        .select(
-            F.get(names, (index / len(columns)).cast("int")).alias("variable_a"),
-            F.get(names, index % len(columns)).alias("variable_b"),
-            F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-            snap_to_zero(clip(F.col("pearson"), -1.0, 1.0)).alias("correlation"),
-        )
+    values = F.array(*(finite(F.col(name).cast("double")) for name in columns))
+    # A row without values gives every pair its place, also in an empty table.
+    blank = rows.sparkSession.range(0, 1, 1, 1).select(F.array_repeat(F.lit(None), len(columns)))
+    a, b = (F.when(F.isnotnull(other), F.col(own)) for own, other in ("ab", "ba"))
+    both_vary = (F.max(a) > F.min(a)) & (F.max(b) > F.min(b))
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    correlation = snap_to_zero(snap_to_bounds(pearson, F.lit(-1.0), F.lit(1.0)))
+    half = (
+        rows.select(values.alias("values"))
+        .union(blank)
+        .select("values", F.posexplode_outer("values").alias("one", "a"))
+        .select("one", "a", F.posexplode_outer("values").alias("other", "b"))
+        .where(F.col("one") <= F.col("other"))
+        .groupBy("one", "other")
+        .agg(F.count(a).alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
     )
 
-
-def _batch_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entry (a, b) of each matrix describes column a on the rows where b is present too."""
-    for batch in batches:
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = np.isfinite(values)
-        centre = values.sum(axis=1, where=present) / np.maximum(present.sum(axis=1), 1)
-        shifted, ones = np.where(present, values - centre[:, None], 0), present.astype(float)
-
-        count, sums = ones @ ones.T, shifted @ ones.T
-        offset = sums / np.maximum(count, 1)
-        mean = centre[:, None] + offset
-        squares = (shifted * shifted) @ ones.T - sums * offset
-        products = shifted @ shifted.T - sums * offset.T
-        low = np.stack([values.min(1, where=present & b, initial=np.inf) for b in present], 1)
-        high = np.stack([values.max(1, where=present & b, initial=-np.inf) for b in present], 1)
-
-        matrices = [count, mean, mean.T, squares, squares.T, products, low, high, low.T, high.T]
-        yield pa.record_batch(
-            [np.arange(count.size), *(matrix.ravel() for matrix in matrices)],
-            names=["pair", *_MOMENTS, *_EXTREMES],
-        )
+    one, other = (F.get(F.lit(list(columns)), index) for index in ("one", "other"))
+    names = F.explode(F.array_distinct(F.array(F.array(one, other), F.array(other, one))))
+    on_diagonal = F.when(one == other, F.signum("correlation"))
+    return half.withColumn("names", names).select(
+        F.col("names")[0].alias("variable_a"),
+        F.col("names")[1].alias("variable_b"),
+        "pair_count",
+        F.coalesce(on_diagonal, "correlation").alias("correlation"),
+    )
