@@ -1,5 +1,7 @@
 import random
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import rows_of
-from weftworks.operators.cover import smallest_cover, smallest_covers
+from weftworks.operators.cover import smallest_covers
+from weftworks.operators.cover_search import search_cover, smallest_cover
 
 
 @settings(max_examples=600, deadline=None)
@@ -21,6 +24,28 @@ def test_search_equals_trying_every_subset(weights, scale, target, max_items):
     weights = [weight * scale for weight in weights]
     expected = brute_force.cover(weights, target, max_items)
     assert smallest_cover(weights, target, max_items) == expected
+    assert search_cover(weights, target, max_items) == expected
+
+
+@pytest.mark.parametrize("spread", [3, 40_000, 3_000_000])
+def test_search_equals_trying_every_subset_of_many_fine_grained_weights(spread):
+    draw = random.Random(spread)
+    for _ in range(8):
+        weights = [draw.choice([1, 5]) * 10**6 + draw.randrange(spread) for _ in range(17)]
+        target = draw.randrange(25_000_000)
+        assert search_cover(weights, target, 6) == brute_force.cover(weights, target, 6)
+
+
+@pytest.mark.parametrize("count, seconds", [(120, 1), (1000, 10)])
+def test_search_is_quick_where_nothing_fits_exactly(count, seconds):
+    draw = random.Random(count)
+    weights = [draw.choice([1, 5]) * 10**6 + draw.randrange(50_000) for _ in range(count)]
+    started = time.process_time()
+    chosen = smallest_cover(weights, 13_900_000, 6)
+    assert time.process_time() - started < seconds
+    lightest = sorted(range(count), key=weights.__getitem__)
+    fives = [at for at in lightest if weights[at] >= 5 * 10**6]
+    assert list(chosen) == sorted(lightest[:4] + fives[:2])
 
 
 def test_search_copes_with_thousands_of_fine_grained_weights():

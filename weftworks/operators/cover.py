@@ -1,14 +1,12 @@
 """For each group, the few items whose weights reach a target with the least excess."""
 
-import math
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftworks.operators.cover_search import smallest_cover
 from weftworks.runtime import task_count
 
 
@@ -20,23 +18,25 @@ def smallest_covers(
     targets: str,
     max_items: int,
     max_targets: int = 1,
+    overweight: Sequence[str] = (),
 ) -> DataFrame:
     """The items that cover their group's targets, with the ``target_no`` (from 1) they serve.
 
     ``targets`` is an ascending array of at most ``max_targets`` whole numbers, equal on all rows
     of a group, and ``weight`` is a whole number. Each target is met in turn by adding at most
     ``max_items`` unused items to those chosen before: the least total wins, then the fewest
-    items, then the earliest in ``order``. A target that cannot be met adds nothing.
+    items, then the earliest in ``order``. A target that cannot be met adds nothing. Where a weight
+    far beyond all targets had to be cut off, the ``overweight`` columns tell which is heavier.
 
     Spark first removes the items that provably cannot win. Of equal weights only the earliest
     few can be used, and of those that reach the last target alone only the lightest. So a group
     arrives in its task with a size bounded by its target, however many rows it had.
     """
     last_target = F.array_max(targets)
-    alike = Window.partitionBy(*keys, F.least(weight, last_target)).orderBy(weight, order)
+    alike = Window.partitionBy(*keys, F.least(weight, last_target))
     contenders = (
         items.where((F.col(weight) > 0) & (last_target > 0))
-        .withColumn("copy", F.row_number().over(alike))
+        .withColumn("copy", F.row_number().over(alike.orderBy(weight, *overweight, order)))
         .where(F.col("copy") <= max_items * max_targets)
         .where((F.col("copy") == 1) | (F.col(weight) < last_target))
     )
@@ -74,46 +74,3 @@ def _meet_targets(weights: list[int], targets: list[int], max_items: int) -> lis
                 assigned[unused[pick]] = target_no
                 reached += weights[unused[pick]]
     return assigned
-
-
-def smallest_cover(weights: Sequence[int], target: int, max_items: int) -> tuple[int, ...]:
-    """The positions of the best cover of a positive target by positive weights; () if none.
-
-    A branch-and-bound search. Subsets are visited by size and then by position, so the first one
-    to reach a total also wins its ties, and an exact fit ends the search.
-    """
-    step = math.gcd(*weights)
-    weights, target = [weight // step for weight in weights], -(-target // step)
-    ranked = sorted(zip(weights, range(len(weights))))
-    lightest = [0, *accumulate(weight for weight, _ in ranked[:max_items])]
-    heaviest = [0, *accumulate(weight for weight, _ in ranked[::-1][:max_items])]
-    best, best_total = (), math.inf
-    searched_from = [{} for _ in heaviest]
-
-    def extend(chosen: tuple[int, ...], total: int, start: int, missing: int) -> None:
-        nonlocal best, best_total
-        # An earlier subset with this total has already tried the items from `stop` on.
-        stop = searched_from[missing].get(total, len(weights))
-        searched_from[missing][total] = start
-        if missing == 1:
-            for rank in range(bisect_left(ranked, (target - total, start)), len(ranked)):
-                weight, at = ranked[rank]
-                if total + weight >= best_total:
-                    break
-                if at >= start:
-                    best, best_total = (*chosen, at), total + weight
-            return
-
-        least, searched = target - heaviest[missing - 1], searched_from[missing - 1]
-        for at in range(start, stop):
-            grown = total + weights[at]
-            is_promising = least <= grown < best_total - lightest[missing - 1]
-            if is_promising and searched.get(grown, math.inf) > at + 1:
-                extend((*chosen, at), grown, at + 1, missing - 1)
-                if best_total == target:
-                    return
-
-    for size in range(1, len(heaviest)):
-        if heaviest[size] >= target and best_total > target:
-            extend((), 0, 0, size)
-    return best
