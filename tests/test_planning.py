@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -9,9 +10,9 @@ import pytest
 from tests import brute_force
 from tests.builders import read_rows, table, workbook, write_folder
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from weftworks.plans.looms import jobs, queries
-from weftworks.plans.looms.allocation import PlanRules, typed_queue
-from weftworks.plans.looms.areas import KPIS
+from weftworks.plans.looms import jobs, queries, reports
+from weftworks.plans.looms.allocation import PlanRules, boundary_covers, typed_queue
+from weftworks.plans.looms.areas import KPIS, area_kpis
 from weftworks.plans.looms.ingest import PROGRAMS, QUEUE
 from weftworks.plans.looms.plan import ProductionPlan
 
@@ -138,7 +139,7 @@ def test_workbooks_are_planned_like_the_tables_they_were_made_from(spark, awkwar
     assert_same_rows((row.values() for row in restored), expected)
     assert spark.read.parquet(f"{tmp_path}/out/work_lists").count() == sum(r[5] for r in expected)
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
-    assert ("broken.xlsx", "unreadable") in rows_of(quarantine)
+    assert ("broken.xlsx", "unreadable") in rows_of(quarantine, "file_path", "reason")
 
 
 @pytest.fixture
@@ -173,3 +174,39 @@ def test_the_queue_sheet_can_be_compared_too(spark, issues, tmp_path):
     assert rows_of(changes, "new_file", "old_text", "new_text") == [
         (issues[2], "2025-05-23 00:00:00", "2025-05-23 12:00:00")
     ]
+
+
+def test_enormous_durations_are_ordered_and_reported_as_they_are(spark):
+    backlog = [("long", 3e18, 0), ("short", 2e18, 0), ("wide", 1.0, 5)]
+    plan = plan_of(spark, {"T01": ("24.05.2025 08:00", backlog)})
+    assert rows_of(plan.summary(), "programs", "allocated_hours") == [("short", 2e18)]
+    assert rows_of(plan.tiers, "tier_hours", "hours_before") == [(1.0, 5e18), (5e18, 0.0)]
+    covers = boundary_covers(plan.usable, plan.tiers)
+    assert rows_of(covers, "row_ids", "cover_hours") == [("1", 2e18)]
+
+
+def test_an_enormous_length_stays_in_the_area_sums(spark):
+    program = {"file_path": FILE, "machine": "T01", "program": "P", "loom_width_cm": 400.0}
+    rows = [program | {"length_cm": length, "cloth_cm": 100.0} for length in (1000.0, 1e12)]
+    programs = table(spark, "loom_programs", rows)
+    assert rows_of(area_kpis(programs, programs), *KPIS) == [(4e10 + 40, 1e10 + 10, 25.0)]
+
+
+def test_other_dates_are_left_out_before_anything_is_planned(spark):
+    paths = [FILE, FILE.replace("0523", "0522")]
+    rows = [{"file_path": path, "machine": "T01", "queue_end_raw": "1.1.2025"} for path in paths]
+    queue = typed_queue(table(spark, "loom_queue", rows))
+    programs = table(spark, "loom_programs", rows)
+    plan = reports.current_plan(programs, queue, dates=[date(2025, 5, 23)])
+    assert rows_of(plan.programs, "file_path") == rows_of(plan.capacity, "file_path") == [(FILE,)]
+
+
+def test_files_with_another_prefix_are_planned_if_the_rules_name_it(spark, tmp_path):
+    program = ["T01", "P", 2, 10, 1000, 400, None, None, None, None]
+    book = plan_workbook([program], [["T01", "24.05.2025 08:00"]])
+    folder = write_folder(tmp_path / "in", {"a/Plan_20250523.xlsx": book, FILE: book})
+    rules = PlanRules(file_prefix="Plan_")
+    report = jobs.run_production_plan(spark, folder, f"{tmp_path}/out", rules)
+    assert rows_of(report, "file_path", "snapshot_date", "programs", "program_area") == [
+        ("a/Plan_20250523.xlsx", date(2025, 5, 23), "P", 40.0)
+    ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weftworks.functions.dates import SECONDS_PER_HOUR, day_first_time, seconds_between
 from weftworks.functions.numbers import finite
 from weftworks.operators.cover import smallest_covers
-from weftworks.plans.looms.snapshots import snapshot_date
+from weftworks.plans.looms.snapshots import FILE_PREFIX, snapshot_date
 from weftworks.runtime import materialize, measured
 
 LOOM = ["file_path", "machine"]
@@ -27,18 +27,23 @@ TIER = [*LOOM, "tier_cm"]
 TICKS_PER_HOUR = 1_000_000
 _TICKS_PER_DAY = 24 * TICKS_PER_HOUR
 
-# Far beyond any free time, and small enough that sums of ticks cannot overflow.
-_MAX_HOURS = 1e17
+# Ticks count a duration up to here: far beyond any free time, yet their sums cannot overflow. What
+# is left over is carried as `extra_hours`, for ordering and reporting.
+_TICKED_HOURS = 1e17
 
 
 @dataclass(frozen=True)
 class PlanRules:
-    """Which looms are planned, until when, and how many programs a cover may have."""
+    """Which looms are planned, until when, with what covers, and how file names give their date."""
 
     roster: tuple[str, ...] = tuple(f"T{number:02d}" for number in range(1, 36))
     deadline_days: int = 1
     deadline_hour: int = 9
     cover_size: int = 6
+    file_prefix: str = FILE_PREFIX
+
+    def snapshot_date(self, path: str = "file_path") -> Column:
+        return snapshot_date(path, self.file_prefix).alias("snapshot_date")
 
     def is_on_roster(self) -> Column:
         return F.col("machine").isin(*self.roster)
@@ -51,9 +56,9 @@ class PlanRules:
 RULES = PlanRules()
 
 
-def to_hours(ticks: Column) -> Column:
-    """A number of ticks as fractional hours."""
-    return ticks.cast("double") / TICKS_PER_HOUR
+def to_hours(ticks: Column, extra_hours: Column) -> Column:
+    """A duration as fractional hours."""
+    return ticks.cast("double") / TICKS_PER_HOUR + extra_hours
 
 
 def typed_queue(queue: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def free_capacity(queue: DataFrame, rules: PlanRules = RULES) -> DataFrame:
         queue.where(rules.is_on_roster())
         .groupBy(*LOOM)
         .agg(F.min_by("queue_end", "row_id").alias("queue_end"))
-        .select(*LOOM, snapshot_date().alias("snapshot_date"), "queue_end")
+        .select(*LOOM, rules.snapshot_date(), "queue_end")
         .withColumn("deadline", rules.deadline(F.col("snapshot_date")))
         .withColumn("free_seconds", seconds_between(F.col("queue_end"), F.col("deadline")))
         .where(seconds > 0)
@@ -82,7 +87,7 @@ def free_capacity(queue: DataFrame, rules: PlanRules = RULES) -> DataFrame:
 
 def usable_programs(programs: DataFrame) -> DataFrame:
     """The programs that have a name and a duration, with ``tier_cm`` and ``ticks``."""
-    exact_hours = F.least("hours", F.lit(_MAX_HOURS)).cast("decimal(24,6)")
+    exact_hours = F.least("hours", F.lit(_TICKED_HOURS)).cast("decimal(24,6)")
     return programs.where(F.isnotnull("program") & (finite(F.col("hours")) >= 0)).select(
         "row_id",
         *LOOM,
@@ -90,6 +95,7 @@ def usable_programs(programs: DataFrame) -> DataFrame:
         "hours",
         F.coalesce(finite(F.col("cloth_cm")), F.lit(0.0)).alias("tier_cm"),
         (exact_hours * TICKS_PER_HOUR).cast("decimal(24,0)").alias("ticks"),
+        F.greatest(F.col("hours") - _TICKED_HOURS, F.lit(0.0)).alias("extra_hours"),
     )
 
 
@@ -100,12 +106,22 @@ def fill_tiers(usable: DataFrame, capacity: DataFrame) -> DataFrame:
     """
     ticks, gap = F.col("tier_ticks"), F.col("gap_ticks")
     status = F.when(ticks < gap, "whole").when(gap > 0, "boundary").otherwise("unused")
+    by_width = Window.partitionBy(LOOM).orderBy("tier_cm")
+    narrower = by_width.rowsBetween(Window.unboundedPreceding, -1)
+    ticks_before, extra_before = (
+        F.coalesce(F.sum(name).over(narrower), F.lit(0)) for name in ("tier_ticks", "extra")
+    )
     return (
         usable.groupBy(*TIER)
-        .agg(F.count("*").alias("program_count"), F.sum("ticks").alias("tier_ticks"))
+        .agg(
+            F.count("*").alias("program_count"),
+            F.sum("ticks").alias("tier_ticks"),
+            F.sum("extra_hours").alias("extra"),
+        )
         .join(capacity, LOOM)
-        .withColumn("so_far", F.sum(ticks).over(Window.partitionBy(LOOM).orderBy("tier_cm")))
-        .withColumn("ticks_before", F.col("so_far") - ticks)
+        .withColumns({"ticks_before": ticks_before, "extra_before": extra_before})
+        .withColumn("tier_hours", to_hours(ticks, F.col("extra")))
+        .withColumn("hours_before", to_hours(F.col("ticks_before"), F.col("extra_before")))
         .withColumn("gap_ticks", F.col("free_ticks") - F.col("ticks_before"))
         .withColumn("status", status)
     )
@@ -126,7 +142,7 @@ def boundary_covers(usable: DataFrame, tiers: DataFrame, rules: PlanRules = RULE
         _covers(_with_gaps(usable, boundaries, days=1), rules, days=1)
         .groupBy(*TIER)
         .agg(
-            to_hours(F.sum("ticks")).alias("cover_hours"),
+            to_hours(F.sum("ticks"), F.sum("extra_hours")).alias("cover_hours"),
             F.count("*").alias("cover_count"),
             F.array_join(F.sort_array(F.collect_list("row_id")), ",").alias("row_ids"),
         )
@@ -179,4 +195,6 @@ def _with_gaps(usable: DataFrame, tiers: DataFrame, days: int) -> DataFrame:
 
 
 def _covers(programs: DataFrame, rules: PlanRules, days: int) -> DataFrame:
-    return smallest_covers(programs, TIER, "row_id", "ticks", "gaps", rules.cover_size, days)
+    return smallest_covers(
+        programs, TIER, "row_id", "ticks", "gaps", rules.cover_size, days, ["extra_hours"]
+    )

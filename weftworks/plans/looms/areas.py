@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import divide_half_even, finite
-from weftworks.plans.looms.allocation import LOOM
-from weftworks.plans.looms.snapshots import snapshot_date
+from weftworks.plans.looms.allocation import LOOM, RULES, PlanRules
 
 CM2_PER_M2 = 10_000
 KPIS = ["program_area", "cloth_area", "cloth_pct"]
@@ -38,32 +37,41 @@ def with_areas(programs: DataFrame) -> DataFrame:
     )
 
 
-def area_kpis(programs: DataFrame, chosen: DataFrame) -> DataFrame:
+def area_kpis(programs: DataFrame, chosen: DataFrame, rules: PlanRules = RULES) -> DataFrame:
     """Each loom's woven area, cloth area and their ratio, exact and rounded to two decimals.
 
     Planners refer to programs by name, so every row that bears a chosen name counts. One unknown
-    cloth area makes the loom's unknown. Looms without woven area have no row.
+    cloth area makes the loom's unknown. Looms without woven area have no row. Figures too large
+    for decimals are worked out as doubles; no sum ever leaves a row out.
     """
-    woven_cm2, cloth_cm2 = _areas_cm2(lambda name: F.col(name).try_cast("decimal(18,6)"))
-    woven, cloth = F.col("woven"), F.col("cloth")
-    # Six digits are left free so that scaling to hundredths of a percent loses no decimals.
-    exact = "decimal(32,12)"
+
+    def whole_sum(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.try_sum(name)).alias(name)
+
+    names = ["woven", "cloth", "wide_woven", "wide_cloth"]
+    areas = _areas_cm2(lambda name: F.col(name).try_cast("decimal(18,6)")) + _areas_cm2(_as_double)
     sums = (
         programs.where(has_measures())
         .join(chosen, [*LOOM, "program"], "left_semi")
-        .withColumns({"woven": woven_cm2, "cloth": cloth_cm2})
+        .withColumns(dict(zip(names, areas)))
         .groupBy(*LOOM)
-        .agg(
-            F.try_sum(woven).try_cast(exact).alias("woven"),
-            F.when(F.count(cloth) == F.count("*"), F.try_sum(cloth)).try_cast(exact).alias("cloth"),
-        )
+        .agg(*map(whole_sum, names))
+    )
+
+    # Six digits are left free so that scaling to hundredths of a percent loses no decimals.
+    woven, cloth = (F.col(name).try_cast("decimal(32,12)") for name in names[:2])
+    wide_woven, wide_cloth = map(F.col, names[2:])
+    program_area, cloth_area = (
+        F.coalesce(F.bround(exact, -2).cast("double"), F.bround(wide, -2)) / CM2_PER_M2
+        for exact, wide in ((woven, wide_woven), (cloth, wide_cloth))
     )
-    return sums.where(woven != 0).select(
+    wide_share = F.rint(F.try_divide(wide_cloth, wide_woven) * 10_000)
+    return sums.where(F.coalesce(woven != 0, wide_woven != 0)).select(
         *LOOM,
-        snapshot_date().alias("snapshot_date"),
-        (F.bround(woven, -2).cast("double") / CM2_PER_M2).alias("program_area"),
-        (F.bround(cloth, -2).cast("double") / CM2_PER_M2).alias("cloth_area"),
-        (divide_half_even(cloth * 10_000, woven) / 100).alias("cloth_pct"),
+        rules.snapshot_date(),
+        program_area.alias("program_area"),
+        cloth_area.alias("cloth_area"),
+        (F.coalesce(divide_half_even(cloth * 10_000, woven), wide_share) / 100).alias("cloth_pct"),
     )
 
 

@@ -45,7 +45,7 @@ class KpiHistory:
 
     def _kpis_by_file(self, programs: DataFrame, queue: DataFrame) -> DataFrame:
         kpis = ProductionPlan(programs, queue, self._rules).kpis().drop("snapshot_date")
-        return planning_files(queue).join(kpis, "file_path", "left")
+        return planning_files(queue, self._rules.file_prefix).join(kpis, "file_path", "left")
 
     def _merge(self, kpis: DataFrame) -> None:
         self._table.merge(kpis, partial(replace_older_groups, keys=SITE_DAY, version="file_path"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.operators.filters import where_parsed
-from weftworks.plans.looms.snapshots import site, snapshot_date
+from weftworks.plans.looms.snapshots import FILE_PREFIX, site, snapshot_date
 from weftworks.sources.files import OK
 from weftworks.sources.workbooks import Field, Sheet, WorkbookScan, as_day_first_time, as_number
 
@@ -37,7 +37,8 @@ SHEETS = {sheet.tab: sheet for sheet in (PROGRAMS, QUEUE)}
 class PlanWorkbooks:
     """A set of planning workbooks, unpacked once. A broken file affects no other."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, file_prefix: str = FILE_PREFIX):
+        self._snapshot_date = snapshot_date(prefix=file_prefix)
         self._scan = WorkbookScan(files, [PROGRAMS, QUEUE])
 
     def check(self) -> DataFrame:
@@ -50,7 +51,7 @@ class PlanWorkbooks:
         counts = F.when(status == OK, F.col("row_counts"))
         return (
             self._scan.statuses()
-            .withColumn("snapshot_date", snapshot_date())
+            .withColumn("snapshot_date", self._snapshot_date)
             .withColumn("status", F.when(is_undated, "no_date").otherwise(status))
             .select(
                 "file_path",
@@ -59,6 +60,7 @@ class PlanWorkbooks:
                 status,
                 counts[0].alias("program_rows"),
                 counts[1].alias("queue_rows"),
+                "error",
             )
         )
 
@@ -67,13 +69,13 @@ class PlanWorkbooks:
         return self.check().where(F.col("status") == OK).select("file_path", "site")
 
     def quarantine(self) -> DataFrame:
-        """The other files, with their status as ``reason``."""
+        """The other files, with their status as ``reason`` and the ``error`` of unreadable ones."""
         status = F.col("status")
-        return self.check().where(status != OK).select("file_path", status.alias("reason"))
+        return self.check().where(status != OK).select("file_path", status.alias("reason"), "error")
 
     def rows(self, sheet: Sheet) -> DataFrame:
         """One sheet's typed rows from all usable files."""
-        dated = self._scan.rows(sheet).withColumn("snapshot_date", snapshot_date())
+        dated = self._scan.rows(sheet).withColumn("snapshot_date", self._snapshot_date)
         return where_parsed(dated, F.isnotnull("snapshot_date")).select(
             "file_path", "sheet_row", "snapshot_date", *sheet.columns
         )

@@ -13,7 +13,7 @@ from weftworks.plans.looms.allocation import RULES, PlanRules
 from weftworks.plans.looms.ingest import PROGRAMS, SHEETS, PlanWorkbooks
 from weftworks.plans.looms.plan import ProductionPlan, plan_report
 from weftworks.plans.looms.reports import FILE_PAIR
-from weftworks.plans.looms.snapshots import snapshot_date
+from weftworks.plans.looms.snapshots import FILE_PREFIX
 from weftworks.runtime import materialize
 from weftworks.sources.files import read_files
 from weftworks.sources.sinks import write_table, write_tables
@@ -22,10 +22,14 @@ PROGRAM_KEY = ("machine", "program")
 
 
 def run_sheet_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, sheet: str = PROGRAMS.tab
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    sheet: str = PROGRAMS.tab,
+    file_prefix: str = FILE_PREFIX,
 ) -> DataFrame:
     """Write one sheet's typed ``rows`` by snapshot date, and return them."""
-    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"))
+    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"), file_prefix)
     tables = {"rows": books.rows(SHEETS[sheet]), "quarantine": books.quarantine()}
     return write_tables(tables, output_dir, partition_by="snapshot_date")["rows"]
 
@@ -37,10 +41,10 @@ def run_production_plan(
 
     Writes ``work_lists``, ``loom_summary`` and ``area_kpis`` by snapshot date.
     """
-    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"))
+    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"), rules.file_prefix)
     plan = ProductionPlan.of_workbooks(books, rules)
     tables = {
-        "work_lists": plan.work_lists().withColumn("snapshot_date", snapshot_date()),
+        "work_lists": plan.work_lists().withColumn("snapshot_date", rules.snapshot_date()),
         "loom_summary": plan.summary(),
         "area_kpis": plan.kpis(),
         "quarantine": books.quarantine(),
@@ -55,12 +59,13 @@ def run_workbook_comparison(
     output_dir: str,
     sheet: str = PROGRAMS.tab,
     keys: Sequence[str] = PROGRAM_KEY,
+    file_prefix: str = FILE_PREFIX,
 ) -> DataFrame:
     """Compare a sheet of each site's successive usable workbooks, and return the differences.
 
     Writes ``differences``, and ``change_counts`` for every pair of files.
     """
-    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"))
+    books = PlanWorkbooks(read_files(spark, input_dir, ".xlsx"), file_prefix)
     layout = SHEETS[sheet]
     rows = materialize(diff.keyed_rows(books.rows(layout), "file_path", keys, "sheet_row"))
     pairs = diff.successive_pairs(books.usable_files(), "file_path", ["site"])

@@ -54,11 +54,12 @@ class ProductionPlan:
         in_order = F.sort_array(F.collect_list(F.struct(*_WORK_ORDER, "program")))
         looms = self._per_loom(self._with_name_hours(), in_order["program"].alias("programs"))
         ticks = F.col("ticks")
+        hours = F.rint(ticks.cast("double") * 100 / TICKS_PER_HOUR) / 100 + F.col("extra_hours")
         return looms.select(
             *LOOM,
             "snapshot_date",
             (F.rint(F.col("free_seconds") * 100 / SECONDS_PER_HOUR) / 100).alias("free_hours"),
-            (F.rint(ticks.cast("double") * 100 / TICKS_PER_HOUR) / 100).alias("allocated_hours"),
+            hours.alias("allocated_hours"),
             "program_count",
             F.concat_ws("|", "programs").alias("programs"),
             (ticks >= F.col("free_ticks")).alias("covered"),
@@ -66,7 +67,7 @@ class ProductionPlan:
 
     def kpis(self) -> DataFrame:
         """The area KPIs of every loom that weaves something."""
-        return area_kpis(self.programs, self.chosen)
+        return area_kpis(self.programs, self.chosen, self.rules)
 
     def _with_name_hours(self) -> DataFrame:
         """A repeated name is listed by the hours of its first row, which keeps it together."""
@@ -75,10 +76,10 @@ class ProductionPlan:
         return self.chosen.join(names, name, "left")
 
     def _per_loom(self, chosen: DataFrame, *more: Column) -> DataFrame:
-        loads = chosen.groupBy(*LOOM).agg(
-            F.count("*").alias("program_count"), F.sum("ticks").alias("ticks"), *more
-        )
-        return self.capacity.join(loads, LOOM, "left").fillna(0, ["program_count", "ticks"])
+        totals = {name: F.sum(name) for name in ("ticks", "extra_hours")}
+        totals["program_count"] = F.count("*")
+        loads = chosen.groupBy(*LOOM).agg(*(totals[name].alias(name) for name in totals), *more)
+        return self.capacity.join(loads, LOOM, "left").fillna(0, list(totals))
 
 
 def plan_report(summary: DataFrame, kpis: DataFrame) -> DataFrame:

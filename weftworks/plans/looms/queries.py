@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftworks.plans.looms import allocation, areas, jobs, reports
-from weftworks.plans.looms.allocation import LOOM, TIER, to_hours
+from weftworks.plans.looms.allocation import LOOM, TIER
 from weftworks.plans.looms.history import KpiHistory
 from weftworks.plans.looms.ingest import PROGRAMS, QUEUE, PlanWorkbooks
 from weftworks.plans.looms.plan import ProductionPlan
 from weftworks.plans.looms.snapshots import snapshot_date
-from weftworks.runtime import scratch_dir
+from weftworks.runtime import materialize, scratch_dir
 from weftworks.sources.sinks import write_csv, write_table
 from weftworks.sources.tables import read_table, table_path
 
@@ -42,7 +42,7 @@ def workbook_comparison_job(spark: SparkSession, data_dir: str, output_dir: str
 
 def plan_workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which planning workbooks can be used, and what is wrong with the others."""
-    return PlanWorkbooks(read_table(spark, data_dir, "plan_workbooks")).check()
+    return PlanWorkbooks(read_table(spark, data_dir, "plan_workbooks")).check().drop("error")
 
 
 def plan_workbook_programs_ingest(
@@ -82,12 +82,7 @@ def loom_free_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def loom_tier_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free loom's backlog by cloth width, marked by whether the tier fits whole."""
     return ProductionPlan(*_inputs(spark, data_dir)).tiers.select(
-        *TIER,
-        "program_count",
-        to_hours(F.col("tier_ticks")).alias("tier_hours"),
-        to_hours(F.col("ticks_before")).alias("hours_before"),
-        "free_hours",
-        "status",
+        *TIER, "program_count", "tier_hours", "hours_before", "free_hours", "status"
     )
 
 
@@ -125,9 +120,11 @@ def loom_kpis_by_date_wide(
     spark: SparkSession, data_dir: str, output_dir: str = "", dates: Sequence[date] = REPORT_DATES
 ) -> DataFrame:
     """Several days' KPIs side by side. They are written as CSV under the planners' headers."""
-    wide = reports.kpis_by_date(reports.current_plan(*_inputs(spark, data_dir)), dates)
+    plan = reports.current_plan(*_inputs(spark, data_dir), dates=dates)
+    wide = materialize(reports.kpis_by_date(plan, dates))
     path = f"{output_dir or scratch_dir(spark)}/kpi_report"
-    return write_csv(wide.toDF(*reports.planner_headers(dates)), path).toDF(*wide.columns)
+    write_csv(wide.toDF(*reports.planner_headers(dates)), path)
+    return wide
 
 
 def loom_idle_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

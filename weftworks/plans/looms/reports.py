@@ -25,9 +25,17 @@ _WIDE_KPIS = {
 }
 
 
-def current_plan(programs: DataFrame, queue: DataFrame, rules: PlanRules = RULES) -> ProductionPlan:
-    """The plan of each site and day's last file; files that were reissued are not planned."""
-    current = queue.join(current_files(queue), "file_path", "left_semi")
+def current_plan(
+    programs: DataFrame,
+    queue: DataFrame,
+    rules: PlanRules = RULES,
+    dates: Sequence[date] | None = None,
+) -> ProductionPlan:
+    """The plan of each site and day's last file. Reissued files and other dates are not planned."""
+    if dates is not None:
+        is_wanted = rules.snapshot_date().isin(*dates)
+        programs, queue = programs.where(is_wanted), queue.where(is_wanted)
+    current = queue.join(current_files(queue, rules.file_prefix), "file_path", "left_semi")
     return ProductionPlan(programs, current, rules)
 
 
@@ -53,7 +61,7 @@ def idle_time(plan: ProductionPlan) -> DataFrame:
 
     One row per day and site, and a total per day with a null site.
     """
-    left, zero = hours_left(F.col("ticks")), F.lit(0.0)
+    left, zero = hours_left(F.col("ticks")) - F.col("extra_hours"), F.lit(0.0)
     free, idle = F.sum("free_hours"), F.sum(F.greatest(left, zero))
     day, place = F.col("snapshot_date"), F.col("site")
     return (
@@ -65,7 +73,7 @@ def idle_time(plan: ProductionPlan) -> DataFrame:
             F.count_if(left > 0).alias("uncovered_looms"),
             F.count_if(F.col("program_count") == 0).alias("empty_looms"),
             free.alias("free_hours"),
-            to_hours(F.sum("ticks")).alias("allocated_hours"),
+            to_hours(F.sum("ticks"), F.sum("extra_hours")).alias("allocated_hours"),
             idle.alias("idle_hours"),
             F.sum(F.greatest(zero, -left)).alias("overshoot_hours"),
             percent(free - idle, free).alias("occupancy_pct"),
@@ -81,7 +89,7 @@ def work_list_changes(programs: DataFrame, queue: DataFrame, rules: PlanRules =
         .chosen.groupBy("file_path", *keys)
         .agg(F.sum("hours").alias("hours"))
     )
-    pairs = successive_pairs(planning_files(queue), "file_path", ["site"])
+    pairs = successive_pairs(planning_files(queue, rules.file_prefix), "file_path", ["site"])
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("kept")
     return (
         align(names, pairs, "file_path", keys, ["hours"])

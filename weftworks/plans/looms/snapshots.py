@@ -15,20 +15,22 @@ def site(path: Column | str = "file_path") -> Column:
     return F.substring_index(path, "/", 1)
 
 
-def snapshot_date(path: Column | str = "file_path") -> Column:
+def snapshot_date(path: Column | str = "file_path", prefix: str = FILE_PREFIX) -> Column:
     """The ``yyyyMMdd`` after the last file prefix; null if there is none or it is impossible."""
     # The slash keeps a path without the prefix from being read as a date itself.
-    digits = F.substring_index(F.concat(F.lit("/"), path), FILE_PREFIX, -1).substr(1, 8)
+    digits = F.substring_index(F.concat(F.lit("/"), path), prefix, -1).substr(1, 8)
     pattern = r"(?s)\A((?!0000)\d{4})(\d\d)(\d\d)|\A.*"
     return F.regexp_replace(digits, pattern, "$1-$2-$3").try_cast("date")
 
 
-def planning_files(rows: DataFrame) -> DataFrame:
+def planning_files(rows: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """The distinct dated files that rows come from, with ``site`` and ``snapshot_date``."""
     files = rows.select("file_path").distinct()
-    return files.withColumns({"site": site(), "snapshot_date": snapshot_date()}).dropna()
+    dated = files.withColumns({"site": site(), "snapshot_date": snapshot_date(prefix=prefix)})
+    return dated.dropna()
 
 
-def current_files(rows: DataFrame) -> DataFrame:
+def current_files(rows: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """The last issue of each site and day among the files that rows come from."""
-    return planning_files(rows).groupBy(*SITE_DAY).agg(F.max("file_path").alias("file_path"))
+    days = planning_files(rows, prefix).groupBy(*SITE_DAY)
+    return days.agg(F.max("file_path").alias("file_path"))
