@@ -1,6 +1,7 @@
 """The edit-distance join against comparing all pairs. Misspelt names are made up for the test."""
 
 import random
+import string
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows, sql_rows
 from weftworks.operators.components import connected_components
-from weftworks.operators.similarity import Tolerance, near_pairs
+from weftworks.operators.similarity import Tolerance, candidate_pairs, near_pairs
 from weftworks.plans.audit.queries import approx_similar_name_pairs
 
 
@@ -37,13 +38,33 @@ def test_every_close_pair_is_found_once(spark, limits):
 
 
 @pytest.mark.parametrize("limits", [{"edits": 2}, {"percent": 30}])
-def test_splitting_crowded_buckets_loses_no_pair(spark, limits):
+def test_crowded_buckets_lose_no_pair(spark, limits):
     texts = [f"wool yarn {tail}" for tail in misspellings(["abab"], 150, 4)]
     texts += list("abcdefghijklmn")
     found = found_pairs(spark, texts, Tolerance(**limits), bucket_anchors=12)
     assert_same_rows(found, brute_force.near_pairs(texts, **limits))
 
 
+def test_comparisons_grow_in_proportion_to_names_that_share_a_long_prefix(spark):
+    def comparisons(count):
+        draw = random.Random(count)
+        tails = ("".join(draw.choices(string.ascii_lowercase, k=13)) for _ in range(count))
+        rows = frame(spark, "text string", [(f"wool yarn, natural grey {t}",) for t in tails])
+        return candidate_pairs(rows, "text", Tolerance(edits=2)).count()
+
+    assert comparisons(2000) < 2.2 * comparisons(1000) < 10_000
+
+
+@pytest.mark.parametrize("bucket_anchors", [5, 1000])
+def test_only_opposite_sides_pair_up(spark, bucket_anchors):
+    texts = misspellings(["wool yarn"], 120, 3)
+    side = {text: at % 3 == 0 for at, text in enumerate(texts)}
+    rows = frame(spark, "text string, side boolean", side.items())
+    found = near_pairs(rows, "text", Tolerance(2), across="side", bucket_anchors=bucket_anchors)
+    expected = [pair for pair in brute_force.near_pairs(texts, 2) if side[pair[0]] != side[pair[1]]]
+    assert_same_rows(found.select("a.text", "b.text", "edits"), expected)
+
+
 def test_very_long_texts_are_compared_to_their_end(spark):
     text = "x" * 5000
     near, far = text[:-750] + "y" * 750, text[:-751] + "z" * 751

@@ -4,29 +4,23 @@ Cut a text into ``k + 1`` segments. At most ``k`` edits leave one segment intact
 place, so every close text contains it there (Li et al., "Pass-Join", VLDB 2011). Texts are put
 into buckets by such segments, and only those that share a bucket are compared.
 
-Frequent segments, such as a common prefix, crowd their buckets. But two texts that are close
-stay close when the segment they share is cut out of both, so a crowded bucket is split by
-applying the same rule to what is left of its texts. No pair is lost, and nothing is capped.
+Frequent segments, such as a common prefix, crowd their buckets. The texts of those buckets meet by
+their rarest q-grams instead (:mod:`weftworks.operators.rare_grams`). No pair is lost.
 
 A *member* is a text in a bucket. It is an *anchor* if the bucket was made from its own segments,
-as the longer text of a pair. ``rest`` is the text with the bucket's segments cut out, and
-``span`` is the length of the anchors' ``rest``.
+as the longer text of a pair, and ``span`` is the length of the bucket's anchors.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.runtime import materialize, measured, task_count
+from weftworks.operators.rare_grams import meet_by_rarest_grams
+from weftworks.runtime import measured, task_count
 
-BUCKET_ANCHORS = 64
-
-# Splitting copies an anchor into several buckets. It is given up where it multiplies the anchor's
-# comparisons by more than this, as it does for texts that are nearly all alike.
-_SPLIT_GROWTH = 2.5
+BUCKET_ANCHORS = 256
 
 
 @dataclass(frozen=True)
@@ -57,36 +51,53 @@ def near_pairs(
     column: str,
     tolerance: Tolerance,
     within: Sequence[str] = (),
+    across: str | None = None,
     bucket_anchors: int = BUCKET_ANCHORS,
 ) -> DataFrame:
-    """All pairs of rows whose texts lie within a Levenshtein distance, counted in code points.
+    """All pairs of rows whose texts differ, within a Levenshtein distance counted in code points.
 
-    Texts must be distinct within the groups of ``within``, and only texts of one group pair up.
-    The two rows are returned as the structs ``a`` and ``b``, the lower text first, with their
-    distance as ``edits``. ``texts`` is read several times and should be materialized.
+    Only texts of one group of ``within`` pair up, and only those on opposite sides of the boolean
+    column ``across``. Texts must be distinct per group and side. The two rows are returned as the
+    structs ``a`` and ``b``, the lower text first, with their distance as ``edits``. ``texts`` is
+    read several times and should be materialized.
     """
+    candidates = candidate_pairs(texts, column, tolerance, within, across, bucket_anchors)
+    return _verify(candidates, column, within)
+
+
+def candidate_pairs(
+    texts: DataFrame,
+    column: str,
+    tolerance: Tolerance,
+    within: Sequence[str] = (),
+    across: str | None = None,
+    bucket_anchors: int = BUCKET_ANCHORS,
+) -> DataFrame:
+    """The comparisons that :func:`near_pairs` makes: a ``longer`` and a ``shorter`` row each."""
     by_length = _length_buckets(texts, column, tolerance, within)
     # The segments to try grow with the square of the allowed edits, so a few very long texts are
     # cheaper to compare directly.
     is_rare = F.col("of_length") <= F.least("allowed", F.lit(bucket_anchors))
-    rare = by_length.where(is_rare).drop("of_length")
-    members = _split(by_length.where(~is_rare)).unionByName(rare)
-
-    candidates = []
-    while True:
-        anchors = members.where("is_anchor")
-        crowded = measured(_anchor_counts(anchors).where(F.col("anchors") > bucket_anchors))
-        if crowded.isEmpty():
-            candidates.append(_meet(anchors, members, ["bucket"]))
-            break
-        candidates.append(_meet(anchors.join(crowded, "bucket", "left_anti"), members, ["bucket"]))
-
-        crowd = _mark_splittable(materialize(members.join(crowded, "bucket").distinct()))
-        candidates.append(_meet_in_tiles(crowd, bucket_anchors))
-        divided = measured(crowd.where("splits").select("bucket").distinct())
-        members = _split(crowd.join(divided, "bucket").withColumn("is_anchor", F.col("splits")))
-
-    return _verify(reduce(DataFrame.unionByName, candidates), column, within)
+    members = _by_segment(by_length.where(~is_rare)).unionByName(by_length.where(is_rare))
+    anchors = members.where("is_anchor")
+
+    # Texts no longer than the allowed edits are all close to each other, so no filter helps them.
+    sizes = anchors.where(F.col("span") > F.col("allowed")).groupBy("bucket").count()
+    crowded = sizes.where(F.col("count") > bucket_anchors)
+    if crowded.isEmpty():
+        return _meet(anchors, members, across)
+
+    crowded, row = measured(crowded), F.col("row")
+    offers, seeks = (F.xxhash64(side, *(row[name] for name in within)) for side in _sides(across))
+    crowd = (
+        members.join(crowded, "bucket", "left_semi")
+        .groupBy("row", "text")
+        .agg(F.max("is_anchor").alias("is_anchor"))
+        .withColumn("allowed", tolerance.allowed(F.length("text")))
+        .withColumns({"offers": offers, "seeks": seeks})
+    )
+    uncrowded = _meet(anchors.join(crowded, "bucket", "left_anti"), members, across)
+    return uncrowded.unionByName(meet_by_rarest_grams(crowd))
 
 
 def _length_buckets(
@@ -103,7 +114,7 @@ def _length_buckets(
         .select(
             F.xxhash64(*within, span).alias("bucket"),
             F.struct(column, *(name for name in texts.columns if name != column)).alias("row"),
-            F.col(column).alias("rest"),
+            F.col(column).alias("text"),
             span,
             tolerance.allowed(span).alias("allowed"),
             (span == length).alias("is_anchor"),
@@ -112,68 +123,39 @@ def _length_buckets(
     )
 
 
-def _split(members: DataFrame, *kept: Column) -> DataFrame:
+def _by_segment(members: DataFrame) -> DataFrame:
     """Move members on to one bucket per segment and per place where they might contain it."""
-    span, allowed = F.col("span"), F.col("allowed")
+    span, allowed, length = F.col("span"), F.col("allowed"), F.length("text")
     segment, shift, start, width = map(F.col, ("segment", "shift", "start", "width"))
 
     def cut(index: Column) -> Column:
         return F.floor(index.cast("bigint") * span / (allowed + 1)).cast("int")
 
     # Some intact segment has at most `segment` edits before it and the other edits after it.
-    surplus, edits_after = F.length("rest") - span, allowed - segment
+    surplus, edits_after = length - span, allowed - segment
     leftmost = F.greatest(-segment, surplus - edits_after, -start)
-    rightmost = F.least(segment, surplus + edits_after, F.length("rest") - width - start)
-    place = start + shift + 1
+    rightmost = F.least(segment, surplus + edits_after, length - width - start)
+    bucket = F.xxhash64("bucket", segment, F.substr("text", start + shift + 1, width))
     return (
         members.withColumn("segment", F.explode(F.sequence(F.lit(0), allowed)))
         .withColumns({"start": cut(segment), "width": cut(segment + 1) - cut(segment)})
         .where(leftmost <= rightmost)
         .withColumn("shift", F.explode(F.sequence(leftmost, rightmost)))
-        .select(
-            F.xxhash64("bucket", segment, F.substr("rest", place, width)).alias("bucket"),
-            "row",
-            F.overlay("rest", F.lit(""), place, width).alias("rest"),
-            (span - width).alias("span"),
-            "allowed",
-            (F.col("is_anchor") & (shift == 0)).alias("is_anchor"),
-            *kept,
-        )
+        .withColumns({"bucket": bucket, "is_anchor": F.col("is_anchor") & (shift == 0)})
+        .select(members.columns)
     )
 
 
-def _anchor_counts(anchors: DataFrame) -> DataFrame:
-    return anchors.groupBy("bucket").agg(F.count("*").alias("anchors"))
+def _sides(across: str | None) -> tuple[Column, Column]:
+    """A member's own side, and the side of its partners."""
+    return (F.col("row")[across], ~F.col("row")[across]) if across else (F.lit(True), F.lit(True))
 
 
-def _mark_splittable(crowd: DataFrame) -> DataFrame:
-    """Add ``splits``: whether the member is an anchor that gains from another split."""
-    is_anchor = F.col("is_anchor")
-    divisible = crowd.where(is_anchor & (F.col("span") > F.col("allowed")))
-    trial = _split(divisible, F.col("bucket").alias("parent"))
-    company = (
-        trial.join(measured(_anchor_counts(trial)), "bucket")
-        .groupBy(F.col("parent").alias("bucket"), "row")
-        .agg(F.sum("anchors").alias("company"))
-    )
-    gains = F.coalesce(F.col("company") <= F.col("anchors") * _SPLIT_GROWTH, F.lit(False))
-    marked = crowd.join(company, ["bucket", "row"], "left").withColumn("splits", is_anchor & gains)
-    return measured(marked.repartition(task_count(crowd.sparkSession)))
-
-
-def _meet(anchors: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+def _meet(anchors: DataFrame, members: DataFrame, across: str | None) -> DataFrame:
+    offers, seeks = (F.xxhash64("bucket", side).alias("key") for side in _sides(across))
     # Spark's size estimates ignore how texts multiply into members, so it must not broadcast them.
-    longer = anchors.select(*keys, F.col("row").alias("longer"), "allowed").hint("merge")
-    return longer.join(members.select(*keys, F.col("row").alias("shorter")), keys).drop(*keys)
-
-
-def _meet_in_tiles(crowd: DataFrame, tile_anchors: int) -> DataFrame:
-    """Compare the anchors that cannot be split with their whole bucket, salted over tasks."""
-    keys = ["bucket", "tile"]
-    tile = F.pmod(F.xxhash64("row"), F.ceil(F.col("anchors") / tile_anchors))
-    anchors = crowd.where(F.col("is_anchor") & ~F.col("splits")).withColumn("tile", tile)
-    copies = crowd.join(anchors.select(*keys).distinct(), "bucket")
-    return _meet(anchors, copies.repartition(task_count(crowd.sparkSession), *keys), keys)
+    longer = anchors.select(seeks, F.col("row").alias("longer"), "allowed").hint("merge")
+    return longer.join(members.select(offers, F.col("row").alias("shorter")), "key").drop("key")
 
 
 def _verify(candidates: DataFrame, column: str, within: Sequence[str]) -> DataFrame:

@@ -66,14 +66,15 @@ def rekeyed_items(lists: DataFrame, tolerance: Tolerance = TYPOS) -> DataFrame:
         )
     ).where(F.isnotnull("name"))
     names = materialize(
-        moved.groupBy("name", *_VERSIONS).agg(F.min("new_item_id").alias("new_item_id"))
+        moved.groupBy("name", *_VERSIONS, F.isnotnull("new_item_id").alias("is_added")).agg(
+            F.min("new_item_id").alias("new_item_id")
+        )
     )
 
     itself = F.struct(*names.columns)
-    neighbours = both_ways(near_pairs(names, "name", tolerance, within=_VERSIONS)).union(
-        names.select(itself, itself, F.lit(0))
-    )
-    options = neighbours.where(F.isnotnull("b.new_item_id")).select(
+    pairs = near_pairs(names, "name", tolerance, within=_VERSIONS, across="is_added")
+    neighbours = both_ways(pairs).union(names.select(itself, itself, F.lit(0)))
+    options = neighbours.where("b.is_added").select(
         *(f"a.{name}" for name in (*_VERSIONS, "name")),
         "b.new_item_id",
         F.col("b.name").alias("new_name"),
