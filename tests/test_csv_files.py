@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, rows_of
 from weftworks.plans.orders.enrich import enrich_orders
 from weftworks.plans.orders.ingest import HEADERS, REQUIRED, ingest_orders
 from weftworks.plans.orders.jobs import run_order_enrichment
+from weftworks.sources import csv_records
 from weftworks.sources.csv_files import infer_column_types
 from weftworks.sources.files import read_text_files
 from weftworks.sources.sinks import read_csv, write_csv
@@ -128,6 +129,21 @@ def test_files_read_in_blocks_equal_files_read_whole(spark, settings, tmp_path,
     assert_same_rows(split.quarantine, whole.quarantine)
 
 
+def test_an_unclosed_quote_gathers_no_file_and_loses_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "QUOTED_FIELD_BYTES", 2000)
+    plain, broken = "1,007,c,,,rug,\n", '1,007,c,,,"rug,\n'
+    texts = {
+        "stray.csv": f"{HEADER}\n{broken}{plain * 3000}",
+        "late_quote.csv": f'{HEADER}\n{broken}{plain * 2999}1,007,c,,,"rug",\n',
+        "always_open.csv": f"{HEADER}\n" + '1,007,c,,,"two\nlines",\n' * 3000,
+    }
+    files = read_text_files(spark, write_folder(tmp_path, texts), ".csv", 3, block_lines=50)
+    assert max(len(batch.records) for batch in csv_records.record_batches(files).collect()) <= 50
+    intake = ingest_orders(files)
+    assert dict(intake.rows.groupBy("file_path").count().collect()) == dict.fromkeys(texts, 3000)
+    assert rows_of(intake.quarantine, "record_no", "reason") == [(1, "open_quote")] * 2
+
+
 def test_a_single_file_can_stand_for_a_folder(spark, folder):
     rows = ingest_orders(read_text_files(spark, f"{folder}/ragged.csv", ".csv")).rows
     assert rows_of(rows, "file_path", "record_no") == [("ragged.csv", 2), ("ragged.csv", 6)]

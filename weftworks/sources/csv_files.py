@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import is_whole_number, plain_number
-from weftworks.sources.csv_records import fields, record_batches
+from weftworks.sources.csv_records import fields, has_open_quote, record_batches
 from weftworks.sources.files import OK, TextFiles
 
 # From the narrowest type to the widest; a column takes the widest that any field needs.
@@ -23,9 +23,9 @@ def scan_csv_files(
     """One row per record, with a text column for each entry of ``headers`` (name to header).
 
     ``record_no`` counts from 1 after the header; empty lines don't count and empty fields are
-    null. ``status`` is ``ok`` or ``wrong_field_count``, with the text in ``record``. A file
-    that cannot be used gives one row instead, numbered 0: ``empty_file``, or ``missing_column``
-    if it lacks the header of a ``required`` name.
+    null. ``status`` is ``ok``, or else ``open_quote`` or ``wrong_field_count`` with the text in
+    ``record``. A file that cannot be used gives one row instead, numbered 0: ``empty_file``, or
+    ``missing_column`` if it lacks the header of a ``required`` name.
     """
     header, is_usable = F.col("header"), F.isnull("problem")
     lacking = F.array_except(F.lit([headers[name] for name in required]), header)
@@ -43,7 +43,8 @@ def scan_csv_files(
     records = _each_record(batches, wanted).where((F.col("record_no") > 0) == is_usable)
 
     is_malformed = F.size("fields") != F.col("width")
-    problem = F.coalesce("problem", F.when(is_malformed, "wrong_field_count"))
+    flaw = F.when(has_open_quote(F.col("record")), "open_quote")
+    problem = F.coalesce("problem", flaw.when(is_malformed, "wrong_field_count"))
     return records.select(
         "file_path",
         "record_no",

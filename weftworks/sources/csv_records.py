@@ -2,7 +2,7 @@
 
 A quoted field can hold line breaks, so a block of lines from a large file may begin in the middle
 of a record. Each block therefore reports how it would end in either case. A window over those two
-flags settles which is true, and blocks that share a record are joined.
+flags settles which is true, and the rest of an unfinished record moves to the block that began it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,11 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,\n]*+[,\n]?+)*+\z'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_FIRST_RECORD = rf"\A(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\n"
+
+# A quote that stays open for more than this beyond its block is taken to be a stray one.
+QUOTED_FIELD_BYTES = 16 * 2**20
 
 _BLOCK = ["file_path", "block"]
 
@@ -30,7 +35,7 @@ def record_batches(files: TextFiles) -> DataFrame:
         {"first_no": F.lit(0).cast("bigint"), "header": F.get("records", 0)}
     )
     if not files.blocks.isEmpty():
-        batches = batches.unionByName(_numbered(_split(_joined_at_open_quotes(files.blocks))))
+        batches = batches.unionByName(_numbered(_split(_with_whole_records(files.blocks))))
     return batches.withColumn("header", fields(F.col("header")))
 
 
@@ -41,6 +46,11 @@ def fields(record: Column) -> Column:
     return F.when(has_quotes, F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def has_open_quote(record: Column) -> Column:
+    """Whether a field of the record starts with a quote that never closes."""
+    return record.contains('"') & ~record.rlike(_ALL_QUOTES_CLOSED)
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
@@ -51,37 +61,70 @@ def _split(texts: DataFrame) -> DataFrame:
     return texts.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 1)).drop("text")
 
 
-def _joined_at_open_quotes(blocks: DataFrame) -> DataFrame:
-    """Join each block that ends inside quotes with the next, and number the results from 0."""
+def _with_whole_records(blocks: DataFrame) -> DataFrame:
+    """Recut blocks so that none ends inside a record, and number the results from 0."""
     tasks = task_count(blocks.sparkSession)
     blocks = materialize(blocks.repartition(tasks, *_BLOCK))
-    earlier = _in_file_order().rowsBetween(Window.unboundedPreceding, -1)
-    groups = _block_ends(blocks).withColumn("joined", F.count_if(~F.col("ends_open")).over(earlier))
-    texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+    text, carried = F.col("text"), F.col("carried")
+    pieces = F.array(
+        F.struct(F.col("joined").alias("to"), F.substr(text, F.lit(1), carried).alias("piece")),
+        F.struct((F.col("joined") + 1).alias("to"), F.substr(text, carried + 1).alias("piece")),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
     return (
-        blocks.join(measured(groups), _BLOCK)
-        .repartition(tasks, "file_path", "joined")
-        .groupBy("file_path", F.col("joined").alias("block"))
-        .agg(F.array_join(texts, "").alias("text"))
+        blocks.join(measured(_carries(blocks)), _BLOCK)
+        .select(*_BLOCK, F.inline(pieces))
+        .where(F.col("to") >= 0)
+        .repartition(tasks, "file_path", "to")
+        .groupBy("file_path", F.col("to").alias("block"))
+        .agg(F.array_join(in_order, "").alias("text"))
     )
 
 
-def _block_ends(blocks: DataFrame) -> DataFrame:
-    """Whether each block ``ends_open``, that is, inside a quoted field."""
+def _carries(blocks: DataFrame) -> DataFrame:
+    """How many characters of each block are ``carried`` back, and to which ``joined`` block."""
+    as_if_open, length = F.concat(F.lit('"'), "text"), F.length("text")
+    rest_of_record = F.length(F.regexp_extract(as_if_open, _FIRST_RECORD, 0)) - 1
+    facts = blocks.select(
+        *_BLOCK,
+        length.alias("length"),
+        F.octet_length("text").alias("bytes"),
+        F.when(rest_of_record >= 0, rest_of_record).alias("rest_of_record"),
+        as_if_open.rlike(rf"\A{_QUOTED}").alias("closes_a_quote"),
+        (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).alias("if_begun_closed"),
+        (~as_if_open.rlike(_ALL_QUOTES_CLOSED)).alias("if_begun_open"),
+    )
+    begins_open = F.col("begins_open")
+    begins_a_record = ~begins_open | F.isnotnull("rest_of_record")
+    earlier = _in_file_order().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _with_open_ends(facts)
+        .withColumn("begins_open", F.lag("ends_open", default=False).over(_in_file_order()))
+        .select(
+            *_BLOCK,
+            (begins_open.cast("int") * F.coalesce("rest_of_record", "length")).alias("carried"),
+            (F.count_if(begins_a_record).over(earlier) - 1).alias("joined"),
+        )
+    )
+
 
-    def ends_open_after(start: str) -> Column:
-        return (~F.concat(F.lit(start), "text").rlike(_ALL_QUOTES_CLOSED)).cast("int")
+def _with_open_ends(facts: DataFrame) -> DataFrame:
+    """Add whether each block ``ends_open``: inside a quoted field that a later block closes."""
+    backwards = Window.partitionBy("file_path").orderBy(F.desc("block"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    closing_from = F.min(F.when(F.col("closes_a_quote"), F.col("end") - F.col("bytes"))).over(later)
+    will_close = F.coalesce(closing_from - F.col("end") <= QUOTED_FIELD_BYTES, F.lit(False))
+    cases = ("if_begun_closed", "if_begun_open")
 
     # A block whose end depends on its start either keeps or flips the state. Any other block
     # decides the state alone, as if the flips before it had not happened.
     flip, flips = F.col("if_begun_closed"), F.col("flips")
     overruled = F.when(flip == F.col("if_begun_open"), flips - flip).otherwise(0)
-    ends_open = (flips - F.max(overruled).over(_in_file_order())) % 2 == 1
-    cases = {"if_begun_closed": ends_open_after(""), "if_begun_open": ends_open_after('"')}
     return (
-        blocks.withColumns(cases)
+        facts.withColumn("end", F.sum("bytes").over(_in_file_order()))
+        .withColumns({case: (F.col(case) & will_close).cast("int") for case in cases})
         .withColumn("flips", F.sum(flip).over(_in_file_order()))
-        .select(*_BLOCK, ends_open.alias("ends_open"))
+        .withColumn("ends_open", (flips - F.max(overruled).over(_in_file_order())) % 2 == 1)
     )
 
 

@@ -6,11 +6,10 @@ as a table with one row per file: ``file_path`` and ``content``.
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftworks.sources.filesystem import Location
+from weftworks.sources.filesystem import Location, listed_files
 
 OK = "ok"
 
@@ -105,7 +104,7 @@ def _decoded(url: str) -> Column:
 
 def _empty_files(scan: DataFrame, extension: str) -> DataFrame:
     """Spark lists files of length 0 but reads no row for them. They must be reported too."""
-    urls = scan.sparkSession.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), "utf8")}))
+    urls = listed_files(scan)
     unread = urls.select(_decoded("url").alias("path")).join(scan, "path", "left_anti")
     wanted = unread.where(F.col("path").endswith(extension))
     return wanted.withColumns({"content": F.lit(b""), "length": F.lit(0)})

@@ -2,7 +2,16 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file that Spark has listed for a scan. The list never enters Python."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    urls = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, as_text).toDF(), spark).toDF("url")
 
 
 class Location:
@@ -23,6 +32,14 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Delete a folder. Only for folders that the caller made itself in this run."""
+        self._system.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, and have it removed when the application ends."""
         self._require_absent()
