@@ -13,6 +13,7 @@ from weftworks.plans.looms.allocation import typed_queue
 from weftworks.plans.looms.history import KpiHistory
 from weftworks.plans.sales.facts_store import MonthlyFactsStore
 from weftworks.sources.filesystem import Location
+from weftworks.sources.keyed_table import KeyedTable
 from weftworks.sources.stored_table import StoredTable
 
 SCHEMA = "day int, amount int"
@@ -103,3 +104,27 @@ def test_the_price_master_resumes_at_the_first_version_not_applied(spark, tmp_pa
 
     with pytest.raises(ValueError, match="older"):
         master.catch_up(lists.withColumn("version_no", F.lit(4)))
+
+
+def test_small_loads_do_not_rewrite_a_keyed_table_and_old_deltas_expire(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], max_deltas=2, retained_versions=1)
+    expected = {day: day * 7919 % 10_007 for day in range(5000)}
+    keyed.put(frame(spark, SCHEMA, expected.items()))
+    first_files = set(keyed.read().inputFiles())
+    for amount, day in enumerate([3, None, 3, 4, None]):
+        keyed.put(frame(spark, SCHEMA, [(day, amount)]))
+        expected[day] = amount
+
+    assert dict(keyed.read().collect()) == expected and keyed.read().count() == len(expected)
+    assert first_files < set(keyed.read().inputFiles())
+    assert len(list((tmp_path / "data").iterdir())) <= 3
+
+
+def test_a_keyed_table_keeps_the_greatest_version_through_replays_and_compaction(spark, tmp_path):
+    schema = "site string, issue int, loom int"
+    loads = [[("a", 2, 1), ("a", 2, 2), ("a", 1, 9)], [("a", 1, 3), ("b", 1, 4)], [("a", 2, 5)]]
+    for load in loads:
+        keyed = KeyedTable(spark, str(tmp_path), schema, ["site"], "issue", max_deltas=1)
+        keyed.put(frame(spark, schema, load).coalesce(1))
+    assert rows_of(keyed.read()) == [("a", 2, 1), ("a", 2, 2), ("b", 1, 4)]
+    assert len(keyed.read().inputFiles()) == 1

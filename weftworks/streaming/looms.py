@@ -1,18 +1,15 @@
 """Streams of planning snapshots."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.dates import hours_between
-from weftworks.operators.keys import replace_older_groups
 from weftworks.plans.looms.allocation import RULES, PlanRules, typed_queue
 from weftworks.plans.looms.ingest import PlanWorkbooks
 from weftworks.plans.looms.plan import ProductionPlan, plan_report
-from weftworks.plans.looms.snapshots import site, snapshot_date
+from weftworks.plans.looms.snapshots import site
+from weftworks.sources.keyed_table import KeyedTable
 from weftworks.sources.sinks import write_table
-from weftworks.sources.stored_table import StoredTable
 from weftworks.streaming.runner import Running, start, upsert_rows
 
 _PLAN_SCHEMA = """
@@ -29,16 +26,15 @@ def start_workbook_planning(
     An older or unusable file changes nothing; unusable ones are listed in ``quarantine``.
     """
     spark = workbooks.sparkSession
-    table = StoredTable(spark, f"{output_dir}/site_plans", _PLAN_SCHEMA)
+    table = KeyedTable(spark, f"{output_dir}/site_plans", _PLAN_SCHEMA, ["site"], "file_path")
 
     def plan_batch(files: DataFrame, batch_id: int) -> None:
-        books = PlanWorkbooks(files)
+        books = PlanWorkbooks(files, rules.file_prefix)
         write_table(books.quarantine(), f"{output_dir}/quarantine/batch_id={batch_id}")
         plan = ProductionPlan.of_workbooks(books, rules)
         # A file without free looms is stored as one row without a machine, so that it still wins.
         report = plan_report(plan.summary(), plan.kpis())
-        plans = books.usable_files().join(report, "file_path", "left")
-        table.merge(plans, partial(replace_older_groups, keys=["site"], version="file_path"))
+        table.put(books.usable_files().join(report, "file_path", "left"))
 
     writer = workbooks.writeStream.foreachBatch(plan_batch)
     query = start(spark, writer, output_dir, "site_plans", interval)
@@ -54,7 +50,7 @@ def start_queue_state(
     report = F.struct("file_path", earliest_row_first, "queue_end")
     looms = (
         typed_queue(queue)
-        .where(rules.is_on_roster() & snapshot_date().isNotNull())
+        .where(rules.is_on_roster() & rules.snapshot_date().isNotNull())
         .withColumn("site", site())
         .groupBy(*keys)
         .agg(
@@ -63,7 +59,7 @@ def start_queue_state(
             F.max(F.when(F.isnotnull("queue_end"), report)).alias("latest"),
         )
     )
-    deadline = rules.deadline(snapshot_date("latest.file_path"))
+    deadline = rules.deadline(rules.snapshot_date("latest.file_path"))
     state = looms.select(
         "*",
         "latest.file_path",

@@ -1,15 +1,15 @@
 """Streams of order lines."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.plans.orders.enrich import customer_totals, dated_lines, line_totals, with_value_tier
 from weftworks.streaming.runner import Running, append_rows, upsert_rows
 
+_SALTS = 1024
+
 
 def start_customer_totals(
     lines: DataFrame, output_dir: str, interval: str | None = None
@@ -40,17 +40,12 @@ def start_daily_sales(lines: DataFrame, output_dir: str, interval: str | None =
 def start_line_dedup(lines: DataFrame, output_dir: str, interval: str | None = None) -> Running:
     """Append each line to ``distinct_lines`` when it is first seen, and never again.
 
-    The state holds a SHA-256 digest per distinct line rather than the line.
+    The state holds SHA-256 digests of the distinct lines rather than the lines.
     """
     contents = lines.drop("row_id")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*contents.columns)), 256))
-    # On a stream, dropDuplicates would send every copy of a much repeated line to one task.
-    thinned = contents.mapInArrow(_distinct_per_batch, contents.schema)
-    first_seen = thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return append_rows(first_seen, output_dir, "distinct_lines", interval)
-
-
-def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+    # On a stream, dropDuplicates sends every copy of a line to one task, so a salted pass comes
+    # first. It lets only a bounded number of copies through.
+    salted = lines.withColumns({"digest": digest, "salt": F.pmod(F.xxhash64("row_id"), _SALTS)})
+    first_seen = salted.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
+    return append_rows(first_seen.select(contents.columns), output_dir, "distinct_lines", interval)

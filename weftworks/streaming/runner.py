@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weftworks.runtime import SHUFFLE_PARTITIONS, task_count
+from weftworks.sources.keyed_table import KeyedTable
 from weftworks.sources.stored_table import StoredTable
 
 _STATE_SETTINGS = {
@@ -60,12 +62,16 @@ def upsert_rows(
     """Keep the stored table ``name`` equal to a streaming aggregation by ``keys``.
 
     Each batch brings the full new values of the keys that it changed, so replaying it is harmless.
+    It rewrites the parts that it touches; without a ``part``, it is appended as a delta.
     """
-    spark = totals.sparkSession
-    table = StoredTable(spark, f"{output_dir}/{name}", totals.schema, part)
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, keys)
-    )
+    spark, path = totals.sparkSession, f"{output_dir}/{name}"
+    if part is None:
+        table = KeyedTable(spark, path, totals.schema, keys)
+        store = table.put
+    else:
+        table = StoredTable(spark, path, totals.schema, part)
+        store = partial(table.upsert, keys=keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
     return Running([start(spark, writer, output_dir, name, interval)], table.read)
 
 
