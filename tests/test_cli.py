@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from tests.builders import unpack_table, write_folder
+from tests.builders import unpack_table, workbook, write_folder
 from tests.compare import rows_of, sql_rows
 from weftworks.cli import main, named_queries
 
@@ -49,3 +49,42 @@ def test_csv_files_are_compared_in_the_columns_that_they_share(spark, tmp_path):
         (1, 2, 3, "added", *[None] * 5),
         (2, 3, 1, "changed", "Name", None, None, "Wool", None),
     ]
+
+
+def test_workbooks_of_any_layout_are_audited_by_file_and_row(spark, tmp_path):
+    first = [["Stock"], ["Name", "Qty"], ["Wool yarn", 1], ["Wool yarn", 2], ["Wool yarm", 3]]
+    second = [["Stock"], ["Qty", "Name", "Note"], [1, "WOOL yarn"], [2, "Wool yarn", "damp"]]
+    files = {"a.xlsx": workbook({"S": first}), "b.xlsx": workbook({"S": second}), "c.xlsx": b""}
+    folders = ["--input", write_folder(tmp_path / "in", files), "--output", f"{tmp_path}/out"]
+    main(["audit-table", *folders, "--format=xlsx", "--header-row=2", "--names", "Name"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/findings")) == [
+        ("a.xlsx", 5, "misspelt", "Name", "Wool yarm", "wool yarn"),
+        ("b.xlsx", 3, "duplicate", None, None, "a.xlsx:3"),
+        ("b.xlsx", 3, "variant", "Name", "WOOL yarn", "Wool yarn"),
+    ]
+    assert list(pd.read_parquet(tmp_path / "out/quarantine").file_path) == ["c.xlsx"]
+
+
+def test_differences_between_workbooks_name_their_rows(spark, tmp_path):
+    files = {
+        "old.xlsx": workbook({"Cover": [], "List": [["Item", "Price"], ["a", 2], ["b", 3]]}),
+        "new.xlsx": workbook({"List": [["Price", "Item"], [4, "b"]]}),
+    }
+    inputs = [f"{write_folder(tmp_path, files)}/{name}" for name in files]
+    options = ["--keys=Item", "--format=xlsx", "--sheet=List", f"--output={tmp_path}/out"]
+    main(["compare-tables", "--inputs", *inputs, *options])
+    columns = "Item change new_text old_file_path old_sheet_row new_sheet_row".split()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/differences"), *columns) == [
+        ("a", "removed", None, "old.xlsx", 2, None),
+        ("b", "changed", "4", "old.xlsx", 3, 2),
+    ]
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_outlook_is_for_the_month_of_its_date(medium_dir, tmp_path):
+    folder = unpack_table(medium_dir, "sales_workbooks", tmp_path / "in")
+    options = ["--as-of=2024-07-15", "--trees=5", f"--output={tmp_path}/out"]
+    main(["outlook", "--input", folder, *options])
+    outlook = pd.read_parquet(tmp_path / "out/outlook")
+    assert set(outlook.month.astype(str)) == {"2024-07-01"} and outlook.sku.is_unique
+    assert outlook.forecast.min() >= 0 and outlook.forecast.max() > 0

@@ -116,9 +116,9 @@ def test_sales_exports_are_read_by_position_from_the_first_tab(spark, tmp_path):
         ("a/good.xlsx", 7, "Итого", *[None] * 5, 2.0, *[None] * 4),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [
-        ("a/second_tab.xlsx", "missing_column"),
-        ("b/shifted.xlsx", "missing_column"),
-        ("b/text.xlsx", "unreadable"),
+        ("a/second_tab.xlsx", "missing_column", None),
+        ("b/shifted.xlsx", "missing_column", None),
+        ("b/text.xlsx", "unreadable", "BadZipFile('File is not a zip file')"),
     ]
 
 

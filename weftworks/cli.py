@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from weftworks.plans.orders import queries as order_queries
 from weftworks.plans.sales import jobs as sales_jobs
 from weftworks.plans.sales import queries as sales_queries
 from weftworks.runtime import build_session
+from weftworks.sources.any_workbooks import ORIGIN, read_any_workbooks
+from weftworks.sources.files import read_files
 from weftworks.sources.sinks import read_csv, write_csv, write_table
 from weftworks.streaming import queries as stream_queries
 
@@ -87,8 +89,11 @@ def _parser() -> argparse.ArgumentParser:
 
     compare = command("compare-workbooks", _compare_workbooks, input=planning_files)
     compare.add_argument("--keys", nargs="+", default=loom_jobs.PROGRAM_KEY)
-    for subparser in (compare, command("ingest-plans", _ingest_plans, input=planning_files)):
+    ingest = command("ingest-plans", _ingest_plans, input=planning_files)
+    for subparser in (compare, ingest):
         subparser.add_argument("--sheet", choices=SHEETS, default=PROGRAMS.tab)
+    for subparser in (plan, compare, ingest):
+        subparser.add_argument("--file-prefix", default=RULES.file_prefix, help="precedes the date")
 
     command("ingest-sales", _ingest_sales, input="folder of sales export workbooks")
     forecast = command("forecast", _forecast, input="folder of sales export workbooks")
@@ -97,11 +102,15 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--excluded-month", default=DEFAULTS.excluded_month, **month)
     forecast.add_argument("--cutoff", default=DEFAULTS.cutoff, help="first held-out month", **month)
     forecast.add_argument("--roll-threshold-cm", type=float, default=DEFAULTS.roll_threshold_cm)
-    forecast.add_argument("--trees", type=int, default=DEFAULTS.trees)
-    forecast.add_argument("--seed", type=int, default=DEFAULTS.seed)
-    forecast.add_argument("--split-features", type=int, help="tried per split (default: all)")
-    forecast.add_argument("--max-depth", type=int, help="of the trees (default: unlimited)")
-    forecast.add_argument("--min-leaf-rows", type=int, default=DEFAULTS.min_leaf_rows)
+    outlook = command("outlook", _outlook, input="folder of sales export workbooks")
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    outlook.add_argument("--as-of", help="today (default: the day after the last sale)", **day)
+    for subparser in (forecast, outlook):
+        subparser.add_argument("--trees", type=int, default=DEFAULTS.trees)
+        subparser.add_argument("--seed", type=int, default=DEFAULTS.seed)
+        subparser.add_argument("--split-features", type=int, help="tried per split (default: all)")
+        subparser.add_argument("--max-depth", type=int, help="of the trees (default: unlimited)")
+        subparser.add_argument("--min-leaf-rows", type=int, default=DEFAULTS.min_leaf_rows)
 
     command("ingest-orders", _ingest_orders, input="folder of order CSV files")
     command("enrich-orders", _enrich_orders, input="folder of order CSV files")
@@ -111,13 +120,15 @@ def _parser() -> argparse.ArgumentParser:
     database = command("audit-database", _audit_database, url="JDBC URL", table="table to read")
     database.add_argument("--split-column", default="row_id", help="indexed whole-number column")
 
-    audit = command("audit-table", _audit_table, input="any table")
+    audit = command("audit-table", _audit_table, input="any table, or workbooks")
     audit.add_argument("--names", nargs="+", default=(), help="columns to check for typing errors")
     tables = command("compare-tables", _compare_tables)
     tables.add_argument("--inputs", nargs="+", required=True, help="the tables, oldest first")
     tables.add_argument("--keys", nargs="+", required=True, help="columns that identify a row")
     for subparser in (audit, tables):
-        subparser.add_argument("--format", choices=_READERS, default="parquet")
+        subparser.add_argument("--format", choices=[*_READERS, "xlsx"], default="parquet")
+        subparser.add_argument("--sheet", default=0, help="of the workbooks (default: the first)")
+        subparser.add_argument("--header-row", type=int, default=1, help="of the workbooks")
         subparser.add_argument("--ignore", nargs="+", default=(), help="columns to leave out")
 
     query = command("query", _query, data="folder that holds the input tables")
@@ -130,24 +141,44 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _settings(kind: type, options: argparse.Namespace):
+    """A dataclass with the values of the options that are named like its fields."""
+    given = vars(options)
+    return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+
+
+def _read_any(
+    spark: SparkSession, options: argparse.Namespace, path: str, quarantine: str
+) -> DataFrame:
+    if options.format in _READERS:
+        return _READERS[options.format](spark, path).drop(*options.ignore)
+    intake = read_any_workbooks(read_files(spark, path, ".xlsx"), options.sheet, options.header_row)
+    write_table(intake.quarantine, f"{options.output}/{quarantine}")
+    return intake.rows.drop(*options.ignore)
+
+
+def _origin(options: argparse.Namespace) -> Sequence[str]:
+    return () if options.format in _READERS else ORIGIN
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill each loom's free hours and report its area KPIs."""
-    rules = PlanRules(
-        tuple(options.roster), options.deadline_days, options.deadline_hour, options.cover_size
-    )
+    rules = replace(_settings(PlanRules, options), roster=tuple(options.roster))
     return loom_jobs.run_production_plan(spark, options.input, options.output, rules)
 
 
 def _compare_workbooks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report what changed between each site's successive workbooks."""
     return loom_jobs.run_workbook_comparison(
-        spark, options.input, options.output, options.sheet, options.keys
+        spark, options.input, options.output, options.sheet, options.keys, options.file_prefix
     )
 
 
 def _ingest_plans(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load one sheet of all planning workbooks into a table."""
-    return loom_jobs.run_sheet_ingest(spark, options.input, options.output, options.sheet)
+    return loom_jobs.run_sheet_ingest(
+        spark, options.input, options.output, options.sheet, options.file_prefix
+    )
 
 
 def _ingest_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -157,13 +188,18 @@ def _ingest_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast and rank next month's demand per size and design."""
-    values = {field.name: getattr(options, field.name) for field in fields(ForecastSettings)}
-    settings = ForecastSettings(**values)
+    settings = _settings(ForecastSettings, options)
     ranked = _FORECASTS[options.model](spark, options.input, options.output, settings)
     spark.read.parquet(f"{options.output}/rank_metrics").show()
     return ranked
 
 
+def _outlook(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Forecast each SKU's demand in the current month, to stock by."""
+    settings = _settings(ForecastSettings, options)
+    return forecast_jobs.run_outlook(spark, options.input, options.output, options.as_of, settings)
+
+
 def _ingest_orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load order CSV files into a table."""
     return order_jobs.run_order_ingest(spark, options.input, options.output)
@@ -193,15 +229,17 @@ def _audit_database(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _audit_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the duplicates and misspellings in any table."""
-    rows = _READERS[options.format](spark, options.input).drop(*options.ignore)
-    return any_table.run_table_audit(rows, options.output, options.names)
+    rows = _read_any(spark, options, options.input, "quarantine")
+    return any_table.run_table_audit(rows, options.output, options.names, _origin(options))
 
 
 def _compare_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report what changed between versions of any keyed table."""
-    read = _READERS[options.format]
-    tables = [read(spark, path).drop(*options.ignore) for path in options.inputs]
-    return any_table.run_table_comparison(tables, options.keys, options.output)
+    tables = [
+        _read_any(spark, options, path, f"quarantine_{number}")
+        for number, path in enumerate(options.inputs, start=1)
+    ]
+    return any_table.run_table_comparison(tables, options.keys, options.output, _origin(options))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,7 +1,8 @@
 """Audits that need no rules and no known schema. A rerun replaces the outputs of the run before."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,27 @@ from weftworks.operators import diff
 from weftworks.operators.flaws import spelling_variants
 from weftworks.operators.profile import profile_columns
 from weftworks.plans.audit.spelling import corrections
+from weftworks.runtime import measured
 from weftworks.sources.sinks import write_table, write_tables
 
 
-def run_table_audit(rows: DataFrame, output_dir: str, names: Sequence[str] = ()) -> DataFrame:
+def run_table_audit(
+    rows: DataFrame, output_dir: str, names: Sequence[str] = (), origin: Sequence[str] = ()
+) -> DataFrame:
     """Write a table's flaws, and return its ``column_summary``. ``rows`` is read several times.
 
     ``duplicates`` are the rows that occur repeatedly, apart from case and white space, and
     ``variants`` the values that differ from a more frequent one only in those. ``corrections``
     covers typing errors in the columns that hold ``names``; in codes and numbers, near values are
     no errors. The summary adds to each column's profile how many rows these two affect.
+
+    ``origin`` are columns that say where a row comes from, such as its file and row number. They
+    are not audited; instead ``findings`` lists every flaw under the origin of its row.
     """
-    rows, names = rows.toDF(*_addressable(rows.columns)), _addressable(names)
+    located, names = rows.toDF(*_addressable(rows.columns)), _addressable(names)
+    rows = located.drop(*origin)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    folded = rows.withColumns({name: fold(F.col(name)) for name in texts})
+    folded = located.withColumns({name: fold(F.col(name)) for name in texts})
     copies = folded.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     tables = {"duplicates": copies.where(F.col("copies") > 1)}
     if texts:
@@ -32,6 +40,9 @@ def run_table_audit(rows: DataFrame, output_dir: str, names: Sequence[str] = ())
     if names:
         tables["corrections"] = corrections(rows, names)
     written = write_tables(tables, output_dir)
+    if origin:
+        findings = [_repeated_rows(folded, origin), *_stray_cells(located, texts, origin, written)]
+        write_table(reduce(DataFrame.union, findings), f"{output_dir}/findings")
 
     summary = profile_columns(rows)
     affected = [
@@ -46,12 +57,13 @@ def run_table_audit(rows: DataFrame, output_dir: str, names: Sequence[str] = ())
 
 
 def run_table_comparison(
-    tables: Sequence[DataFrame], keys: Sequence[str], output_dir: str
+    tables: Sequence[DataFrame], keys: Sequence[str], output_dir: str, origin: Sequence[str] = ()
 ) -> DataFrame:
     """Compare each table with the one before, in the columns that all have.
 
     Writes and returns the ``differences``, in which the tables are numbered from 1, and writes
     their ``change_counts``. Of rows that share a key, the one with the least values counts.
+    ``origin`` columns are not compared; each difference gives them for its old and its new row.
     """
     tables, keys = [each.toDF(*_addressable(each.columns)) for each in tables], _addressable(keys)
     shared = [name for name in tables[0].columns if all(name in each.columns for each in tables)]
@@ -63,13 +75,51 @@ def run_table_comparison(
     numbers = tables[0].sparkSession.range(1, len(tables))
     pairs = numbers.select("id", F.col("id") + 1).toDF(*diff.PAIR)
 
-    compared = [name for name in shared if name not in keys]
-    changes = diff.differences(diff.align(rows, pairs, "_table", keys, compared))
+    aligned = diff.align(rows, pairs, "_table", keys, [n for n in shared if n not in keys])
+    for side, name in product(("old", "new"), origin):
+        row = F.col(side)
+        aligned = aligned.withColumns({f"{side}_{name}": row[name], side: row.dropFields(name)})
+    changes = diff.differences(aligned)
     written = write_table(changes, f"{output_dir}/differences")
     write_table(diff.change_counts(written, pairs, keys), f"{output_dir}/change_counts")
     return written
 
 
+def _repeated_rows(folded: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """A finding for each row that repeats an earlier one, which is the one to ``prefer``."""
+    content = F.struct(*folded.drop(*origin).columns).alias("content")
+    rows = folded.select(F.struct(*origin).alias("origin"), content)
+    groups = rows.groupBy("content").agg(F.min("origin").alias("first"), F.count("*").alias("rows"))
+    nothing = F.lit(None).cast("string")
+    return (
+        rows.join(measured(groups.where(F.col("rows") > 1)), "content")
+        .where(F.col("origin") != F.col("first"))
+        .select(
+            "origin.*",
+            F.lit("duplicate").alias("issue"),
+            nothing.alias("column_name"),
+            nothing.alias("value"),
+            F.concat_ws(":", *(F.col("first")[name] for name in origin)).alias("prefer"),
+        )
+    )
+
+
+def _stray_cells(
+    rows: DataFrame, texts: Sequence[str], origin: Sequence[str], flaws: Mapping[str, DataFrame]
+) -> Iterator[DataFrame]:
+    """Findings for the cells that ``variants`` and ``corrections`` apply to."""
+    value = F.col("value")
+    kinds = [
+        ("variant", "variants", {"variant": value}, "usual"),
+        ("misspelt", "corrections", {"spelling": fold(value)}, "correction"),
+    ]
+    for issue, table, key, better in kinds:
+        if table in flaws:
+            cells = rows.unpivot(list(origin), texts, "column_name", "value").withColumns(key)
+            found = cells.join(flaws[table], ["column_name", *key])
+            yield found.select(*origin, F.lit(issue), "column_name", value, better)
+
+
 def _addressable(columns: Sequence[str]) -> list[str]:
     """The names with underscores for dots and backticks, which Spark would read as syntax."""
     return [name.replace(".", "_").replace("`", "_") for name in columns]

@@ -7,8 +7,9 @@ from weftworks.operators.flaws import copied_files
 from weftworks.plans.audit import checks, cleaning, jobs, spelling, versions
 from weftworks.plans.audit.any_table import run_table_audit
 from weftworks.plans.audit.master import PriceMaster
-from weftworks.plans.sales.ingest import EXPORT_SHEET, ingest_sales
+from weftworks.plans.sales.ingest import ingest_sales
 from weftworks.runtime import scratch_dir
+from weftworks.sources.any_workbooks import ORIGIN, read_any_workbooks
 from weftworks.sources.files import read_files
 from weftworks.sources.tables import read_table, table_path
 
@@ -27,8 +28,15 @@ def audit_and_clean_job(spark: SparkSession, data_dir: str, output_dir: str = ""
 def workbook_audit_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The columns of the sales workbooks, after writing their duplicates and misspellings."""
     intake = ingest_sales(read_files(spark, table_path(data_dir, "sales_workbooks"), ".xlsx"))
-    lines = intake.rows.select(*EXPORT_SHEET.columns)
-    return run_table_audit(lines, output_dir or scratch_dir(spark), names=["collection"])
+    return run_table_audit(intake.rows, output_dir or scratch_dir(spark), ["collection"], ORIGIN)
+
+
+def workbook_findings_job(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Repeated rows and stray spellings in all columns of the program sheets, by file and row."""
+    files = read_files(spark, table_path(data_dir, "plan_workbooks"), ".xlsx")
+    output_dir = output_dir or scratch_dir(spark)
+    run_table_audit(read_any_workbooks(files, "Programs").rows, output_dir, origin=ORIGIN)
+    return spark.read.parquet(f"{output_dir}/findings")
 
 
 def price_list_master_upsert(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.sources.files import OK, Intake
+from weftworks.sources.files import Intake
 from weftworks.sources.workbooks import Field, Sheet, WorkbookScan, as_number, as_time_text
 
 # The export's first sheet: three title rows, then these headers in these columns.
@@ -28,10 +28,7 @@ EXPORT_SHEET = Sheet(
 
 def ingest_sales(files: DataFrame) -> Intake:
     """The lines of all export workbooks, keyed by ``file_path`` and ``sheet_row``."""
-    scan = WorkbookScan(files, [EXPORT_SHEET])
-    status = F.col("status")
-    unusable = scan.statuses().where(status != OK).select("file_path", status.alias("reason"))
-    return Intake(rows=scan.rows(EXPORT_SHEET), quarantine=unusable)
+    return WorkbookScan(files, [EXPORT_SHEET]).intake(EXPORT_SHEET)
 
 
 def in_source_order(lines: DataFrame) -> DataFrame:

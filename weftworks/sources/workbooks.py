@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from weftworks.functions.dates import day_first_time, serial_time
 from weftworks.functions.numbers import plain_number
 from weftworks.runtime import materialize, spread
-from weftworks.sources.files import OK
+from weftworks.sources.files import OK, Intake
 from weftworks.sources.xlsx import DAMAGE, Cell, Workbook, column_number
 
 _BATCH_ROWS = 10_000
@@ -45,13 +45,15 @@ class Field:
     """A wanted column. It is text unless ``reader`` converts it.
 
     With a ``letter`` the header must stand in that column. Without, it may stand anywhere, and
-    fields that share a header take its occurrences from left to right.
+    fields that share a header take its occurrences from left to right. A field that is not
+    ``required`` is null in files that lack it.
     """
 
     name: str
     header: str
     reader: Callable[[Column, Column], Column] | None = None
     letter: str | None = None
+    required: bool = True
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,7 @@ class WorkbookScan:
             {
                 "file_path": pa.string(),
                 "status": pa.string(),
+                "error": pa.string(),
                 "row_counts": pa.list_(pa.int64()),
                 "sheet_row": pa.int64(),
                 **dict.fromkeys(self._names.values(), _CELLS),
@@ -95,9 +98,15 @@ class WorkbookScan:
     def statuses(self) -> DataFrame:
         """Each file's ``status`` and, if that is ``ok``, the ``row_counts`` of its sheets.
 
-        The other statuses are ``unreadable``, ``missing_sheet`` and ``missing_column``.
+        The others are ``missing_sheet``, ``missing_column`` and ``unreadable``, with its ``error``.
         """
-        return self._scan.where(F.isnotnull("status")).select("file_path", "status", "row_counts")
+        files = self._scan.where(F.isnotnull("status"))
+        return files.select("file_path", "status", "error", "row_counts")
+
+    def intake(self, sheet: Sheet) -> Intake:
+        """A sheet's :meth:`rows`, and the files that are not ``ok``."""
+        unusable = self.statuses().where(F.col("status") != OK).drop("row_counts")
+        return Intake(self.rows(sheet), unusable.withColumnRenamed("status", "reason"))
 
     def rows(self, sheet: Sheet) -> DataFrame:
         """The typed rows below a sheet's header that are not blank, from all ``ok`` files."""
@@ -130,11 +139,11 @@ def _unpack_files(
 def _unpack_file(path: str, content: bytes, sheets: Sequence[Sheet]) -> Iterator[tuple]:
     try:
         book = Workbook(content)
-        tabs = {**dict(enumerate(book.sheets)), **{name: name for name in book.sheets}}
-        found = [_data_rows(book.rows(tabs[s.tab]), s) for s in sheets if s.tab in tabs]
-    except DAMAGE:
-        status = "unreadable"
+        found = [_data_rows(book.rows(book.tabs[s.tab]), s) for s in sheets if s.tab in book.tabs]
+    except DAMAGE as damage:
+        status, error = "unreadable", ascii(damage)
     else:
+        error = None
         if len(found) < len(sheets):
             status = "missing_sheet"
         else:
@@ -142,12 +151,13 @@ def _unpack_file(path: str, content: bytes, sheets: Sequence[Sheet]) -> Iterator
 
     no_cells = [None] * len(sheets)
     if status != OK:
-        yield path, status, None, None, *no_cells
+        yield path, status, error, None, None, *no_cells
         return
-    yield path, OK, [len(rows) for rows in found], None, *no_cells
+    yield path, OK, None, [len(rows) for rows in found], None, *no_cells
     for at, rows in enumerate(found):
         before, after = no_cells[:at], no_cells[at + 1 :]
-        yield from ((path, None, None, row_no, *before, cells, *after) for row_no, cells in rows)
+        for row_no, cells in rows:
+            yield path, None, None, None, row_no, *before, cells, *after
 
 
 def _data_rows(rows: Iterable[tuple[int, dict[int, Cell]]], sheet: Sheet) -> list[tuple] | None:
@@ -169,7 +179,7 @@ def _locate(fields: Sequence[Field], header: dict[int, Cell]) -> list[int] | Non
         places -= set(columns)
         if field.letter:
             places &= {column_number(field.letter)}
-        if not places:
+        if field.required and not places:
             return None
-        columns.append(min(places))
+        columns.append(min(places, default=0))
     return columns

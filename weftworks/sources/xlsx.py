@@ -41,7 +41,10 @@ def column_number(letters: str) -> int:
 
 
 class Workbook:
-    """An opened workbook. ``sheets`` maps sheet names, in tab order, to archive members."""
+    """An opened workbook. ``sheets`` maps sheet names, in tab order, to archive members.
+
+    ``tabs`` maps both the names and their positions from 0 to the names.
+    """
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -54,6 +57,7 @@ class Workbook:
         for sheet in ElementTree.fromstring(self._archive.read(book)).iterfind(".//{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             self.sheets[attributes["name"]] = links[attributes["id"]][1]
+        self.tabs = dict(enumerate(self.sheets)) | {name: name for name in self.sheets}
 
         strings = dict(links.values()).get("sharedStrings")
         self._strings = [_text(item) for item in self._children(strings, "*")] if strings else []
