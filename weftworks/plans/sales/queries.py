@@ -99,6 +99,11 @@ def sales_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lines(read_table(spark, data_dir, "carpet_sales"))
 
 
+def sales_outlying_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dated far from all other sales or from their load, which suggests a typing error."""
+    return quality.outlying_dates(read_table(spark, data_dir, "carpet_sales"))
+
+
 def sku_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose lines disagree on collection, design or size, which splits their series."""
     return quality.attribute_conflicts(_typed(spark, data_dir))
