@@ -68,8 +68,19 @@ def test_unseen_pages_without_telling_markup_are_judged_by_words_and_links(spark
     assert extract(spark, tree, *pages) == expected
 
 
+def test_short_paragraphs_stay_with_their_container_and_unmarked_comments_go(spark, tree):
+    pages, expected = [], []
+    for seed in range(20):
+        blocks = [prose(seed + n, words) for n, words in enumerate([5, 1, 40 + seed, 2, 1, 30, 3])]
+        body = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
+        comments = f"<div><h3>Comments (2)</h3><p>{prose(seed, 90)}<p>{prose(seed, 50)}</div>"
+        pages.append(f"{MENU}<div>{prose(seed, 7)}</div><div>{body}</div>{MENU}{comments}")
+        expected.append("\n\n".join(blocks))
+    assert extract(spark, tree, *pages) == expected
+
+
 def test_a_tree_follows_the_table_that_it_is_trained_on(spark):
-    rows = [(f"<p>{prose(n, 30)}<p>{prose(n, 2)}", prose(n, 2)) for n in range(5)]
+    rows = [(f"<p>{prose(n, 30)}<p>{prose(n, 2)}", prose(n, 2)) for n in range(10)]
     short_only = train_block_tree(spark.createDataFrame(rows, "html string, text string"))
     assert extract(spark, short_only, f"<p>{prose(9, 40)}<p>tiny one") == ["tiny one"]
 
@@ -78,7 +89,7 @@ def test_odd_rows_keep_their_place(spark, tree):
     long_page = "<article>" + "<div><p><b>word</i>" * 20_000
     rows = [(1, "u", None), (1, "u", None), (None, None, ""), (2, "v", long_page), (3, "w", "<")]
     result = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)), tree)
-    texts = ["", "", "", "\n\n".join(["word"] * 20_000), ""]
+    texts = ["", "", "", "\n\n".join(["word"] * 20_000), "<"]
     assert_same_rows(result, [(*row[:2], text) for row, text in zip(rows, texts)])
     assert extract(spark, tree) == []
 

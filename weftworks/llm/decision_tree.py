@@ -1,6 +1,6 @@
 """A classification tree that is grown on a small table and applied as a Spark expression."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,26 +20,25 @@ class Split:
 
 
 def grow_tree(
-    features: pd.DataFrame, labels: np.ndarray, depth: int, min_leaf: int
+    features: pd.DataFrame, labels: np.ndarray, depth: int, min_leaf: int, first: Sequence[str] = ()
 ) -> Split | bool:
-    """Split by Gini impurity. Ties go to the earlier feature, and an even leaf says no."""
+    """Split on the ``first`` features while they divide the rows, and then by Gini impurity.
+
+    Ties go to the earlier feature, and an even leaf says no.
+    """
     verdict = bool(2 * labels.sum() > len(labels))
     if depth == 0 or labels.all() or not labels.any():
         return verdict
-    cuts = []
-    for name, column in features.items():
-        values = np.unique(column)
-        for threshold in (values[:-1] + values[1:]) / 2:
-            is_low = column.to_numpy() <= threshold
-            if min_leaf <= is_low.sum() <= len(labels) - min_leaf:
-                impurity = sum(side.size * side.var() for side in (labels[is_low], labels[~is_low]))
-                cuts.append((round(impurity, 9), name, float(threshold)))
-    if not cuts:
+    cuts = {name: _best_cut(features[name].to_numpy(), labels, min_leaf) for name in features}
+    impurities = {name: round(cut[0], 9) for name, cut in cuts.items() if cut[0] < np.inf}
+    if not impurities:
         return verdict
-    _, name, threshold = min(cuts, key=lambda cut: cut[0])
+    name = next(filter(impurities.__contains__, first), min(impurities, key=impurities.get))
+    _, threshold = cuts[name]
     is_low = features[name].to_numpy() <= threshold
     low, high = (
-        grow_tree(features[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low)
+        grow_tree(features[side], labels[side], depth - 1, min_leaf, first)
+        for side in (is_low, ~is_low)
     )
     return low if low == high else Split(name, threshold, low, high)
 
@@ -50,3 +49,15 @@ def decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:
         return F.lit(tree)
     at_most, above = decide(tree.at_most, features), decide(tree.above, features)
     return F.when(features[tree.feature] <= tree.threshold, at_most).otherwise(above)
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+    """The least impurity that a threshold on these values leaves, and that threshold."""
+    order = np.argsort(values)
+    values, yes_below = values[order], labels[order].cumsum()[:-1]
+    below = np.arange(1, len(values))
+    above, yes_above = len(values) - below, labels.sum() - yes_below
+    impurity = yes_below * (1 - yes_below / below) + yes_above * (1 - yes_above / above)
+    impurity[(values[1:] == values[:-1]) | (np.minimum(below, above) < min_leaf)] = np.inf
+    at = impurity.argmin()
+    return float(impurity[at]), float(values[at : at + 2].mean())

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from functools import reduce
 from html.parser import HTMLParser
+from operator import and_
 from typing import NamedTuple
 
 # Elements that stay within a line of text. All others end a block.
@@ -16,6 +18,8 @@ _INVISIBLE = frozenset(
     video""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that give structure to a text rather than to the page. Their parent is their container.
+_TEXT_PARTS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Elements, roles and words of class names by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -40,11 +44,18 @@ _HIDDEN, _LINK, _HEADING, _ARTICLE, _FURNITURE = (1 << bit for bit in range(5))
 _LOOSE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x20]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags, and what the markup around it says."""
+    """A run of text between two block-level tags, and what the markup around it says.
+
+    The main container is the one with the most unlinked words.
+    """
 
     text: str
     words: int
@@ -52,6 +63,7 @@ class Block(NamedTuple):
     is_heading: bool
     in_article: bool
     in_furniture: bool
+    in_main_container: bool = False
 
 
 def flatten(html: str) -> list[Block]:
@@ -60,23 +72,30 @@ def flatten(html: str) -> list[Block]:
     parser.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     parser.close()
     parser.end_block()
-    return parser.blocks
+
+    words_in = Counter()
+    for container, block in parser.blocks:
+        words_in[container] += block.words * (1 - block.link_density) * (not block.in_furniture)
+    main = {container for container, _ in (+words_in).most_common(1)}
+    return [Block(*block[:-1], container in main) for container, block in parser.blocks]
 
 
 class _Element(NamedTuple):
-    """An open element, its marks, and the nearest block-level element at or above it."""
+    """An open element, its marks, and the nearest block-level element and container around it."""
 
     tag: str
     marks: int
     block: str
+    container: tuple[int, int]
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[tuple[int, int], Block]] = []
+        self._comments_have_begun = False
         self._runs: list[tuple[str, int]] = []
-        self._open = [_Element("", 0, "")]
+        self._open = [_Element("", 0, "", (0, 0))]
         self._open_count = Counter()
 
     def handle_starttag(self, tag, attrs):
@@ -89,9 +108,10 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            _, marks, around = self._open[-1]
-            marks = _marks(tag, dict(attrs), marks)
-            self._open.append(_Element(tag, marks, around if tag in _INLINE else tag))
+            _, marks, block, container = self._open[-1]
+            if tag not in _INLINE:
+                block, container = tag, container if tag in _TEXT_PARTS else self.getpos()
+            self._open.append(_Element(tag, _marks(tag, dict(attrs), marks), block, container))
             self._open_count[tag] += 1
 
     def handle_endtag(self, tag):
@@ -115,10 +135,22 @@ class _BlockParser(HTMLParser):
         if "  " in text or not text.isprintable():
             text = _LOOSE_SPACE.sub(" ", text)
         if text := text.strip(" "):
-            linked = sum(size for size, marks in visible if marks & _LINK) / len(text)
-            marked = (_HEADING, _ARTICLE, _FURNITURE)
-            wholly = (all(marks & mark for _, marks in visible or runs) for mark in marked)
-            self.blocks.append(Block(text, text.count(" ") + 1, min(linked, 1), *wholly))
+            linked = sum(size for size, marks in visible if marks & _LINK)
+            self._add_block(text, linked, reduce(and_, (marks for _, marks in visible or runs)))
+
+    def _add_block(self, text: str, linked_chars: int, marks: int):
+        # Within a declared article, only a count tells readers' comments from a section on them.
+        if marks & _HEADING and self.blocks and _COMMENTS_HEADING.fullmatch(text):
+            self._comments_have_begun |= not marks & _ARTICLE or any(map(str.isdigit, text))
+        block = Block(
+            text,
+            words=text.count(" ") + 1,
+            link_density=min(linked_chars / len(text), 1),
+            is_heading=bool(marks & _HEADING),
+            in_article=bool(marks & _ARTICLE),
+            in_furniture=bool(marks & _FURNITURE) or self._comments_have_begun,
+        )
+        self.blocks.append((self._open[-1].container, block))
 
     def _has_block_inside(self, tag: str) -> bool:
         """Whether an inline element's end tag is misplaced, and must not close what is open."""

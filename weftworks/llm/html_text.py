@@ -20,8 +20,11 @@ from weftworks.llm.html_blocks import Block, flatten
 
 MAX_TRAINING_BLOCKS = 50_000
 
+# The tree asks about these first, so that it learns apart from pages with and without such markup.
+_DECLARED = ("in_furniture", "page_has_article", "in_article")
 _BLOCK_BREAK = "\n\n"
 _CONTENT_MARK = "\N{PILCROW SIGN}"
+_TEXT_BORDER = "<!--text-->"
 _FIELD_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 _BLOCKS = pa.list_(
     pa.struct({name: _FIELD_TYPES[kind] for name, kind in Block.__annotations__.items()})
@@ -29,9 +32,11 @@ _BLOCKS = pa.list_(
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
-    """A few made-up pages in common layouts, as ``html`` with its main ``text``."""
+    """A few made-up articles, each in every one of a few layouts, as ``html`` with its main ``text``."""
     marked = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
-    pages = marked.split("<!DOCTYPE html>")[1:]
+    originals = [page.split(_TEXT_BORDER) for page in marked.split("<!DOCTYPE html>")[1:]]
+    articles = [parts[1] for parts in originals if len(parts) > 1]
+    pages = sorted({article.join(parts[::2]) for parts in originals for article in articles})
     texts = (
         _BLOCK_BREAK.join(block.text for block in flatten(page) if _CONTENT_MARK in block.text)
         for page in pages
@@ -41,7 +46,7 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(unmarked)).coalesce(1)
 
 
-def train_block_tree(labelled: DataFrame, depth: int = 7, min_leaf: int = 2) -> Split | bool:
+def train_block_tree(labelled: DataFrame, depth: int = 8, min_leaf: int = 8) -> Split | bool:
     """A tree from a small table of ``html`` and the ``text`` that should be extracted from it."""
     blocks = _with_blocks(labelled.select("text", "html")).select(
         "*", F.posexplode("blocks").alias("index", "block")
@@ -55,7 +60,7 @@ def train_block_tree(labelled: DataFrame, depth: int = 7, min_leaf: int = 2) ->
     table = examples.limit(MAX_TRAINING_BLOCKS + 1).toArrow().to_pandas()
     if len(table) > MAX_TRAINING_BLOCKS:
         raise ValueError(f"The labelled pages have more than {MAX_TRAINING_BLOCKS} blocks.")
-    return grow_tree(table, table.pop("is_content").to_numpy(), depth, min_leaf)
+    return grow_tree(table, table.pop("is_content").to_numpy(), depth, min_leaf, _DECLARED)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> DataFrame:
@@ -74,7 +79,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
 
 
 def _features(block: Column, index: Column) -> dict[str, Column]:
-    features = {name: block[name] for name in ("in_furniture", "in_article", "is_heading")}
+    marks = ("in_furniture", "in_article", "is_heading", "in_main_container")
+    features = {name: block[name] for name in marks}
     features["page_has_article"] = F.col("has_article")
     before, after = F.get("blocks", index - 1), F.get("blocks", index + 1)
     for prefix, near in (("", block), ("previous_", before), ("next_", after)):
