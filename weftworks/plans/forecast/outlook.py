@@ -16,6 +16,7 @@ from weftworks.plans.sales.features import feature_panel
 def first_open_month(sales: DataFrame, as_of: date | None = None) -> date:
     """The first month that is not over on ``as_of``, by default the day after the last sale."""
     day_after = F.date_add(F.max(iso_time(F.col("period_raw")).cast("date")), 1)
+    # Without any dated line, the last possible day stands in.
     return (as_of or sales.agg(F.least(day_after, F.lit(date.max))).first()[0]).replace(day=1)
 
 
