@@ -1,8 +1,8 @@
 import zlib
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import array
 from pyspark.errors import PythonException
@@ -42,7 +42,8 @@ def test_the_two_halves_give_the_ids_of_the_library(path):
 
     check([f"{chr(code)} a{chr(code)}{chr(code)}." for code in range(0x530)])
     text = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
-    settings(deadline=None, max_examples=200)(given(st.lists(text, min_size=1))(check))()
+    check_any = hypothesis.given(st.lists(text, min_size=1))(check)
+    hypothesis.settings(deadline=None, max_examples=200)(check_any)()
 
 
 @pytest.mark.parametrize("path, common", [(WORDS, 0), (WORDS, 300), (BYTES, 100_000)])

@@ -40,14 +40,14 @@ def without(documents: DataFrame, identities: DataFrame, *also: Column) -> DataF
     return documents.join(identities.toDF(name), identity(*also) == F.col(name), "left_anti")
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, release the shuffle files behind them and read them back.
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a scratch folder, release the shuffle files behind them and read them back.
 
     A job of several wide steps then needs disk for only one at a time, and a lost executor
     costs no step that has finished.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
+    path = f"{folder or scratch_dir(spark)}/rows"
     before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
     spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
     try:
