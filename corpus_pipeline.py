@@ -17,7 +17,8 @@ from weftworks.llm.sentence_pieces import encode_documents
 from weftworks.llm.simhash import drop_near_duplicates
 from weftworks.llm.substrings import drop_repeated_passages
 from weftworks.llm.toxicity import drop_toxic
-from weftworks.runtime import build_session
+from weftworks.runtime import build_session, scratch_dir
+from weftworks.sources.filesystem import Location
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result in the shared folder."""
-    docs = inputs.read_documents(spark, sf_dir)
+    """Apply the stages to a data folder's documents, storing each result until the next is."""
+    docs, previous = inputs.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        folder = scratch_dir(spark)
+        docs = staged(stage(spark, docs, sf_dir), folder)
+        if previous:
+            Location(spark, previous).remove()
+        previous = folder
     return docs
 
 
