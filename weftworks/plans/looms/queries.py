@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weftworks.plans.looms import allocation, areas, jobs, reports
 from weftworks.plans.looms.allocation import LOOM, TIER
