@@ -32,7 +32,7 @@ _BLOCKS = pa.list_(
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
-    """A few made-up articles, each in every one of a few layouts, as ``html`` with its main ``text``."""
+    """Made-up articles, each in every one of a few layouts, as ``html`` with its main ``text``."""
     marked = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
     originals = [page.split(_TEXT_BORDER) for page in marked.split("<!DOCTYPE html>")[1:]]
     articles = [parts[1] for parts in originals if len(parts) > 1]
