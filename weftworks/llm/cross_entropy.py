@@ -27,11 +27,12 @@ from weftworks.llm.frames import doc_id, staged, whole_text
 from weftworks.llm.words import extend_hashes, hash_words, plain_words
 
 _START, _END = np.uint64(1), np.uint64(2)
+_LARGE_COUNT = 255
 _CHUNKS = """
     doc_ids array<bigint>, is_target array<boolean>, lengths array<bigint>, words binary,
     tokens binary, target_tokens bigint, all_tokens bigint, target_texts bigint, all_texts bigint"""
-_COUNTS = "chunk bigint, n bigint, shard bigint, keys binary, counts binary"
-_TOTALS = "chunk bigint, n bigint, shard bigint, totals binary, distinct_keys bigint"
+_COUNTS = "chunk bigint, n bigint, shard bigint, small binary, large binary, keys binary"
+_TOTALS = "chunk bigint, n bigint, shard bigint, small binary, large binary, distinct_keys bigint"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -103,7 +104,7 @@ class _Chunk:
         self.firsts = arrays.offsets_of(self.lengths)[:-1]
         self.owners = arrays.owners_of(self.lengths)
         is_target = rows["is_target"][index].values.to_numpy(zero_copy_only=False)
-        self.in_models = np.stack([is_target, np.ones_like(is_target)], axis=1)[self.owners]
+        self.in_models = np.stack([is_target, np.ones_like(is_target)], 1).repeat(self.lengths, 0)
         words = np.frombuffer(rows["words"][index].as_buffer(), "<u8")
         self._tokens = words[np.frombuffer(rows["tokens"][index].as_buffer(), "<i4")]
 
@@ -175,18 +176,18 @@ def _count_chunks(
                     "chunk": np.full(len(firsts), chunk_id),
                     "n": np.full(len(firsts), n),
                     "shard": shard[firsts],
+                    **_packed_counts(cuts, _add_up(slots, chunk.in_models)),
                     "keys": arrays.packed(cuts, keys.astype("<u8")),
-                    "counts": arrays.packed(cuts, _add_up(slots, chunk.in_models).astype("<i4")),
                 }
                 yield pa.record_batch(rows).filter(shard[firsts] % models.passes == turn)
 
 
 def _sum_shard(rows: pa.Table) -> pa.Table:
     slots, keys = pd.factorize(arrays.unpacked(rows["keys"], "<u8"))
-    totals = _add_up(slots, arrays.unpacked(rows["counts"], "<i4").reshape(-1, 2))
+    totals = _add_up(slots, _unpacked_counts(rows))
     cuts = arrays.offsets_of(arrays.bytes_of(rows["keys"]) // 8)
     answers = {
-        "totals": arrays.packed(cuts, totals.astype("<i8")[slots]),
+        **_packed_counts(cuts, totals.take(slots, axis=0)),
         "distinct_keys": np.where(np.arange(len(rows)) == 0, len(keys), 0),
     }
     return pa.table({name: rows[name] for name in ("chunk", "n", "shard")} | answers)
@@ -196,19 +197,35 @@ def _add_up(slots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(slots, weights) for weights in pairs.T], axis=1)
 
 
+def _packed_counts(cuts: np.ndarray, pairs: np.ndarray) -> dict[str, pa.BinaryArray]:
+    """Counts as a byte each, and the few that need more in a second column."""
+    is_large = pairs >= _LARGE_COUNT
+    large_cuts = arrays.offsets_of(is_large.ravel())[2 * cuts]
+    return {
+        "small": arrays.packed(cuts, np.minimum(pairs, _LARGE_COUNT).astype(np.uint8)),
+        "large": arrays.packed(large_cuts, pairs[is_large].astype("<i8")),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = arrays.unpacked(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = arrays.unpacked(rows["large"], "<i8")
+    return counts.reshape(-1, 2)
+
+
 def _score_chunk(
     models: NgramModels, corpus: _Corpus, stored: pa.Table, totals: pa.Table
 ) -> pa.Table:
     chunk = _Chunk(stored, 0)
     # Shards are ranges of keys, so in this order the totals line up with the chunk's n-grams.
     in_order = totals.sort_by([("n", "ascending"), ("shard", "ascending")])
-    unread = arrays.unpacked(in_order["totals"], "<i8").reshape(-1, 2)
+    unread = _unpacked_counts(in_order)
 
     contexts = np.array(corpus.tokens) - chunk.lengths[chunk.owners, None] * chunk.in_models
     other_texts = np.array(corpus.texts) - chunk.in_models[chunk.firsts]
     chance = 1 / corpus.vocabulary
     for n, keys, slots in chunk.ngrams(models.order):
-        counts, unread = unread[slots] - chunk.own_counts(slots), unread[len(keys) :]
+        counts, unread = unread.take(slots, axis=0) - chunk.own_counts(slots), unread[len(keys) :]
         if n == 1:
             frequency = np.where(contexts > 0, counts / np.maximum(contexts, 1), chance)
             chance = (1 - models.uniform_share) * frequency + models.uniform_share * chance
