@@ -100,7 +100,9 @@ def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return cross_entropy_difference(documents.join(good, "doc_id", "left"), F.col("is_good"))
+    # Labels grow with the corpus, and their small files understate them, so they are not broadcast.
+    labelled = documents.join(good.hint("merge"), "doc_id", "left")
+    return cross_entropy_difference(labelled, F.col("is_good"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
