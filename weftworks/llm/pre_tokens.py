@@ -4,6 +4,7 @@ Pieces never cross the border of a pre-token, so the costly second half has to r
 each distinct pre-token. The ids are those of ``encode(text, add_special_tokens=False)``.
 """
 
+import codecs
 import json
 import re
 from collections.abc import Sequence
@@ -28,9 +29,15 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 # Latin-1 and basic Cyrillic letters, which every Unicode version treats alike, and closing marks.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]*)(?P<marks>[.,;:!?]*)$"
-_PRE_TOKENS_PER_CALL = 2048
+
+# A byte-level vocabulary spells printable bytes as themselves, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class SplitTokenizer:
@@ -38,14 +45,11 @@ class SplitTokenizer:
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special = _special_strings(tokenizer)
         self._cuts_words = _has_word_rules(tokenizer)
-        tokenizer.normalizer = tokenizer.pre_tokenizer = None
         if self._cuts_words:
-            self._splitter, tokenizer.pre_tokenizer = self._splitter[0], self._splitter[1]
+            self._splitter = self._splitter[0]
 
     @property
     def vocabulary_size(self) -> int:
@@ -62,13 +66,18 @@ class SplitTokenizer:
 
     def pieces(self, pre_tokens: Sequence[str]) -> pa.ListArray:
         """The ids of each pre-token."""
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
-            some = list(pre_tokens[start : start + _PRE_TOKENS_PER_CALL])
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return arrays.lists_of(arrays.offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        added = self._tokenizer.get_added_tokens_decoder()
+        special_ids = {token.content: index for index, token in added.items()}
+        for pre_token in pre_tokens:
+            if pre_token in special_ids:
+                ids.append(special_ids[pre_token])
+            else:
+                if self._cuts_words:
+                    pre_token, _ = codecs.charmap_decode(pre_token.encode(), None, _BYTE_LETTERS)
+                ids += [piece.id for piece in tokenize(pre_token)]
+            offsets.append(len(ids))
+        return arrays.lists_of(np.array(offsets), pa.array(ids, pa.int32()))
 
     def _cut_words(self, words: pa.Array) -> pa.ListArray:
         """Plain words are cut in bulk, and all others by the library."""
@@ -106,4 +115,5 @@ def _has_word_rules(tokenizer: Tokenizer) -> bool:
         return False
     normalizers = json.loads(tokenizer.normalizer.__getstate__()).get("normalizers")
     steps = json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", [])
-    return normalizers == _WORD_NORMALIZERS and len(steps) == 2 and steps[0] == _WORD_SPLIT
+    cuts_words = normalizers == _WORD_NORMALIZERS and steps[:-1] == [_WORD_SPLIT]
+    return cuts_words and _BYTE_LEVEL.items() <= steps[-1].items()
