@@ -65,6 +65,8 @@ class ConvNet:
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: ConvSettings):
         self.settings = settings
         examples, random = HashedTexts(texts, settings), np.random.default_rng(settings.seed)
+        # Splitting the whole sample took several times its size, which Arrow would hold on to.
+        pa.default_memory_pool().release_unused()
         self._span = max(settings.widths)
         self._buckets, evidence = _evidence(examples, labels)
         self._embeddings = random.normal(0, 0.02, (len(evidence) + 1, settings.dimensions))
