@@ -7,12 +7,13 @@ from hypothesis import strategies as st
 from pyarrow import array
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents_of, odd_rows, prose, with_clashing_columns
 from weftworks.llm import arrays, queries
-from weftworks.llm.inputs import WORD_VOCABULARY, vocabulary_path
+from weftworks.llm.inputs import PIECE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from weftworks.llm.memo import EncodingMemo
 from weftworks.llm.pre_tokens import SplitTokenizer
 from weftworks.llm.rans import CorruptBlockError, RansCoder, scale_frequencies
@@ -21,10 +22,13 @@ from weftworks.llm.token_files import read_token_files, write_token_files
 
 WORDS = vocabulary_path(WORD_VOCABULARY)
 BYTES = vocabulary_path("byte_bpe_50k.json")
+PIECES = vocabulary_path(PIECE_VOCABULARY)
 FRAGMENTS = [*"aZß .,!?'\n\x0b\x1f ́İΣЁ7<|", "'s", "'LL", "<|endoftext|>", "word"]
 
 
 def library_ids(path, texts):
+    if path == PIECES:
+        return SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], False, False)
     return [encoding.ids for encoding in encoded]
 
@@ -46,7 +50,9 @@ def test_the_two_halves_give_the_ids_of_the_library(path):
     hypothesis.settings(deadline=None, max_examples=200)(check_any)()
 
 
-@pytest.mark.parametrize("path, common", [(WORDS, 0), (WORDS, 300), (BYTES, 100_000)])
+@pytest.mark.parametrize(
+    "path, common", [(WORDS, 0), (WORDS, 300), (BYTES, 100_000), (PIECES, 300)]
+)
 def test_counts_equal_the_library_however_many_pre_tokens_are_common(spark, path, common):
     rows = odd_rows()
     expected = [

@@ -54,12 +54,16 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without begin and end marks. A null text is empty."""
         if self._memo is None:
+            self._memo = EncodingMemo(self.pieces)
+        words, texts_as_words = self.pre_tokens(texts)
+        return arrays.substitute(texts_as_words, self._memo.ids_of(words))
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """The distinct words that no piece crosses, and each text as indices into them."""
+        if self._library is None:
             self._library = SentencePieceProcessor(model_proto=self._serialized)
-            self._memo = EncodingMemo(self._encode_words)
         normalized = [self._library.normalize(text or "") for text in texts.to_pylist()]
-        words, texts_as_words = arrays.indexed(self._words(normalized))
-        ids = arrays.substitute(texts_as_words, self._memo.ids_of(words))
-        return ids if self._byte_ids else self._with_fused_unknowns(ids)
+        return arrays.indexed(self._words(normalized))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that are no valid UTF-8 become U+FFFD."""
@@ -76,6 +80,9 @@ class PieceModel:
         is_joined = np.zeros(len(whole) + 1, bool)
         is_joined[1:-1] = self._is_pair_in_piece[_pair_slots(characters)]
         is_joined[1:-1] &= is_piece[:-1] & is_piece[1:]
+        if not self._byte_ids:
+            # Without byte fallback, a whole run of unknown characters is one piece.
+            is_joined[1:-1] |= ~is_piece[:-1] & ~is_piece[1:]
         is_joined[bounds] = False
 
         data = np.frombuffer(whole.encode() + b"\0", np.uint8)
@@ -84,7 +91,8 @@ class PieceModel:
         words = arrays.packed(np.flatnonzero(starts_word), data).view(pa.string())
         return arrays.lists_of(np.searchsorted(np.flatnonzero(~is_joined), bounds), words)
 
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+    def pieces(self, words: np.ndarray) -> pa.ListArray:
+        """The ids of each word of :meth:`pre_tokens`."""
         lengths = np.fromiter(map(len, words), np.int64)
         characters, firsts = code_points("".join(words)), arrays.offsets_of(lengths)[:-1]
         is_known = self._is_piece[characters[firsts]]
@@ -99,17 +107,10 @@ class PieceModel:
             ids.append(arrays.lists_of(offsets, pieces[pieces >= 0]))
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate(order)))
 
-    def _fallback(self, character: str) -> list[int]:
+    def _fallback(self, unknown: str) -> list[int]:
         if not self._byte_ids:
             return [self._unknown_id]
-        return [self._byte_ids[byte] for byte in character.encode()]
-
-    def _with_fused_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
-        values, lengths = ids.flatten().to_numpy(), arrays.lengths_of(ids)
-        is_unknown = values == self._unknown_id
-        is_kept = ~(is_unknown & np.roll(is_unknown, 1)) | (arrays.ranges(0, lengths) == 0)
-        offsets = arrays.offsets_of(is_kept)[arrays.offsets_of(lengths)]
-        return arrays.lists_of(offsets, values[is_kept])
+        return [self._byte_ids[byte] for byte in unknown.encode()]
 
 
 def _pair_slots(characters: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ over its pre-tokens, of their frequency in it times their pieces. The most frequ
 be hot keys in that join, so they travel to the tasks; all others are joined by a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weftworks.llm import arrays
 from weftworks.llm.frames import doc_id, staged, whole_text
+from weftworks.llm.piece_model import PieceModel
 from weftworks.llm.pre_tokens import SplitTokenizer
 
 COMMON_PRE_TOKENS = 200_000
@@ -26,32 +27,35 @@ _FREQUENCIES = """
     doc_id bigint, n_bytes bigint, common_tokens bigint,
     rare array<struct<pre_token string, frequency bigint>>"""
 
+_Loader = Callable[[], SplitTokenizer | PieceModel]
+
 
 def piece_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct ``pre_token`` of the texts, its ``occurrences`` and its ``pieces``."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    load = _loader(tokenizer_path)
     counted = "pre_token string, occurrences bigint"
     return (
         documents.select(whole_text())
-        .mapInArrow(partial(_count_pre_tokens, definition), counted)
+        .mapInArrow(partial(_count_pre_tokens, load), counted)
         .groupBy("pre_token")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .mapInArrow(partial(_count_pieces, definition), f"{counted}, pieces int")
+        .mapInArrow(partial(_count_pieces, load), f"{counted}, pieces int")
     )
 
 
 def count_tokens(
     documents: DataFrame, tokenizer_path: str, common_pre_tokens: int = COMMON_PRE_TOKENS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` under a ``tokenizers`` JSON file.
+    """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
+    The counts are those of ``sentencepiece`` for a ``.model`` file, and else of ``tokenizers``.
     No special token is added and nothing is truncated. A null text is empty. Ids are only passed
     on, so null and repeated ones keep their rows. ``common_pre_tokens`` bounds the table that is
     sent to the tasks, at 64 bytes a row or less, and changes only the plan.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    load = _loader(tokenizer_path)
     vocabulary = staged(piece_counts(documents, tokenizer_path))
-    frequencies = partial(_frequencies, definition, _most_common(vocabulary, common_pre_tokens))
+    frequencies = partial(_frequencies, load, _most_common(vocabulary, common_pre_tokens))
     rows = documents.select(doc_id(), whole_text()).mapInArrow(frequencies, _FREQUENCIES)
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -65,6 +69,14 @@ def count_tokens(
     return rows.join(rare_tokens, "row", "left").select("doc_id", "n_bytes", n_tokens)
 
 
+def _loader(path: str) -> _Loader:
+    """Reads a tokenizer's file here, and gives tasks the tokenizer without it."""
+    if Path(path).suffix == ".model":
+        model = PieceModel(path)
+        return lambda: model
+    return partial(SplitTokenizer, Path(path).read_text(encoding="utf-8"))
+
+
 def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The short pre-tokens of the highest frequency classes that hold ``limit`` of them at most."""
     short = vocabulary.where(F.octet_length("pre_token") <= _COMMON_MAX_BYTES)
@@ -76,27 +88,27 @@ def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _count_pre_tokens(
-    definition: str, batches: Iterator[pa.RecordBatch]
+    load: _Loader, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = SplitTokenizer(definition)
+    tokenizer = load()
     for batch in arrays.slices(batches, "text"):
         distinct, texts = tokenizer.pre_tokens(batch["text"])
         occurrences = np.bincount(texts.flatten().to_numpy(), minlength=len(distinct))
         yield pa.record_batch({"pre_token": distinct, "occurrences": occurrences})
 
 
-def _count_pieces(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = SplitTokenizer(definition)
+def _count_pieces(load: _Loader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokenizer = load()
     for batch in arrays.slices(batches, "pre_token"):
         pieces = tokenizer.pieces(batch["pre_token"].to_numpy(zero_copy_only=False))
         yield batch.append_column("pieces", pieces.value_lengths())
 
 
 def _frequencies(
-    definition: str, common: pa.Table, batches: Iterator[pa.RecordBatch]
+    load: _Loader, common: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's tokens from common pre-tokens, and the frequencies of its other ones."""
-    tokenizer = SplitTokenizer(definition)
+    tokenizer = load()
     for batch in arrays.slices(batches, "text"):
         distinct, texts = tokenizer.pre_tokens(batch["text"])
         pairs = arrays.owners_of(arrays.lengths_of(texts)) << 32 | texts.flatten().to_numpy()
