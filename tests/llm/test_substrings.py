@@ -1,11 +1,17 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING_NAMES, documents_of, odd_rows, prose, with_clashing_columns
 from weftworks.llm import queries
-from weftworks.llm.substrings import Anchoring, cut_repeated_passages, drop_repeated_passages
+from weftworks.llm.substrings import (
+    Anchoring,
+    _anchors,
+    cut_repeated_passages,
+    drop_repeated_passages,
+)
 
 
 def brute_force(rows, window):
@@ -53,6 +59,22 @@ def test_odd_rows_and_a_passage_in_most_documents_equal_brute_force(spark):
     assert_equals_brute_force(spark, [*odd_rows(), *hot, *echoes])
 
 
+def test_texts_that_repeat_themselves_lose_every_repeat_to_an_earlier_one(spark):
+    refrain = prose(1, 15)
+    rows = [(n, " ".join([refrain, f"verse{n}"] * 30 + ["la"] * 200)) for n in range(12)]
+    rows += [(0, f"{refrain} " * 3), (-1, "la " * 12)]
+    assert_equals_brute_force(spark, rows, partitions=8)
+
+
+def test_a_task_sends_one_row_per_key_however_often_its_texts_repeat_a_sequence():
+    texts = [f"own{n} " + "la " * 500 for n in range(40)]
+    batch = pa.record_batch(
+        {"doc_id": range(40), "digest": pa.array([7] * 40, pa.int32()), "text": texts}
+    )
+    keys = pa.Table.from_batches(_anchors(Anchoring(), [batch]))["key"]
+    assert len(keys) == len(keys.unique()) == 40 + 1 + 40
+
+
 def test_the_filter_keeps_white_space_and_columns_and_drops_what_is_cut_away(spark):
     passage = prose(1, 13)
     rows = [(1, f" {passage}\n"), (2, f"A\tb\n{passage}  c\n\nd"), (3, passage), (4, None), (5, "")]

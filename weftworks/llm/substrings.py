@@ -10,8 +10,9 @@ short *anchor* at the same offset, although only the anchors at cover positions
    document with a smaller id has it too. Windows are compared by 96-bit hashes, never in pairs.
 3. The words under repeated windows are cut out.
 
-In both searches a task settles among its own documents what it can, and sends only the earliest
-holder of a sequence on under its key. A passage in a third of all documents makes no hot key.
+In both searches a task settles among its own documents what it can, and sends one row per sequence
+on under its key: that of the earliest holder, with all its positions. Neither a passage in a third
+of all documents nor a text that repeats itself makes a hot key.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from weftworks.llm import arrays
 from weftworks.llm.frames import doc_id, staged, unused_name, whole_text
 from weftworks.llm.words import SPACE, WORD, extend_hashes, hash_words, utf8
 
-_OCCURRENCE = "doc_id bigint, digest int, position int, settled boolean, key bigint"
+_OCCURRENCE = "doc_id bigint, digest int, position int, more array<int>, key bigint"
 _KEY_SEED, _CHECK_SEED = 1, 2
 
 
@@ -126,11 +127,12 @@ def _with_spans(documents: DataFrame, name: str, anchoring: Anchoring) -> DataFr
 
 def _positions_where(occurrences: DataFrame, condition: Column) -> DataFrame:
     """Per document, the ascending positions that are settled or meet the condition."""
+    positions = F.array_union(F.collect_list("position"), F.flatten(F.collect_list("more")))
     return (
-        occurrences.withColumn("chosen", F.col("settled") | condition)
+        occurrences.withColumn("chosen", F.col("position").isNull() | condition)
         .where("chosen")
         .groupBy("doc_id", "digest")
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .agg(F.sort_array(positions).alias("positions"))
     )
 
 
@@ -175,9 +177,9 @@ def _anchors(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterato
         on_cover = np.isin(texts.position % anchoring.period, anchoring.cover)
         starts = np.flatnonzero(on_cover & (texts.words_left >= anchoring.anchor))
         keys = texts.hashes(starts, anchoring.anchor, _KEY_SEED)
-        holders = texts.holders(starts, keys)
-        first, last = (holders.transform(end).to_numpy() for end in ("min", "max"))
-        yield texts.occurrences(starts, keys, first, settled=first < last)
+        anchors = _Sequences(texts, starts, key=keys)
+        yield anchors.earliest()
+        yield anchors.settled(anchors.holder("min") < anchors.holder("max"))
 
 
 def _extensions(
@@ -192,9 +194,9 @@ def _extensions(
         starts = np.flatnonzero(is_reached & (texts.words_left >= anchoring.window))
         keys = texts.hashes(starts, anchoring.window, _KEY_SEED)
         checks = texts.hashes(starts, anchoring.window, _CHECK_SEED).astype(np.int32)
-        first = texts.holders(starts, keys, checks).transform("min").to_numpy()
-        windows = texts.occurrences(starts, keys, first, settled=first < texts.doc_id[starts])
-        yield windows.append_column("check", pa.array(checks))
+        windows = _Sequences(texts, starts, key=keys, check=checks)
+        yield windows.earliest()
+        yield windows.settled(windows.holder("min") < windows.doc_id)
 
 
 class _Texts:
@@ -205,8 +207,7 @@ class _Texts:
         self.rows = batch.filter(pa.array(~is_repeat))
         self._words, counts = hash_words(text.split() for text in utf8(self.rows["text"]))
         self._offsets = arrays.offsets_of(counts)
-        self._digest = np.repeat(self.rows["digest"].to_numpy(), counts)
-        self.doc_id = np.repeat(self.rows["doc_id"].to_numpy(), counts)
+        self.row = arrays.owners_of(counts)
         self.position = arrays.ranges(0, counts)
         self.words_left = np.repeat(counts, counts) - self.position
 
@@ -218,23 +219,51 @@ class _Texts:
         hashes = np.full(len(starts), seed, np.uint64)
         for step in range(length):
             hashes = extend_hashes(hashes, self._words[step:][starts])
-        return hashes
-
-    def holders(self, starts: np.ndarray, *keys: np.ndarray) -> pd.api.typing.SeriesGroupBy:
-        return pd.Series(self.doc_id[starts]).groupby(list(keys), sort=False)
-
-    def occurrences(
-        self, starts: np.ndarray, keys: np.ndarray, first_holder: np.ndarray, settled: np.ndarray
-    ) -> pa.RecordBatch:
-        """Rows for the shuffle. Later holders are settled, so they get keys of their own."""
-        ids = self.doc_id[starts]
-        keys = np.where(ids == first_holder, keys, extend_hashes(keys, ids.view(np.uint64)))
-        return pa.record_batch(
-            {
-                "doc_id": ids,
-                "digest": self._digest[starts],
-                "position": self.position[starts].astype(np.int32),
-                "settled": settled,
-                "key": keys.view(np.int64),
-            }
-        )
+        return hashes.view(np.int64)
+
+
+class _Sequences:
+    """Hashed word sequences of a batch, and the rows that stand for them in the shuffle."""
+
+    def __init__(self, texts: _Texts, starts: np.ndarray, **hashes: np.ndarray):
+        self._documents, self._hashes = texts.rows.select(["doc_id", "digest"]), hashes
+        self._row, self._position = texts.row[starts], texts.position[starts].astype(np.int32)
+        self.doc_id = texts.rows["doc_id"].to_numpy()[self._row]
+        self._equal = pd.Series(self.doc_id).groupby(list(hashes.values()), sort=False)
+
+    def holder(self, end: str) -> np.ndarray:
+        """For each sequence, the ``min`` or ``max`` id of the batch's documents that hold it."""
+        return self._equal.transform(end).to_numpy()
+
+    def earliest(self) -> pa.RecordBatch:
+        """Each sequence once, in its earliest holder: its first ``position`` and any ``more``."""
+        sequence = self._equal.ngroup().to_numpy()
+        own = np.flatnonzero(self.doc_id == self.holder("min"))
+        own = own[np.argsort(sequence[own], kind="stable")]
+        runs = arrays.run_starts(sequence[own], self._row[own])
+        first, repeats = own[runs], np.diff(runs, append=len(own)) - 1
+        more = self._position_lists(np.delete(own, runs), repeats)
+        hashes = [values[first] for values in self._hashes.values()]
+        return self._occurrences(self._row[first], self._position[first], more, *hashes)
+
+    def settled(self, is_settled: np.ndarray) -> pa.RecordBatch:
+        """One row per document for all its settled positions, without a first ``position``.
+
+        The document's own names stand in for the hashes, so that these rows meet no others.
+        """
+        rows, counts = np.unique(self._row[is_settled], return_counts=True)
+        more = self._position_lists(np.flatnonzero(is_settled), counts)
+        ids, digests = (names.to_numpy() for names in self._documents.take(rows).columns)
+        keys = extend_hashes(ids.view(np.uint64), digests.astype(np.uint64)).view(np.int64)
+        hashes = (keys, digests)[: len(self._hashes)]
+        return self._occurrences(rows, pa.nulls(len(rows), pa.int32()), more, *hashes)
+
+    def _position_lists(self, sequences: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        """An empty list is a null, which takes no room in the shuffle."""
+        offsets = pa.array(arrays.offsets_of(counts), pa.int32())
+        positions = self._position[sequences]
+        return pa.ListArray.from_arrays(offsets, positions, mask=pa.array(counts == 0))
+
+    def _occurrences(self, rows: np.ndarray, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        names = ["doc_id", "digest", "position", "more", *self._hashes]
+        return pa.record_batch([*self._documents.take(rows).columns, *columns], names)
