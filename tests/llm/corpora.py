@@ -1,6 +1,9 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "score spans keeper copy unwanted digest document fingerprint key row ids threshold "
-    "positions is_target chunk rejected item_id toxic Spans_ a.b"
+    "positions is_target chunk rejected item_id toxic bitmap bits number calibration Spans_ a.b"
 ).split()
 
 
@@ -39,6 +42,13 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    """How many shuffles of the plan carry the ``text`` column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\btext#", plan.getvalue()))
+
+
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Random words, the first of the vocabulary more often than the last."""
     draw = random.Random(seed)

@@ -5,9 +5,17 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import CLASHING_NAMES, documents_of, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    documents_of,
+    odd_rows,
+    prose,
+    text_shuffles,
+    with_clashing_columns,
+)
 from weftworks.llm import queries
 from weftworks.llm.convnet import ConvNet, ConvSettings
+from weftworks.llm.frames import narrowed
 from weftworks.llm.toxicity import Toxicity, assess_toxicity, calibrate_thresholds, drop_toxic
 
 # The insults are made up for the tests.
@@ -54,6 +62,21 @@ def test_the_filter_drops_toxic_rows_and_keeps_odd_ones_whole(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_the_filter_agrees_with_the_report_and_shuffles_no_text(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels, rules = spark.read.parquet(f"{small_dir}/labels.parquet"), Toxicity(calibration_rows=1)
+    report = assess_toxicity(documents, labels, rules).collect()
+    kept = drop_toxic(documents, labels, rules)
+    assert text_shuffles(kept) == 0 and any(row.rejected for row in report)
+    assert_same_rows(kept.select("doc_id"), [(row.doc_id,) for row in report if not row.rejected])
+
+
+def test_narrowing_keeps_every_wanted_id_and_few_others(spark):
+    documents = spark.range(-20_000, 20_000).toDF("doc_id")
+    kept = {row.doc_id for row in narrowed(documents, documents.where("doc_id % 4 = 0")).collect()}
+    assert kept >= set(range(-20_000, 20_000, 4)) and len(kept) < 10_200
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     cases = [("en", 0.105, 0), ("en", 0.905, 1), ("de", 0.605, 0), ("de", 0.805, 1)]
     cases += [("fr", 0.015, 0), ("fr", 0.125, 1), ("es", 0.5, 0)]

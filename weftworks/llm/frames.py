@@ -1,11 +1,18 @@
 """DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftworks.runtime import scratch_dir
+from weftworks.llm import arrays
+from weftworks.runtime import measured, scratch_dir
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's bitmaps have 32,768 bits each, so a filter of ids takes 1 MB however many they are.
+_BITMAPS, _BITMAP_BITS = 256, 32_768
 
 
 def doc_id() -> Column:
@@ -18,12 +25,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def identity(*also: Column) -> Column:
+def identity() -> Column:
     """What ties a decision to its document even if ids repeat or are null: id and text digest.
 
     Structs with null fields are equal in joins, so no document is lost by a join on it.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *also).alias("digest"))
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("digest"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -34,10 +41,39 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without(documents: DataFrame, identities: DataFrame, *also: Column) -> DataFrame:
+def without(documents: DataFrame, identities: DataFrame) -> DataFrame:
     """The documents whose :func:`identity` is not in a one-column table."""
     name = unused_name(documents, "unwanted")
-    return documents.join(identities.toDF(name), identity(*also) == F.col(name), "left_anti")
+    return documents.join(identities.toDF(name), identity() == F.col(name), "left_anti")
+
+
+def narrowed(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All documents whose ``doc_id`` is wanted, and some others, without shuffling any text.
+
+    The ids are hashed into a bitmap of fixed size. The fuller it is, the more others pass.
+    """
+    name, hashed = unused_name(documents, "bitmap"), F.xxhash64(doc_id())
+    number, bit = F.pmod(F.shiftright(hashed, 32), _BITMAPS), F.pmod(hashed, _BITMAP_BITS)
+    bitmaps = wanted.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    bitmaps, own = measured(bitmaps).select(F.struct("*").alias(name)), F.col(name)
+    byte = F.conv(F.hex(F.substring(own["bits"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = (number == own["number"]) & (F.bit_get(byte, bit % 8) == 1)
+    return documents.join(F.broadcast(bitmaps), is_set, "left_semi")
+
+
+def per_text(
+    judge: Callable[[Iterator[pa.Array]], Iterator[np.ndarray]],
+    result_type: str,
+    slice_bytes: int = arrays.SLICE_BYTES,
+) -> Column:
+    """A value for each :func:`whole_text`. ``judge`` gets slices of them, and no other column."""
+
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        slices = (some["text"] for some in arrays.slices(rows, "text", slice_bytes))
+        yield from map(pa.array, judge(slices))
+
+    return F.arrow_udf(judged, result_type)(whole_text())
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weftworks.llm import arrays
 from weftworks.llm.convnet import ConvNet, ConvSettings
-from weftworks.llm.frames import doc_id, identity, whole_text, without
+from weftworks.llm.frames import doc_id, identity, narrowed, per_text, unused_name, whole_text
 from weftworks.runtime import measured
 
 _STEPS = 100
@@ -61,7 +61,7 @@ def fit_classifier(
 
 def score_documents(documents: DataFrame, classifier: ConvNet) -> DataFrame:
     """Per row: its ``document`` identity, ``lang`` and ``score`` from 0 to 1."""
-    texts = documents.select(identity(_language()).alias("document"), _language(), whole_text())
+    texts = documents.select(identity().alias("document"), _language(), whole_text())
     schema = "document struct<doc_id bigint, digest bigint>, lang string, score double"
     return texts.mapInArrow(partial(_score_batches, classifier), schema)
 
@@ -100,24 +100,35 @@ def assess_toxicity(
     are each scored; rows without an id are too, but can have no label. A score that equals the
     threshold is rejected.
     """
-    return _assess(documents, labels, settings).select("document.doc_id", "*").drop("document")
+    scores = measured(score_documents(documents, fit_classifier(documents, labels, settings)))
+    thresholds = measured(calibrate_thresholds(scores, labels, settings))
+    return (
+        scores.join(thresholds, "lang", "left")
+        .fillna({"threshold": settings.default_threshold})
+        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+        .select("document.doc_id", "lang", "score", "threshold", "rejected")
+    )
 
 
 def drop_toxic(
     documents: DataFrame, labels: DataFrame, settings: Toxicity = Toxicity()
 ) -> DataFrame:
-    """The documents that :func:`assess_toxicity` does not reject, in all their columns."""
-    rejected = _assess(documents, labels, settings).where("rejected").select("document")
-    return without(documents, measured(rejected.distinct()), _language())
+    """The documents that :func:`assess_toxicity` does not reject, in all their columns.
 
+    The thresholds are settled first, from the labelled documents. Every text is then scored and
+    judged where it is read, so none is shuffled. Store the result if it is read more than once.
+    """
+    labelled = narrowed(documents, labels)
+    classifier = fit_classifier(labelled, labels, settings)
+    thresholds = calibrate_thresholds(score_documents(labelled, classifier), labels, settings)
 
-def _assess(documents: DataFrame, labels: DataFrame, settings: Toxicity) -> DataFrame:
-    scores = measured(score_documents(documents, fit_classifier(documents, labels, settings)))
-    thresholds = measured(calibrate_thresholds(scores, labels, settings))
+    name = unused_name(documents, "calibration")
+    calibrations, own = measured(thresholds).select(F.struct("*").alias(name)), F.col(name)
+    threshold = F.coalesce(own["threshold"], F.lit(settings.default_threshold))
     return (
-        scores.join(thresholds, "lang", "left")
-        .fillna({"threshold": settings.default_threshold})
-        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+        documents.join(calibrations, _language() == own["lang"], "left")
+        .where(per_text(partial(map, classifier.scores), "double") < threshold)
+        .drop(name)
     )
 
 
