@@ -6,7 +6,14 @@ import pytest
 import xxhash
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import CLASHING_NAMES, documents_of, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    documents_of,
+    odd_rows,
+    prose,
+    text_shuffles,
+    with_clashing_columns,
+)
 from weftworks.llm import queries
 from weftworks.llm.hamming_trie import hamming_links
 from weftworks.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -72,6 +79,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in expected])
 
 
+def test_the_filter_shuffles_the_texts_once(spark, small_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert text_shuffles(drop_near_duplicates(documents)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents_of(spark, [])).isEmpty()
 

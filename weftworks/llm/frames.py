@@ -28,9 +28,10 @@ def whole_text() -> Column:
 def identity() -> Column:
     """What ties a decision to its document even if ids repeat or are null: id and text digest.
 
-    Structs with null fields are equal in joins, so no document is lost by a join on it.
+    Structs with null fields are equal in joins, so no document is lost by a join on it. The
+    fields are nullable, as they are once stored, or a join would cast its key and shuffle anew.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("digest"))
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id bigint, digest bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -79,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
         documents.withColumns({keeper: identity(), copy: F.xxhash64(others.cast("string"))})
         .withColumn(copy, F.row_number().over(in_order))
         .where(F.col(copy) == 1)
-        .join(keepers, keeper, "left_semi")
+        .join(keepers, keeper)
         .drop(keeper, copy)
     )
 
