@@ -90,3 +90,11 @@ def test_the_query_finds_the_documents_that_hold_an_item(spark, medium_dir):
     assert any(is_leak for _, is_leak in expected)
     result = queries.benchmark_leaks(spark, medium_dir)
     assert_same_rows(result.select("doc_id", "contaminated"), expected)
+
+
+def test_the_filter_searches_every_part_of_a_large_benchmark(spark):
+    items = [(n, prose(500 + n, 12)) for n in range(8)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [*((n, f"{prose(n, 20)} {item}") for n, item in items), (8, prose(8, 40)), (9, None)]
+    kept = drop_contaminated(documents_of(spark, rows), benchmark, LeakRules(index_passages=6))
+    assert sorted(row.doc_id for row in kept.collect()) == [8, 9]

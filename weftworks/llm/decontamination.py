@@ -7,16 +7,17 @@ The corpus is not shuffled: a q-gram index of the passages travels to its tasks.
 too large for that is searched in several parts of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.llm import arrays
-from weftworks.llm.frames import identity, whole_text, without
+from weftworks.llm.frames import identity, per_text, whole_text, without
 from weftworks.llm.qgram_filter import PassageIndex, Q
 from weftworks.runtime import measured
 
@@ -71,7 +72,7 @@ def contamination_report(
     """
     passages = _passages(benchmark, rules)
     # Reduced per document first, so that only distinct matches meet the items of a passage.
-    matches = _matches(documents, passages, rules).groupBy("document", "passage")
+    matches = _matches(documents, _parts(passages, rules), rules).groupBy("document", "passage")
     quoted = matches.agg(F.min("edits").alias("edits")).join(passages, "passage")
     leaks = quoted.groupBy("document").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -92,9 +93,17 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The documents that :func:`contamination_report` finds clean, in all their columns."""
-    matches = _matches(documents, _passages(benchmark, rules), rules)
-    return without(documents, measured(matches.select("document").distinct()))
+    """The documents that :func:`contamination_report` finds clean, in all their columns.
+
+    Texts meet the first part of the benchmark where they are read. Only further parts need a
+    join. Store the result if it is read more than once.
+    """
+    parts = _parts(_passages(benchmark, rules), rules)
+    if not (first := next(parts, None)):
+        return documents
+    quoting_others = measured(_matches(documents, parts, rules).select("document").distinct())
+    quotes_first = per_text(partial(_quote_any, first, rules), "boolean", _TEXT_BYTES_AT_ONCE)
+    return without(documents, quoting_others).where(~quotes_first)
 
 
 def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -109,22 +118,38 @@ def _cut_items(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"item_id": batch["item_id"], "passages": passages})
 
 
-def _matches(documents: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
-    texts = documents.select(identity().alias("document"), whole_text())
+def _parts(passages: DataFrame, rules: LeakRules) -> Iterator[list[str]]:
     parts = 1 + passages.count() // rules.index_passages
-    found = [documents.sparkSession.createDataFrame([], _MATCHES).limit(0)]
     for part in range(parts):
         own = passages.where(F.pmod(F.xxhash64("passage"), parts) == part).select("passage")
         if wanted := [row.passage for row in own.distinct().collect()]:
-            found.append(measured(texts.mapInArrow(partial(_search, wanted, rules), _MATCHES)))
-    return reduce(DataFrame.union, found)
+            yield wanted
+
+
+def _matches(documents: DataFrame, parts: Iterable[list[str]], rules: LeakRules) -> DataFrame:
+    texts = documents.select(identity().alias("document"), whole_text())
+    nothing = documents.sparkSession.createDataFrame([], _MATCHES).limit(0)
+    found = (measured(texts.mapInArrow(partial(_search, part, rules), _MATCHES)) for part in parts)
+    return reduce(DataFrame.union, found, nothing)
+
+
+def _index(passages: list[str], rules: LeakRules) -> PassageIndex:
+    return PassageIndex(passages, [rules.budget(passage) for passage in passages])
+
+
+def _quote_any(
+    passages: list[str], rules: LeakRules, slices: Iterator[pa.Array]
+) -> Iterator[np.ndarray]:
+    index = _index(passages, rules)
+    for texts in slices:
+        quoting, _, _ = index.find([normalized(text) for text in texts.to_pylist()])
+        yield np.isin(np.arange(len(texts)), quoting)
 
 
 def _search(
     passages: list[str], rules: LeakRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index = PassageIndex(passages, [rules.budget(passage) for passage in passages])
-    names = pa.array(passages)
+    index, names = _index(passages, rules), pa.array(passages)
     for batch in arrays.slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         text, passage, edits = index.find([normalized(text) for text in batch["text"].to_pylist()])
         yield pa.record_batch(
