@@ -4,14 +4,18 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows, sql_rows
 from weftworks.operators.components import connected_components
+from weftworks.operators.rare_grams import _grams, _rarest
 from weftworks.operators.similarity import Tolerance, candidate_pairs, near_pairs
 from weftworks.plans.audit.queries import approx_similar_name_pairs
 
+PREFIX = "wool yarn, natural grey "
+
 
 def misspellings(originals, count, max_edits, letters="abж🧶"):
     draw, texts = random.Random(7), set(originals)
@@ -45,16 +49,35 @@ def test_crowded_buckets_lose_no_pair(spark, limits):
     assert_same_rows(found, brute_force.near_pairs(texts, **limits))
 
 
+def test_edits_on_either_side_of_the_shared_gram_lose_no_pair(spark):
+    originals = ["wool yarn, natural grey qzjxkvbpfhcms", "qzjxkvbpfhcms пряжа шерстяная серая"]
+    texts = misspellings(originals, 200, max_edits=5, letters="ж🧶")
+    found = found_pairs(spark, texts, Tolerance(percent=15), bucket_anchors=0)
+    assert_same_rows(found, brute_force.near_pairs(texts, percent=15))
+
+
+def names_with_one_prefix(spark, count):
+    draw = random.Random(count)
+    tails = ("".join(draw.choices(string.ascii_lowercase, k=13)) for _ in range(count))
+    return frame(spark, "text string", [(PREFIX + tail,) for tail in tails])
+
+
 def test_comparisons_grow_in_proportion_to_names_that_share_a_long_prefix(spark):
     def comparisons(count):
-        draw = random.Random(count)
-        tails = ("".join(draw.choices(string.ascii_lowercase, k=13)) for _ in range(count))
-        rows = frame(spark, "text string", [(f"wool yarn, natural grey {t}",) for t in tails])
+        rows = names_with_one_prefix(spark, count)
         return candidate_pairs(rows, "text", Tolerance(edits=2)).count()
 
     assert comparisons(2000) < 2.2 * comparisons(1000) < 10_000
 
 
+def test_no_name_is_sought_by_the_common_prefix_although_its_end_holds_grams_of_it(spark):
+    names = names_with_one_prefix(spark, 500).selectExpr(
+        "text", "text AS id", "length(text) AS length", "5 AS allowed", "0 AS side"
+    )
+    sought = _rarest(_grams(names, "side", F.col("width")), _grams(names, "side", F.lit(1)))
+    assert sought.agg(F.count("*"), F.min("start")).first() == (6 * 500, len(PREFIX))
+
+
 @pytest.mark.parametrize("bucket_anchors", [5, 1000])
 def test_only_opposite_sides_pair_up(spark, bucket_anchors):
     texts = misspellings(["wool yarn"], 120, 3)

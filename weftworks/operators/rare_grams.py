@@ -3,6 +3,9 @@
 At most ``k`` edits leave one of any ``k + 1`` disjoint q-grams of a text intact and near its old
 place. Each text is free to choose which, so it takes its rarest, in the width that makes them
 rarest together. A prefix that all texts share is never chosen, and no pair is lost.
+
+Number the chosen grams from 0, left to right. Some intact gram ``i`` has ``i`` edits before it and
+at most ``k - i`` after it, which bounds how far it has moved from either end of the text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +15,7 @@ from weftworks.runtime import measured, task_count
 
 _WIDTHS = [1, 2, 4, 6]
 _LETTER_WORDS = ["letters_0", "letters_1"]
+_DETAILS = ["text", "length", *_LETTER_WORDS]
 
 
 def meet_by_rarest_grams(texts: DataFrame) -> DataFrame:
@@ -29,31 +33,42 @@ def meet_by_rarest_grams(texts: DataFrame) -> DataFrame:
     sought = measured(_rarest(_grams(texts.where("is_anchor"), "seeks", F.col("width")), offered))
 
     def described(grams: DataFrame, role: str, *more: str) -> DataFrame:
-        details = (F.col(name).alias(f"{role}_{name}") for name in ("length", *_LETTER_WORDS))
+        details = (F.col(name).alias(f"{role}_{name}") for name in _DETAILS)
         row = F.col("row").alias(role)
         return grams.join(texts, "id").select("gram", "start", row, *details, *more)
 
-    # A partner is no longer, so moving right takes an insertion and a deletion.
-    shifts = F.sequence(-F.col("allowed"), (F.col("allowed") / 2).cast("int"))
+    edits_before, edits_after = F.col("number"), F.col("allowed") - F.col("number")
+    # A partner is no longer, so moving right takes an insertion before and a deletion after.
+    shifts = F.sequence(-edits_before, F.least(edits_before, edits_after))
     anchors = (
-        described(sought, "longer", "allowed")
+        described(sought, "longer", "allowed", "number")
         .withColumn("shift", F.explode(shifts))
         .withColumn("start", F.col("start") + F.col("shift"))
     )
     in_demand = offered.select("id", "gram", "start").join(sought, "gram", "left_semi")
     partners = described(in_demand, "shorter")
     surplus = F.col("shorter_length") - F.col("longer_length")
-    moves = F.abs("shift") + F.abs(surplus - F.col("shift"))
     unmatched = sum(F.expr(f"bit_count(longer_{name} ^ shorter_{name})") for name in _LETTER_WORDS)
+    lengths_fit = (surplus <= 0) & (F.abs(surplus - F.col("shift")) <= edits_after)
+    letters_fit = unmatched <= 2 * F.col("allowed") + surplus
     return (
         anchors.hint("merge")
         .join(partners, ["gram", "start"])
-        .where((surplus <= 0) & (moves <= F.col("allowed")))
-        .where(unmatched <= 2 * F.col("allowed") + surplus)
+        .where(lengths_fit & letters_fit & _nearer_end_fits(edits_before, edits_after))
         .select("longer", "allowed", "shorter")
     )
 
 
+def _nearer_end_fits(edits_before: Column, edits_after: Column) -> Column:
+    """Whether two texts keep within their edits from the shared gram to the nearer end."""
+    starts = {"longer_text": F.col("start") - F.col("shift"), "shorter_text": F.col("start")}
+    heads = (F.substr(text, F.lit(1), start) for text, start in starts.items())
+    tails = (F.substr(text, start + 1) for text, start in starts.items())
+    before = F.call_function("levenshtein", *heads, edits_before)
+    after = F.call_function("levenshtein", *tails, edits_after)
+    return F.when(2 * F.col("start") < F.col("shorter_length"), before).otherwise(after) >= 0
+
+
 def _grams(texts: DataFrame, group: str, stride: Column) -> DataFrame:
     width, start = F.col("width"), F.col("start")
     gram = F.xxhash64(group, F.substr("text", start + 1, width)).alias("gram")
@@ -66,19 +81,23 @@ def _grams(texts: DataFrame, group: str, stride: Column) -> DataFrame:
 
 
 def _rarest(disjoint: DataFrame, offered: DataFrame) -> DataFrame:
-    """Of each anchor's disjoint grams, the ``allowed + 1`` of one width that meet the fewest."""
+    """Of each anchor's disjoint grams, the ``allowed + 1`` of one width that meet the fewest.
+
+    Grams are counted per place: one of a common prefix may well be rare at the end of a text.
+    """
     needed, cost = F.col("allowed") + 1, F.coalesce("count", F.lit(0))
     rarest_first = Window.partitionBy("id", "width").orderBy(cost, "start")
     choices = (
         disjoint.where(F.col("width") * needed <= F.col("length"))
-        .join(measured(offered.groupBy("gram").count()), "gram", "left")
+        .join(measured(offered.groupBy("gram", "start").count()), ["gram", "start"], "left")
         .withColumn("place", F.row_number().over(rarest_first))
         .where(F.col("place") <= needed)
         .groupBy("id", "width")
-        .agg(F.sum(cost).alias("cost"), F.collect_list(F.struct("gram", "start")).alias("grams"))
+        .agg(F.sum(cost).alias("cost"), F.collect_list(F.struct("start", "gram")).alias("grams"))
     )
     best = choices.groupBy("id").agg(F.min_by("grams", F.struct("cost", "width")).alias("grams"))
-    return best.select("id", F.inline("grams"))
+    numbered = best.select("id", F.posexplode(F.sort_array("grams")).alias("number", "chosen"))
+    return numbered.select("id", "number", "chosen.*")
 
 
 def _letter_bits(text: Column, word: int) -> Column:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftworks.operators.filters import where_parsed
 from weftworks.operators.rare_grams import meet_by_rarest_grams
 from weftworks.runtime import measured, task_count
 
@@ -79,13 +80,14 @@ def candidate_pairs(
     # cheaper to compare directly.
     is_rare = F.col("of_length") <= F.least("allowed", F.lit(bucket_anchors))
     members = _by_segment(by_length.where(~is_rare)).unionByName(by_length.where(is_rare))
-    anchors = members.where("is_anchor")
 
+    # A few anchors of a rare length crowd a bucket too, if very many shorter texts join them.
+    pairs = (F.count_if("is_anchor") * F.count("*").cast("double")).alias("pairs")
     # Texts no longer than the allowed edits are all close to each other, so no filter helps them.
-    sizes = anchors.where(F.col("span") > F.col("allowed")).groupBy("bucket").count()
-    crowded = sizes.where(F.col("count") > bucket_anchors)
+    sizes = members.where(F.col("span") > F.col("allowed")).groupBy("bucket").agg(pairs)
+    crowded = sizes.where(F.col("pairs") > bucket_anchors**2)
     if crowded.isEmpty():
-        return _meet(anchors, members, across)
+        return _meet(members, across)
 
     crowded, row = measured(crowded), F.col("row")
     offers, seeks = (F.xxhash64(side, *(row[name] for name in within)) for side in _sides(across))
@@ -96,7 +98,7 @@ def candidate_pairs(
         .withColumn("allowed", tolerance.allowed(F.length("text")))
         .withColumns({"offers": offers, "seeks": seeks})
     )
-    uncrowded = _meet(anchors.join(crowded, "bucket", "left_anti"), members, across)
+    uncrowded = _meet(members.join(crowded, "bucket", "left_anti"), across)
     return uncrowded.unionByName(meet_by_rarest_grams(crowd))
 
 
@@ -151,7 +153,8 @@ def _sides(across: str | None) -> tuple[Column, Column]:
     return (F.col("row")[across], ~F.col("row")[across]) if across else (F.lit(True), F.lit(True))
 
 
-def _meet(anchors: DataFrame, members: DataFrame, across: str | None) -> DataFrame:
+def _meet(members: DataFrame, across: str | None) -> DataFrame:
+    anchors = members.where("is_anchor")
     offers, seeks = (F.xxhash64("bucket", side).alias("key") for side in _sides(across))
     # Spark's size estimates ignore how texts multiply into members, so it must not broadcast them.
     longer = anchors.select(seeks, F.col("row").alias("longer"), "allowed").hint("merge")
@@ -167,15 +170,11 @@ def _verify(candidates: DataFrame, column: str, within: Sequence[str]) -> DataFr
         is_wanted &= longer[name].eqNullSafe(shorter[name])
     # With a limit, levenshtein works in a band and gives -1 beyond it.
     edits = F.call_function("levenshtein", one, other, F.col("allowed"))
-    return (
-        candidates.where(is_wanted & (edits > 0))
-        .select(
-            F.least(longer, shorter).alias("a"),
-            F.greatest(longer, shorter).alias("b"),
-            edits.cast("bigint").alias("edits"),
-        )
-        .distinct()
-    )
+    compared = candidates.where(is_wanted).withColumn("edits", edits.cast("bigint"))
+    # A plain filter would move into the join's condition, ahead of some cheaper tests.
+    close = where_parsed(compared, F.col("edits") > 0)
+    a, b = F.least(longer, shorter).alias("a"), F.greatest(longer, shorter).alias("b")
+    return close.select(a, b, "edits").distinct()
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
