@@ -1,5 +1,7 @@
 """The grouped forests: single trees against a plain recursive one, and accuracy on new rows."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -112,6 +114,33 @@ def test_trees_that_spark_grows_predict_what_those_in_one_task_predict(spark):
     assert_same_rows(predict(examples, time=F.col("time"), task_rows=50), in_one_task)
 
 
+def test_small_groups_need_no_python_and_predict_like_the_numpy_trees(spark, capsys):
+    random = np.random.default_rng(8)
+    x = random.choice([-2.5, -0.0, 0.0, 1.0, 7.0, np.inf], (400, 3)).astype(np.float32)
+    y = random.integers(-1, 4, 400) / 2
+    x[200:], y[200:] = x[200], y[200]
+    rows = pd.DataFrame(x, columns=FEATURES).assign(target=y, time=random.integers(0, 4, 400))
+    rows["name"] = np.resize(["tiny", *["large", None] * 20], 400)
+    rows["target"] = rows.target.where(rows.index % 9 > 0)
+    forests = [Forest(8), Forest(8, -3, split_features=1), Forest(5, max_depth=2, min_leaf_rows=4)]
+    examples = spark.createDataFrame(pa.table(rows.reset_index(names="id")))
+    result = predict(examples.select("*", forests_column(forests)), time=F.col("time"))
+    result.explain()
+    assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+
+    answers, names = result.collect(), rows.name.fillna("")
+    assert len(answers) == rows.target.isna().sum() * len(forests)
+    for answer in answers:
+        known = rows.target.notna() & (names == names[answer.id]) & (rows.time < answer.time)
+        trees, seed, split_features, max_depth, min_leaf_rows = answer.forest
+        expected = None
+        if known.any():
+            limits = {"split_features": split_features or 3, "max_depth": max_depth or len(x)}
+            model = x[known], y[known], x[[answer.id]], tree_keys(seed, trees)
+            expected = bagged_total(*model, min_leaf_rows=min_leaf_rows, **limits)[0] / trees
+        assert (answer.train_rows, answer.prediction) == pytest.approx((known.sum(), expected))
+
+
 @pytest.mark.parametrize("copies", [1, 7, 1_000_000])
 def test_merged_rows_are_drawn_as_often_as_separate_ones_would_be(copies):
     weights = bootstrap_weights(KEYS, tree_keys(1, 2000), np.full(2000, copies))

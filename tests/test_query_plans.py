@@ -43,7 +43,7 @@ def test_monthly_feature_rows_are_neither_shuffled_nor_joined(spark, small_dir,
 
 def test_the_parameter_search_ships_each_series_once(spark, small_dir, explain):
     plan = explain(forecast.forest_parameter_search(spark, small_dir), "simple")
-    below_the_forests = plan.partition("FlatMapGroupsInArrow")[2]
+    below_the_forests = plan.partition("GroupForests")[2]
     assert below_the_forests.count("Exchange") == 1
     assert set(re.findall(r"Generate explode\((\w+)", below_the_forests)) == {"sequence"}
 

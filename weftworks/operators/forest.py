@@ -3,7 +3,7 @@
 MLlib trains one model per call, which does not suit a great many small series. Here the size of
 a group decides how its work is divided, but never what it predicts:
 
-* a small group travels to one task, once, which fits all its forests;
+* a small group travels to one task, once, which fits all its forests (``GroupForests.java``);
 * a larger one is reduced to its distinct rows and copied to tasks that each grow some trees;
 * beyond that, Spark grows each tree until its nodes fit (:mod:`weftworks.operators.large_trees`).
 """
@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftworks.functions.numbers import NOISE_DIGITS, finite, snap_to_bounds
-from weftworks.operators.forest_tasks import SUMMARY, grow_in_tasks, grow_slice, predict_group
+from weftworks.java_functions import java_function
+from weftworks.operators.forest_tasks import grow_in_tasks, grow_slice
 from weftworks.operators.large_trees import grow_large_models
 from weftworks.runtime import measured, task_count
 
+SUMMARY = ["train_rows", "train_min", "train_max", "train_mean"]
+_ANSWERS = """array<struct<
+    train_rows bigint, train_min double, train_max double, train_mean double, totals array<double>
+>>"""
+
 SLICE_ROWS = 20_000
 TASK_ROWS = 250_000
 
@@ -106,11 +112,31 @@ def predict_by_group(
 
 
 def _in_one_task_each(rows: DataFrame) -> DataFrame:
-    figures = [F.lit(None).cast("double").alias(name) for name in (*SUMMARY, "total")]
-    shape = rows.select("row", F.get("forests", 0).alias("forest"), *figures)
-    schema = shape.withColumn("train_rows", F.lit(None).cast("bigint")).schema
-    groups = rows.repartition(task_count(rows.sparkSession), "group").groupBy("group")
-    return groups.applyInArrow(predict_group, schema)
+    spark, is_query = rows.sparkSession, F.isnull("y")
+    training, query = F.struct("time", "x", "y", "target"), F.struct("time", "x", "row")
+    groups = (
+        rows.where(F.isnotnull("time"))
+        # Sorting by a hash first spares most comparisons of the keys themselves.
+        .withColumn("hash", F.xxhash64("group"))
+        .repartition(task_count(spark), "hash")
+        .groupBy("hash", "group")
+        .agg(
+            F.collect_list(F.when(~is_query, training)).alias("training"),
+            F.collect_list(F.when(is_query, query)).alias("queries"),
+            F.first("forests", ignorenulls=True).alias("forests"),
+        )
+        .where(F.isnotnull("forests"))
+        .withColumn("queries", F.array_sort("queries", _by_time))
+    )
+    answer = java_function(spark, "weftworks.operators.GroupForests", _ANSWERS)
+    pairs = F.arrays_zip("queries", answer("training", "queries", "forests"))
+    answered = groups.select("forests", F.inline(pairs).alias("query", "answer"))
+    per_forest = F.inline(F.arrays_zip("forests", "answer.totals")).alias("forest", "total")
+    return answered.select("query.row", *(f"answer.{name}" for name in SUMMARY), per_forest)
+
+
+def _by_time(one: Column, other: Column) -> Column:
+    return (one["time"] > other["time"]).cast("int") - (one["time"] < other["time"]).cast("int")
 
 
 def _in_many_tasks(rows: DataFrame, slice_rows: int, task_rows: int) -> DataFrame:

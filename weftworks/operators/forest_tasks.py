@@ -1,4 +1,4 @@
-"""The units of forest work that fit a task: a group, some trees of a model, or one node of a tree.
+"""The units of a large group's work that fit a task: some trees of a model, or one node of a tree.
 
 A *model* is one forest on one set of training rows, and a *query* is a row to predict. Training
 rows have a target ``y``; queries have none.
@@ -15,43 +15,12 @@ from weftworks.operators.bootstrap import tree_keys
 from weftworks.operators.trees import bagged_total, binned, tree_total
 from weftworks.runtime import task_count
 
-SUMMARY = ["train_rows", "train_min", "train_max", "train_mean"]
-
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The array column ``x`` as a matrix."""
     return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def predict_group(group: pa.Table) -> pa.Table:
-    """All predictions of a small group: for each of its forests, at each time of a query."""
-    x, is_query = feature_matrix(group), group["y"].is_null().to_numpy()
-    y, target, time = (group[name].to_numpy() for name in ("y", "target", "time"))
-    forests = group["forests"].filter(is_query).slice(0, 1).combine_chunks().flatten()
-
-    results = [np.empty((0, len(SUMMARY) + 3))]
-    for until in np.unique(time[is_query]):
-        asked, known = np.flatnonzero(is_query & (time == until)), ~is_query & (time < until)
-        for number, forest in enumerate(forests.to_pylist()):
-            figures = (0, *[np.nan] * len(SUMMARY))
-            if len(seen := target[known]):
-                keys = tree_keys(forest["seed"], forest["trees"])
-                total = bagged_total(x[known], y[known], x[asked], keys, **_limits(forest, x))
-                figures = (len(seen), seen.min(), seen.max(), seen.mean(), total)
-            results.append(np.column_stack(np.broadcast_arrays(asked, number, *figures)))
-
-    asked, number, train_rows, *figures = np.concatenate(results).T
-    return pa.table(
-        [
-            group["row"].take(asked.astype(int)),
-            forests.take(number.astype(int)),
-            train_rows.astype(np.int64),
-            *(pa.array(figure, from_pandas=True) for figure in figures),
-        ],
-        ["row", "forest", *SUMMARY, "total"],
-    )
-
-
 def grow_in_tasks(
     rows: DataFrame,
     unit: Sequence[str],
