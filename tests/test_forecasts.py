@@ -6,6 +6,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import frame, table, unpack_table
@@ -140,6 +142,32 @@ def test_pooled_forest_does_not_depend_on_the_layout_of_its_input(panel):
     assert_same_rows(one, other)
 
 
+def test_pooled_forest_compares_its_depths_in_one_fit(panel, monkeypatch):
+    fitted, fit = [], RandomForestRegressor.fit
+
+    def recorded(forest, rows):
+        fitted.append(forest.getMaxDepth())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    pooled.pooled_forecasts(panel, FEW_TREES, depths=[1, 2, 3])
+    assert len(fitted) == 2 and fitted[0] == 3
+
+
+def test_the_top_of_a_deep_forest_predicts_like_the_shallower_forest(spark):
+    x = np.random.default_rng(9).integers(0, 6, (200, 6)) * 1.0
+    rows = [(row, row[0] * row[1] - row[2]) for row in x.tolist()]
+    examples = spark.createDataFrame(rows, "x array<double>, label double")
+    examples = examples.withColumn("features", array_to_vector("x"))
+    for depth in (2, 6):
+        forest = RandomForestRegressor(numTrees=10, seed=42, maxDepth=depth)
+        model = forest.setPredictionCol(f"at_{depth}").fit(examples)
+        examples = model.transform(examples)
+    cut_off = pooled.predictions_by_depth(spark, model, F.col("x"), [2, 6])
+    for predictions, *expected in examples.select(cut_off, "at_2", "at_6").collect():
+        assert predictions == pytest.approx(expected)
+
+
 def test_pooled_forest_takes_overflowing_quantities_and_ratios_as_unknown(spark):
     item = {"sku": "s", "design": "D", "size": "2X3", "pieces": 2.0}
     lines = [
