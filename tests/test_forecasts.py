@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.builders import frame, table, unpack_table
@@ -283,6 +284,22 @@ def test_model_comparison_scores_the_same_series(panel, medium_dir):
         assert scores[name][0] == baseline["series_count"]
 
 
+FOREST_RESULTS = {
+    "errors": backtests.rolling_errors,
+}
+
+
+@pytest.fixture
+def no_python_call_per_group(monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", None)
+    monkeypatch.setattr(GroupedData, "applyInPandas", None)
+
+
+@pytest.mark.parametrize("name", FOREST_RESULTS)
+def test_small_series_are_fitted_without_a_python_call_each(panel, no_python_call_per_group, name):
+    assert FOREST_RESULTS[name](panel, FEW_TREES).collect()
+
+
 def test_random_split_marks_a_fifth_whatever_else_is_in_the_table(panel):
     split = series.random_split(panel).toPandas()
     for _, rows in [(None, split), *split.groupby("month")]:
