@@ -286,6 +286,7 @@ def test_model_comparison_scores_the_same_series(panel, medium_dir):
 
 FOREST_RESULTS = {
     "errors": backtests.rolling_errors,
+    "backtest": backtests.rolling_backtest,
 }
 
 
