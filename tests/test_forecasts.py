@@ -287,6 +287,7 @@ def test_model_comparison_scores_the_same_series(panel, medium_dir):
 FOREST_RESULTS = {
     "errors": backtests.rolling_errors,
     "backtest": backtests.rolling_backtest,
+    "comparison": models.all_forecasts,
 }
 
 
