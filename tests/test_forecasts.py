@@ -288,6 +288,7 @@ FOREST_RESULTS = {
     "errors": backtests.rolling_errors,
     "backtest": backtests.rolling_backtest,
     "comparison": models.all_forecasts,
+    "importance": backtests.feature_importance,
 }
 
 
