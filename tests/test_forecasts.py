@@ -289,6 +289,7 @@ FOREST_RESULTS = {
     "backtest": backtests.rolling_backtest,
     "comparison": models.all_forecasts,
     "importance": backtests.feature_importance,
+    "hurdle": models.hurdle_forecasts,
 }
 
 
