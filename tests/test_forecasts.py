@@ -290,6 +290,7 @@ FOREST_RESULTS = {
     "comparison": models.all_forecasts,
     "importance": backtests.feature_importance,
     "hurdle": models.hurdle_forecasts,
+    "shares": lambda *given: evaluation.family_shares(models.forest_forecasts(*given)),
 }
 
 
