@@ -291,6 +291,7 @@ FOREST_RESULTS = {
     "importance": backtests.feature_importance,
     "hurdle": models.hurdle_forecasts,
     "shares": lambda *given: evaluation.family_shares(models.forest_forecasts(*given)),
+    "forest": models.forest_forecasts,
 }
 
 
