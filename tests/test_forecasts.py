@@ -306,6 +306,12 @@ def test_small_series_are_fitted_without_a_python_call_each(panel, no_python_cal
     assert FOREST_RESULTS[name](panel, FEW_TREES).collect()
 
 
+def test_the_coming_month_is_forecast_without_a_python_call_each(spark, no_python_call_per_group):
+    item = {"sku": "s", "design": "D", "size": "2X3", "pieces": 3.0, "period_raw": "2024-11-09"}
+    outlook = next_month_demand(table(spark, "carpet_sales", [item]), FEW_TREES, CUTOFF)
+    assert rows_of(outlook, "month", "forecast") == [(CUTOFF, 3.0)]
+
+
 def test_random_split_marks_a_fifth_whatever_else_is_in_the_table(panel):
     split = series.random_split(panel).toPandas()
     for _, rows in [(None, split), *split.groupby("month")]:
