@@ -1,5 +1,7 @@
 """Array helpers for the steps that run on Arrow batches inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,10 +15,25 @@ SLICE_BYTES = 4 << 20
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of a column. Rows stay whole."""
+    """Cut batches so that each holds about ``limit`` bytes of a column. Rows stay whole.
+
+    After the last slice, the memory that the work on them has freed goes back to the system.
+    """
     for batch in batches:
         for start, stop in bounded_ranges(bytes_of(batch[column]), limit):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return what Arrow's and NumPy's allocators keep for reuse.
+
+    Spark keeps Python workers alive between tasks, several per core. Each would otherwise stay as
+    large as its largest task made it, and an executor would pay for all of them at once.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -16,6 +16,8 @@ from weftworks.llm import arrays
 from weftworks.llm.frames import doc_id, whole_text
 from weftworks.llm.piece_model import PieceModel
 
+# Encoding takes about thirty times the size of its texts.
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -39,7 +41,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "text"):
+    for batch in arrays.slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         ids = model.encode(batch["text"])
         yield pa.record_batch(
             {
