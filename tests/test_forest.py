@@ -141,6 +141,21 @@ def test_small_groups_need_no_python_and_predict_like_the_numpy_trees(spark, cap
         assert (answer.train_rows, answer.prediction) == pytest.approx((known.sum(), expected))
 
 
+@pytest.mark.parametrize("split_features", [1, 2, 3])
+def test_deep_trees_on_constant_coarse_and_fine_features_equal_numpy(spark, split_features):
+    random = np.random.default_rng(9)
+    columns = [np.ones(600), random.integers(0, 3, 600), random.normal(size=600)]
+    x, y = np.column_stack(columns).astype(np.float32), random.poisson(0.7, 600) * 1.0
+    rows = pd.DataFrame(x, columns=FEATURES).assign(name="one", target=y)
+    rows["target"] = rows.target.where(rows.index < 400)
+    examples = spark.createDataFrame(pa.table(rows.reset_index(names="id")))
+    result = predict(examples.select("*", Forest(len(KEYS), 42, split_features).column()))
+
+    limits = {"split_features": split_features, "max_depth": 400, "min_leaf_rows": 1}
+    expected = bagged_total(x[:400], y[:400], x[400:], KEYS, **limits) / len(KEYS)
+    assert [row.prediction for row in result.orderBy("id").collect()] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("copies", [1, 7, 1_000_000])
 def test_merged_rows_are_drawn_as_often_as_separate_ones_would_be(copies):
     weights = bootstrap_weights(KEYS, tree_keys(1, 2000), np.full(2000, copies))

@@ -31,6 +31,9 @@ TASK_ROWS = 250_000
 # From this many rows on, a bootstrap sample is empty in fewer than one in 10 ** 17 trees.
 _MIN_TASK_ROWS = 40
 
+# GroupForests.java has 19 bits for the size of a bootstrap sample. Larger groups go the other ways.
+_MAX_JAVA_ROWS = 2**18
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -98,7 +101,7 @@ def predict_by_group(
     )
 
     sizes = rows.groupBy("group").count()
-    large = sizes.where(F.col("count") > min(slice_rows, task_rows)).select("group")
+    large = sizes.where(F.col("count") > min(slice_rows, task_rows, _MAX_JAVA_ROWS)).select("group")
     if large.isEmpty():
         totals = _in_one_task_each(rows)
     else:
