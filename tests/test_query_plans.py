@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.builders import table
 from weftworks.plans.forecast import queries as forecast
 from weftworks.plans.looms import queries as looms
 from weftworks.plans.orders import queries as orders
@@ -78,3 +79,18 @@ def test_generated_code_can_be_compiled(spark, small_dir, settings, explain, que
     settings({"spark.sql.adaptive.enabled": False})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(query(spark, small_dir), "codegen"))
     assert 0 < max(map(int, sizes)) <= COMPILED_METHOD_BYTES
+
+
+@pytest.fixture(scope="module")
+def sparse_sales(spark, tmp_path_factory):
+    """One SKU that sells in three of twelve months."""
+    item = {"sku": "s", "collection": "C", "design": "D", "size": "2X3", "pieces": 2.0}
+    sold = [item | {"period_raw": f"2024-{month}-09"} for month in ("01", "06", "12")]
+    path = str(tmp_path_factory.mktemp("sales") / "lines")
+    table(spark, "carpet_sales", sold).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_a_monthly_row_searches_its_design_history_only_for_the_lags(sparse_sales, explain):
+    plan = explain(features.feature_panel(sparse_sales).rows, "simple")
+    assert plan.count("element_at(design_history") == len(features.DESIGN_LAGS)

@@ -66,9 +66,9 @@ def feature_panel(
     recent_total = sum(looked_up("design", skus.last_index - lag) for lag in LAGS)
     runs = skus.runs.join(designs, "design", "left").join(collections, "collection", "left")
     panel = skus.panel(
-        materialize(runs),
+        materialize(runs.withColumn("design_sales_mean", recent_total / len(LAGS))),
         *(looked_up("design", index - lag).alias(f"design_lag{lag}") for lag in LAGS),
-        (recent_total / len(LAGS)).alias("design_sales_mean"),
+        F.col("design_sales_mean"),
         looked_up("collection", index).alias("collection_sales_mean"),
     )
     calendar = {
