@@ -94,3 +94,15 @@ def sparse_sales(spark, tmp_path_factory):
 def test_a_monthly_row_searches_its_design_history_only_for_the_lags(sparse_sales, explain):
     plan = explain(features.feature_panel(sparse_sales).rows, "simple")
     assert plan.count("element_at(design_history") == len(features.DESIGN_LAGS)
+
+
+def test_design_totals_are_summed_from_the_months_with_sales(sparse_sales, monkeypatch):
+    summed, monthly_totals = {}, features.monthly_totals
+
+    def counted(months, key):
+        summed[key] = months.rows.count()
+        return monthly_totals(months, key)
+
+    monkeypatch.setattr(features, "monthly_totals", counted)
+    features.feature_panel(sparse_sales)
+    assert summed == {"design": 3, "collection": 12}

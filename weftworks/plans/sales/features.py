@@ -53,9 +53,11 @@ def feature_panel(
     """
     skus = priced_runs(sales, excluded_month, until)
     plain = skus.panel()
+    # Months without sales add nothing to a total, but they do count in a mean.
+    selling = replace(plain, rows=plain.rows.where(F.isnotnull("sold_qty")))
     designs, collections = concurrently(
         sales.sparkSession,
-        lambda: _history(plain, "design", F.col("sold_total")),
+        lambda: _history(selling, "design", F.col("sold_total")),
         lambda: _history(plain, "collection", trailing_mean("collection")),
     )
 
