@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.builders import table
+from weftworks.plans.forecast import outlook
 from weftworks.plans.forecast import queries as forecast
 from weftworks.plans.looms import queries as looms
 from weftworks.plans.orders import queries as orders
@@ -106,3 +107,17 @@ def test_design_totals_are_summed_from_the_months_with_sales(sparse_sales, monke
     monkeypatch.setattr(features, "monthly_totals", counted)
     features.feature_panel(sparse_sales)
     assert summed == {"design": 3, "collection": 12}
+
+
+def test_the_outlook_parses_each_date_once_in_a_scan(sparse_sales, explain, monkeypatch):
+    finished = []
+
+    def recorded(typed):
+        finished.append(typed)
+        return lines.clean_lines(typed)
+
+    monkeypatch.setattr(features, "clean_lines", recorded)
+    outlook.next_month_demand(sparse_sales)
+    months = finished[0].select("month")
+    assert explain(months).count("regexp_extract(period_raw") == 1
+    assert sorted(row.month.month for row in months.collect()) == [1, 6]

@@ -29,8 +29,7 @@ def next_month_demand(
     and season move on to it. This is the model whose errors ``backtests.rolling_errors`` reports.
     """
     month = first_open_month(sales, as_of)
-    finished = sales.where(iso_time(F.col("period_raw")).cast("date") < month)
-    panel = feature_panel(finished, excluded_month=month, until=month)
+    panel = feature_panel(sales, excluded_month=month, until=month)
     return rolling_backtest(panel, settings, months=1).select(
         *ROW_KEY, *SERIES, "train_rows", reported_forecast().alias("forecast")
     )

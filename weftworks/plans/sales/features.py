@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weftworks.functions.dates import SEASONS, month_index
 from weftworks.functions.numbers import total
+from weftworks.operators.filters import where_parsed
 from weftworks.operators.statistics import one_hot
 from weftworks.plans.sales.lines import EXCLUDED_MONTH, clean_lines, typed_lines
 from weftworks.plans.sales.panel import ATTRIBUTES, LAGS, PRICE_MEASURES, SKU_LAGS, Panel, SkuRuns
@@ -40,13 +41,16 @@ def priced_runs(
     sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, until: date | None = None
 ) -> SkuRuns:
     """The runs of raw sales lines with ``price`` and ``cost_ratio``, which takes two scans."""
-    return SkuRuns(clean_lines(typed_lines(sales, excluded_month)), PRICE_MEASURES, until)
+    lines = typed_lines(sales, excluded_month)
+    if until:
+        lines = where_parsed(lines, F.col("month") < until)
+    return SkuRuns(clean_lines(lines), PRICE_MEASURES, until)
 
 
 def feature_panel(
     sales: DataFrame, excluded_month: date = EXCLUDED_MONTH, until: date | None = None
 ) -> Panel:
-    """The training table of raw sales lines, continued without sales ``until`` a later month.
+    """The training table of raw sales lines. ``until`` makes a month its last, as yet unsold.
 
     Each design's and collection's history is joined to the runs as one map, before they expand,
     so the monthly rows are never shuffled or stored, and are cheap to read repeatedly.
