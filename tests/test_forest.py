@@ -156,6 +156,24 @@ def test_deep_trees_on_constant_coarse_and_fine_features_equal_numpy(spark, spli
     assert [row.prediction for row in result.orderBy("id").collect()] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("width, min_leaf_rows", [(15, 1), (15, 3), (32, 1), (33, 1)])
+def test_short_series_with_many_tied_cuts_equal_numpy(spark, width, min_leaf_rows):
+    random, names = np.random.default_rng(width), [f"f{at}" for at in range(width)]
+    x = random.integers(0, 5, (12, 40, width)).astype(np.float32)
+    y = random.poisson(1.5, (12, 40)) - 1.0
+    x[::2, :, 0], x[::3, :, -1] = y[::2], -y[::3]
+    rows = pd.DataFrame(x.reshape(-1, width), columns=names).assign(target=y.ravel())
+    rows["name"], rows["target"] = rows.index // 40, rows.target.where(rows.index % 40 < 30)
+    examples = spark.createDataFrame(pa.table(rows.reset_index(names="id")))
+    forest = Forest(len(KEYS), min_leaf_rows=min_leaf_rows).column()
+    result = predict_by_group(examples.select("*", forest), ["name"], names).orderBy("id")
+
+    limits = {"split_features": width, "max_depth": 30, "min_leaf_rows": min_leaf_rows}
+    totals = [bagged_total(a[:30], b[:30], a[30:], KEYS, **limits) for a, b in zip(x, y)]
+    expected = np.concatenate(totals) / len(KEYS)
+    assert [row.prediction for row in result.collect()] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("copies", [1, 7, 1_000_000])
 def test_merged_rows_are_drawn_as_often_as_separate_ones_would_be(copies):
     weights = bootstrap_weights(KEYS, tree_keys(1, 2000), np.full(2000, copies))

@@ -14,6 +14,7 @@ from weftworks.plans.forecast.models import DEFAULTS, ROW_KEY, ForecastSettings,
 from weftworks.plans.forecast.series import SERIES
 from weftworks.plans.sales.features import FEATURES, FORESIGHT_FEATURES, HINDSIGHT_FEATURES, TARGET
 from weftworks.plans.sales.panel import LAGS, Panel
+from weftworks.runtime import materialize
 
 # The features tried per split (None: all) and the least rows in a leaf that the search compares.
 SEARCH_GRID = tuple(product((4, None), (1, 4, 12)))
@@ -53,12 +54,13 @@ def feature_importance(panel: Panel, settings: ForecastSettings = DEFAULTS) -> D
     """
     is_train, feature = F.col("month") < settings.cutoff, F.col("feature")
     training = panel.rows.where(is_train).withColumn("target", F.col(TARGET))
-    draw = F.xxhash64(F.lit(settings.seed), *ROW_KEY)
-    donors = training.groupBy("sku").agg(F.min_by(F.struct(*FEATURES), draw).alias("donor"))
+    drawn = training.withColumn("draw", F.xxhash64(F.lit(settings.seed), *ROW_KEY))
+    # Spark picks single numbers in a hash table, but would sort all rows to pick a struct.
+    donor = F.struct(*(F.min_by(name, "draw").alias(name) for name in FEATURES))
+    donors = drawn.groupBy("sku").agg(donor.alias("donor"))
     swapped = {n: F.when(feature == n, F.col("donor")[n]).otherwise(F.col(n)) for n in FEATURES}
     probes = (
-        panel.rows.where(~is_train)
-        .join(donors, "sku")
+        materialize(panel.rows.where(~is_train).join(donors, "sku"))
         .withColumn("feature", F.explode(F.lit([None, *FEATURES])))
         .withColumns(swapped)
         .drop("donor")
