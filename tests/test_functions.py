@@ -102,6 +102,24 @@ def test_random_text_is_a_number_exactly_if_it_is_spelled_like_one(spark, read):
     assert evaluate(spark, read, texts, "string") == list(map(expected, texts))
 
 
+@pytest.mark.parametrize("read", [numbers.plain_number, numbers.local_number])
+def test_the_quick_reader_changes_no_number(spark, read):
+    draw, characters = random.Random(3), "0123456789" * 6 + "...,,--+e \N{NO-BREAK SPACE}\t٣"
+    texts = ["".join(draw.choices(characters, k=draw.randint(0, 20))) for _ in range(20_000)]
+    rows = frame(spark, "raw string", [(raw,) for raw in [*texts, None, "-0", "-", ".", "-.5"]])
+    raw = F.col("raw")
+    both = rows.select(read(raw, numbers.quick_reader(rows)), read(raw)).collect()
+    assert [repr(quick) for quick, _ in both] == [repr(slow) for _, slow in both]
+
+
+def test_a_date_is_the_day_of_the_same_time(spark):
+    days = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "2024-13-01"]
+    times = ["", " ", " 00:00:00", " 23:59:59\t", " 24:00:00", " 10:60:00", " 23:59:60", " 10:00"]
+    texts = [day + time for day in days for time in times]
+    moments = evaluate(spark, dates.iso_time, texts, "string")
+    assert evaluate(spark, dates.iso_date, texts, "string") == [m and m.date() for m in moments]
+
+
 def test_stripping_and_blankness_agree_on_what_white_space_is(spark):
     characters = frame(spark, "c string", [(chr(code),) for code in range(0x3100)])
     stripped = characters.where(text.strip(F.col("c")) == "").collect()

@@ -116,23 +116,26 @@ def predict_by_group(
 
 def _in_one_task_each(rows: DataFrame) -> DataFrame:
     spark, is_query = rows.sparkSession, F.isnull("y")
-    training, query = F.struct("time", "x", "y", "target"), F.struct("time", "x", "row")
+    # Built before the shuffle, these are compiled. Inside the aggregates they would be interpreted.
+    training = F.when(~is_query, F.struct("time", "x", "y", "target")).alias("training")
+    query = F.when(is_query, F.struct("time", "x", "row")).alias("query")
     groups = (
         rows.where(F.isnotnull("time"))
         # Sorting by a hash first spares most comparisons of the keys themselves.
-        .withColumn("hash", F.xxhash64("group"))
+        .select(F.xxhash64("group").alias("hash"), "group", training, query, "forests")
         .repartition(task_count(spark), "hash")
         .groupBy("hash", "group")
         .agg(
-            F.collect_list(F.when(~is_query, training)).alias("training"),
-            F.collect_list(F.when(is_query, query)).alias("queries"),
+            F.collect_list("training").alias("training"),
+            F.collect_list("query").alias("queries"),
             F.first("forests", ignorenulls=True).alias("forests"),
         )
         .where(F.isnotnull("forests"))
         .withColumn("queries", F.array_sort("queries", _by_time))
     )
     answer = java_function(spark, "weftworks.operators.GroupForests", _ANSWERS)
-    pairs = F.arrays_zip("queries", answer("training", "queries", "forests"))
+    asked = F.arrays_zip("queries.time", "queries.x")
+    pairs = F.arrays_zip("queries", answer("training", asked, "forests"))
     answered = groups.select("forests", F.inline(pairs).alias("query", "answer"))
     per_forest = F.inline(F.arrays_zip("forests", "answer.totals")).alias("forest", "total")
     return answered.select("query.row", *(f"answer.{name}" for name in SUMMARY), per_forest)
