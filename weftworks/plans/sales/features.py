@@ -11,7 +11,16 @@ from weftworks.functions.numbers import total
 from weftworks.operators.filters import where_parsed
 from weftworks.operators.statistics import one_hot
 from weftworks.plans.sales.lines import EXCLUDED_MONTH, clean_lines, typed_lines
-from weftworks.plans.sales.panel import ATTRIBUTES, LAGS, PRICE_MEASURES, SKU_LAGS, Panel, SkuRuns
+from weftworks.plans.sales.panel import (
+    ATTRIBUTES,
+    LAGS,
+    PRICE_MEASURES,
+    SKU_LAGS,
+    Panel,
+    SkuRuns,
+    by_month,
+    in_month,
+)
 from weftworks.runtime import concurrently, materialize, measured
 
 TARGET = "net_qty"
@@ -52,7 +61,7 @@ def feature_panel(
 ) -> Panel:
     """The training table of raw sales lines. ``until`` makes a month its last, as yet unsold.
 
-    Each design's and collection's history is joined to the runs as one map, before they expand,
+    Each design's and collection's history is joined to the runs as one array, before they expand,
     so the monthly rows are never shuffled or stored, and are cheap to read repeatedly.
     """
     skus = priced_runs(sales, excluded_month, until)
@@ -66,7 +75,7 @@ def feature_panel(
     )
 
     def looked_up(key: str, index: Column) -> Column:
-        return F.coalesce(F.try_element_at(f"{key}_history", index), F.lit(0.0))
+        return F.coalesce(in_month(f"{key}_history", index), F.lit(0.0))
 
     index = F.col("month_index")
     recent_total = sum(looked_up("design", skus.last_index - lag) for lag in LAGS)
@@ -102,12 +111,13 @@ def trailing_mean(key: str, months: int = 3) -> Column:
 
 
 def _history(panel: Panel, key: str, figure: Column) -> DataFrame:
-    """Each key's map from month index to a figure of its monthly totals. Zeros are left out."""
+    """Each key's figure of its monthly totals, by month. Zeros are left out."""
     entries = F.collect_list(F.struct(month_index(F.col("month")), "figure"))
-    return measured(
+    histories = (
         monthly_totals(panel, key)
         .withColumn("figure", figure)
         .where(F.col("figure") != 0)
         .groupBy(key)
-        .agg(F.map_from_entries(entries).alias(f"{key}_history"))
+        .agg(entries.alias(f"{key}_history"))
     )
+    return measured(by_month(histories, f"{key}_history"))
