@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tests.builders import table
-from weftworks.plans.forecast import outlook
+from weftworks.plans.forecast import backtests, outlook, series
 from weftworks.plans.forecast import queries as forecast
 from weftworks.plans.looms import queries as looms
 from weftworks.plans.orders import queries as orders
-from weftworks.plans.sales import features, lines
+from weftworks.plans.sales import features, lines, panel
 from weftworks.plans.sales import queries as sales
+from weftworks.runtime import materialize
 from weftworks.sources.tables import read_table
 
 # The JVM only interprets methods that are longer than this, which is several times slower.
@@ -121,3 +122,55 @@ def test_the_outlook_parses_each_date_once_in_a_scan(sparse_sales, explain, monk
     months = finished[0].select("month")
     assert explain(months).count("regexp_extract(period_raw") == 1
     assert sorted(row.month.month for row in months.collect()) == [1, 6]
+
+
+@pytest.fixture
+def stored_plans(explain, monkeypatch):
+    """Records the plan of everything that a module materializes."""
+
+    def record(module):
+        plans = []
+
+        def recorded(rows):
+            plans.append(explain(rows, "simple"))
+            return materialize(rows)
+
+        monkeypatch.setattr(module, "materialize", recorded, raising=False)
+        return plans
+
+    return record
+
+
+def test_donor_months_are_drawn_once_and_without_sorting(sparse_sales, explain, stored_plans):
+    plans = stored_plans(backtests)
+    importance = backtests.feature_importance(features.feature_panel(sparse_sales))
+    last = explain(importance, "simple")
+    assert "Join" not in last
+    assert not any("SortAggregate" in plan for plan in [*plans, last])
+
+
+def test_the_forests_collect_rows_that_are_already_built(sparse_sales, explain):
+    plan = explain(backtests.holdout_errors(features.feature_panel(sparse_sales)), "simple")
+    assert re.findall(r"partial_collect_list\((\w+)", plan) == ["training", "query"]
+
+
+def test_every_number_of_a_sales_line_is_tried_without_a_pattern_first(sparse_sales, explain):
+    plan = explain(lines.typed_lines(sparse_sales), "simple")
+    for name in ("metres", "amount", "area", "cost", "amount_usd"):
+        assert f"ShortNumber({name}_raw" in plan
+
+
+def test_monthly_rows_index_arrays_and_search_no_maps(sparse_sales, explain):
+    assert "keyArray()" not in explain(features.feature_panel(sparse_sales).rows, "codegen")
+
+
+def test_sales_lines_are_merged_before_their_only_sort(sparse_sales, stored_plans):
+    plans = stored_plans(panel)
+    features.priced_runs(sparse_sales)
+    assert plans[0].count("Sort [") == 1
+    assert "HashAggregate" in plans[0].partition("Sort [")[2]
+
+
+def test_monthly_rows_are_not_sorted_to_find_the_scoring_rows(sparse_sales, explain):
+    plan = explain(series.scoring_rows(features.feature_panel(sparse_sales)), "simple")
+    assert "HashAggregate" in plan.rpartition("Sort [")[2]

@@ -34,9 +34,19 @@ def summarize_series(rows: DataFrame, cutoff: date, *more: Column) -> DataFrame:
     the design's net quantity over all sizes and months. ``actual`` is the net quantity of the
     first held-out row by month and SKU: one SKU's, like the forecast that it is compared with.
     """
-    held_out = F.when(F.col("month") >= cutoff, F.struct("month", "sku"))
-    series = rows.groupBy(*SERIES).agg(
-        *more, F.sum(TARGET).alias("design_total"), F.min_by(TARGET, held_out).alias("actual")
+    own = {"total": F.col(TARGET), "actual": F.col(TARGET), "held_out": _if_held_out(cutoff)}
+    return _combine_parts(rows.withColumns(own), *more)
+
+
+def _if_held_out(cutoff: date) -> Column:
+    return F.when(F.col("month") >= cutoff, F.col("month"))
+
+
+def _combine_parts(parts: DataFrame, *more: Column) -> DataFrame:
+    """A part sums up rows of one SKU: ``total``, first ``held_out`` month and its ``actual``."""
+    held_out = F.when(F.isnotnull("held_out"), F.struct("held_out", "sku"))
+    series = parts.groupBy(*SERIES).agg(
+        *more, F.sum("total").alias("design_total"), F.min_by("actual", held_out).alias("actual")
     )
     design = F.col("design")
     return series.withColumns(
@@ -73,10 +83,19 @@ def scoring_rows(panel: Panel, cutoff: date = CUTOFF) -> DataFrame:
     ``month_no`` move on to the month after the panel; lags and season stay as they were.
     """
     copied = [name for name in ("collection", *FEATURES) if name in panel.rows.columns]
-    source = [F.col("month").alias("source_month"), F.col("sku").alias("source_sku")]
+    numbers = [name for name in copied if name in FEATURES]
+    # With texts only as keys, the monthly rows are reduced in a hash table and not sorted.
+    parts = panel.rows.groupBy(*SERIES, "sku", *(n for n in copied if n not in numbers)).agg(
+        F.sum(TARGET).alias("total"),
+        F.min(_if_held_out(cutoff)).alias("held_out"),
+        F.min_by(TARGET, _if_held_out(cutoff)).alias("actual"),
+        F.max("month").alias("source_month"),
+        *(F.max_by(name, "month").alias(name) for name in numbers),
+    )
+    last = F.max(F.struct("source_month", F.col("sku").alias("source_sku"), *copied))
     calendar = {"year": F.year(panel.next_month), "month_no": F.month(panel.next_month)}
     return (
-        summarize_series(panel.rows, cutoff, F.max(F.struct(*source, *copied)).alias("last"))
+        _combine_parts(parts, last.alias("last"))
         .select("*", "last.*")
         .drop("last")
         .withColumns({name: part.cast("bigint") for name, part in calendar.items()})
